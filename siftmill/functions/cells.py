@@ -35,11 +35,11 @@ MISSING_TOKENS = (
     "null",
 )
 
-# The accepted forms of a cell. Possessive quantifiers keep matching linear in its length.
-_MAGNITUDE = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?"
-NUMBER_FORM = rf" *+[+-]?{_MAGNITUDE} *+"
-POSITIVE_NUMBER_FORM = rf" *+\+?(?=[0.]*+[1-9]){_MAGNITUDE} *+"
-WHOLE_NUMBER_FORM = r" *+[+-]?[0-9]{1,18} *+"
+# The accepted forms of a cell. Each can match in one way only, so failing takes linear time.
+_MAGNITUDE = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?"
+NUMBER_FORM = rf" *[+-]?{_MAGNITUDE} *"
+POSITIVE_NUMBER_FORM = rf" *\+?(?=[0.]*[1-9]){_MAGNITUDE} *"
+WHOLE_NUMBER_FORM = r" *[+-]?[0-9]{1,18} *"
 MOMENT_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 BOOLEAN_FORM = r"(?i:true|false)"
 
@@ -126,6 +126,12 @@ def is_before(name: str, limit: datetime) -> str:
     return f"({identifier(name)} <= {end_of_day} AND {moment(name)} < {timestamp(limit)})"
 
 
+def precedes(name: str, other: str) -> str:
+    """Whether both cells are moments and the first is earlier; parses as :func:`is_after` does."""
+    not_a_later_day = f"left({identifier(name)}, 10) <= {identifier(other)}"
+    return f"({not_a_later_day} AND {moment(name)} < {moment(other)})"
+
+
 def is_older_than(name: str, days: int, now: datetime) -> str:
     """Whether the cell is a moment more than ``days`` before ``now``, for any number of days."""
     try:
@@ -152,7 +158,8 @@ def typed(name: str, declared_type: str) -> str:
     if declared_type in ("int", "bigint"):
         widest = "decimal(38,28)" if declared_type == "int" else "decimal(38,19)"
         is_short = f"octet_length({identifier(name)}) <= {_DOUBLE_DIGITS}"
-        quick, exact = _cast(name, "double", declared_type), _cast(name, widest, declared_type)
+        quick = _cast(name, "double", declared_type)
+        exact = _cast(name, widest, "bigint", declared_type)
         return _if_form(name, NUMBER_FORM, f"IF({is_short}, {quick}, {exact})")
     if declared_type == "timestamp":
         return moment(name)

@@ -15,7 +15,8 @@ NO_PHONE = "N/A"
 
 # Contact data inside free text: an email address, and 7 to 15 digits that stand alone.
 # One character before the "@" proves an address; asking for the whole local part would make the
-# search quadratic in the length of a long word.
+# search quadratic in the length of a long word. Excluding surrogates keeps a match from starting
+# in the middle of a letter outside the basic plane.
 EMAIL_IN_TEXT = r"[a-zA-Z0-9._%+-]@[a-zA-Z0-9.-]+\.[a-zA-Z]{2}"
 NUMBER_IN_TEXT = r"(?:\A|[^\p{L}\p{N}_\p{Cs}])\p{Nd}{7,15}+(?![\p{L}\p{N}_])"
 

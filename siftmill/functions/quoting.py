@@ -10,8 +10,8 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """``text`` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a string literal, safe also from Spark's ``${variable}`` substitution."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

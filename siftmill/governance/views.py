@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from logging import LogRecord
+from threading import get_ident
 
 from pyspark.errors import AnalysisException, ParseException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.functions.quoting import identifier, literal
@@ -23,8 +27,8 @@ _HARMLESS_LEAVES = {
     "UnionLoopRef",
 }
 
-# Built-in functions that call arbitrary Java methods.
-_REFLECTION_FUNCTIONS = ("reflect", "try_reflect", "java_method")
+# Plan nodes that run arbitrary code: Java methods by reflection, and shell scripts.
+_CODE_RUNNERS = ("CallMethodViaReflection", "TryReflect", "ScriptTransformation")
 
 
 def publish_views(
@@ -98,9 +102,10 @@ class SqlGate:
         if "${" in statement:
             raise StatementRefused("settings and environment variables may not be substituted")
         try:
-            # Commands run as soon as they are submitted, so this must parse as a query first.
-            self._rehearsal._jsparkSession.sessionState().sqlParser().parseQuery(statement)
-            plan = self._rehearsal.sql(statement)._jdf.queryExecution().analyzed()
+            with _errors_unlogged():
+                # Commands run as soon as they are submitted, so it must parse as a query first.
+                self._rehearsal._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+                plan = self._rehearsal.sql(statement)._jdf.queryExecution().analyzed()
         except ParseException:
             raise StatementRefused("the statement is not a query") from None
         except AnalysisException as error:
@@ -108,8 +113,24 @@ class SqlGate:
             raise StatementRefused(reason) from None
         if not set(_leaf_kinds(plan)) <= _HARMLESS_LEAVES:
             raise StatementRefused("the statement reads data outside the published views")
-        if any(f"{name}(" in plan.toString() for name in _REFLECTION_FUNCTIONS):
-            raise StatementRefused("the statement calls Java code")
+        nodes = plan.toJSON()
+        if any(runner in nodes for runner in _CODE_RUNNERS):
+            raise StatementRefused("the statement runs code of its own")
+
+
+@contextmanager
+def _errors_unlogged() -> Iterator[None]:
+    """PySpark logs a failed statement with its literals, which may well be personal data."""
+    logger, this_thread = PySparkLogger.getLogger("SQLQueryContextLogger"), get_ident()
+
+    def from_other_threads(record: LogRecord) -> bool:
+        return record.thread != this_thread
+
+    logger.addFilter(from_other_threads)
+    try:
+        yield
+    finally:
+        logger.removeFilter(from_other_threads)
 
 
 def _leaf_kinds(plan) -> Iterator[str]:

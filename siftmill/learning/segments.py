@@ -54,9 +54,9 @@ class SegmentModel:
             .repartition(max(_MIN_TASKS, ceil(count / _POINTS_PER_TASK)), "_point")
             .sortWithinPartitions("_point")
         )
-        trained = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, weightCol="count").fit(
-            points.withColumn("features", array_to_vector(F.col("_point")))
-        )
+        # The block solver fails when there are fewer different points than segments.
+        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, weightCol="count", solver="row")
+        trained = k_means.fit(points.withColumn("features", array_to_vector(F.col("_point"))))
         model = replace(model, centres=[centre.tolist() for centre in trained.clusterCenters()])
         return model._completed(buyers, k)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siftmill.operators.frames import unfurl
 from siftmill.operators.joins import lookup
-from siftmill.session import checkpoint
+from siftmill.session import checkpoint, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,8 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """A staged table, because a checkpoint would let size estimates compound from pass to pass."""
     ordered = edges.where(f"{a} <> {b}").selectExpr(f"least({a}, {b})", f"greatest({a}, {b})")
-    return checkpoint(ordered.toDF("a", "b").distinct())
+    return stage(ordered.toDF("a", "b").distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -24,7 +24,7 @@ from siftmill.operators.ordering import top_per_group
 from siftmill.session import checkpoint
 
 # Baskets with more items than this are oversized; it is also the side of a tile.
-TILE_SIDE = 256
+TILE_SIDE = 512
 
 
 @dataclass(frozen=True)
@@ -73,25 +73,30 @@ def _with_size_if_oversized(members: DataFrame, tile_side: int) -> DataFrame:
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
-    """Count pairs tile by tile. A basket's items are hashed into ``blocks``; a tile pairs two."""
-    tiles = (
+    """Count pairs tile by tile. A basket's items are hashed into ``blocks``; a tile pairs two.
+
+    A tile is tiny next to its pairs, so the number of tasks is fixed rather than left to
+    adaptive execution, which goes by input size.
+    """
+    tile = ["basket", "low", "high"]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
         members.selectExpr(
             "basket",
             "item",
             "CAST(pmod(xxhash64(item), blocks) AS int) AS block",
             "explode(sequence(0, blocks - 1)) AS other",
         )
-        .groupBy("basket", F.least("block", "other"), F.greatest("block", "other"))
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
         .agg(
-            F.expr("collect_list(item) FILTER (WHERE block <= other) AS lefts"),
-            F.expr("collect_list(item) FILTER (WHERE block >= other) AS rights"),
-            F.expr("bool_or(block = other) AS diagonal"),
+            F.expr("collect_list(item) FILTER (WHERE block = low) AS lefts"),
+            F.expr("collect_list(item) FILTER (WHERE block = high) AS rights"),
         )
-    )
-    return (
-        tiles.selectExpr("diagonal", "rights", "explode(lefts) AS x")
-        .selectExpr("diagonal", "x", "explode(rights) AS y")
-        .where("NOT diagonal OR x < y")
+        .selectExpr("low", "high", "rights", "explode(lefts) AS x")
+        .selectExpr("low", "high", "x", "explode(rights) AS y")
+        .where("low < high OR x < y")
         .groupBy(F.expr("least(x, y) AS a"), F.expr("greatest(x, y) AS b"))
         .agg(F.expr("count(*) AS shared"))
     )

@@ -11,6 +11,7 @@ from siftmill.functions.quoting import identifier, literal
 from siftmill.operators.joins import GroupSummary
 from siftmill.operators.ordering import SlicedOrder, top_per_group
 from siftmill.schema import ARRIVAL_ORDER
+from siftmill.session import checkpoint
 
 
 def first_per_key(rows: DataFrame, key: str, order: str = ARRIVAL_ORDER) -> DataFrame:
@@ -35,7 +36,7 @@ def mark_later_copies(
 
 def number_copies(rows: DataFrame, keys: Sequence[str], order: str = ARRIVAL_ORDER) -> DataFrame:
     """The rows of repeated keys, with ``first_copy``, the earliest ``order``, and ``copy_no``."""
-    copies = repeated_keys(rows, keys, order).attach(rows).drop("_copies")
+    copies = checkpoint(repeated_keys(rows, keys, order).staged().attach(rows).drop("_copies"))
     ranked = SlicedOrder.of(copies, keys, [order]).with_total_before("_earlier").rows
     return ranked.selectExpr(
         "* EXCEPT (_first, _earlier)", "_first AS first_copy", "_earlier + 1 AS copy_no"
@@ -65,6 +66,7 @@ def key_conflicts(
     keyed = rows.where(f"{identifier(key)} IS NOT NULL")
     variants = (
         repeated_keys(keyed, [key], order)
+        .staged()
         .attach(keyed)
         .groupBy(*map(identifier, [key, *content]))
         .agg(F.expr("count(*) AS _rows"), F.expr(f"min({identifier(order)}) AS _earliest"))

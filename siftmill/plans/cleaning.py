@@ -34,16 +34,12 @@ class TableCleaning:
 
     @classmethod
     def start(cls, shop: Snapshot, spec: TableSpec, warehouse: Warehouse, run: Run) -> TableCleaning:
-        raw = shop.raw(spec)
-        chain, repeated = side_by_side(
-            shop.spark, lambda: shop.chain(spec), repeated_keys(raw, [spec.key]).staged
-        )
-        return cls(chain, chain.screen(raw, repeated), warehouse, run)
+        return cls(shop.chain(spec), shop.screened(spec), warehouse, run)
 
-    def write_quarantine(self, protect: bool = False) -> DataFrame:
-        """Store the rejected rows as they arrived or, to ``protect`` them, pseudonymised."""
+    def write_quarantine(self) -> DataFrame:
+        """Store the rejected rows with all source columns and their reason."""
         spec, rejected = self.chain.spec, self.screened.rejected
-        if protect:
+        if self.warehouse.protect_quarantine:
             hashing = rules.hash_personal(spec.columns, self.chain.salt)
             rejected = derive(rejected, hashing.repairs | rules.mask_phones(spec.columns).repairs)
         return self.warehouse.write_quarantine(spec, self.run, rejected)
@@ -67,12 +63,10 @@ class TableCleaning:
         index = ledger.quarantine_index(quarantined, self.warehouse.evidence_folder(spec, self.run))
         self.warehouse.write_log(QUARANTINE_LOG, spec, self.run, index)
 
-    def complete(self, protect_quarantine: bool = False) -> None:
+    def complete(self) -> None:
         """Take every step. The logs are counted from the stored rows, so they cannot disagree."""
         spark = self.warehouse.spark
-        quarantined, clean = side_by_side(
-            spark, lambda: self.write_quarantine(protect_quarantine), self.write_clean
-        )
+        quarantined, clean = side_by_side(spark, self.write_quarantine, self.write_clean)
         side_by_side(
             spark,
             lambda: self.load_typed(clean),

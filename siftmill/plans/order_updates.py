@@ -12,7 +12,7 @@ from siftmill.operators.ordering import SlicedOrder
 from siftmill.quality.chain import RuleChain
 from siftmill.session import side_by_side
 from siftmill.sources import deliveries
-from siftmill.sources.tables import StoredTable, load_typed_table, overwrite_parquet
+from siftmill.sources.tables import StoredTable, overwrite_parquet
 
 # What orders the versions of one order, oldest first.
 VERSION = ("recibido", "archivo_id", "record_no")
@@ -43,7 +43,7 @@ class MergedTable:
             "CAST(NULL AS int) AS record_no",
             "true AS in_extract",
         )
-        load_typed_table(self.table, unversioned, self.chain.spec.key)
+        self.table.replace(unversioned)
 
     def merge_files(self, delivered: DataFrame, evidence_folder: str) -> None:
         """Merge delivered files, leaving ``records``, ``refused`` and ``quarantine`` as evidence."""

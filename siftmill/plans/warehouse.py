@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from siftmill.functions.quoting import timestamp
 from siftmill.schema import TableSpec
 from siftmill.session import concurrently, scratch_folder
+from siftmill.sources.conform import conform
+from siftmill.sources.csv_files import write_csv
 from siftmill.sources.files import path_segment
 from siftmill.sources.tables import StoredTable, overwrite_parquet
 
@@ -63,10 +65,18 @@ class Run:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Reads and writes the layers under one output folder."""
+    """Reads and writes the layers under one output folder.
+
+    Attributes:
+        protect_quarantine: Pseudonymise rejected rows too. By default they stay as they arrived,
+            so that their owners can see what is wrong, and access to them must be restricted.
+        csv_copies: Also deliver the clean layer as CSV.
+    """
 
     spark: SparkSession
     folder: str
+    protect_quarantine: bool = False
+    csv_copies: bool = False
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -80,7 +90,11 @@ class Warehouse:
         return dict(zip(specs, tables, strict=True))
 
     def write_clean(self, spec: TableSpec, passing: DataFrame) -> DataFrame:
-        return overwrite_parquet(passing, f"{self.folder}/clean/{path_segment(spec.name)}")
+        path = f"{self.folder}/clean/{path_segment(spec.name)}"
+        stored = overwrite_parquet(passing, path)
+        if self.csv_copies:
+            write_csv(conform(stored, spec.types), f"{path}.csv")
+        return stored
 
     def read_clean(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/clean/{spec.name}")
@@ -93,7 +107,10 @@ class Warehouse:
     def write_quarantine(self, spec: TableSpec, run: Run, rejected: DataFrame) -> DataFrame:
         """Rejects are rebalanced so that rare rules do not leave a tiny file from every task."""
         path = f"{self.folder}/{self.evidence_folder(spec, run)}"
-        return overwrite_parquet(rejected.hint("rebalance", "regla"), path, partition_by=["regla"])
+        by_rule = rejected.selectExpr("*", "pmod(xxhash64(fila), 16) AS _salt").hint(
+            "rebalance", "regla", "_salt"
+        )
+        return overwrite_parquet(by_rule.drop("_salt"), path, partition_by=["regla"])
 
     def read_quarantine(self, spec: TableSpec, run: Run) -> DataFrame:
         schema = f"{spec.text_schema}, columna string, motivo_error string, regla string"

@@ -104,9 +104,8 @@ def dates_out_of_order(
     spec: TableSpec, pairs: Sequence[tuple[str, str]] = CHRONOLOGY
 ) -> list[Probe]:
     def probe(earlier: str, later: str) -> Probe:
-        found, other = cells.moment(later), cells.moment(earlier)
-        evidence = {"found_at": found, "compared_with": other}
-        return Probe("out_of_order", later, f"{found} < {other}", evidence)
+        evidence = {"found_at": cells.moment(later), "compared_with": cells.moment(earlier)}
+        return Probe("out_of_order", later, cells.precedes(later, earlier), evidence)
 
     return [probe(*pair) for pair in pairs if set(pair) <= set(spec.columns)]
 

@@ -96,7 +96,8 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per link, the rows that point to no parent, beside the total over the few links."""
     links = diagnosis.link_report(Snapshot(spark, data_dir))
-    return links.selectExpr("*", "sum(orphan_rows) OVER () AS total_orphans")
+    summed = links.selectExpr("collect_list(struct(*)) AS links", "sum(orphan_rows) AS total")
+    return summed.selectExpr("inline(links)", "total AS total_orphans")
 
 
 def check_numeric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from siftmill.operators.joins import GroupSummary
 from siftmill.operators.keys import first_per_key, mark_later_copies, repeated_keys
 from siftmill.quality import rules
 from siftmill.quality.rules import LATER_COPY, Rule
@@ -70,9 +69,13 @@ class RuleChain:
         """Judge each row alone, as if its key were new."""
         return Screened.by(rows, *self.row_rules)
 
-    def screen(self, raw: DataFrame, repeated: GroupSummary | None = None) -> Screened:
-        """Judge every row of a table. Pass its ``repeated`` keys if they are already known."""
-        repeated = repeated or repeated_keys(raw, [self.spec.key])
+    def screen(self, raw: DataFrame) -> Screened:
+        """Judge every row of a table.
+
+        The repeated keys are found at once, from the key column alone, and stored. If they are
+        few, the table itself is never shuffled.
+        """
+        repeated = repeated_keys(raw, [self.spec.key]).staged()
         return self.screen_with(raw, lambda rows: mark_later_copies(rows, repeated, LATER_COPY))
 
     def screen_with(self, raw: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> Screened:

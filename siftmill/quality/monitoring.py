@@ -10,7 +10,6 @@ from siftmill.operators.keys import mark_later_copies, repeated_keys
 from siftmill.operators.ordering import top_per_group
 from siftmill.quality.chain import RuleChain
 from siftmill.quality.rules import LATER_COPY, unique_key
-from siftmill.quality.screening import FAILED_CHECK, Screened
 from siftmill.session import checkpoint
 
 
@@ -25,7 +24,7 @@ def rule_overlap(raw: DataFrame, chain: RuleChain) -> DataFrame:
     judged = raw.select(key, "fila", F.expr(f"{' + '.join(row_bits)} AS row_mask"))
     labels = (f"IF(bit_get(mask, {n}) = 1, {literal(r.label)}, NULL)" for n, r in enumerate(rules))
     return (
-        mark_later_copies(judged, repeated_keys(raw, [key]), LATER_COPY)
+        mark_later_copies(judged, repeated_keys(raw, [key]).staged(), LATER_COPY)
         .groupBy(F.expr(f"{key_bit} + row_mask AS mask"))
         .agg(F.expr("count(*) AS row_count"), F.expr("min(fila) AS first_fila"))
         .selectExpr(
@@ -37,17 +36,19 @@ def rule_overlap(raw: DataFrame, chain: RuleChain) -> DataFrame:
 
 
 def daily_drift(
-    screened: Screened, baseline_days: int = 28, min_rows: int = 20, factor: int = 2
+    verdicts: DataFrame, baseline_days: int = 28, min_rows: int = 20, factor: int = 2
 ) -> DataFrame:
     """Each delivery day's rejection rate against that of the ``baseline_days`` before it.
 
+    ``verdicts`` has each raw row's ``tabla``, ``lote`` and ``regla``, which is null if it passed.
     ``alert`` marks a day of at least ``min_rows`` rows whose rate is more than ``factor`` times
-    the baseline, compared as exact fractions. The window runs over one row per calendar day.
+    the baseline, compared as exact fractions. A window holds one row per calendar day.
     """
-    days = screened.rows.groupBy("lote").agg(
-        F.expr("count(*) AS row_count"), F.expr(f"count({FAILED_CHECK}) AS rejected_rows")
+    days = verdicts.groupBy("tabla", "lote").agg(
+        F.expr("count(*) AS row_count"), F.expr("count(regla) AS rejected_rows")
     )
-    before = f"(ORDER BY unix_date(lote) RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
+    before = f"""(PARTITION BY tabla ORDER BY unix_date(lote)
+        RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"""
     jumped = f"""CAST(rejected_rows AS decimal(18,0)) * earlier_rows
         > {factor} * CAST(earlier_rejected AS decimal(18,0)) * row_count"""
     return days.selectExpr(
@@ -55,6 +56,7 @@ def daily_drift(
         f"sum(row_count) OVER {before} AS earlier_rows",
         f"sum(rejected_rows) OVER {before} AS earlier_rejected",
     ).selectExpr(
+        "tabla",
         "lote",
         "row_count",
         "rejected_rows",

@@ -137,9 +137,10 @@ def rule_overlap(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
 def daily_quality_drift(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each table's daily rejection rate, retention aside, against the four weeks before."""
     shop = Snapshot(spark, data_dir, now)
-    return shop.per_table(
-        lambda spec: monitoring.daily_drift(RuleChain(spec, now).screen(shop.raw(spec)))
+    verdicts = shop.per_table(
+        lambda spec: RuleChain(spec, now).screen(shop.raw(spec)).verdicts("lote", "regla")
     )
+    return monitoring.daily_drift(verdicts)
 
 
 def quarantine_review_sample(

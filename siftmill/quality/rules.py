@@ -23,8 +23,8 @@ PERSONAL_WORDS = ("nombre", "apellido", "email", "documento")
 NOT_PERSONAL_WORDS = ("producto", "proveedor")
 
 # Well-formed addresses and keys. Letters and digits may be of any script.
-EMAIL_FORM = r"[\p{L}\p{N}_.-]++@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]{2,4}"
-ID_FORM = r"[A-Z]{3,4}-\p{Nd}++"
+EMAIL_FORM = r"[\p{L}\p{N}_.-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]{2,4}"
+ID_FORM = r"[A-Z]{3,4}-\p{Nd}+"
 
 # The boolean column through which the unique-key rule learns of earlier rows with the same key.
 LATER_COPY = "_later_copy"
@@ -112,12 +112,7 @@ def not_future(columns: Sequence[str], now: datetime, words: Sequence[str] = DAT
 def date_order(pairs: Sequence[tuple[str, str]]) -> Rule:
     """In each pair ``(earlier, later)``, the later date may not come first. Unknown dates pass."""
     checks = [
-        Check(
-            later,
-            f"{cells.moment(later)} < {cells.moment(earlier)}",
-            "before_order",
-            f"{later} is before {earlier}",
-        )
+        Check(later, cells.precedes(later, earlier), "before_order", f"{later} is before {earlier}")
         for earlier, later in pairs
     ]
     return Rule("R5", checks)

@@ -11,8 +11,8 @@ from siftmill.functions.quoting import identifier, literal
 from siftmill.operators.frames import unfurl
 from siftmill.schema import require_columns
 
-# Inferable types, narrowest first, each with the bit that says a cell fits it.
-_TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
+# One bit for each inferable type that a cell fits.
+_BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
 
 
 def conform(
@@ -55,15 +55,22 @@ def cast_losses(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def inferred_type(name: str) -> str:
-    """Aggregate SQL for the narrowest type that holds every present cell of a text column."""
+    """Aggregate SQL for the narrowest type that holds every present cell of a text column.
+
+    Most text is ruled out by its first character and its length, without a regular expression.
+    """
+    cell = identifier(name)
+    is_boolean = f"octet_length({cell}) <= 5 AND {cells.has_form(name, cells.BOOLEAN_FORM)}"
     fitting = f"""CASE
-        WHEN {cells.has_form(name, cells.WHOLE_NUMBER_FORM)}
-            THEN {_TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
-        WHEN {cells.has_form(name, cells.NUMBER_FORM)} THEN {_TYPE_BITS["double"]}
-        WHEN {cells.has_form(name, cells.BOOLEAN_FORM)} THEN {_TYPE_BITS["boolean"]}
-        WHEN {identifier(name)} IS NOT NULL THEN 0 END"""
-    choices = (f"WHEN bit_and({fitting}) & {bit} > 0 THEN '{k}'" for k, bit in _TYPE_BITS.items())
-    return f"CASE {' '.join(choices)} ELSE 'string' END"
+        WHEN ascii({cell}) > ascii('9') THEN IF({is_boolean}, {_BOOLEAN}, 0)
+        WHEN NOT {cells.has_form(name, cells.NUMBER_FORM)} THEN 0
+        WHEN {cells.has_form(name, cells.WHOLE_NUMBER_FORM)} THEN {_BIGINT | _DOUBLE}
+        WHEN {cell} IS NOT NULL THEN {_DOUBLE} END"""
+    return f"""CASE bit_and({fitting})
+        WHEN {_BIGINT | _DOUBLE} THEN 'bigint'
+        WHEN {_DOUBLE} THEN 'double'
+        WHEN {_BOOLEAN} THEN 'boolean'
+        ELSE 'string' END"""
 
 
 def infer_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -2,7 +2,7 @@
 
 Spark's CSV reader cannot serve here: it applies one header to every file, and it repairs broken
 quoting that should make us distrust a file. Files are cut into records and fields with regular
-expressions instead, without a shuffle or a Python worker. Every quantifier is possessive, so a
+expressions instead, without a shuffle or a Python worker. The patterns never backtrack, so a
 file is matched in linear time and constant stack.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.functions import cells
 from siftmill.functions.quoting import identifier, literal, literals
-from siftmill.operators.frames import derive
+from siftmill.operators.frames import derive, unfurl
 from siftmill.session import side_by_side
 from siftmill.sources.extracts import read_stored
 from siftmill.sources.tables import overwrite_parquet
@@ -25,9 +25,9 @@ FILES_SCHEMA = "archivo_id bigint, archivo string, recibido timestamp_ntz, conte
 
 # RFC 4180, with any Unicode text and either line ending.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?>{_QUOTED}|[^",\r\n]*+)'
+_FIELD = rf'(?>{_QUOTED}|[^",\r\n]*)'
 _FILE = rf"{_FIELD}(?:(?:,|\r?\n){_FIELD})*+"
-_NEXT_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++)++'
+_NEXT_RECORD = rf'(?:{_QUOTED}|[^"\r\n]+)++'
 _NEXT_FIELD = rf"\G({_FIELD}),"
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -91,17 +91,14 @@ def parse_files(delivered: DataFrame, columns: Sequence[str]) -> ParsedFiles:
         .selectExpr("*", f"inline(array(named_struct('reason', {reason}, 'places', {places})))")
     )
     source = ["archivo_id", "recibido", "record_no"]
-    values = (
-        f"{_unquoted(f'get(fields, places[{position}])')} AS {identifier(name)}"
-        for position, name in enumerate(columns)
-    )
-    records = (
+    values = {name: f"get(fields, places[{position}])" for position, name in enumerate(columns)}
+    fields = (
         judged.where("reason IS NULL")
         .selectExpr("archivo_id", "recibido", "places", "posexplode(lines) AS (record_no, line)")
         .where("record_no > 0")
         .selectExpr(*source, "places", f"{_fields('line')} AS fields")
-        .selectExpr(*source, *values)
     )
+    records = derive(unfurl(fields, source, [values]), {n: _unquoted(identifier(n)) for n in columns})
     return ParsedFiles(
         records=derive(records, {name: cells.present(name) for name in columns}),
         refused=judged.where("reason IS NOT NULL").select(

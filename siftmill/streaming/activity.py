@@ -2,8 +2,8 @@
 
 Files must arrive in ascending ``lote``. A timely event is then less than eight days behind the
 newest one, so the watermark frees old state without ever dropping a timely row. Both jobs run
-in update mode and store each batch's changed groups; the newest version of a group is its value.
-That way the last hours are in the table at once, without waiting for the watermark.
+in update mode and store what each batch changed, so the last hours are in the table at once,
+without waiting for the watermark.
 """
 
 from __future__ import annotations
@@ -31,16 +31,13 @@ def _watermarked(events: DataFrame, period_start: str, period_seconds: int) -> D
     return stamped.withWatermark("period", f"{lateness} seconds")
 
 
-def _store_changes(groups: DataFrame, store: BatchStore, every: str | None) -> StreamingQuery:
-    def write(batch_no: int, changed: DataFrame) -> None:
-        store.write("changes", batch_no, changed)
-
-    return feeds.commit_each_batch(groups, store, write, every, output_mode="update")
-
-
 @dataclass(frozen=True)
 class HourlyActivity:
-    """Distinct timely events per clock hour and type. Untimely rows are set aside, not lost."""
+    """Distinct timely events per clock hour and type. Untimely rows are set aside, not lost.
+
+    Copies are recognised by an aggregate, not by ``dropDuplicates``, so that a flood of them
+    collapses before the shuffle. An event is new if only the current batch has seen it.
+    """
 
     store: BatchStore
 
@@ -48,32 +45,31 @@ class HourlyActivity:
         events = feeds.with_timeliness(raw_events)
         countable = events.where("timely AND evento_id IS NOT NULL AND tipo_evento IS NOT NULL")
         hour = f"floor({feeds.epoch_seconds('moment')} / {HOUR}) * {HOUR}"
-        counts = (
+        new_events = (
             _watermarked(fold(countable, "tipo_evento"), hour, HOUR)
-            .select("period", "tipo_evento", "evento_id")
-            .dropDuplicates()
-            .groupBy("period", "tipo_evento")
-            .count()
-            .selectExpr(
-                f"{feeds.moment_at('unix_seconds(period)')} AS hour_start",
-                "tipo_evento",
-                "count AS event_count",
-            )
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("period", "tipo_evento", "evento_id")
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .where("is_new")
+            .selectExpr(f"{feeds.moment_at('unix_seconds(period)')} AS hour_start", "tipo_evento")
         )
         untimely = events.where("NOT timely").drop("moment", "timely")
         set_aside = untimely.writeStream.format("parquet").option("path", self._set_aside_folder)
         return [
-            _store_changes(counts, self.store, every),
+            feeds.commit_each_batch(new_events, self.store, self._add, every, "update"),
             feeds.start(set_aside, f"{self.store.folder}/_set_aside_checkpoint", every),
         ]
 
+    def _add(self, batch_no: int, new_events: DataFrame) -> None:
+        self.store.write("counts", batch_no, new_events.groupBy("hour_start", "tipo_evento").count())
+
     @property
     def _set_aside_folder(self) -> str:
         return f"{self.store.folder}/set_aside"
 
     def read(self) -> DataFrame:
-        changes = self.store.read("changes").groupBy("hour_start", "tipo_evento")
-        return changes.agg(F.max_by("event_count", BATCH).alias("event_count"))
+        additions = self.store.read("counts").groupBy("hour_start", "tipo_evento")
+        return additions.agg(F.sum("count").alias("event_count"))
 
     def set_aside(self) -> DataFrame:
         return self.store.spark.read.schema(EVENTS.text_schema).parquet(self._set_aside_folder)
@@ -121,9 +117,13 @@ class AbandonedCarts:
                 f"filter(additions, added -> ({settled}) IS NOT TRUE) AS abandoned",
             )
         )
-        return [_store_changes(unsettled, self.store, every)]
+        return [feeds.commit_each_batch(unsettled, self.store, self._revise, every, "update")]
+
+    def _revise(self, batch_no: int, changed_periods: DataFrame) -> None:
+        self.store.write("changes", batch_no, changed_periods)
 
     def read(self) -> DataFrame:
+        """The additions that stand as abandoned in the newest revision of their period."""
         return (
             self.store.read("changes")
             .groupBy("session_id", "producto_id", "period_start")

@@ -20,6 +20,16 @@ EXTRACTS = [*(spec.name for spec in TABLES), DICTIONARY, ORDER_FILES, PAST_LEDGE
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Collected:
+    """A result that has been computed already."""
+
+    def __init__(self, result: DataFrame):
+        self.dtypes, self._rows = result.dtypes, result.collect()
+
+    def collect(self) -> list:
+        return self._rows
+
+
 class SqlChecker:
     """An in-memory DuckDB over one folder of extracts, which computes each statement once."""
 
@@ -40,7 +50,7 @@ class SqlChecker:
                     self._computed.add(name)
         return self._db.execute(query).fetchall()
 
-    def assert_matches(self, result: DataFrame, name: str) -> None:
+    def assert_matches(self, result: DataFrame | Collected, name: str) -> None:
         """``result`` has the column names, types and rows of the statement ``name``."""
         described = [(row[0], row[1].lower()) for row in self.rows(f"DESCRIBE {name}", name)]
         types = [(column, _SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in described]
