@@ -57,8 +57,9 @@ def session_funnel(events: DataFrame) -> DataFrame:
             F.expr("max(at) FILTER (WHERE kind = 'purchase') AS last_purchase"),
         )
     )
+    could_convert = limits.where("browsed_at IS NOT NULL")
     middles = (
-        lookup(steps.where("kind IN ('add_to_cart', 'checkout')"), limits, session)
+        lookup(steps.where("kind IN ('add_to_cart', 'checkout')"), could_convert, session, stored=True)
         .groupBy(*session)
         .agg(
             F.expr("min(at) FILTER (WHERE kind = 'add_to_cart' AND at >= browsed_at) AS carted_at"),
@@ -86,13 +87,11 @@ def attribute_orders(orders: DataFrame, events: DataFrame, lookback_days: int =
     over the days until the next active one, which turns the as-of join into a join on equality
     that matches each order at most once.
     """
-    touches = events.dropna(subset=["cliente_id", "timestamp_evento"]).selectExpr(
-        "cliente_id",
-        "to_date(timestamp_evento) AS day",
-        "evento_id",
-        "session_id",
-        "dispositivo",
-        "timestamp_evento AS touched_at",
+    touch = ["evento_id", "session_id", "dispositivo", "touched_at"]
+    touches = (
+        events.dropna(subset=["cliente_id", "timestamp_evento"])
+        .withColumnRenamed("timestamp_evento", "touched_at")
+        .selectExpr("cliente_id", "to_date(touched_at) AS day", *touch)
     )
     last_of_day = top_per_group(
         touches, ["cliente_id", "day"], "touched_at DESC, evento_id DESC", 1, "place"
@@ -102,11 +101,10 @@ def attribute_orders(orders: DataFrame, events: DataFrame, lookback_days: int =
         fold(last_of_day, "dispositivo")
         .selectExpr("*", f"least({lookback_days}, datediff({next_day}, day) - 1) AS reach")
         .selectExpr("*", "explode(sequence(0, reach)) AS days_later")
-        .selectExpr("*", "date_add(day, days_later) AS fecha_pedido")
-    )
-    return lookup(orders, in_force, ["cliente_id", "fecha_pedido"], "left").select(
-        "pedido_id", "total_neto", "evento_id", "session_id", "dispositivo", "touched_at"
+        .selectExpr("cliente_id", "date_add(day, days_later) AS fecha_pedido", *touch)
     )
+    keys = ["cliente_id", "fecha_pedido"]
+    return lookup(orders.select(*keys, "pedido_id", "total_neto"), in_force, keys, "left").drop(*keys)
 
 
 def active_customers(events: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:

@@ -65,7 +65,9 @@ def category_margin(products: DataFrame, orders: DataFrame, lines: DataFrame) ->
     An order discount that is unknown or outside 0 to 1 counts as none. Sums are exact decimals
     until the last step.
     """
-    sold = lines.where("subtotal IS NOT NULL AND cantidad > 0")
+    sold = lines.where("subtotal IS NOT NULL AND cantidad > 0").select(
+        "pedido_id", "producto_id", "cantidad", "subtotal"
+    )
     terms = orders.where("fecha_pedido IS NOT NULL").selectExpr(
         "pedido_id",
         "trunc(fecha_pedido, 'month') AS order_month",
@@ -97,8 +99,9 @@ def stock_cover(
     """How long each product's stock lasts at its rate of sale in the ``days`` before ``today``."""
     period = today - timedelta(days), today - timedelta(1)
     recent = orders.where(F.col("fecha_pedido").between(*period)).select("pedido_id")
+    units = lines.where("cantidad > 0").select("pedido_id", "producto_id", "cantidad")
     sold = (
-        lookup(lines.where("cantidad > 0"), recent, ["pedido_id"], "left_semi")
+        lookup(units, recent, ["pedido_id"], "left_semi")
         .groupBy("producto_id")
         .agg(F.sum("cantidad").alias("units"))
     )

@@ -16,7 +16,7 @@ from siftmill.operators.cooccurrence import Baskets
 from siftmill.operators.frames import unfurl
 from siftmill.operators.joins import lookup
 from siftmill.operators.ordering import SlicedOrder, top_per_group
-from siftmill.session import checkpoint, side_by_side
+from siftmill.session import checkpoint, side_by_side, stage
 
 # A rule needs this many shared baskets, and must raise the product's probability by this much.
 MIN_SHARED_BASKETS = 3
@@ -49,17 +49,17 @@ def association_rules(baskets: Baskets) -> DataFrame:
 
 def recommend(history: DataFrame, k: int = 10) -> DataFrame:
     """For each customer in ``history``, the ``k`` best products that only others have bought."""
-    history = checkpoint(history.select("pedido_id", "cliente_id", "producto_id"))
+    history = stage(history.select("pedido_id", "cliente_id", "producto_id"))
     baskets = Baskets.of(history, "pedido_id", "producto_id")
     owned, rules, ranking = side_by_side(
         history.sparkSession,
         lambda: checkpoint(history.selectExpr("cliente_id", "producto_id AS item").distinct()),
-        lambda: checkpoint(association_rules(baskets)),
-        lambda: checkpoint(_popularity_ranking(baskets)),
+        lambda: stage(association_rules(baskets)),
+        lambda: stage(_popularity_ranking(baskets)),
     )
     holdings = owned.groupBy("cliente_id").agg(F.expr("count(*) AS holdings"))
 
-    boosted = lookup(owned.withColumnRenamed("item", "owned"), rules, ["owned"])
+    boosted = lookup(owned.withColumnRenamed("item", "owned"), rules, ["owned"], stored=True)
     popular = lookup(_leading_ranks(holdings, k), ranking.select("rank", "item"), ["rank"])
     candidates = (
         boosted.selectExpr("cliente_id", "item", "boost", "false AS is_owned")

@@ -22,16 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         moves = checkpoint(_choose_leaders(edges, seed=len(passes)))
-        for end in ("a", "b"):
-            edges = lookup(edges, moves.toDF(end, f"new_{end}"), [end])
-        edges = _simplified(edges, "new_a", "new_b")
+        half_moved = lookup(edges, moves.toDF("a", "new_a"), ["a"], stored=True)
+        moved = lookup(half_moved, moves.toDF("b", "new_b"), ["b"])
+        edges = _simplified(moved, "new_a", "new_b")
         passes.append(moves)
 
     labels = (passes.pop() if passes else edges).toDF("node", "component")
     for moves in reversed(passes):
-        labels = lookup(moves, labels.toDF("leader", "component"), ["leader"], "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
+        followed = lookup(moves, labels.toDF("leader", "component"), ["leader"], "left", stored=True)
+        labels = stage(followed.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from siftmill.operators.frames import unfurl
 from siftmill.operators.joins import GroupSummary, lookup
 from siftmill.operators.ordering import top_per_group
-from siftmill.session import checkpoint
+from siftmill.session import checkpoint, stage
 
 # Baskets with more items than this are oversized; it is also the side of a tile.
 TILE_SIDE = 512
@@ -45,7 +45,7 @@ class Baskets:
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
-        members = checkpoint(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
+        members = stage(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
         sizes = members.groupBy("basket").count()
         count, largest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
         support = members.groupBy("item").agg(F.expr("count(*) AS baskets"))
@@ -54,7 +54,7 @@ class Baskets:
     def frequent_pairs(self, min_shared: int, tile_side: int = TILE_SIDE) -> DataFrame:
         """Pairs ``a < b`` with their ``shared`` baskets, ``a_baskets`` and ``b_baskets``."""
         frequent = self.support.where(f"baskets >= {min_shared}")
-        members = lookup(self.members, frequent, ["item"], "left_semi")
+        members = lookup(self.members, frequent, ["item"], "left_semi", stored=True)
         if self.largest <= tile_side:
             pairs = _count_pairs(members.selectExpr("*", "1 AS blocks"))
         else:
@@ -103,7 +103,7 @@ def _count_pairs(members: DataFrame) -> DataFrame:
 
 
 def _count_with_prefix_filter(members: DataFrame, min_shared: int, tile_side: int) -> DataFrame:
-    oversized = checkpoint(_with_size_if_oversized(members, tile_side).where("size IS NOT NULL"))
+    oversized = stage(_with_size_if_oversized(members, tile_side).where("size IS NOT NULL"))
     withheld = top_per_group(oversized, ["item"], "size DESC, basket", min_shared - 1, "place")
     offered = checkpoint(members.join(withheld, ["basket", "item"], "left_anti"))
     pairs = _count_pairs(

@@ -1,6 +1,6 @@
 """Joins that keep their tasks balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side only when its size is under
+No table is forced into a broadcast here. Spark broadcasts a side only when its size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
 """
 
@@ -8,16 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.quoting import identifier
-from siftmill.session import stage
+from siftmill.operators.frames import local_rows
+from siftmill.session import checkpoint, stage
 
 # A group's rows are salted into as many lanes as a bigint has bits.
 _LANES = 64
 
+# The most frequent keys that a lookup salts. Any other holds under a thousandth of the rows.
+_HOT_KEYS = 1000
+# Lanes reach tasks by hash, so they must be much smaller than a task to even out.
+_LANES_PER_TASK = 16
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the left side's key columns."""
@@ -28,18 +35,55 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    stored: bool = False,
 ) -> DataFrame:
-    """Join many facts to a dimension with few rows per key, splitting the tasks of hot keys.
+    """Join many facts to a dimension with few rows per key; both should be narrow already.
+
+    A dimension small enough to broadcast leaves the facts where they are. Otherwise the hot keys
+    are salted: their facts are dealt into lanes and their dimension rows copied to each lane.
+    Adaptive execution alone would not do. It cannot split a join next to an aggregate on the
+    same key, and it goes by compressed bytes, of which a flood of equal rows has very few.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from
-    a shuffle and no later step relies on the join's partitioning. Neither holds next to an
-    aggregate or a deduplication on the same key, which is where most of our joins sit. Joining
-    on the key's hash as well gives the join shuffles of its own, so the split always applies.
+    Salting reads the facts twice and deals them in reading order, so they are checkpointed
+    first, unless they are ``stored``: read from a table or checkpoint without any shuffle.
     """
-    hashed = f"xxhash64({', '.join(map(identifier, keys))}) AS _key_hash"
-    left, right = facts.selectExpr("*", hashed), dimension.selectExpr("*", hashed)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    if _will_be_broadcast(dimension):
+        return facts.join(dimension, list(keys), how)
+    facts = facts if stored else checkpoint(facts)
+    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    hot = _lanes_of_hot_keys(facts, key_hash)
+    if not hot:
+        return facts.join(dimension, list(keys), how)
+    lanes = F.broadcast(local_rows(facts.sparkSession, hot.items(), "_hot bigint, _lanes bigint"))
+
+    def salted(rows: DataFrame, lane: str) -> DataFrame:
+        with_lanes = rows.join(lanes, F.expr(f"{key_hash} = _hot"), "left")
+        return with_lanes.selectExpr("* EXCEPT (_hot, _lanes)", f"{lane} AS _lane")
+
+    dealt = salted(facts, "monotonically_increasing_id() % coalesce(_lanes, 1)")
+    copied = salted(dimension, "explode(sequence(0L, coalesce(_lanes, 1) - 1))")
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size for ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _lanes_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
+    """By key hash, the lanes of each key that would fill more than half of an even task."""
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, frequent = facts.selectExpr("count(*)", f"approx_top_k({key_hash}, {_HOT_KEYS})").first()
+    return {
+        key: min(count, ceil(_LANES_PER_TASK * tasks * count / total))
+        for key, count in frequent
+        if count > max(1, total / tasks / 2)
+    }
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from siftmill.functions import cells
 from siftmill.functions.quoting import identifier, literal
 from siftmill.operators.frames import stack_tables, unfurl
-from siftmill.operators.joins import lookup
 from siftmill.operators.ordering import SlicedOrder
 from siftmill.schema import ARRIVAL_DAY, ARRIVAL_ORDER
 from siftmill.session import concurrently, stage
@@ -101,7 +100,7 @@ def land(table: DataFrame) -> DataFrame:
         F.expr(f"min({PLACE}.tick) AS _first_tick"), F.expr("count(*) AS _rows")
     )
     offsets = SlicedOrder.of(splits, [], ["_file", "_split"]).with_total_before("_offset", "_rows")
-    return lookup(landed, stage(offsets.rows), ["_file", "_split"]).selectExpr(
+    return landed.join(stage(offsets.rows), ["_file", "_split"]).selectExpr(
         f"_offset + {PLACE}.tick - _first_tick + 1 AS {ARRIVAL_ORDER}",
         f"CAST({PLACE}.modified AS date) AS {ARRIVAL_DAY}",
         *(identifier(name) for name in table.columns if name != PLACE),

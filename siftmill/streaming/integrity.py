@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from siftmill.operators.joins import lookup
 from siftmill.session import persisted, side_by_side
 from siftmill.sources.batches import BATCH, BatchStore
 from siftmill.streaming import feeds
@@ -79,17 +80,24 @@ class UnmatchedLines:
         )
 
     def _without_order(self, lines: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """A range join made an equi-join on the period, where a line meets at most three rows."""
-        period = self._period("first_day")
-        nearby = arrivals.selectExpr(
-            "pedido_id AS order_key",
-            f"date_sub(first_day, {self.max_days}) AS since",
-            f"date_add(last_day, {self.max_days}) AS until",
-            f"explode(sequence({period} - 1, {period} + 1)) AS period",
+        """The range join as a lookup of two dates per order and period.
+
+        Orders cover all of their own period, the start of the next and the end of the previous.
+        """
+        coverage = (
+            arrivals.selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
+            .groupBy("pedido_id", F.expr(f"{self._period('first_day')} + shift AS period"))
+            .agg(
+                F.expr(f"max(last_day + {self.max_days}) FILTER (WHERE shift >= 0) AS until"),
+                F.expr(f"min(first_day - {self.max_days}) FILTER (WHERE shift < 0) AS since"),
+            )
+        )
+        placed = lines.selectExpr("*", f"{self._period('lote')} AS period")
+        return (
+            lookup(placed, coverage, ["pedido_id", "period"], "left", stored=True)
+            .where("(lote <= until OR lote >= since) IS NOT TRUE")
+            .select(lines.columns)
         )
-        matches = f"""pedido_id = order_key AND {self._period("lote")} = period
-            AND lote BETWEEN since AND until"""
-        return lines.join(nearby, F.expr(matches), "left_anti")
 
     def read(self) -> DataFrame:
         """Every unmatched line so far, those whose order may still come included."""

@@ -10,6 +10,7 @@ from siftmill.operators.keys import first_per_key
 from siftmill.profiling.queries import check_zero_stock
 from siftmill.shop import EVENTS, ORDER_LINES, ORDERS, PRODUCTS
 from siftmill.snapshot import Snapshot
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -24,21 +25,19 @@ def final_plan(capsys):
 
 
 @pytest.fixture(scope="module")
-def skew_aware(spark):
-    """Adaptive execution with its size limits scaled down to match the test data."""
+def unaided(spark):
+    """A session with no broadcasts and no adaptive help against skew."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     return session
 
 
 @pytest.fixture
-def hot_third(skew_aware):
-    rows = skew_aware.range(0, 90_000, numPartitions=16)
-    return rows.selectExpr("id AS fila", "IF(id % 3 = 0, 'hot', string(id)) AS key", "md5(string(id))")
+def hot_third(unaided):
+    rows = unaided.range(0, 90_000, numPartitions=16)
+    return rows.selectExpr("id AS fila", "IF(id % 3 = 0, 'hot', string(id)) AS key")
 
 
 def largest_task_share(rows) -> float:
@@ -46,13 +45,9 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_a_group_summary_spreads_a_hot_key_without_adaptive_help(skew_aware, hot_third):
-    skew_aware.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
-    try:
-        summary = GroupSummary.of(hot_third, ["key"], {"size": "count(*)"}, salt_by="fila")
-        assert largest_task_share(summary.attach(hot_third)) < 0.06
-    finally:
-        skew_aware.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+def test_a_group_summary_spreads_a_hot_key(hot_third):
+    summary = GroupSummary.of(hot_third, ["key"], {"size": "count(*)"}, salt_by="fila")
+    assert largest_task_share(summary.attach(hot_third)) < 0.06
 
 
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(hot_third):
@@ -61,6 +56,14 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(hot_third):
     assert largest_task_share(lookup(hot_third, dimension, ["key"])) < 0.06
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_returns_the_rows_of_a_plain_join(cluster_like, how):
+    facts = cluster_like.range(900).selectExpr("id", "array(NULL, -1, -2, id)[int(id % 4)] AS key")
+    dimension = cluster_like.range(-1, 500).selectExpr("id AS key", "explode(array(1, 2)) AS copy")
+    salted = lookup(facts, dimension, ["key"], how)
+    assert_same_rows(salted.collect(), facts.join(dimension, "key", how).collect())
+
+
 def test_copies_are_thinned_out_before_the_shuffle(hot_third, final_plan):
     below_shuffle = final_plan(first_per_key(hot_third, "key")).rpartition("Exchange")[2]
     assert re.search(r"WindowGroupLimit .* Partial", below_shuffle)
@@ -92,8 +95,9 @@ def test_a_check_reads_only_its_column(spark, sample, final_plan):
         (engagement.session_funnel, [EVENTS]),
     ],
 )
-def test_joins_are_on_equality_in_the_jvm_and_never_force_a_broadcast(
+def test_joins_are_on_equality_in_the_jvm_and_broadcast_only_literal_rows(
     cluster_like, odd, final_plan, analysis, specs
 ):
     plan = final_plan(analysis(*Snapshot(cluster_like, odd.folder).clean_tables(*specs)))
-    assert "Join" in plan and not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+    assert "Join" in plan and not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
+    assert not re.search(r"BroadcastExchange.*\n(?!.*LocalTableScan)", re.sub("Reused.*", "", plan))
