@@ -128,4 +128,5 @@ def avg_discount_by_category(products: DataFrame, orders: DataFrame, lines: Data
 
 def avg_duration_by_device(events: DataFrame) -> DataFrame:
     """The mean seconds per event for each device. Despite the column's name, not per session."""
-    return events.groupBy("dispositivo").agg(F.avg("duracion_seg").alias("promedio_segundos_sesion"))
+    mean_seconds = F.avg("duracion_seg").alias("promedio_segundos_sesion")
+    return events.groupBy("dispositivo").agg(mean_seconds)

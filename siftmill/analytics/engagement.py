@@ -57,9 +57,9 @@ def session_funnel(events: DataFrame) -> DataFrame:
             F.expr("max(at) FILTER (WHERE kind = 'purchase') AS last_purchase"),
         )
     )
-    could_convert = limits.where("browsed_at IS NOT NULL")
+    in_between = steps.where("kind IN ('add_to_cart', 'checkout')")
     middles = (
-        lookup(steps.where("kind IN ('add_to_cart', 'checkout')"), could_convert, session, stored=True)
+        lookup(in_between, limits.where("browsed_at IS NOT NULL"), session, stored=True)
         .groupBy(*session)
         .agg(
             F.expr("min(at) FILTER (WHERE kind = 'add_to_cart' AND at >= browsed_at) AS carted_at"),
@@ -104,7 +104,8 @@ def attribute_orders(orders: DataFrame, events: DataFrame, lookback_days: int =
         .selectExpr("cliente_id", "date_add(day, days_later) AS fecha_pedido", *touch)
     )
     keys = ["cliente_id", "fecha_pedido"]
-    return lookup(orders.select(*keys, "pedido_id", "total_neto"), in_force, keys, "left").drop(*keys)
+    placed = orders.select(*keys, "pedido_id", "total_neto")
+    return lookup(placed, in_force, keys, "left").drop(*keys)
 
 
 def active_customers(events: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:

@@ -17,7 +17,7 @@ TOTAL = "ALL"
 
 
 def sales_cube(orders: DataFrame) -> DataFrame:
-    """Orders, exact buyers, revenue and mean ticket by month, country and channel, with subtotals."""
+    """Orders, buyers, revenue and mean ticket for every mix of month, country and channel."""
     dimensions = ["order_month", "pais_envio", "canal"]
     month = "coalesce(date_format(fecha_pedido, 'yyyy-MM'), 'unknown') AS order_month"
     return (

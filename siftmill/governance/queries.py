@@ -33,7 +33,7 @@ GATE_PROBES = (
 
 
 def split_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one catalog per table and return their lines as loaded, each with its table's policy."""
+    """Write one catalog per table and load them again, each line with its table's policy."""
     folder = scratch_folder(spark, "catalog")
     catalog.write_catalogs(read_dictionary(spark, data_dir), folder)
     lines = catalog.read_catalogs(spark, folder)

@@ -44,7 +44,7 @@ def _clues(products: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Per ``clue``, the number of products of each category that have it; and the categories' sizes."""
+    """How many products of each category have each ``clue``, and how many there are in all."""
 
     counts: DataFrame
     sizes: Sequence[int]
@@ -67,7 +67,8 @@ class CategoryModel:
         A clue's counts are smoothed towards the categories' shares, so one that was seen rarely
         says little, and one that was never seen says nothing.
         """
-        shares = [(size + _SMOOTHING) / (sum(self.sizes) + _SMOOTHING * len(LABELS)) for size in self.sizes]
+        padded = [size + _SMOOTHING for size in self.sizes]
+        shares = [size / sum(padded) for size in padded]
 
         def log_odds(label: int, share: float) -> str:
             evidence = f"log1p(products[{label}] / {_SMOOTHING * len(LABELS) * share!r}D)"

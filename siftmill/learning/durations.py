@@ -74,6 +74,5 @@ class DurationModel:
             [(*levels, self._estimate(levels)) for levels in every_cell],
             ", ".join([*(f"{name} int" for name in _LEVELS), "predicted_seconds double"]),
         )
-        return derive(raw_events, _LEVELS).join(F.broadcast(estimates), list(_LEVELS), "left").drop(
-            *_LEVELS
-        )
+        placed = derive(raw_events, _LEVELS)
+        return placed.join(F.broadcast(estimates), list(_LEVELS), "left").drop(*_LEVELS)

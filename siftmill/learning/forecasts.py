@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,42 +23,71 @@ _PRIOR_ORDERS = 20
 _MAX_YEARLY_GROWTH = 1.5
 
 
+def _orders_where(condition: str) -> str:
+    return f"coalesce(sum(actual_orders) FILTER (WHERE {condition}), 0)"
+
+
+def _daily_mean(days: int) -> str:
+    return _orders_where(f"age < {days}") + f" / {days}"
+
+
+def _cautious_ratio(part: float, whole: float) -> float:
+    return (part + _PRIOR_ORDERS) / (whole + _PRIOR_ORDERS)
+
+
+@dataclass(frozen=True)
+class SharedPattern:
+    """What the countries have in common. Small ones have too few orders to learn it alone."""
+
+    weekday_factors: Sequence[float]
+    yearly_growth: float
+    level_days: int
+
+    @classmethod
+    def fit(cls, known: DataFrame) -> SharedPattern:
+        """Learn from daily counts whose ``age`` is the days before the last known one."""
+        weekdays = (f"age < {PROFILE_DAYS} AND weekday(order_day) = {day}" for day in range(7))
+        by_weekday, recent, year_before, history_days = known.selectExpr(
+            f"array({', '.join(map(_orders_where, weekdays))})",
+            _orders_where(f"age < {LEVEL_DAYS}"),
+            _orders_where(f"age - {YEAR_DAYS} BETWEEN 0 AND {LEVEL_DAYS - 1}"),
+            "coalesce(max(age), 0) + 1",
+        ).first()
+        spans_a_year = history_days >= YEAR_DAYS + LEVEL_DAYS
+        growth = _cautious_ratio(recent, year_before) if spans_a_year else 1.0
+        return cls(
+            weekday_factors=[_cautious_ratio(count, sum(by_weekday) / 7) for count in by_weekday],
+            yearly_growth=min(growth, _MAX_YEARLY_GROWTH),
+            level_days=min(LEVEL_DAYS, history_days),
+        )
+
+    @property
+    def factor(self) -> str:
+        """SQL that scales a level to ``order_day``, which lies ``ahead`` days in the future."""
+        profile = ", ".join(f"{factor!r}D" for factor in self.weekday_factors)
+        years_since_level = f"(ahead + {self.level_days} / 2) / {YEAR_DAYS}"
+        growth = f"pow({self.yearly_growth!r}D, {years_since_level})"
+        return f"array({profile})[weekday(order_day)] * {growth}"
+
+
 def forecast_daily_orders(orders: DataFrame, last_known_day: date, horizon: int = 28) -> DataFrame:
-    """Per country and day after ``last_known_day``: the forecast, a flat baseline and what happened.
+    """Per country and day after ``last_known_day``: the outcome, a flat baseline and the forecast.
 
-    Later orders fill ``actual_orders`` only. The level is each country's own; the weekday profile
-    and the growth over a year are pooled, because small countries have too few orders for them.
+    Later orders fill ``actual_orders`` only.
     """
     daily = checkpoint(
         fold(orders.where("fecha_pedido IS NOT NULL"), "pais_envio")
         .groupBy("pais_envio", F.col("fecha_pedido").alias("order_day"))
         .agg(F.count("*").alias("actual_orders"))
+        .withColumn("age", F.datediff(F.lit(last_known_day), "order_day"))
     )
-    known = daily.withColumn("age", F.datediff(F.lit(last_known_day), "order_day")).where("age >= 0")
-
-    def orders_where(condition: str) -> str:
-        return f"coalesce(sum(actual_orders) FILTER (WHERE {condition}), 0)"
-
-    weekdays = (orders_where(f"age < {PROFILE_DAYS} AND weekday(order_day) = {d}") for d in range(7))
-    by_weekday, recent, year_before, history_days = known.selectExpr(
-        f"array({', '.join(weekdays)})",
-        orders_where(f"age < {LEVEL_DAYS}"),
-        orders_where(f"age - {YEAR_DAYS} BETWEEN 0 AND {LEVEL_DAYS - 1}"),
-        "coalesce(max(age), 0) + 1",
-    ).first()
-    profile = [(count + _PRIOR_ORDERS) / (sum(by_weekday) / 7 + _PRIOR_ORDERS) for count in by_weekday]
-    growth = 1.0
-    if history_days >= YEAR_DAYS + LEVEL_DAYS:
-        growth = min((recent + _PRIOR_ORDERS) / (year_before + _PRIOR_ORDERS), _MAX_YEARLY_GROWTH)
-
-    level_days = min(LEVEL_DAYS, history_days)
-    weekday_factor = f"array({', '.join(f'{factor!r}D' for factor in profile)})[weekday(order_day)]"
-    growth_factor = f"pow({growth!r}D, (ahead + {level_days} / 2) / {YEAR_DAYS})"
+    known = daily.where("age >= 0")
+    pattern = SharedPattern.fit(known)
     return (
         known.groupBy("pais_envio")
         .agg(
-            F.expr(f"{orders_where(f'age < {BASELINE_DAYS}')} / {BASELINE_DAYS} AS baseline_orders"),
-            F.expr(f"{orders_where(f'age < {level_days}')} / {level_days} AS level"),
+            F.expr(f"{_daily_mean(BASELINE_DAYS)} AS baseline_orders"),
+            F.expr(f"{_daily_mean(pattern.level_days)} AS level"),
         )
         .selectExpr("*", f"explode(sequence(1, {horizon})) AS ahead")
         .withColumn("order_day", F.date_add(F.lit(last_known_day), "ahead"))
@@ -66,6 +97,6 @@ def forecast_daily_orders(orders: DataFrame, last_known_day: date, horizon: int
             "order_day",
             "coalesce(actual_orders, 0) AS actual_orders",
             "baseline_orders",
-            f"level * {weekday_factor} * {growth_factor} AS forecast_orders",
+            f"level * {pattern.factor} AS forecast_orders",
         )
     )

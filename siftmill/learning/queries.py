@@ -60,7 +60,7 @@ def suggest_product_category(
 ) -> DataFrame:
     """A category for each product that has no listed one or arrived from ``cutoff`` on."""
     raw = Snapshot(spark, data_dir).raw(PRODUCTS).where("producto_id IS NOT NULL")
-    products = first_per_key(raw, "producto_id").withColumn("known_category", F.expr(KNOWN_CATEGORY))
+    products = first_per_key(raw, PRODUCTS.key).withColumn("known_category", F.expr(KNOWN_CATEGORY))
     is_example = F.isnotnull("known_category") & (F.col("lote") < cutoff)
     model = CategoryModel.fit(products.where(is_example))
     return model.suggest(products.where(~is_example), keep=["producto_id", "known_category"])
@@ -69,8 +69,9 @@ def suggest_product_category(
 def recommend_products(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Ten new products for each customer who bought before ``cutoff``, learned from those orders."""
-    products, orders, lines = Snapshot(spark, data_dir, now).clean_tables(PRODUCTS, ORDERS, ORDER_LINES)
+    """Ten new products for each customer with orders before ``cutoff``, learned from those."""
+    shop = Snapshot(spark, data_dir, now)
+    products, orders, lines = shop.clean_tables(PRODUCTS, ORDERS, ORDER_LINES)
     earlier = orders.where(F.col("fecha_pedido") < cutoff)
     return recommendations.recommend(recommendations.purchases(products, earlier, lines))
 

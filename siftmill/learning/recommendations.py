@@ -80,7 +80,8 @@ def recommend(history: DataFrame, k: int = 10) -> DataFrame:
 
 def _popularity_ranking(baskets: Baskets) -> DataFrame:
     """Each ``item`` with its ``baskets`` and its ``rank`` from 0."""
-    ordered = SlicedOrder.of(baskets.support.selectExpr("*", "-baskets AS rarity"), [], ["rarity", "item"])
+    items = baskets.support.selectExpr("*", "-baskets AS rarity")
+    ordered = SlicedOrder.of(items, keys=[], order=["rarity", "item"])
     return ordered.with_total_before("rank").rows.drop("rarity")
 
 

@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = (passes.pop() if passes else edges).toDF("node", "component")
     for moves in reversed(passes):
-        followed = lookup(moves, labels.toDF("leader", "component"), ["leader"], "left", stored=True)
+        of_leaders = labels.toDF("leader", "component")
+        followed = lookup(moves, of_leaders, ["leader"], "left", stored=True)
         labels = stage(followed.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 

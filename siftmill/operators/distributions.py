@@ -23,7 +23,7 @@ def value_at(position: str) -> str:
 
 def quantile(share: float) -> str:
     """Aggregate SQL for a quantile, interpolated linearly between neighbouring values."""
-    position = f"{share} * (n - 1)"
+    position = f"{share}D * (n - 1)"
     low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
     return f"{low} + ({high} - {low}) * max({position} % 1)"
 

@@ -13,6 +13,8 @@ from siftmill.operators.ordering import SlicedOrder, top_per_group
 from siftmill.schema import ARRIVAL_ORDER
 from siftmill.session import checkpoint
 
+KEPT_ROW = "kept_fila"
+
 
 def first_per_key(rows: DataFrame, key: str, order: str = ARRIVAL_ORDER) -> DataFrame:
     """The earliest row of each key. Later copies are thinned out before the one shuffle."""
@@ -28,19 +30,18 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], order: str = ARRIVAL_ORD
 def mark_later_copies(
     rows: DataFrame, repeated: GroupSummary, flag: str, order: str = ARRIVAL_ORDER
 ) -> DataFrame:
-    """Add the boolean column ``flag``, true where an earlier row has the same key."""
+    """Add ``kept_fila``, the ``order`` of the key's first row, and ``flag`` for the later rows."""
     return repeated.attach(rows, "left").selectExpr(
-        "* EXCEPT (_first, _copies)", f"coalesce({identifier(order)} > _first, false) AS {flag}"
+        "* EXCEPT (_first, _copies)",
+        f"coalesce(_first, {identifier(order)}) AS {KEPT_ROW}",
+        f"coalesce({identifier(order)} > _first, false) AS {flag}",
     )
 
 
-def number_copies(rows: DataFrame, keys: Sequence[str], order: str = ARRIVAL_ORDER) -> DataFrame:
-    """The rows of repeated keys, with ``first_copy``, the earliest ``order``, and ``copy_no``."""
-    copies = checkpoint(repeated_keys(rows, keys, order).staged().attach(rows).drop("_copies"))
-    ranked = SlicedOrder.of(copies, keys, [order]).with_total_before("_earlier").rows
-    return ranked.selectExpr(
-        "* EXCEPT (_first, _earlier)", "_first AS first_copy", "_earlier + 1 AS copy_no"
-    )
+def number_copies(later: DataFrame, keys: Sequence[str], order: str = ARRIVAL_ORDER) -> DataFrame:
+    """Add ``copy_no`` to the later copies of each key: 2 for the first of them, and so on."""
+    ranked = SlicedOrder.of(checkpoint(later), keys, [order]).with_total_before("_earlier")
+    return ranked.rows.selectExpr("* EXCEPT (_earlier)", "_earlier + 2 AS copy_no")
 
 
 def key_health(rows: DataFrame, key: str) -> DataFrame:

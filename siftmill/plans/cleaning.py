@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from siftmill.operators.frames import derive
-from siftmill.operators.keys import repeated_keys
 from siftmill.plans.warehouse import AUDIT_LOG, QUARANTINE_LOG, Run, Warehouse
 from siftmill.quality import ledger, rules
 from siftmill.quality.chain import RuleChain
@@ -24,7 +23,7 @@ class TableCleaning:
 
     A row's verdict depends only on the row and on the table's repeated keys. Those are found once
     and stored, so the quarantine and the clean layer agree although they are written by separate
-    jobs, and no second copy of the raw table, with its personal data, is ever kept.
+    jobs, and the judged table, with its personal data in clear, is never cached or checkpointed.
     """
 
     chain: RuleChain
@@ -33,7 +32,9 @@ class TableCleaning:
     run: Run
 
     @classmethod
-    def start(cls, shop: Snapshot, spec: TableSpec, warehouse: Warehouse, run: Run) -> TableCleaning:
+    def start(
+        cls, shop: Snapshot, spec: TableSpec, warehouse: Warehouse, run: Run
+    ) -> TableCleaning:
         return cls(shop.chain(spec), shop.screened(spec), warehouse, run)
 
     def write_quarantine(self) -> DataFrame:

@@ -46,7 +46,7 @@ class MergedTable:
         self.table.replace(unversioned)
 
     def merge_files(self, delivered: DataFrame, evidence_folder: str) -> None:
-        """Merge delivered files, leaving ``records``, ``refused`` and ``quarantine`` as evidence."""
+        """Merge files, leaving the tables ``records``, ``refused`` and ``quarantine`` behind."""
         records = deliveries.ingest(delivered, self.chain.spec.columns, evidence_folder).records
         invalid = self.chain.screen_each(records).rejected
         side_by_side(

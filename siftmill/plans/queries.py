@@ -32,7 +32,7 @@ def full_quality_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 
 
 def resume_quality_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """A recovery drill: abandon a run in the middle of a table, restart it, and count what is stored.
+    """A recovery drill: abandon a run within a table, restart it, and count what is stored.
 
     The first attempt finishes customers and orders and gets as far as the products' quarantine.
     """
@@ -146,7 +146,7 @@ def export_business_results(spark: SparkSession, data_dir: str, now: datetime =
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every run and table in the ledger of earlier runs, and write the newest run's report."""
+    """Score every run and table in the ledger, and write the newest run's report."""
     lines = ledger.read_past_ledger(spark, data_dir)
     newest = ledger.newest_run(lines)
     if newest is not None:
@@ -165,7 +165,8 @@ def upsert_order_updates(spark: SparkSession, data_dir: str, now: datetime = AS_
 
 def order_status_history(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Store and return each order's periods of one status, from the extract and later files."""
-    shop, table = Snapshot(spark, data_dir, now), StoredTable(spark, scratch_folder(spark, "status"))
+    shop = Snapshot(spark, data_dir, now)
+    table = StoredTable(spark, scratch_folder(spark, "status-history"))
     parsed = deliveries.parse_files(deliveries.read_order_files(spark, data_dir), ORDERS.columns)
     updates = order_updates.valid_updates(checkpoint(parsed.records), shop.chain(ORDERS))
     table.replace(order_updates.status_history(shop.clean(ORDERS, keep=["lote"]), updates))

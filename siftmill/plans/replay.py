@@ -66,7 +66,8 @@ class Replay:
         fixes = {name: _respelled(name, words) for name, words in self.spellings.items()}
         repairs = {name: f"coalesce({fix}, {identifier(name)})" for name, fix in fixes.items()}
         any_fix = " OR ".join(["false", *(f"{fix} IS NOT NULL" for fix in fixes.values())])
-        valid = self.chain.screen_each(derive(quarantined, {**repairs, "repaired": any_fix})).passing
+        mended = derive(quarantined, {**repairs, "repaired": any_fix})
+        valid = self.chain.screen_each(mended).passing
         chosen = first_per_key(self.chain.typed(valid, keep=["fila", "repaired"]), key)
         earliest = quarantined.groupBy(key).min("fila").toDF(key, "_earliest")
         return chosen.join(earliest, key).selectExpr(
@@ -76,5 +77,5 @@ class Replay:
 
 def _respelled(name: str, spellings: Mapping[str, str]) -> str:
     """SQL for the cell's proper spelling, or null if it needs no repair."""
-    branches = (f"WHEN {literal(wrong)} THEN {literal(right)}" for wrong, right in spellings.items())
+    branches = (f"WHEN {literal(typo)} THEN {literal(word)}" for typo, word in spellings.items())
     return f"CASE {cells.folded(name)} {' '.join(branches)} END"

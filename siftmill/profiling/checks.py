@@ -23,7 +23,7 @@ MONEY_TOLERANCE = "0.01"
 
 @dataclass(frozen=True)
 class Probe:
-    """A named SQL ``condition`` that is true for a suspicious cell, and SQL for its ``evidence``."""
+    """A SQL ``condition`` that is true for a suspicious cell, and SQL for its ``evidence``."""
 
     check_name: str
     column: str
@@ -151,7 +151,7 @@ def money_incoherence(spec: TableSpec) -> list[Probe]:
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
-    """One row: the child rows checked, those that point to no parent, and their distinct references.
+    """One row: the child rows checked, those without a parent, and their distinct references.
 
     Children and parents are counted together by key. That is one shuffle, combined on the map
     side, in which neither a hot reference nor a repeated parent multiplies anything.

@@ -48,7 +48,7 @@ def diagnose(
         )
         return checks.count_findings(raw, probes).union(duplicates)
 
-    counts = shop.per_table(table_counts, specs).select("check_name", "tabla", "columna", "findings")
+    counts = shop.per_table(table_counts, specs).selectExpr("check_name", "* EXCEPT (check_name)")
     if not links:
         return counts
     orphans = link_report(shop, links)

@@ -86,7 +86,7 @@ def approx_profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, sessions and products that hold one percent or more of a table's references."""
+    """The customers, sessions and products that hold at least 1% of a table's references."""
     shop = Snapshot(spark, data_dir)
     return shop.per_table(
         lambda spec: sketches.heavy_keys(shop.raw(spec), REFERENCES[spec]), list(REFERENCES)

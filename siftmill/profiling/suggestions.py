@@ -174,7 +174,7 @@ def _patterns(values: DataFrame) -> DataFrame:
 
 def _references(values: DataFrame, keys: DataFrame) -> DataFrame:
     """Columns contained in another table's key. A value meets at most one row per key column."""
-    targets = keys.selectExpr("value", "tabla AS parent", "concat(tabla, '.', columna) AS parameter")
+    targets = keys.selectExpr("value", "tabla AS parent", "tabla || '.' || columna AS parameter")
     return (
         values.join(targets, "value")
         .where("tabla <> parent")

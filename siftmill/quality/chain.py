@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from siftmill.operators.keys import first_per_key, mark_later_copies, repeated_keys
+from siftmill.operators.keys import KEPT_ROW, first_per_key, mark_later_copies, repeated_keys
 from siftmill.quality import rules
 from siftmill.quality.rules import LATER_COPY, Rule
 from siftmill.quality.screening import Screened
@@ -17,11 +17,14 @@ from siftmill.sources.conform import conform
 
 
 def apply_alone(raw: DataFrame, rule: Rule) -> Screened:
-    """Split a table by any one rule into passing rows and rejected rows with their reasons."""
+    """Split a table by any one rule into passing rows and rejected rows with their reasons.
+
+    Under the unique-key rule, rows also gain ``kept_fila``: the row that passes for their key.
+    """
     keys = [check.column for check in rule.checks if check.fails == LATER_COPY]
     if not keys:
         return Screened.by(raw, rule)
-    marked = mark_later_copies(raw, repeated_keys(raw, keys), LATER_COPY)
+    marked = mark_later_copies(raw, repeated_keys(raw, keys).staged(), LATER_COPY)
     return Screened(Screened.by(marked, rule).rows.drop(LATER_COPY), [rule])
 
 
@@ -82,7 +85,7 @@ class RuleChain:
         """Judge every row, leaving it to ``mark`` to add the column that flags later copies."""
         alone = self.screen_each(raw)
         whole = Screened(mark(alone.rows), alone.rules).preceded_by(rules.unique_key(self.spec.key))
-        return Screened(whole.rows.drop(LATER_COPY), whole.rules)
+        return Screened(whole.rows.drop(LATER_COPY, KEPT_ROW), whole.rules)
 
     def survivors(self, raw: DataFrame) -> DataFrame:
         """The rows of ``screen(raw).passing`` in one scan, for callers that want no rejects."""

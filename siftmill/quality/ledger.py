@@ -66,7 +66,8 @@ def ledger_steps(outcomes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         ),
     )
     removed_so_far = "aggregate(slice(removed, 1, paso), 0L, (total, step) -> total + step)"
-    return steps.selectExpr("*", f"total_recibidos - {removed_so_far} AS pasan_a_calidad").selectExpr(
+    balances = steps.selectExpr("*", f"total_recibidos - {removed_so_far} AS pasan_a_calidad")
+    return balances.selectExpr(
         "paso",
         "regla",
         "campo_evaluado",
@@ -97,7 +98,7 @@ def newest_run(ledger: DataFrame) -> str | None:
 
 
 def scorecard(ledger: DataFrame, order: str = "fila") -> DataFrame:
-    """Per run and table: rows in, rows left after the last logged step, their share and a verdict."""
+    """Per run and table: rows in, rows left at the last step, their share and a verdict."""
     verdict = f"""CASE
         WHEN quality_pct > {HEALTHY_ABOVE_PCT} THEN {literal(HEALTHY)}
         WHEN quality_pct IS NOT NULL THEN {literal(CRITICAL)} END"""

@@ -45,9 +45,9 @@ def _date_rejects(shop: Snapshot, rule_for: Callable[[TableSpec], rules.Rule]) -
 def rule_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row after the first of its key, with the row that was kept and its own place."""
     shop = Snapshot(spark, data_dir)
-    keys = shop.per_table(lambda spec: shop.raw(spec).selectExpr("fila", f"{spec.key} AS row_key"))
-    later = number_copies(keys, ["tabla", "row_key"]).where("copy_no > 1")
-    return later.selectExpr("tabla", "fila", "row_key", "first_copy AS kept_fila", "copy_no")
+    columns = ("fila", "found_text", "kept_fila")
+    later = _rejects(shop, lambda spec: rules.unique_key(spec.key), columns)
+    return number_copies(later.withColumnRenamed("found_text", "row_key"), ["tabla", "row_key"])
 
 
 def rule_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def positive_amount(columns: Sequence[str], words: Sequence[str] = MONEY_WORDS)
 
 
 def not_future(columns: Sequence[str], now: datetime, words: Sequence[str] = DATE_WORDS) -> Rule:
-    """No date may be after ``now``. Passing rows get their dates parsed, unreadable ones as null."""
+    """No date may be after ``now``. Passing rows get dates parsed, unreadable ones as null."""
     names = columns_named(columns, words)
     checks = [Check(n, cells.is_after(n, now), "future", f"{n} is in the future") for n in names]
     return Rule("R5", checks, {name: cells.moment(name) for name in names})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -17,13 +18,18 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results are the same without these settings; they only save time and space.
+# Results are the same without these settings; they only save time and memory.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,11 +40,16 @@ _MAX_CONCURRENT_JOBS = 10
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or start a session. Leave ``master`` out under ``spark-submit``."""
+    """Get or start a session. Leave ``master`` out under ``spark-submit``, whose settings win."""
     builder = SparkSession.builder.appName("siftmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # The submitted settings become readable once the JVM that holds them is connected.
+        SparkContext._ensure_initialized()
+    submitted = SparkConf()
+    defaults = {k: value for k, value in DEFAULT_SETTINGS.items() if not submitted.contains(k)}
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -56,8 +67,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, for output that the caller gave no place."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/siftmill-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from siftmill.functions import cells
 from siftmill.functions.quoting import identifier, literal
-from siftmill.operators.frames import unfurl
+from siftmill.operators.frames import derive, unfurl
 from siftmill.schema import require_columns
 
 # One bit for each inferable type that a cell fits.
@@ -34,8 +34,21 @@ def conform(
     return rows.selectExpr(*declared, *map(identifier, keep))
 
 
+def standardize_dates(raw: DataFrame, columns: Sequence[str], formats: Sequence[str]) -> DataFrame:
+    """Rewrite days in other ``formats``, such as ``dd/MM/yyyy``, in the ISO form that rules read.
+
+    The first format that fits decides, and a cell that fits none stays as it is.
+    """
+
+    def in_iso(name: str) -> str:
+        days = (f"string(try_to_date({identifier(name)}, {literal(form)}))" for form in formats)
+        return f"coalesce({', '.join([*days, identifier(name)])})"
+
+    return derive(raw, {name: in_iso(name) for name in columns})
+
+
 def cast_losses(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Per column that is not text: the cells that :func:`conform` types, finds missing and loses."""
+    """Per typed column: the cells that :func:`conform` would type, find missing and lose."""
     require_columns("the table", raw.columns, types)
     return unfurl(
         raw,

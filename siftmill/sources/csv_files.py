@@ -14,7 +14,7 @@ from siftmill.operators.frames import stack_tables, unfurl
 from siftmill.operators.ordering import SlicedOrder
 from siftmill.schema import ARRIVAL_DAY, ARRIVAL_ORDER
 from siftmill.session import concurrently, stage
-from siftmill.sources.files import list_folder
+from siftmill.sources.files import list_folder, require_replaceable
 
 SUFFIX = ".csv"
 
@@ -38,7 +38,8 @@ _PLACE_OF_ROW = """named_struct(
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the folder ``path`` with CSV parts. Parts sort by name in the rows' order."""
+    """Write CSV parts over an earlier output. The parts sort by name in the rows' order."""
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **_DIALECT)
     writer.partitionBy(*partition_by).csv(path)
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siftmill.functions import cells
 from siftmill.functions.quoting import identifier, literal, literals
@@ -98,7 +99,8 @@ def parse_files(delivered: DataFrame, columns: Sequence[str]) -> ParsedFiles:
         .where("record_no > 0")
         .selectExpr(*source, "places", f"{_fields('line')} AS fields")
     )
-    records = derive(unfurl(fields, source, [values]), {n: _unquoted(identifier(n)) for n in columns})
+    quoted = unfurl(fields, source, [values])
+    records = derive(quoted, {name: _unquoted(identifier(name)) for name in columns})
     return ParsedFiles(
         records=derive(records, {name: cells.present(name) for name in columns}),
         refused=judged.where("reason IS NOT NULL").select(
@@ -108,7 +110,7 @@ def parse_files(delivered: DataFrame, columns: Sequence[str]) -> ParsedFiles:
 
 
 def ingest(delivered: DataFrame, columns: Sequence[str], folder: str) -> ParsedFiles:
-    """Parse files, replace the tables ``records`` and ``refused`` in ``folder``, and return them."""
+    """Parse files into the tables ``records`` and ``refused`` in ``folder``, and return those."""
     parsed = parse_files(delivered, columns)
     records, refused = side_by_side(
         delivered.sparkSession,
@@ -127,22 +129,19 @@ def header_drift(delivered: DataFrame, columns: Sequence[str]) -> DataFrame:
     declared = f"array({literals(columns)})"
     line = f"nullif(regexp_extract({_TEXT}, {literal(_FIRST_LINE)}, 1), '')"
     bare_name = f"regexp_replace(name, {literal(_ENCLOSING_QUOTES)}, '$1')"
-    finding = f"""CASE
-        WHEN NOT array_contains({declared}, columna) THEN 'unexpected'
+    header = f"transform(coalesce(split({line}, ','), array()), name -> {bare_name})"
+    finding = """CASE
+        WHEN NOT expected THEN 'unexpected'
         WHEN occurrences = 0 THEN 'absent'
         WHEN occurrences > 1 THEN 'repeated' END"""
-    counted = """name -> named_struct(
-        'columna', name, 'occurrences', size(filter(header, found -> found = name)))"""
     return (
         delivered.selectExpr(
-            "archivo_id",
-            "archivo",
-            f"transform(coalesce(split({line}, ','), array()), name -> {bare_name}) AS header",
+            "archivo_id", "archivo", f"posexplode({declared} || {header}) AS (place, columna)"
         )
-        .selectExpr(
-            "archivo_id",
-            "archivo",
-            f"inline(transform(array_union({declared}, header), {counted}))",
+        .groupBy("archivo_id", "columna", "archivo")
+        .agg(
+            F.expr(f"min(place) < {len(columns)} AS expected"),
+            F.expr(f"int(count_if(place >= {len(columns)})) AS occurrences"),
         )
         .selectExpr("archivo_id", "columna", "archivo", f"{finding} AS finding", "occurrences")
         .where("finding IS NOT NULL")

@@ -40,6 +40,15 @@ def require_folder(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"folder not found: {folder}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let Spark overwrite ``path`` if it holds anything but an earlier Spark output."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        written_by_spark = file_system.globStatus(location.suffix("/{part-*,*=*,_*,.*}"))
+        if len(written_by_spark or ()) < len(file_system.listStatus(location)):
+            raise FileExistsError(f"{path} holds files that are not an earlier output")
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its real name, which must not be taken yet."""
     file_system, target = _locate(spark, path)

@@ -1,4 +1,4 @@
-"""Ready-made loading queries over a folder of extracts. What they store goes to a scratch folder."""
+"""Ready-made loading queries over a folder of extracts. What they store goes to scratch."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from siftmill.sources.conform import conform, infer_types
 
 def overwrite_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` over an earlier output, all partitions included, and return them as stored."""
+    files.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -73,7 +74,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         version = self._version() + 1
-        rows.write.mode("overwrite").parquet(self._contents(version))
+        overwrite_parquet(rows, self._contents(version))
         files.create_file(self.spark, f"{self.folder}/_versions/{version}")
 
 

@@ -61,7 +61,8 @@ class HourlyActivity:
         ]
 
     def _add(self, batch_no: int, new_events: DataFrame) -> None:
-        self.store.write("counts", batch_no, new_events.groupBy("hour_start", "tipo_evento").count())
+        counts = new_events.groupBy("hour_start", "tipo_evento").count()
+        self.store.write("counts", batch_no, counts)
 
     @property
     def _set_aside_folder(self) -> str:

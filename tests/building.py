@@ -14,7 +14,7 @@ from siftmill.shop import CUSTOMERS, EVENTS, ORDER_LINES, ORDERS, PRODUCTS
 from siftmill.sources.extracts import as_raw
 
 _SOUND_ROWS = {
-    CUSTOMERS: "CLI|Ana|Paz|ana@mail.test|300 555 0101|Alta|Colombia|uno|2024-06-01|2024-06-01|True",
+    CUSTOMERS: "CLI|Ana|Paz|ana@mail.test|300 555 0101|Alta|Colombia|A|2024-06-01|2024-06-01|True",
     PRODUCTS: "PROD|Taza|Hogar|Cocina|10.00|5.00|47.0|PROV-1|Casa Uno|2024-06-01|True",
     ORDERS: "PED|CLI-1|2024-06-01|2024-06-02|entregado|web|PSE|Chile|100.00|0.1|90.00",
     ORDER_LINES: "ITEM|PED-1|PROD-1|2|50.00|0.0|100.00",

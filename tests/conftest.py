@@ -1,4 +1,4 @@
-"""The shared Spark session, and three folders of extracts: a sample, an odd one and an empty one."""
+"""The shared Spark session, and three folders of extracts: sample, odd and empty."""
 
 from __future__ import annotations
 
@@ -12,18 +12,18 @@ from siftmill.session import build_session
 from tests import odd_shop
 from tests.comparing import SqlChecker
 
+# The JVM's quick compiler alone suits thousands of tiny jobs best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """The time zone skips midnight once a year, which must not move any date or moment.
-
-    The JVM's quick compiler alone suits thousands of tiny jobs best.
-    """
+    """The time zone skips midnight once a year, which must not move any date or moment."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

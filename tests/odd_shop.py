@@ -26,7 +26,7 @@ ODD_TEXT = [
     " ",
     " N/A",
     "N/a",
-    "\ttab ",
+    "\ttab\xa0",
     'a "b", c\\',
     "two\nlines",
     "cr\r\nlf",
@@ -36,8 +36,9 @@ ODD_TEXT = [
     "año1234567",
 ]
 ODD_NUMBERS = [
-    *["0", "-0.0", "-1", "0.001", " +5 ", "1e3", "1.2E+03", ".5", "5.", "0.005", "47.9", "1", "1.01"],
-    *["5d", "1,5", "$9", "Infinity", "1e100", "\t5", "5\n", "٣", "2500", "3000000000", "1e15"],
+    *["0", "-0.0", "-1", "0.001", " +5 ", "1e3", "1.2E+03", ".5", "5.", "0.005", "47.9", "1"],
+    *["5d", "1,5", "$9", "Infinity", "1e100", "\t5", "5\n", "٣"],
+    *["2500", "3000000000", "1e15", "1.01"],
 ]
 ODD_DATES = [
     *["2025-01-15", "2025-01-15 00:00:01", "2025-01-14T23:59:59", "2031-01-01", "9999-12-31"],
@@ -45,7 +46,7 @@ ODD_DATES = [
     *["2024-09-08 00:30:00", "2024-02-30", "31/12/2024", "0000-01-01", "2024-1-5", " 2024-01-05"],
     *["2024-01-05 24:00:00", "2024-01-05 10:00", "2024-01-05T10:00:00Z", "1582-10-10"],
 ]
-ODD_EMAILS = ["josé@ñu.co", "a+b@x.co", "a@x.museum", "a@x", " a@x.co", "a@x.co\n", "é@x.co"]
+ODD_EMAILS = ["josé@ñu.co", "a+b@x.co", "a@x.museum", "a@x", " a@x.co", "a@x.co\n", "e\u0301@x.co"]
 ODD_IDS = ["cli-1", "AB-1", "ABCDE-1", "CLI-", "123", " CLI-1", "CLI-1\n", "CLI-٣", "XYZ-999999"]
 ODD_PHONES = ["1", "12", "sin datos", "0000000", "+57 300 123 4567", "٣٠٠١٢٣٤٥٦٧", "(56) 9-123"]
 
@@ -60,8 +61,8 @@ def _odd_value(random: Random, spec: TableSpec, column: str, sound: str | None)
     if column in spec.date_columns:
         return random.choice(ODD_DATES)
     if column in spec.allowed_values or column == "pais":
-        respelled = [sound.upper(), f" {sound} ", f"\t{sound}\n"]
-        return random.choice([*respelled, "Mexico", " peru", "México", "otro"])
+        respelled = [sound.upper(), f" {sound}\xa0", f"\t{sound}\n"]
+        return random.choice([*respelled, "Mexico", " peru", "Me\u0301xico", "otro"])
     special = {"email": ODD_EMAILS, "data_owner": ODD_EMAILS, "telefono": ODD_PHONES}
     special["activo"] = ["TRUE", "fAlSe", "si", " true", "1"]
     return random.choice(special.get(column, ODD_IDS if column.endswith("_id") else ODD_TEXT))
@@ -72,7 +73,8 @@ class _Maker:
         self.random = Random(seed)
 
     def reference(self, prefix: str, count: int) -> str:
-        return f"{prefix}-{1 if self.random.random() < 1 / 3 else self.random.randint(1, count + 3)}"
+        is_hot = self.random.random() < 1 / 3
+        return f"{prefix}-{1 if is_hot else self.random.randint(1, count + 3)}"
 
     def day(self) -> date:
         recent = self.random.random() < 0.4
@@ -171,17 +173,23 @@ class _Maker:
         pick = self.random.choice
         periods = {"clientes": 1825, "productos": None, "pedidos": 1825, "eventos": 365}
         entries = [
-            {"tabla": spec.name, "columna": column, "tipo_dato": "TEXT", "descripcion": pick(ODD_TEXT)}
-            | {"es_pii": "sí" if column in ("nombre", "email") else pick(["No", None, "", "Si"])}
-            | {"retencion_dias": pick([None, 0, 100, 10**6]) if place else periods.get(spec.name)}
-            | {"clasificacion": pick([" interno\t", None]), "constraint_tipo": None if place else "pk"}
+            {
+                "tabla": spec.name,
+                "columna": column,
+                "tipo_dato": "TEXT",
+                "descripcion": pick(ODD_TEXT),
+                "es_pii": "sí" if column in ("nombre", "email") else pick(["No", None, "", "Si"]),
+                "retencion_dias": pick([None, 0, 100, 10**6]) if place else periods.get(spec.name),
+                "clasificacion": pick([" interno\t", None]),
+                "constraint_tipo": None if place else "pk",
+            }
             for spec in shop.TABLES
             for place, column in enumerate(spec.columns)
             if column not in ("apellido", "canal")
         ]
         entries += [
             {"tabla": "clientes", "columna": "segmento", "es_pii": "SÍ", "retencion_dias": 1},
-            *({"tabla": name, "columna": "x"} for name in (None, "", "Clientes", "../a=b/ñ", "N/A")),
+            *({"tabla": name} for name in (None, "", "Clientes", "../a=b/ñ", "N/A")),
         ]
         lines = [{"fila": 3 * place, **entry} for place, entry in enumerate(entries)]
         return self.random.sample(lines, len(lines))
@@ -199,9 +207,10 @@ class _Maker:
         writer.writerow(header)
         for _ in range(self.random.randint(0, 14)):
             _, row = self.cells(shop.ORDERS, self.order, int(self.reference("PED", 450)[4:]))
-            writer.writerow([row.get(name, 'x,"\n') for name in header][: pick([99, 99, 99, 12, 5, 0])])
+            record = [row.get(name, 'x,"\n') for name in header]
+            writer.writerow(record[: pick([None, None, None, 12, 5, 0])])
         endings = [""] * 12 + ['"cut off', 'a"b', '"a"b', "a\rb", "," * 30, "PED-7"]
-        whole = pick(["", "", "﻿", "\r\n\n"]) + text.getvalue() + pick(endings)
+        whole = pick(["", "", "\ufeff", "\r\n\n"]) + text.getvalue() + pick(endings)
         return pick([whole] * 20 + [None, "", "\n"])
 
     def ledger(self) -> list[dict]:
@@ -211,8 +220,8 @@ class _Maker:
                 for step in range(self.random.randint(1, 30)):
                     left = total - self.random.choice([0, 1, 10, 201, -201])
                     lines.append(
-                        {"ejecucion": run, "anotado": shop.AS_OF, "tabla": table, "regla": f"R{step}"}
-                        | {"total_recibidos": total, "pasan_a_calidad": left}
+                        {"ejecucion": run, "anotado": shop.AS_OF, "tabla": table}
+                        | {"regla": f"R{step}", "total_recibidos": total, "pasan_a_calidad": left}
                     )
         self.random.shuffle(lines)
         return [{"fila": 7 * place, **line} for place, line in enumerate(lines)]

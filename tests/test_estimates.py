@@ -35,7 +35,7 @@ def test_distinct_estimates(spark, checker):
 
 def test_percentile_estimates(spark, checker):
     values = defaultdict(list)
-    numbers = "SELECT tabla, columna, number FROM raw_cells WHERE number IS NOT NULL ORDER BY number"
+    numbers = "SELECT tabla, columna, number FROM raw_cells WHERE number IS NOT NULL ORDER BY 3"
     for table, column, number in checker.rows(numbers, "raw_cells"):
         values[table, column].append(number)
     found = queries.approx_profile_numeric(spark, checker.folder).collect()

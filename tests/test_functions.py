@@ -24,7 +24,8 @@ def test_only_exact_tokens_are_missing(spark):
 
 def test_numbers_are_stricter_than_a_cast(spark):
     good = {"47.0": 47.0, " +5 ": 5.0, "1.2e+03": 1200.0, ".5": 0.5, "5.": 5.0, "-1E-2": -0.01}
-    bad = ["5d", "5f", "1,5", "$9", "Infinity", "NaN", "0x1p3", "1e100", "5\n", "\t5", "٣", ".", "1.2.3"]
+    bad = ["5d", "5f", "1,5", "$9", "Infinity", "NaN", "0x1p3", "1e100"]
+    bad += ["5\n", "\t5", "٣", ".", "1.2.3"]
     assert_reads(spark, cells.number("cell"), good | dict.fromkeys(bad))
 
 
@@ -46,7 +47,8 @@ def test_numbers_are_stricter_than_a_cast(spark):
         (
             "timestamp",
             {"0001-01-01": datetime.min, "2024-09-08 00:30:00": datetime(2024, 9, 8, 0, 30)}
-            | dict.fromkeys(["0000-01-01", "2024-01-01 24:00:00", "2024-01-01 10:00", "2024-01-01\n"]),
+            | dict.fromkeys(["0000-01-01", "2024-01-01 24:00:00"])
+            | dict.fromkeys(["2024-01-01 10:00", "2024-01-01\n"]),
         ),
     ],
 )
@@ -60,8 +62,8 @@ def test_an_unknown_declared_type_is_an_error():
 
 
 def test_folding_strips_unicode_white_space_and_keeps_accents(spark):
-    expected = {" MÉXICO\t\n": "méxico", " a \n b　": "a \n b", " ": "", "🙂": "🙂", None: None}
-    assert_reads(spark, cells.folded("cell"), expected)
+    expected = {"\xa0MÉXICO\t\n": "méxico", " a \n b\u3000": "a \n b", " ": "", "🙂": "🙂"}
+    assert_reads(spark, cells.folded("cell"), expected | {None: None})
 
 
 def test_date_comparisons_are_strict_at_any_time_of_day(spark):
@@ -80,8 +82,9 @@ def test_pseudonyms_ignore_case_and_padding(spark):
     def digest(text):
         return sha256(text.encode()).hexdigest()
 
-    expected = {"Ana": digest("ana"), "\tANA ": digest("ana"), " n/a ": digest("n/a"), " ": digest("")}
-    assert_reads(spark, privacy.pseudonym("cell"), expected | {"N/a": "N/a", None: None})
+    expected = {"Ana": digest("ana"), "\tANA ": digest("ana"), " n/a ": digest("n/a")}
+    expected |= {" ": digest(""), "N/a": "N/a", None: None}
+    assert_reads(spark, privacy.pseudonym("cell"), expected)
     assert_reads(spark, privacy.pseudonym("cell", salt="it's\\"), {"Ana": digest("it's\\ana")})
 
 

@@ -83,7 +83,8 @@ def test_protection_goes_by_column_name(spark):
     tiers = {"Apellido": "mask", "nombre_documento": "mask", "proveedor_id": "hash"}
     assert protection.classify_columns(names) == tiers
     row = protection.protect(raw_table(spark, CUSTOMERS, {"telefono": None})).first()
-    assert (row.apellido, row.telefono, row.ciudad, len(row.email)) == ("REDACTED", None, "Alta", 64)
+    assert (row.apellido, row.telefono, row.ciudad) == ("REDACTED", None, "Alta")
+    assert len(row.email) == 64
 
 
 def test_catalogs_are_one_ordered_file_per_table_and_replace_the_old(spark, sample, tmp_path):

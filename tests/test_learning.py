@@ -1,6 +1,5 @@
 """The models on held-out rows, against brute force, and on inputs with nothing to learn from."""
 
-import statistics
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -119,7 +118,8 @@ def test_a_category_is_suggested_from_the_whole_name_in_any_case_or_from_nothing
         raw_table(spark, PRODUCTS, *examples).withColumnRenamed("categoria", "known_category")
     )
     names = ["xx " * 5000 + "FALDA", None]
-    asked = raw_table(spark, PRODUCTS, *({"nombre_producto": n, "precio_venta": None} for n in names))
+    unpriced = [{"nombre_producto": name, "precio_venta": None} for name in names]
+    asked = raw_table(spark, PRODUCTS, *unpriced)
     assert column(model.suggest(asked, keep=["fila"]), "suggested_category") == ["ropa", "hogar"]
 
 
@@ -155,14 +155,15 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
     support = Counter(item for *_, item in rows)
     boosts = Counter()
     for (a, b), shared in Counter(p for _, items in orders for p in permutations(items, 2)).items():
-        boost = round(shared / (support[a] + recommendations.SHRINKAGE) - support[b] / len(orders), 7)
+        confidence = shared / (support[a] + recommendations.SHRINKAGE)
+        boost = round(confidence - support[b] / len(orders), 7)
         if shared >= recommendations.MIN_SHARED_BASKETS and boost >= recommendations.MIN_BOOST:
             boosts[a, b] = boost
     expected = []
     for customer in {customer for customer, _ in orders}:
         owned = {item for _, buyer, item in rows if buyer == customer}
         lifts = {b: round(sum(boosts[a, b] for a in owned), 7) for b in support.keys() - owned}
-        scores = {b: support[b] / len(orders) + lift / sqrt(len(owned)) for b, lift in lifts.items()}
+        scores = {b: support[b] / len(orders) + lifts[b] / sqrt(len(owned)) for b in lifts}
         best = sorted(scores.items(), key=lambda scored: (-scored[1], scored[0]))[:10]
         expected += [(customer, rank, *scored) for rank, scored in enumerate(best, start=1)]
     assert_same_rows(recommendations.recommend(history).collect(), expected)
@@ -171,8 +172,8 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
 def test_the_forecast_beats_a_flat_baseline(spark, larger_sample):
     found = queries.forecast_daily_orders(spark, larger_sample).toPandas()
     assert len(found) == 6 * 28 and found.actual_orders.sum() >= 1000
-    errors = found[["forecast_orders", "baseline_orders"]].sub(found.actual_orders, axis=0).abs().sum()
-    assert errors.forecast_orders < errors.baseline_orders
+    errors = found[["forecast_orders", "baseline_orders"]].sub(found.actual_orders, axis=0).abs()
+    assert errors.forecast_orders.sum() < errors.baseline_orders.sum()
 
 
 def test_later_orders_never_reach_the_forecast(spark):

@@ -66,7 +66,8 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     nodes = Random(3).sample(range(10**9), 1500)
     chain, star, ring, pair = nodes[:1000], nodes[1000:1490], nodes[1490:1497], nodes[1497:1499]
     edges = [*zip(chain, chain[1:], strict=False), *((leaf, star[0]) for leaf in star)]
-    edges += [*zip(ring, ring[1:] + ring[:1], strict=True), pair, pair[::-1], (nodes[-1], nodes[-1])]
+    edges += [*zip(ring, ring[1:] + ring[:1], strict=True)]
+    edges += [pair, pair[::-1], (nodes[-1], nodes[-1])]
     groups = defaultdict(set)
     for node, label in connected_components(local_rows(spark, edges, "a long, b long")).collect():
         groups[label].add(node)
@@ -93,7 +94,8 @@ def test_two_baskets_of_everything_are_probed_and_never_paired(spark):
     items = spark.range(100_000).selectExpr("id AS item")
     rows = items.selectExpr("item", "explode(array(-1, -2, item div 2)) AS basket")
     pairs = Baskets.of(rows, "basket", "item").frequent_pairs(3)
-    assert pairs.selectExpr("count(*)", "bool_and(b = a + 1 AND shared = 3)").first() == (50_000, True)
+    found = pairs.selectExpr("count(*)", "bool_and(b = a + 1 AND shared = 3)")
+    assert found.first() == (50_000, True)
 
 
 def clip_by_hand(measures):
@@ -103,7 +105,8 @@ def clip_by_hand(measures):
         if len(set(left.values())) < 2:
             break
         mean, deviation = statistics.fmean(left.values()), statistics.stdev(left.values())
-        out = {key: (x - mean) / deviation for key, x in left.items() if abs(x - mean) > 3 * deviation}
+        z_scores = {key: (x - mean) / deviation for key, x in left.items()}
+        out = {key: z_score for key, z_score in z_scores.items() if abs(z_score) > 3}
         if not out:
             break
         removed |= {key: (round_no, z_score) for key, z_score in out.items()}
@@ -130,13 +133,14 @@ def test_clipping_repeats_until_hidden_outliers_are_gone(spark):
 
 
 def test_implausible_order_totals_match_clipping_by_hand(spark, sample, empty):
-    orders = sample.rows(
-        "SELECT pedido_id, canal, total_neto FROM folded_orders WHERE total_neto > 0", "folded_orders"
-    )
+    positive = "SELECT pedido_id, canal, total_neto FROM folded_orders WHERE total_neto > 0"
+    by_channel = defaultdict(dict)
+    for key, channel, total in sample.rows(positive, "folded_orders"):
+        by_channel[channel][key, channel, total] = log(total)
     expected = [
         (*order, *outcome)
-        for channel in {order[1] for order in orders}
-        for order, outcome in clip_by_hand({o: log(o[2]) for o in orders if o[1] == channel}).items()
+        for measures in by_channel.values()
+        for order, outcome in clip_by_hand(measures).items()
     ]
     assert expected
     assert_same_rows(clip_amount_outliers(spark, sample.folder).collect(), expected)

@@ -43,7 +43,8 @@ def test_the_earliest_load_decides_each_key_even_if_it_rejected_it(cluster_like,
     assert file_stamps(Path(tmp_path)) == before
     assert_same_rows(table.read().select("fila", "load_no").collect(), [(5, 1), (4, 2)])
     assert column(table.quarantine(), "regla") == ["R1", "R1", "R1", "R6", "R2"]
-    totals = table.ledger().where("paso = 11").select("load_no", "total_recibidos", "pasan_a_calidad")
+    last_steps = table.ledger().where("paso = 11")
+    totals = last_steps.select("load_no", "total_recibidos", "pasan_a_calidad")
     assert_same_rows(totals.collect(), [(1, 3, 1), (2, 4, 1)])
 
 
@@ -58,8 +59,9 @@ def test_files_merge_to_the_same_table_in_any_order_and_twice(spark, odd, tmp_pa
         assert not spark.read.parquet(f"{tmp_path}/0/{evidence}").isEmpty()
 
 
-def test_a_replay_that_stopped_or_is_repeated_adds_each_order_once(spark, odd, tmp_path, monkeypatch):
-    shop, warehouse, run = Snapshot(spark, odd.folder), Warehouse(spark, str(tmp_path)), Run.at(AS_OF)
+def test_a_stopped_or_repeated_replay_adds_each_order_once(spark, odd, tmp_path, monkeypatch):
+    shop, run = Snapshot(spark, odd.folder), Run.at(AS_OF)
+    warehouse = Warehouse(spark, str(tmp_path))
     TableCleaning.start(shop, ORDERS, warehouse, run).complete()
     replay = Replay(warehouse, run, shop.chain(ORDERS), {"pais_envio": COUNTRY_SPELLINGS})
 

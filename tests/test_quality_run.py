@@ -4,6 +4,7 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from siftmill.analytics import business
@@ -54,20 +55,21 @@ def test_every_raw_row_is_stored_once_as_clean_or_quarantined(finished, odd):
         assert rejected.where("nullif(motivo_error, '') IS NULL").isEmpty()
 
 
-def test_each_log_entry_points_to_exactly_its_rows(spark, finished):
+def test_each_log_entry_points_to_exactly_its_rows(finished):
     entries = finished.read_log(QUARANTINE_LOG).collect()
     folders = set(Path(finished.folder).glob("quarantine/*/*/regla=*"))
     assert {Path(finished.folder, entry.ruta_evidencia) for entry in entries} == folders
     assert {(entry.ejecucion, entry.anotado) for entry in entries} == {(RUN.name, AS_OF)}
     for entry in entries:
-        evidence = spark.read.schema("fila bigint").parquet(f"{finished.folder}/{entry.ruta_evidencia}")
-        assert len(evidence.collect()) == entry.cantidad_rechazados
+        evidence = pq.read_table(Path(finished.folder, entry.ruta_evidencia))
+        assert evidence.num_rows == entry.cantidad_rechazados
 
 
 def test_results_keep_their_order_and_the_report_covers_the_run(finished):
     output = Path(finished.folder)
     assert len(list(output.glob("results/*.csv"))) == 10
-    stock = [int(r["stock_disponible"]) for r in read_parts(output / "results/q5_stock_critico.csv")]
+    low_stock = read_parts(output / "results/q5_stock_critico.csv")
+    stock = [int(product["stock_disponible"]) for product in low_stock]
     assert len(set(stock)) > 1 and stock == sorted(stock)
     report = output / "reports" / f"ejecucion={RUN.name}"
     assert len(read_parts(report / "scorecard.csv")) == 5
@@ -122,17 +124,21 @@ def test_csv_extracts_give_the_same_tables_as_parquet(spark, odd, tmp_path):
 
 def test_a_run_replaces_its_own_evidence_and_keeps_that_of_others(spark, tmp_path):
     warehouse, later = Warehouse(spark, f"{tmp_path}/output"), Run.at(datetime(2025, 2, 1))
-    for number, (run, defect) in enumerate([(RUN, "canal"), (later, "canal"), (later, "cliente_id")]):
-        folder = odd_shop.write(tmp_path / str(number), {"pedidos": raw_rows(ORDERS, [{defect: None}])})
+    attempts = [(RUN, "canal"), (later, "canal"), (later, "cliente_id")]
+    for number, (run, defect) in enumerate(attempts):
+        extracts = {"pedidos": raw_rows(ORDERS, [{defect: None}])}
+        folder = odd_shop.write(tmp_path / str(number), extracts)
         TableCleaning.start(Snapshot(spark, folder), ORDERS, warehouse, run).complete()
-    rules = spark.read.parquet(f"{warehouse.folder}/quarantine/pedidos").select("ejecucion", "regla")
+    quarantine = spark.read.parquet(f"{warehouse.folder}/quarantine/pedidos")
+    rules = quarantine.select("ejecucion", "regla")
     assert_same_rows(rules.collect(), [(RUN.name, "R6"), (later.name, "R2")])
     assert warehouse.read_log(AUDIT_LOG).count() == 22
 
 
 def test_with_a_protected_quarantine_no_output_holds_an_email(spark, tmp_path):
     customers = raw_rows(CUSTOMERS, [{}, {"fecha_registro": None}])
-    shop = Snapshot(spark, odd_shop.write(tmp_path / "input", {"clientes": customers}), salt="pepper")
+    folder = odd_shop.write(tmp_path / "input", {"clientes": customers})
+    shop = Snapshot(spark, folder, salt="made-up salt")
     warehouse = Warehouse(spark, f"{tmp_path}/output", protect_quarantine=True, csv_copies=True)
     TableCleaning.start(shop, CUSTOMERS, warehouse, RUN).complete()
     (copy,) = read_parts(tmp_path / "output/clean/clientes.csv")
@@ -144,7 +150,7 @@ def test_with_a_protected_quarantine_no_output_holds_an_email(spark, tmp_path):
 
 def test_a_failing_export_is_named_and_the_others_are_delivered(spark, finished, tmp_path):
     wanted = [
-        exports.Export("broken", lambda orders: orders.selectExpr("raise_error('no') = 1"), [ORDERS]),
+        exports.Export("broken", lambda rows: rows.selectExpr("raise_error('no') = 1"), [ORDERS]),
         exports.Export("sound", business.avg_ticket, [ORDERS]),
     ]
     with pytest.raises(exports.ExportError, match="could not export broken$"):

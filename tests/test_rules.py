@@ -43,8 +43,8 @@ COLUMNS = ORDERS.columns
         (
             rules.allowed_values(ORDERS.allowed_values),
             "pais_envio",
-            ["MÉXICO", " chile\t"],
-            ["Mexico", "México", None],
+            ["MÉXICO", "\xa0chile\t"],
+            ["Mexico", "Me\u0301xico", None],
         ),
         (
             rules.id_format("pedido_id"),

@@ -41,7 +41,8 @@ def hot_third(unaided):
 
 
 def largest_task_share(rows) -> float:
-    sizes = [row[1] for row in rows.selectExpr("spark_partition_id() p").groupBy("p").count().collect()]
+    per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -78,11 +79,13 @@ def test_cleaning_scans_once_and_shuffles_only_what_the_query_needs(cluster_like
 
 
 def test_a_table_with_few_repeated_keys_is_screened_without_a_shuffle(spark, sample, final_plan):
-    assert "ShuffleQueryStage" not in final_plan(Snapshot(spark, sample.folder).screened(ORDERS).rejected)
+    rejected = Snapshot(spark, sample.folder).screened(ORDERS).rejected
+    assert "ShuffleQueryStage" not in final_plan(rejected)
 
 
 def test_a_check_reads_only_its_column(spark, sample, final_plan):
-    assert "ReadSchema: struct<stock_disponible:string>" in final_plan(check_zero_stock(spark, sample.folder))
+    plan = final_plan(check_zero_stock(spark, sample.folder))
+    assert "ReadSchema: struct<stock_disponible:string>" in plan
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from siftmill.schema import SchemaError
 from siftmill.shop import ORDERS
 from siftmill.sources import csv_files, deliveries, files
 from siftmill.sources.batches import BatchStore
-from siftmill.sources.conform import conform, infer_types
+from siftmill.sources.conform import conform, infer_types, standardize_dates
 from siftmill.sources.extracts import read_raw
 from siftmill.sources.tables import (
     KeyCheck,
@@ -20,6 +20,7 @@ from siftmill.sources.tables import (
     StoredTable,
     load_inferred_table,
     load_typed_table,
+    overwrite_parquet,
 )
 from tests.building import column
 from tests.comparing import assert_same_rows
@@ -52,7 +53,7 @@ def test_csv_round_trip_is_exact_and_standard(spark, tmp_path):
 
 
 def test_scanning_takes_csv_files_and_folders_only(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("﻿id,note\r\n1,N/A\r\n2, x \r\n", encoding="utf-8")
+    (tmp_path / "one.csv").write_text("\ufeffid,note\r\n1,N/A\r\n2, x \r\n", encoding="utf-8")
     (tmp_path / "two.csv").mkdir()
     (tmp_path / "two.csv" / "part.csv").write_text("id\n3\n")
     (tmp_path / "notes.txt").write_text("id\n4\n")
@@ -92,6 +93,22 @@ def test_conforming_orders_casts_and_drops_columns(spark):
         conform(rows, {"c": "int"})
 
 
+def test_days_in_other_formats_can_be_standardised(spark):
+    texts = ["31/12/2024", "20240229", "30/02/2024", "31/12/2024 10:00:00", "2024-01-05", None]
+    rows = local_rows(spark, enumerate(texts), "fila int, day string")
+    standard = standardize_dates(rows, ["day"], ["dd/MM/yyyy", "yyyyMMdd"])
+    assert column(standard, "day") == ["2024-12-31", "2024-02-29", *texts[2:]]
+
+
+def test_only_an_earlier_output_is_ever_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        for write in (csv_files.write_csv, overwrite_parquet):
+            with pytest.raises(FileExistsError, match="not an earlier output"):
+                write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_every_value_decides_an_inferred_type(spark, tmp_path):
     columns = {
         "whole": (["+1", " 999999999999999999 ", None], "bigint"),
@@ -120,9 +137,9 @@ def delivered(spark, *contents):
 def test_delivered_files_parse_as_they_were_written(spark):
     records = awkward_records(3000)
     reordered = [("c", "extra", "a", "b"), *((c, '"', a, b) for a, b, c in records)]
-    contents = as_csv(reordered), "﻿" + as_csv(reordered, lineterminator="\n\n", quoting=1)
+    contents = as_csv(reordered), "\ufeff" + as_csv(reordered, lineterminator="\n\n", quoting=1)
     parsed = deliveries.parse_files(delivered(spark, *contents), ["a", "b", "c"])
-    expected = [(file, no, *record) for file in (0, 1) for no, record in enumerate(records, start=1)]
+    expected = [(file, no, *cells) for file in (0, 1) for no, cells in enumerate(records, start=1)]
     assert_same_rows(parsed.records.drop("recibido").collect(), expected)
 
 
