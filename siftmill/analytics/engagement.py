@@ -83,29 +83,36 @@ def session_funnel(events: DataFrame) -> DataFrame:
 def attribute_orders(orders: DataFrame, events: DataFrame, lookback_days: int = 7) -> DataFrame:
     """Link each order to its customer's last event on the order's day or in the days before.
 
-    Orders have only a date, so just the last event of each customer's day can win. It is spread
-    over the days until the next active one, which turns the as-of join into a join on equality
-    that matches each order at most once.
+    Orders have only a date, so just the last event of each customer's day can win. The calendar
+    is cut into periods as long as the lookback, and each period lists its own daily winners and
+    those of the period before. The as-of join is then one lookup of a short list per order.
     """
-    touch = ["evento_id", "session_id", "dispositivo", "touched_at"]
-    touches = (
-        events.dropna(subset=["cliente_id", "timestamp_evento"])
-        .withColumnRenamed("timestamp_evento", "touched_at")
-        .selectExpr("cliente_id", "to_date(touched_at) AS day", *touch)
+
+    def period(day: str) -> str:
+        return f"floor(unix_date({day}) / {lookback_days + 1})"
+
+    touches = events.dropna(subset=["cliente_id", "timestamp_evento"]).selectExpr(
+        "*", "timestamp_evento AS touched_at", "to_date(timestamp_evento) AS day"
     )
     last_of_day = top_per_group(
         touches, ["cliente_id", "day"], "touched_at DESC, evento_id DESC", 1, "place"
     )
-    next_day = "lead(day) OVER (PARTITION BY cliente_id ORDER BY day)"
-    in_force = (
+    candidates = (
         fold(last_of_day, "dispositivo")
-        .selectExpr("*", f"least({lookback_days}, datediff({next_day}, day) - 1) AS reach")
-        .selectExpr("*", "explode(sequence(0, reach)) AS days_later")
-        .selectExpr("cliente_id", "date_add(day, days_later) AS fecha_pedido", *touch)
+        .selectExpr("*", f"explode(array({period('day')}, {period('day')} + 1)) AS period")
+        .groupBy("cliente_id", "period")
+        .agg(F.expr("collect_list(struct(touched_at, evento_id, session_id, dispositivo)) AS near"))
+    )
+    placed = orders.selectExpr(
+        "pedido_id", "total_neto", "cliente_id", "fecha_pedido", f"{period('fecha_pedido')} period"
+    )
+    in_reach = f"datediff(fecha_pedido, to_date(touch.touched_at)) BETWEEN 0 AND {lookback_days}"
+    return (
+        lookup(placed, candidates, ["cliente_id", "period"], "left")
+        .selectExpr("*", f"array_max(filter(near, touch -> {in_reach})) AS won")
+        .select("pedido_id", "total_neto", "won.*")
+        .select("pedido_id", "total_neto", "evento_id", "session_id", "dispositivo", "touched_at")
     )
-    keys = ["cliente_id", "fecha_pedido"]
-    placed = orders.select(*keys, "pedido_id", "total_neto")
-    return lookup(placed, in_force, keys, "left").drop(*keys)
 
 
 def active_customers(events: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftmill.governance import catalog, views
 from siftmill.plans import exports
 from siftmill.plans.incremental import IncrementalTable
-from siftmill.plans.order_updates import MergedTable
+from siftmill.plans.order_updates import MergedTable, receive_updates
 from siftmill.plans.quality_run import QualityRun
 from siftmill.plans.replay import COUNTRY_SPELLINGS, Replay
 from siftmill.plans.warehouse import AUDIT_LOG, Run, Warehouse
@@ -106,7 +106,7 @@ def _merge(shop: Snapshot, args: Namespace) -> DataFrame:
     if not orders.table.exists():
         orders.start(Warehouse(shop.spark, args.output).typed(ORDERS).read())
     evidence = f"{folder}/evidence/{Run.at(shop.now).name}"
-    orders.merge_files(read_order_files(shop.spark, shop.folder), evidence)
+    orders.merge(receive_updates(read_order_files(shop.spark, shop.folder), orders.chain, evidence))
     return orders.read().groupBy("outcome").count().orderBy("outcome")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +19,7 @@ from siftmill.sources.tables import load_typed_table
 
 @dataclass(frozen=True)
 class TableCleaning:
-    """The steps that one run takes for one table. Each may be repeated without harm.
-
-    A row's verdict depends only on the row and on the table's repeated keys. Those are found once
-    and stored, so the quarantine and the clean layer agree although they are written by separate
-    jobs, and the judged table, with its personal data in clear, is never cached or checkpointed.
-    """
+    """The steps that one run takes for one table. Each may be repeated without harm."""
 
     chain: RuleChain
     screened: Screened
@@ -65,9 +60,13 @@ class TableCleaning:
         self.warehouse.write_log(QUARANTINE_LOG, spec, self.run, index)
 
     def complete(self) -> None:
-        """Take every step. The logs are counted from the stored rows, so they cannot disagree."""
-        spark = self.warehouse.spark
-        quarantined, clean = side_by_side(spark, self.write_quarantine, self.write_clean)
+        """Take every step.
+
+        The table is judged once for both of its sides, and the logs are counted from the stored
+        rows, so no two outputs can disagree.
+        """
+        spark, judged = self.warehouse.spark, replace(self, screened=self.screened.checkpointed())
+        quarantined, clean = side_by_side(spark, judged.write_quarantine, judged.write_clean)
         side_by_side(
             spark,
             lambda: self.load_typed(clean),

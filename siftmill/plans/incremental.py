@@ -53,7 +53,7 @@ class IncrementalTable:
 
     def write(self, load_no: int, raw: DataFrame) -> None:
         """Write a delivery's partitions, which stay invisible until the load is committed."""
-        screened = screen_delivery(self.store, self.chain, load_no, raw)
+        screened = screen_delivery(self.store, self.chain, load_no, raw).checkpointed()
         accepted = self.chain.typed(screened.passing, keep=["fila"])
         stored, quarantined = side_by_side(
             raw.sparkSession,

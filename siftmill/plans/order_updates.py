@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from siftmill.operators.frames import fold
 from siftmill.operators.ordering import SlicedOrder
 from siftmill.quality.chain import RuleChain
-from siftmill.session import side_by_side
 from siftmill.sources import deliveries
 from siftmill.sources.tables import StoredTable, overwrite_parquet
 
@@ -23,6 +22,13 @@ def valid_updates(records: DataFrame, chain: RuleChain) -> DataFrame:
     return chain.typed(chain.screen_each(records).passing, keep=VERSION)
 
 
+def receive_updates(delivered: DataFrame, chain: RuleChain, evidence_folder: str) -> DataFrame:
+    """The valid updates in delivered files. Stores ``records``, ``refused`` and ``quarantine``."""
+    records = deliveries.ingest(delivered, chain.spec.columns, evidence_folder).records
+    overwrite_parquet(chain.screen_each(records).rejected, f"{evidence_folder}/quarantine")
+    return valid_updates(records, chain)
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A typed table in which the latest valid version of each row wins.
@@ -45,16 +51,6 @@ class MergedTable:
         )
         self.table.replace(unversioned)
 
-    def merge_files(self, delivered: DataFrame, evidence_folder: str) -> None:
-        """Merge files, leaving the tables ``records``, ``refused`` and ``quarantine`` behind."""
-        records = deliveries.ingest(delivered, self.chain.spec.columns, evidence_folder).records
-        invalid = self.chain.screen_each(records).rejected
-        side_by_side(
-            delivered.sparkSession,
-            lambda: overwrite_parquet(invalid, f"{evidence_folder}/quarantine"),
-            lambda: self.merge(valid_updates(records, self.chain)),
-        )
-
     def merge(self, updates: DataFrame) -> None:
         """Merge typed, versioned rows in one shuffle; a key's versions compete on the map side."""
         key, *values = self.chain.spec.typed_columns

@@ -158,8 +158,13 @@ def upsert_order_updates(spark: SparkSession, data_dir: str, now: datetime = AS_
     """Store the clean orders, merge the delivered files into them, and return the merged table."""
     shop, folder = Snapshot(spark, data_dir, now), scratch_folder(spark, "merge")
     orders = order_updates.MergedTable(StoredTable(spark, f"{folder}/orders"), shop.chain(ORDERS))
-    orders.start(shop.clean(ORDERS))
-    orders.merge_files(deliveries.read_order_files(spark, data_dir), f"{folder}/evidence")
+    delivered = deliveries.read_order_files(spark, data_dir)
+    _, updates = side_by_side(
+        spark,
+        lambda: orders.start(shop.clean(ORDERS)),
+        lambda: order_updates.receive_updates(delivered, orders.chain, f"{folder}/evidence"),
+    )
+    orders.merge(updates)
     return orders.read()
 
 

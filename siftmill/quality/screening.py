@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from siftmill.functions.quoting import identifier, literals
 from siftmill.operators.frames import derive
 from siftmill.quality.rules import Check, Rule
+from siftmill.session import checkpoint
 
 # The column that holds a row's verdict: its first failed check, from 1, or null if it passes.
 FAILED_CHECK = "_failed_check"
@@ -38,6 +39,10 @@ class Screened:
         verdict = f"coalesce({first_failure([rule])}, {FAILED_CHECK} + {len(rule.checks)})"
         return Screened(derive(self.rows, {FAILED_CHECK: verdict}), [rule, *self.rules])
 
+    def checkpointed(self) -> Screened:
+        """The verdicts computed once, for a caller that goes on to read both sides."""
+        return Screened(checkpoint(self.rows), self.rules)
+
     @property
     def passing(self) -> DataFrame:
         """The rows that fail no check, with the rules' repairs applied."""
@@ -72,20 +77,22 @@ class Screened:
         def text_of(texts: Iterable[str]) -> str:
             return f"get(CAST(array({literals(texts)}) AS array<string>), {FAILED_CHECK} - 1)"
 
-        def cell_of(wanted: Callable[[Check], bool], template: str = "{}") -> str:
-            branches = (
-                f"WHEN {no} THEN {template.format(identifier(check.column))}"
-                for no, check in enumerate(checks, start=1)
-                if wanted(check)
-            )
-            return f"CASE {FAILED_CHECK} {' '.join(branches)} WHEN 0 THEN '' END"
-
-        quotation = cell_of(lambda check: check.quotes_value, "'found ' || coalesce({}, 'nothing')")
+        found = {no: identifier(check.column) for no, check in enumerate(checks, start=1)}
+        quotations = {
+            no: f"'; found ' || coalesce({found[no]}, 'nothing')"
+            for no, check in enumerate(checks, start=1)
+            if check.quotes_value
+        }
         reason = text_of(check.reason for check in checks)
         return {
             "regla": text_of(rule.label for rule in self.rules for _ in rule.checks),
             "columna": text_of(check.column for check in checks),
             "problem": text_of(check.problem for check in checks),
-            "found_text": cell_of(lambda check: True),
-            "motivo_error": f"{reason} || coalesce('; ' || {quotation}, '')",
+            "found_text": _by_verdict(found),
+            "motivo_error": f"{reason} || coalesce({_by_verdict(quotations)}, '')",
         }
+
+
+def _by_verdict(texts: Mapping[int, str]) -> str:
+    branches = [f"WHEN {check_no} THEN {text}" for check_no, text in texts.items()]
+    return f"CASE {FAILED_CHECK} {' '.join(branches)} END" if texts else "CAST(NULL AS string)"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -10,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -19,19 +18,19 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results are the same without these settings; they only save time and memory.
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+}
+SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 10
@@ -40,16 +39,18 @@ _MAX_CONCURRENT_JOBS = 10
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or start a session. Leave ``master`` out under ``spark-submit``, whose settings win."""
+    """Get or start a session; leave ``master`` out under ``spark-submit``.
+
+    :data:`SQL_DEFAULTS` apply only where neither the cluster nor ``settings`` say otherwise.
+    """
     builder = SparkSession.builder.appName("siftmill")
     if master:
         builder = builder.master(master)
-    if "PYSPARK_GATEWAY_PORT" in os.environ:
-        # The submitted settings become readable once the JVM that holds them is connected.
-        SparkContext._ensure_initialized()
-    submitted = SparkConf()
-    defaults = {k: value for k, value in DEFAULT_SETTINGS.items() if not submitted.contains(k)}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def _shared_folder(spark: SparkSession) -> str:

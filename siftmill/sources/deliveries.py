@@ -63,50 +63,58 @@ class ParsedFiles:
     refused: DataFrame
 
 
-def parse_files(delivered: DataFrame, columns: Sequence[str]) -> ParsedFiles:
-    """Read ``columns`` from each file by its own header; extra columns are dropped.
-
-    A file is refused whole if it is empty, breaks the CSV format anywhere, lacks or repeats one
-    of ``columns``, or has a record longer than its header. Short records are padded with nulls.
-    """
-    declared = f"array({literals(columns)})"
+def _refusal_reason(declared: str) -> str:
+    """SQL for why a file is not trusted, or null, from its ``text``, ``lines`` and ``header``."""
     absent = f"array_except({declared}, header)"
     repeated = f"filter({declared}, name -> size(filter(header, found -> found = name)) > 1)"
-    reason = f"""CASE
+    commas = "octet_length(line) - octet_length(replace(line, ','))"
+    too_long = f"{commas} >= size(header) AND size({_fields('line')}) > size(header)"
+    return f"""CASE
         WHEN text IS NULL THEN 'empty file'
         WHEN NOT {cells.has_form("text", _FILE)} THEN 'not valid CSV'
         WHEN size(lines) = 0 THEN 'empty file'
         WHEN size({absent}) > 0 THEN concat('header lacks ', array_join({absent}, ', '))
         WHEN size({repeated}) > 0 THEN concat('header repeats ', array_join({repeated}, ', '))
-        WHEN exists(lines, line -> size({_fields("line")}) > size(header))
-            THEN 'a record is longer than the header' END"""
+        WHEN exists(lines, line -> {too_long}) THEN 'a record is longer than the header' END"""
+
+
+def _judge(delivered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each file with its ``lines``, any ``reason`` to refuse it, and the columns' ``places``.
+
+    The verdict comes out of a generator, below which Spark cannot push the filters on it. Pushed
+    down, they would cut the file into records again for every mention of its header.
+    """
+    declared = f"array({literals(columns)})"
+    header = f"transform({_fields('get(lines, 0)')}, name -> {_unquoted('name')})"
     places = f"transform({declared}, name -> CAST(array_position(header, name) AS int) - 1)"
-    # The verdict comes out of a generator, below which Spark cannot push the filters on it.
-    # Pushed down, they would cut the file into records again for every mention of its header.
-    judged = (
+    opened = (
         delivered.selectExpr("archivo_id", "archivo", "recibido", f"{_TEXT} AS text")
         .selectExpr("*", f"regexp_extract_all(text, {literal(_NEXT_RECORD)}, 0) AS lines")
-        .selectExpr(
-            "*", f"transform({_fields('get(lines, 0)')}, name -> {_unquoted('name')}) AS header"
-        )
-        .selectExpr("*", f"inline(array(named_struct('reason', {reason}, 'places', {places})))")
+        .selectExpr("*", f"{header} AS header")
     )
+    return unfurl(opened, ["*"], [{"reason": _refusal_reason(declared), "places": places}])
+
+
+def parse_files(delivered: DataFrame, columns: Sequence[str]) -> ParsedFiles:
+    """Read ``columns`` from each file by its own header; extra columns are dropped.
+
+    A file is refused whole if it is empty, breaks the CSV format anywhere, lacks or repeats one
+    of ``columns``, or has a record longer than its header. Short records are padded with nulls.
+    """
+    judged = _judge(delivered, columns)
     source = ["archivo_id", "recibido", "record_no"]
-    values = {name: f"get(fields, places[{position}])" for position, name in enumerate(columns)}
     fields = (
         judged.where("reason IS NULL")
         .selectExpr("archivo_id", "recibido", "places", "posexplode(lines) AS (record_no, line)")
         .where("record_no > 0")
         .selectExpr(*source, "places", f"{_fields('line')} AS fields")
     )
-    quoted = unfurl(fields, source, [values])
-    records = derive(quoted, {name: _unquoted(identifier(name)) for name in columns})
-    return ParsedFiles(
-        records=derive(records, {name: cells.present(name) for name in columns}),
-        refused=judged.where("reason IS NOT NULL").select(
-            "archivo_id", "archivo", "recibido", "reason"
-        ),
-    )
+    picked = {name: f"get(fields, places[{position}])" for position, name in enumerate(columns)}
+    records = unfurl(fields, source, [picked])
+    records = derive(records, {name: _unquoted(identifier(name)) for name in columns})
+    records = derive(records, {name: cells.present(name) for name in columns})
+    refused = judged.where("reason IS NOT NULL")
+    return ParsedFiles(records, refused.select("archivo_id", "archivo", "recibido", "reason"))
 
 
 def ingest(delivered: DataFrame, columns: Sequence[str], folder: str) -> ParsedFiles:

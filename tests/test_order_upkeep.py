@@ -6,7 +6,7 @@ import pytest
 
 from siftmill.plans.cleaning import TableCleaning
 from siftmill.plans.incremental import IncrementalTable
-from siftmill.plans.order_updates import MergedTable
+from siftmill.plans.order_updates import MergedTable, receive_updates
 from siftmill.plans.orphans import withdraw_orphans
 from siftmill.plans.replay import COUNTRY_SPELLINGS, Replay
 from siftmill.plans.warehouse import Run, Warehouse
@@ -53,7 +53,7 @@ def test_files_merge_to_the_same_table_in_any_order_and_twice(spark, odd, tmp_pa
     orders = MergedTable(StoredTable(spark, f"{tmp_path}/orders"), shop.chain(ORDERS))
     orders.start(shop.clean(ORDERS))
     for number, part in enumerate(["archivo_id >= 40", "archivo_id < 60"]):
-        orders.merge_files(delivered.where(part), f"{tmp_path}/{number}")
+        orders.merge(receive_updates(delivered.where(part), orders.chain, f"{tmp_path}/{number}"))
     odd.assert_matches(orders.read(), "upsert_order_updates")
     for evidence in ("quarantine", "refused"):
         assert not spark.read.parquet(f"{tmp_path}/0/{evidence}").isEmpty()
