@@ -122,7 +122,7 @@ def _stream(shop: Snapshot, args: Namespace) -> DataFrame:
     """Run a streaming job on the files under FEEDS/TABLE, from where it last stopped."""
     specs, make_job = _STREAMS[args.job]
     job = make_job(BatchStore(shop.spark, f"{args.output}/streams/{args.job}"), shop)
-    feeds = [read_feed(shop.spark, f"{args.feeds}/{spec.name}", spec) for spec in specs]
+    feeds = [read_feed(shop.spark, f"{args.feeds}/{s.name}", s, args.format) for s in specs]
     running = job.start(*feeds, every=args.every)
     while running:
         running = [query for query in running if not query.awaitTermination(1)]
@@ -165,6 +165,7 @@ def _parser() -> ArgumentParser:
     stream = command(_stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--feeds", required=True, help="folder with a subfolder per table")
+    stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     stream.add_argument("--every", help="keep polling, e.g. '1 minute'; default: catch up and stop")
     return parser
 

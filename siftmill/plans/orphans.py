@@ -6,12 +6,13 @@ from collections.abc import Mapping, Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siftmill.functions.quoting import identifier, literal
-from siftmill.operators.frames import stack_tables, union_all
+from siftmill.operators.frames import stack_tables
 from siftmill.operators.joins import lookup
 from siftmill.schema import Link, TableSpec
-from siftmill.session import concurrently
+from siftmill.session import concurrently, once_each, stage
 from siftmill.sources.tables import overwrite_parquet
 
 # How far a parent key got. A key that was never delivered has no standing.
@@ -36,25 +37,26 @@ def withdraw_orphans(
     withdrawn rows have their first broken link in the struct ``orphaned``. Parents are settled
     before their children, so withdrawals cascade. ``raw`` is needed for parents only.
     """
-    spark = clean[links[0].child].sparkSession
-    settled: dict[TableSpec, DataFrame] = {}
+    links_of: dict[TableSpec, list[Link]] = {}
+    for link in links:
+        links_of.setdefault(link.child, []).append(link)
+    _require_no_cycle(links)
 
+    @once_each
     def standings(parent: TableSpec) -> DataFrame:
-        stands = f"IF(fate = 'remaining', {_REMAINING}, {_CLEAN})"
         key = f"{identifier(parent.key)} AS key"
-        stages = [
-            raw[parent].selectExpr(key, f"{_DELIVERED} AS standing"),
-            settled[parent].selectExpr(key, f"{stands} AS standing")
-            if parent in settled
-            else clean[parent].selectExpr(key, f"{_REMAINING} AS standing"),
-        ]
-        return union_all(stages).groupBy("key").max("standing")
+        delivered = raw[parent].selectExpr(key, f"{_DELIVERED} AS standing")
+        if parent in links_of:
+            kept = settle(parent).selectExpr(key, f"IF(orphaned IS NULL, {_REMAINING}, {_CLEAN})")
+        else:
+            kept = clean[parent].selectExpr(key, str(_REMAINING))
+        return stage(delivered.union(kept).groupBy("key").agg(F.max("standing").alias("standing")))
 
+    @once_each
     def settle(child: TableSpec) -> DataFrame:
         rows = clean[child].selectExpr("*", "NULL AS orphaned")
-        for link in links:
-            if link.child is child:
-                rows = _note_broken_link(rows, link, standings(link.parent))
+        for link in links_of[child]:
+            rows = _note_broken_link(rows, link, standings(link.parent))
         rows = rows.selectExpr(
             *map(identifier, clean[child].columns),
             "orphaned",
@@ -62,23 +64,19 @@ def withdraw_orphans(
         )
         return overwrite_parquet(rows, f"{folder}/{child.name}", partition_by=["fate"])
 
+    def withdrawn(child: TableSpec) -> tuple[str, DataFrame]:
+        rows = settle(child).where("fate = 'withdrawn'")
+        return child.name, rows.selectExpr(f"{identifier(child.key)} AS row_key", "orphaned.*")
+
+    spark = clean[links[0].child].sparkSession
+    return stack_tables(dict(concurrently(spark, withdrawn, links_of)))
+
+
+def _require_no_cycle(links: Sequence[Link]) -> None:
     order: TopologicalSorter[TableSpec] = TopologicalSorter()
     for link in links:
         order.add(link.child, link.parent)
     order.prepare()
-    while ready := order.get_ready():
-        children = [spec for spec in ready if any(link.child is spec for link in links)]
-        settled.update(zip(children, concurrently(spark, settle, children), strict=True))
-        order.done(*ready)
-
-    return stack_tables(
-        {
-            child.name: rows.where("fate = 'withdrawn'").selectExpr(
-                f"{identifier(child.key)} AS row_key", "orphaned.*"
-            )
-            for child, rows in settled.items()
-        }
-    )
 
 
 def _note_broken_link(rows: DataFrame, link: Link, standings: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from siftmill.schema import TableSpec
 from siftmill.shop import AS_OF, EVENTS, ORDER_LINES, ORDERS, TABLES
 from siftmill.snapshot import Snapshot
 
-# The references in which one value on many rows suggests a shared account, a default or a robot.
+# Foreign keys in which one value on many rows suggests a shared account, a default or a robot.
 REFERENCES = {
     ORDERS: ("cliente_id",),
     ORDER_LINES: ("producto_id",),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -112,6 +114,17 @@ def concurrently(
     return [future.result() for future in futures]
 
 
+def once_each(compute: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember results by argument. Threads that ask for the same one wait for a single call."""
+    remembered, locks = cache(compute), {}
+
+    def call(*arguments: Hashable) -> Result:
+        with locks.setdefault(arguments, RLock()):
+            return remembered(*arguments)
+
+    return call
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps :func:`concurrently`."""
     return concurrently(spark, lambda step: step(), steps)

@@ -133,7 +133,7 @@ EVENTS = TableSpec(
 
 TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES, EVENTS)
 
-# A table's own links come before any link that points to it.
+# A row with several broken links is reported under the first.
 LINKS = (
     Link(ORDERS, "cliente_id", CUSTOMERS),
     Link(ORDER_LINES, "pedido_id", ORDERS),

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from threading import Lock
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +12,7 @@ from siftmill.operators.frames import stack_tables
 from siftmill.quality.chain import RuleChain
 from siftmill.quality.screening import Screened
 from siftmill.schema import TableSpec
-from siftmill.session import concurrently
+from siftmill.session import concurrently, once_each
 from siftmill.shop import AS_OF, TABLES
 from siftmill.sources.dictionary import DataDictionary, read_dictionary
 from siftmill.sources.extracts import read_raw
@@ -34,25 +32,18 @@ class Snapshot:
     strict_dates: bool = False
 
     def __post_init__(self) -> None:
-        self._opened: dict[Hashable, Any] = {}
-        self._locks: dict[Hashable, Lock] = {}
-
-    def _once(self, what: Hashable, open_it: Callable[[], Any]) -> Any:
-        """Open an input on first use only, also when several threads ask for it together."""
-        with self._locks.setdefault(what, Lock()):
-            if what not in self._opened:
-                self._opened[what] = open_it()
-            return self._opened[what]
+        self._raw = once_each(lambda spec: read_raw(self.spark, self.folder, spec))
+        self._dictionary = once_each(
+            lambda: DataDictionary.load(read_dictionary(self.spark, self.folder))
+        )
 
     @property
     def dictionary(self) -> DataDictionary:
-        return self._once(
-            DataDictionary, lambda: DataDictionary.load(read_dictionary(self.spark, self.folder))
-        )
+        return self._dictionary()
 
     def raw(self, spec: TableSpec) -> DataFrame:
         """Every row as text, with missing cells null."""
-        return self._once(spec, lambda: read_raw(self.spark, self.folder, spec))
+        return self._raw(spec)
 
     def raw_tables(self, *specs: TableSpec) -> dict[TableSpec, DataFrame]:
         return dict(zip(specs, concurrently(self.spark, self.raw, specs), strict=True))

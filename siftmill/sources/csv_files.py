@@ -30,6 +30,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+
 _PLACE_OF_ROW = """named_struct(
     'file', _metadata.file_path,
     'split', _metadata.file_block_start,
@@ -52,8 +54,7 @@ def read_csv(
     Files whose headers disagree are an error. Quoted line breaks are honoured, which gives each
     file to one task; pass ``multiLine=False`` to split large files that are known to have none.
     """
-    settings = {**_DIALECT, "multiLine": True, "enforceSchema": False, **options}
-    return spark.read.options(**settings).csv(path, schema=schema)
+    return spark.read.options(**(READ_OPTIONS | options)).csv(path, schema=schema)
 
 
 def read_csv_table(spark: SparkSession, path: str, **options) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siftmill.functions import cells
 from siftmill.schema import TableSpec
+from siftmill.sources import csv_files
 from siftmill.sources.batches import BatchStore
 from siftmill.sources.extracts import as_raw
 
@@ -23,13 +24,16 @@ class OutOfOrderDelivery(ValueError):
     """A feed delivered rows of an earlier day than it had already reached."""
 
 
-def read_feed(spark: SparkSession, folder: str, spec: TableSpec, **options) -> DataFrame:
-    """The raw rows of Parquet files as they appear in ``folder`` or below it.
+def read_feed(
+    spark: SparkSession, folder: str, spec: TableSpec, file_format: str = "parquet", **options
+) -> DataFrame:
+    """The raw rows, loader's columns included, of files as they appear in ``folder`` or below it.
 
     ``options`` go to the file source, for example ``maxFilesPerTrigger``.
     """
-    reader = spark.readStream.schema(spec.text_schema).options(recursiveFileLookup=True, **options)
-    return as_raw(reader.parquet(folder), spec)
+    dialect = csv_files.READ_OPTIONS if file_format == "csv" else {}
+    reader = spark.readStream.format(file_format).schema(spec.text_schema)
+    return as_raw(reader.load(folder, recursiveFileLookup=True, **(dialect | options)), spec)
 
 
 def with_timeliness(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from siftmill.functions.cells import MISSING_TOKENS
 from siftmill.shop import EVENTS, ORDER_LINES, ORDERS
 from siftmill.snapshot import Snapshot
+from siftmill.sources import files
 from siftmill.sources.batches import BatchStore
 from siftmill.streaming.activity import AbandonedCarts, HourlyActivity
 from siftmill.streaming.cleaning import CleanStream, SalesByCountry
@@ -175,6 +176,21 @@ def test_unmatched_lines_do_not_depend_on_which_feed_runs_ahead(store, tmp_path,
     assert_same_rows(job.read().collect(), expected)
 
 
+def test_a_polling_job_reads_csv_files_as_they_appear(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    job = CustomerVisits(BatchStore(spark, f"{tmp_path}/store"))
+    (query,) = job.start(read_feed(spark, f"{tmp_path}/feed", EVENTS, "csv"), "100 milliseconds")
+    moments = [{"timestamp_evento": f"2024-06-01 {time}"} for time in ("10:00:00", "10:30:00")]
+    try:
+        for row in raw_rows(EVENTS, moments):
+            text = f"{','.join(row)}\n{','.join(map(str, row.values()))}\n"
+            files.create_file(spark, f"{tmp_path}/feed/{row['fila']}.csv", text)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.read().select("visit_seconds", "event_rows").collect() == [(1800, 2)]
+
+
 def test_a_feed_that_goes_back_in_time_stops_the_job(spark, tmp_path):
     earlier = {"lote": date(2024, 6, 1)}
     job = CustomerVisits(BatchStore(spark, f"{tmp_path}/store"))
