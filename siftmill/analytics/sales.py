@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siftmill.analytics.business import exact_mean
 from siftmill.operators.cooccurrence import Baskets
+from siftmill.operators.cubes import cube_with_distinct
 from siftmill.operators.frames import fold
 from siftmill.operators.joins import lookup
 
@@ -20,17 +21,18 @@ def sales_cube(orders: DataFrame) -> DataFrame:
     """Orders, buyers, revenue and mean ticket for every mix of month, country and channel."""
     dimensions = ["order_month", "pais_envio", "canal"]
     month = "coalesce(date_format(fecha_pedido, 'yyyy-MM'), 'unknown') AS order_month"
-    return (
-        fold(orders, "pais_envio", "canal")
-        .selectExpr("*", month)
-        .cube(*dimensions)
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("cliente_id").alias("buyers"),
-            F.sum("total_neto").alias("revenue"),
-            exact_mean(F.sum("total_neto"), F.count("total_neto")).alias("ticket_promedio"),
-        )
-        .fillna(TOTAL, dimensions)
+    cube = cube_with_distinct(
+        fold(orders, "pais_envio", "canal").selectExpr("*", month),
+        dimensions,
+        distinct="cliente_id",
+        sums={"order_count": "1", "priced": "nvl2(total_neto, 1, 0)", "revenue": "total_neto"},
+    )
+    return cube.fillna(TOTAL, dimensions).select(
+        *dimensions,
+        "order_count",
+        F.col("distinct_count").alias("buyers"),
+        F.col("revenue").cast("decimal(24,2)"),
+        exact_mean(F.col("revenue"), F.col("priced")).alias("ticket_promedio"),
     )
 
 

@@ -16,7 +16,7 @@ from siftmill.governance import catalog, views
 from siftmill.plans import exports
 from siftmill.plans.incremental import IncrementalTable
 from siftmill.plans.order_updates import MergedTable, receive_updates
-from siftmill.plans.quality_run import QualityRun
+from siftmill.plans.quality_run import QualityRun, ResumeError
 from siftmill.plans.replay import COUNTRY_SPELLINGS, Replay
 from siftmill.plans.warehouse import AUDIT_LOG, Run, Warehouse
 from siftmill.profiling import diagnosis
@@ -49,7 +49,14 @@ _STREAMS = {
 }
 
 # Failures that the user can put right, and that need no stack trace.
-_EXPECTED_ERRORS = (FileNotFoundError, SchemaError, PrimaryKeyError, views.StatementRefused)
+_EXPECTED_ERRORS = (
+    FileExistsError,
+    FileNotFoundError,
+    PrimaryKeyError,
+    ResumeError,
+    SchemaError,
+    views.StatementRefused,
+)
 
 
 def _run(shop: Snapshot, args: Namespace) -> DataFrame:

@@ -9,6 +9,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def identifiers(names: Iterable[str]) -> str:
+    """Comma-separated quoted identifiers."""
+    return ", ".join(map(identifier, names))
+
+
 def literal(text: str) -> str:
     """``text`` as a string literal, safe also from Spark's ``${variable}`` substitution."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

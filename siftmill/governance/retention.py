@@ -71,6 +71,7 @@ class ColumnRetention:
 
     @classmethod
     def of(cls, spec: TableSpec, dictionary: DataDictionary, now: datetime) -> ColumnRetention:
+        """The periods of the columns whose first dictionary entry gives one."""
         entries = dictionary.entries(spec.name)
         listed = {name: entries[name].retencion_dias for name in spec.columns if name in entries}
         days = {name: period for name, period in listed.items() if period is not None}
@@ -85,6 +86,7 @@ class ColumnRetention:
         return derive(raw, flags)
 
     def apply(self, raw: DataFrame) -> DataFrame:
+        """Every row of ``raw``, with its expired cells null."""
         blanked = {
             name: f"IF({identifier(_flag(days))}, NULL, {identifier(name)})"
             for name, days in self.days.items()

@@ -78,9 +78,11 @@ class RiskModel:
         )
 
     def save(self, table: StoredTable) -> None:
+        """Store one row per feature with its weight."""
         rows = local_rows(table.spark, self.weights.items(), "feature string, weight double")
         table.replace(rows.coalesce(1))
 
     @classmethod
     def load(cls, table: StoredTable) -> RiskModel:
+        """The model that :meth:`save` stored."""
         return cls(dict(table.read().collect()))

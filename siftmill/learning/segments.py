@@ -102,10 +102,12 @@ class SegmentModel:
         return self._with_distances(buyers).drop("_point", "_distances")
 
     def save(self, table: StoredTable) -> None:
+        """Store one row per segment, with its centre and the scaling."""
         rows = [(no, c, self.means, self.scales) for no, c in enumerate(self.centres, start=1)]
         table.replace(local_rows(table.spark, rows, _MODEL_SCHEMA).coalesce(1))
 
     @classmethod
     def load(cls, table: StoredTable) -> SegmentModel:
+        """The model that :meth:`save` stored."""
         rows = sorted(table.read().collect())
         return cls(rows[0].means, rows[0].scales, [row.centre for row in rows])

@@ -45,6 +45,7 @@ class Baskets:
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
+        """The baskets in two columns of ``rows``; repeats count once and nulls not at all."""
         members = stage(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
         sizes = members.groupBy("basket").count()
         count, largest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()

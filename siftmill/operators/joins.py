@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.quoting import identifier
+from siftmill.functions.quoting import identifier, identifiers
 from siftmill.operators.frames import local_rows
 from siftmill.session import checkpoint, stage
 
@@ -54,7 +54,7 @@ def lookup(
     if _will_be_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
     facts = facts if stored else checkpoint(facts)
-    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    key_hash = f"xxhash64({identifiers(keys)})"
     hot = _lanes_of_hot_keys(facts, key_hash)
     if not hot:
         return facts.join(dimension, list(keys), how)

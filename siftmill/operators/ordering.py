@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.quoting import identifier
+from siftmill.functions.quoting import identifier, identifiers
 from siftmill.operators.joins import join_null_safe
 from siftmill.session import checkpoint
 
@@ -59,19 +59,20 @@ class SlicedOrder:
     def _with_neighbour(
         self, name: str, columns: Sequence[str], shift: str, edge: str
     ) -> SlicedOrder:
-        value = f"struct({_listed(columns)})"
-        edge_value = f"{edge}({value}, struct({_listed(self.order)}))"
+        value = f"struct({identifiers(columns)})"
+        edge_value = f"{edge}({value}, struct({identifiers(self.order)}))"
         carried = self._carry(edge_value, f"{shift}(_part) OVER ({self._across})")
         local = f"{shift}({value}) OVER ({self._within})"
         return self._complete(carried, f"coalesce({local}, _carried) AS {name}")
 
     @property
     def _within(self) -> str:
-        return f"PARTITION BY {_listed([*self.keys, '_slice'])} ORDER BY {_listed(self.order)}"
+        group = identifiers([*self.keys, "_slice"])
+        return f"PARTITION BY {group} ORDER BY {identifiers(self.order)}"
 
     @property
     def _across(self) -> str:
-        partition = f"PARTITION BY {_listed(self.keys)}" if self.keys else ""
+        partition = f"PARTITION BY {identifiers(self.keys)}" if self.keys else ""
         return f"{partition} ORDER BY _slice"
 
     def _carry(self, part: str, carried: str) -> DataFrame:
@@ -84,10 +85,6 @@ class SlicedOrder:
         return replace(self, sliced=joined.selectExpr("* EXCEPT (_carried)", column))
 
 
-def _listed(names: Sequence[str]) -> str:
-    return ", ".join(map(identifier, names))
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order_by: str, count: int, rank: str
 ) -> DataFrame:
@@ -100,6 +97,7 @@ def top_per_group(
     The keys' hash leads the sort because Spark compares the first eight bytes of a value before
     the whole row, and ids such as ``EVT-0000001`` all begin alike.
     """
-    window = f"PARTITION BY xxhash64({_listed(keys)}), {_listed(keys)} ORDER BY {order_by}"
+    group = identifiers(keys)
+    window = f"PARTITION BY xxhash64({group}), {group} ORDER BY {order_by}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
     return numbered.where(f"{rank} <= {count}")

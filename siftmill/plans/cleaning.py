@@ -30,6 +30,7 @@ class TableCleaning:
     def start(
         cls, shop: Snapshot, spec: TableSpec, warehouse: Warehouse, run: Run
     ) -> TableCleaning:
+        """Plan the table's verdicts. Nothing is written to the warehouse yet."""
         return cls(shop.chain(spec), shop.screened(spec), warehouse, run)
 
     def write_quarantine(self) -> DataFrame:
@@ -55,6 +56,7 @@ class TableCleaning:
         self.warehouse.write_log(AUDIT_LOG, self.chain.spec, self.run, steps)
 
     def write_quarantine_log(self, quarantined: DataFrame) -> None:
+        """Index the stored quarantine by rule."""
         spec = self.chain.spec
         index = ledger.quarantine_index(quarantined, self.warehouse.evidence_folder(spec, self.run))
         self.warehouse.write_log(QUARANTINE_LOG, spec, self.run, index)

@@ -16,28 +16,37 @@ from siftmill.quality.screening import Screened
 from siftmill.session import side_by_side
 from siftmill.sources.batches import BatchStore
 
+# Keys that differ only in their last five characters share one of about four million blocks.
+_KEY_BLOCK = f"pmod(xxhash64(left(row_key, length(row_key) - 5)), {2**22})"
+
 
 def screen_delivery(store: BatchStore, chain: RuleChain, load_no: int, raw: DataFrame) -> Screened:
     """Judge a delivery, treating as later copies the keys that any committed load has seen.
 
     The store's ``keys`` table remembers the deciding row of every key, whether it passed or not.
-    That history is filtered by the delivery's keys, not the other way round, so it need not be
-    shuffled when the delivery is small. Rows then meet their verdict by ``fila``, which is
-    unique, so no key can be hot.
+    Rows meet their verdict by ``fila``, which is unique, so no key can be hot.
     """
-    new_keys = raw.groupBy(F.col(identifier(chain.spec.key)).alias("row_key")).agg(
-        F.min("fila").alias("fila")
-    )
+    delivered = raw.selectExpr(f"{identifier(chain.spec.key)} AS row_key", "fila")
+    new_keys = delivered.groupBy("row_key").agg(F.min("fila").alias("fila"))
     if store.committed():
-        history = store.read("keys", "row_key string").select("row_key")
-        seen = join_null_safe(history, new_keys, ["row_key"], "left_semi")
-        new_keys = join_null_safe(new_keys, seen, ["row_key"], "left_anti")
+        history = _in_same_blocks(store.read("keys", "row_key string"), delivered)
+        new_keys = join_null_safe(new_keys, history, ["row_key"], "left_anti")
     deciding = store.write("keys", load_no, new_keys).selectExpr("fila", f"false AS {LATER_COPY}")
     return chain.screen_with(
         raw, lambda rows: rows.join(deciding, "fila", "left").fillna({LATER_COPY: True})
     )
 
 
+def _in_same_blocks(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The remembered keys that a delivery could repeat, so that only those are shuffled.
+
+    Keys are issued in sequence, so a delivery touches few blocks of a long history. The fixed
+    number of blocks bounds the broadcast.
+    """
+    blocks = delivered.selectExpr(f"{_KEY_BLOCK} AS block").distinct()
+    return history.join(F.broadcast(blocks), F.expr(f"{_KEY_BLOCK} = block"), "left_semi")
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
     """A typed table with its quarantine and ledger, to all of which each load adds a partition."""
@@ -68,7 +77,9 @@ class IncrementalTable:
         return self.store.read("typed")
 
     def quarantine(self) -> DataFrame:
+        """The rejected rows of every load, with their reasons."""
         return self.store.read("quarantine")
 
     def ledger(self) -> DataFrame:
+        """The rows received, passed and rejected, per load and step."""
         return self.store.read("ledger")

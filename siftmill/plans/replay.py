@@ -55,6 +55,7 @@ class Replay:
         load_typed_table(table, stored.union(additions.select(stored.columns)), spec.key)
 
     def still_quarantined(self) -> DataFrame:
+        """The run's rejects that no replay has released."""
         quarantined = self.warehouse.read_quarantine(self.chain.spec, self.run)
         if not self.releases.exists():
             return quarantined

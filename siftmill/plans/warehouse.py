@@ -80,16 +80,19 @@ class Warehouse:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def typed(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/typed/{path_segment(spec.name)}")
 
     def typed_tables(self, specs: Sequence[TableSpec]) -> dict[TableSpec, DataFrame]:
+        """The current contents of several typed tables."""
         tables = concurrently(self.spark, lambda spec: self.typed(spec).read(), specs)
         return dict(zip(specs, tables, strict=True))
 
     def write_clean(self, spec: TableSpec, passing: DataFrame) -> DataFrame:
+        """Overwrite a table's clean layer and return it as stored."""
         path = f"{self.folder}/clean/{path_segment(spec.name)}"
         stored = overwrite_parquet(passing, path)
         if self.csv_copies:
@@ -113,11 +116,13 @@ class Warehouse:
         return overwrite_parquet(by_rule.drop("_salt"), path, partition_by=["regla"])
 
     def read_quarantine(self, spec: TableSpec, run: Run) -> DataFrame:
+        """A run's rejects of one table; no rows if it had none."""
         schema = f"{spec.text_schema}, columna string, motivo_error string, regla string"
         path = f"{self.folder}/{self.evidence_folder(spec, run)}"
         return self.spark.read.schema(schema).parquet(path)
 
     def write_log(self, log: str, spec: TableSpec, run: Run, entries: DataFrame) -> None:
+        """Store a table's entries in a log, under the run's name and with its time."""
         path = f"{self.folder}/logs/{log}/ejecucion={run.name}/tabla={spec.name.upper()}"
         stamped = entries.selectExpr("*", f"{timestamp(run.time)} AS anotado")
         stamped.write.mode("overwrite").parquet(path)

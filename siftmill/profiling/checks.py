@@ -60,6 +60,7 @@ def count_findings(raw: DataFrame, probes: Sequence[Probe]) -> DataFrame:
 
 
 def missing_cells(spec: TableSpec) -> list[Probe]:
+    """Missing cells in every source column."""
     return [Probe("missing", name, f"{identifier(name)} IS NULL") for name in spec.columns]
 
 
@@ -89,10 +90,13 @@ def zero_stock(spec: TableSpec) -> list[Probe]:
 
 
 def numeric_anomalies(spec: TableSpec) -> list[Probe]:
+    """All three checks of single numbers."""
     return negative_values(spec) + excessive_discounts(spec) + zero_stock(spec)
 
 
 def future_dates(spec: TableSpec, now: datetime) -> list[Probe]:
+    """Moments after ``now`` in every date column."""
+
     def probe(name: str) -> Probe:
         evidence = {"found_at": cells.moment(name), "compared_with": timestamp(now)}
         return Probe("future", name, cells.is_after(name, now), evidence)
@@ -103,6 +107,8 @@ def future_dates(spec: TableSpec, now: datetime) -> list[Probe]:
 def dates_out_of_order(
     spec: TableSpec, pairs: Sequence[tuple[str, str]] = CHRONOLOGY
 ) -> list[Probe]:
+    """The later date of a pair coming first. Equal and unknown dates are fine."""
+
     def probe(earlier: str, later: str) -> Probe:
         evidence = {"found_at": cells.moment(later), "compared_with": cells.moment(earlier)}
         return Probe("out_of_order", later, cells.precedes(later, earlier), evidence)
@@ -111,6 +117,7 @@ def dates_out_of_order(
 
 
 def chronology(spec: TableSpec, now: datetime) -> list[Probe]:
+    """Both checks of dates."""
     return future_dates(spec, now) + dates_out_of_order(spec)
 
 
@@ -133,20 +140,24 @@ _DIFFERS = f"abs({{}} - {{}}) > {MONEY_TOLERANCE}"
 
 
 def wrong_order_totals(spec: TableSpec) -> list[Probe]:
+    """Net totals that are not the gross total less the discount."""
     parts = ["total_bruto", "descuento_pct"]
     return _money_probe(spec, "total_neto", parts, "{} * (1 - {})", _DIFFERS)
 
 
 def wrong_line_subtotals(spec: TableSpec) -> list[Probe]:
+    """Subtotals that are not units times price less the discount."""
     parts = ["cantidad", "precio_unitario", "descuento_pct"]
     return _money_probe(spec, "subtotal", parts, "{} * {} * (1 - {})", _DIFFERS)
 
 
 def no_margin(spec: TableSpec) -> list[Probe]:
+    """Costs that reach the selling price."""
     return _money_probe(spec, "costo", ["precio_venta"], "{}", "{} >= {}")
 
 
 def money_incoherence(spec: TableSpec) -> list[Probe]:
+    """Whichever of the money checks the table has the columns for."""
     return wrong_order_totals(spec) + wrong_line_subtotals(spec) + no_margin(spec)
 
 

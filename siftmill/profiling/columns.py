@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions import cells
-from siftmill.functions.quoting import identifier, literals
+from siftmill.functions.quoting import identifier, identifiers, literals
 from siftmill.functions.ratios import percent
 from siftmill.operators.distributions import quantile, summarize_columns
 from siftmill.operators.frames import local_rows
@@ -20,7 +20,7 @@ def value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     All columns share one scan and one shuffle, and equal values are counted before the shuffle.
     """
-    values = f"posexplode(array({', '.join(map(identifier, columns))})) AS (position, value)"
+    values = f"posexplode(array({identifiers(columns)})) AS (position, value)"
     return (
         raw.selectExpr(values)
         .groupBy("position", "value")

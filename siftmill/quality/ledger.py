@@ -35,6 +35,7 @@ _ERROR_RATE = f"coalesce({percent(_QUARANTINED, 'total_recibidos')}, 0)"
 
 
 def read_past_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of earlier runs in a folder of extracts."""
     return read_in_order(spark, folder, PAST_LEDGER, PAST_LEDGER_TYPES)
 
 

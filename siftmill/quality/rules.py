@@ -59,6 +59,7 @@ class Rule:
 
     @property
     def columns(self) -> list[str]:
+        """The columns that the rule checks or repairs."""
         return list(dict.fromkeys([*(check.column for check in self.checks), *self.repairs]))
 
     @property

@@ -32,6 +32,7 @@ class Screened:
 
     @classmethod
     def by(cls, raw: DataFrame, *rules: Rule) -> Screened:
+        """Judge each row by ``rules``, in order."""
         return cls(raw.selectExpr("*", f"{first_failure(rules)} AS {FAILED_CHECK}"), rules)
 
     def preceded_by(self, rule: Rule) -> Screened:

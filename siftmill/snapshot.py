@@ -46,6 +46,7 @@ class Snapshot:
         return self._raw(spec)
 
     def raw_tables(self, *specs: TableSpec) -> dict[TableSpec, DataFrame]:
+        """Several :meth:`raw` tables, opened side by side."""
         return dict(zip(specs, concurrently(self.spark, self.raw, specs), strict=True))
 
     def chain(self, spec: TableSpec) -> RuleChain:
@@ -63,6 +64,7 @@ class Snapshot:
         return chain.typed(chain.survivors(raw), keep)
 
     def clean_tables(self, *specs: TableSpec) -> list[DataFrame]:
+        """Several :meth:`clean` tables in the order asked for, opened side by side."""
         return concurrently(self.spark, self.clean, specs)
 
     def per_table(

@@ -27,6 +27,7 @@ class BatchStore:
         self.folder = folder
 
     def committed(self) -> list[int]:
+        """The numbers of the committed batches, ascending."""
         names = files.list_folder(self.spark, f"{self.folder}/_commits", missing_ok=True)
         return sorted(int(name) for name in names if name.isdigit())
 

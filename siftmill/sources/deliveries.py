@@ -38,6 +38,7 @@ _TEXT = f"regexp_replace(contenido, {literal(_BYTE_ORDER_MARK)}, '')"
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered order files in a folder of extracts, one per row."""
     return read_stored(spark, folder, ORDER_FILES, FILES_SCHEMA)
 
 

@@ -39,6 +39,7 @@ class Policy:
 
 
 def read_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The dictionary in a folder of extracts, with its line order in ``fila``."""
     return read_in_order(spark, folder, DICTIONARY, DICTIONARY_TYPES)
 
 
@@ -52,6 +53,7 @@ class DataDictionary:
 
     @classmethod
     def load(cls, table: DataFrame) -> DataDictionary:
+        """Read the whole dictionary into memory, refusing one beyond :data:`MAX_ENTRIES`."""
         entries = table.take(MAX_ENTRIES + 1)
         if len(entries) > MAX_ENTRIES:
             raise ValueError(f"the data dictionary has more than {MAX_ENTRIES} entries")

@@ -23,7 +23,7 @@ WITH texts AS (
 ), named AS (
     SELECT archivo_id, record_no, columna,
         CASE WHEN cell NOT IN (FROM missing_tokens) THEN cell END AS cell
-    FROM fields JOIN header USING (archivo_id, place) JOIN trusted USING (archivo_id)
+    FROM fields LEFT JOIN header USING (archivo_id, place) JOIN trusted USING (archivo_id)
     WHERE record_no > 0
 )
 FROM named PIVOT (max(cell) FOR columna IN ('pedido_id', 'cliente_id', 'fecha_pedido',

@@ -67,12 +67,14 @@ class StoredTable:
         return self._version() > 0
 
     def read(self) -> DataFrame:
+        """The current contents. They stay readable through one replacement, not through two."""
         version = self._version()
         if not version:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
         return self.spark.read.parquet(self._contents(version))
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the contents, whole or not at all."""
         version = self._version() + 1
         overwrite_parquet(rows, self._contents(version))
         files.create_file(self.spark, f"{self.folder}/_versions/{version}")

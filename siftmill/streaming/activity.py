@@ -42,6 +42,7 @@ class HourlyActivity:
     store: BatchStore
 
     def start(self, raw_events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Resume from the checkpoint; see :func:`feeds.start` for ``every``."""
         events = feeds.with_timeliness(raw_events)
         countable = events.where("timely AND evento_id IS NOT NULL AND tipo_evento IS NOT NULL")
         hour = f"floor({feeds.epoch_seconds('moment')} / {HOUR}) * {HOUR}"
@@ -69,10 +70,12 @@ class HourlyActivity:
         return f"{self.store.folder}/set_aside"
 
     def read(self) -> DataFrame:
+        """The count of every hour and type so far."""
         additions = self.store.read("counts").groupBy("hour_start", "tipo_evento")
         return additions.agg(F.sum("count").alias("event_count"))
 
     def set_aside(self) -> DataFrame:
+        """The raw rows that were undated, dated ahead of their arrival, or too late."""
         return self.store.spark.read.schema(EVENTS.text_schema).parquet(self._set_aside_folder)
 
 
@@ -89,6 +92,7 @@ class AbandonedCarts:
     patience: int = HOUR
 
     def start(self, raw_events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Resume from the checkpoint; see :func:`feeds.start` for ``every``."""
         timely = feeds.with_timeliness(raw_events.dropna(subset=["session_id", "producto_id"]))
         periods_back = f"""CASE
             WHEN tipo_evento = 'add_to_cart' THEN array(0)

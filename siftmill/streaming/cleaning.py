@@ -28,6 +28,7 @@ class CleanStream(IncrementalTable):
     """Feeds a typed table, its quarantine and a ledger per batch from a stream of raw rows."""
 
     def start(self, raw: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Resume from the checkpoint; see :func:`feeds.start` for ``every``."""
         return [commit_each_batch(raw, self.store, self.write, every)]
 
 
@@ -39,6 +40,7 @@ class SalesByCountry:
     chain: RuleChain
 
     def start(self, raw_orders: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Resume from the checkpoint; see :func:`feeds.start` for ``every``."""
         return [commit_each_batch(raw_orders, self.store, self._add, every)]
 
     def _add(self, batch_no: int, raw_orders: DataFrame) -> None:
@@ -56,4 +58,5 @@ class SalesByCountry:
         self.store.write_latest("totals", totals)
 
     def read(self) -> DataFrame:
+        """The totals after the last committed batch."""
         return self.store.read_latest("totals", _TOTALS)

@@ -32,6 +32,7 @@ class UnmatchedLines:
     def start(
         self, raw_orders: DataFrame, raw_lines: DataFrame, every: str | None = None
     ) -> list[StreamingQuery]:
+        """Resume from the checkpoint; see :func:`feeds.start` for ``every``."""
         lines = raw_lines.selectExpr("fila", "lote", "item_id", "pedido_id", "true AS is_line")
         both = lines.union(raw_orders.selectExpr("fila", "lote", "NULL", "pedido_id", "false"))
         return [feeds.commit_each_batch(both, self.store, self._match, every)]

@@ -56,6 +56,7 @@ class CustomerVisits:
     gap_seconds: int = 1800
 
     def start(self, raw_events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Resume from the checkpoint; see :func:`feeds.start` for ``every``."""
         timely = feeds.with_timeliness(raw_events.where("cliente_id IS NOT NULL")).where("timely")
         events = timely.select("lote", "cliente_id", "moment")
         return [feeds.commit_each_batch(events, self.store, self._extend, every)]

@@ -8,9 +8,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from siftmill.operators.components import connected_components
 from siftmill.operators.cooccurrence import Baskets
+from siftmill.operators.cubes import cube_with_distinct
 from siftmill.operators.distributions import quantile, summarize_columns
 from siftmill.operators.frames import local_rows
 from siftmill.operators.joins import GroupSummary
@@ -52,6 +54,14 @@ def test_a_group_summary_reaches_every_row_once(cluster_like):
     assert_same_rows(found.collect(), [(*row, sizes[row[0]]) for row in rows])
 
 
+def test_the_flagged_cube_equals_the_built_in_one(cluster_like):
+    table = local_rows(cluster_like, skewed_rows(), "k string, o int, v int")
+    rows = table.selectExpr("k", "v", "o % 2 AS a", "o % 3 AS b", "nullif(o % 5, 0) AS c")
+    built_in = rows.cube("a", "b", "c").agg(F.sum("v"), F.count_distinct("k"))
+    found = cube_with_distinct(rows, ["a", "b", "c"], distinct="k", sums={"total": "v"})
+    assert_same_rows(found.collect(), built_in.collect())
+
+
 def test_quantiles_interpolate_like_numpy(cluster_like):
     random = Random(2)
     values = [random.choice([7.0, random.gauss(0, 50), None]) for _ in range(500)]

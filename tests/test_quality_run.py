@@ -10,7 +10,7 @@ import pytest
 from siftmill.analytics import business
 from siftmill.plans import exports
 from siftmill.plans.cleaning import TableCleaning
-from siftmill.plans.quality_run import run_quality_job
+from siftmill.plans.quality_run import ResumeError, run_quality_job
 from siftmill.plans.warehouse import AUDIT_LOG, QUARANTINE_LOG, Run, Warehouse
 from siftmill.shop import AS_OF, CUSTOMERS, ORDERS, PRODUCTS, TABLES
 from siftmill.snapshot import Snapshot
@@ -97,6 +97,8 @@ def test_a_crashed_run_resumes_to_the_same_rows(spark, odd, finished, tmp_path,
     assert not (tmp_path / "results").exists() and not (tmp_path / "reports").exists()
     orders_before = file_stamps(tmp_path / "typed" / ORDERS.name)
 
+    with pytest.raises(ResumeError, match="2025-01-15"):
+        run_quality_job(spark, odd.folder, str(tmp_path), RUN.name, datetime(2025, 2, 1))
     run_quality_job(spark, odd.folder, str(tmp_path), now=AS_OF)
     resumed = Warehouse(spark, str(tmp_path))
     assert file_stamps(tmp_path / "typed" / ORDERS.name) == orders_before
