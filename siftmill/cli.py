@@ -141,35 +141,39 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(job: Callable, reads: bool = True, stores: bool = True) -> ArgumentParser:
-        sub = commands.add_parser(job.__name__[1:], help=job.__doc__, description=job.__doc__)
-        sub.set_defaults(handler=job, input="")
-        if reads:
-            sub.add_argument("--input", required=True, help="folder of extracts and dictionary")
-        if stores:
-            sub.add_argument("--output", required=True, help="folder of stored layers")
-        sub.add_argument("--now", type=datetime.fromisoformat, help="default: the clock")
-        sub.add_argument("--salt-file", type=Path, help="secret to mix into pseudonyms")
-        sub.add_argument("--strict-dates", action="store_true", help="reject garbled key dates")
+    def command(handler: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        name, purpose = handler.__name__.lstrip("_"), handler.__doc__
+        sub = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         sub.add_argument("--save", help="write the whole result to this new Parquet folder")
         sub.add_argument("--show", type=int, default=100, help="rows to print (default: 100)")
+        sub.set_defaults(handler=handler)
         return sub
 
-    run = command(_run)
+    reads, stores, timed, cleans = (ArgumentParser(add_help=False) for _ in range(4))
+    reads.add_argument("--input", required=True, help="folder of extracts and dictionary")
+    stores.add_argument("--output", required=True, help="folder of stored layers")
+    timed.add_argument("--now", type=datetime.fromisoformat, help="default: the clock")
+    cleans.add_argument("--salt-file", type=Path, help="secret to mix into pseudonyms")
+    cleans.add_argument("--strict-dates", action="store_true", help="reject garbled critical dates")
+    cleans.add_argument("--split-csv", action="store_true", help="no CSV cell has a line break")
+    parser.set_defaults(input="", now=None, salt_file=None, strict_dates=False, split_csv=False)
+    job = (reads, stores, timed, cleans)
+
+    run = command(_run, *job)
     run.add_argument("--run-name", help="default: named after --now")
     run.add_argument("--protect-quarantine", action="store_true", help="pseudonymise rejects too")
     run.add_argument("--csv", action="store_true", help="also write the clean layer as CSV")
-    command(_report, reads=False)
-    command(_catalog)
-    command(_diagnose, stores=False)
-    command(_sql).add_argument("statement")
-    command(_query, stores=False).add_argument("name", choices=ready_made_queries(), metavar="NAME")
-    load = command(_load)
+    command(_report, stores)
+    command(_catalog, reads, stores)
+    command(_diagnose, reads, timed)
+    command(_sql, reads, stores).add_argument("statement")
+    command(_query, reads, timed).add_argument("name", choices=ready_made_queries(), metavar="NAME")
+    load = command(_load, *job)
     load.add_argument("table", choices=_TABLES)
     load.add_argument("load_no", type=int)
-    command(_merge)
-    command(_replay).add_argument("--run-name", required=True)
-    stream = command(_stream)
+    command(_merge, *job)
+    command(_replay, *job).add_argument("--run-name", required=True)
+    stream = command(_stream, *job)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--feeds", required=True, help="folder with a subfolder per table")
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
@@ -190,8 +194,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session()
     now = args.now or datetime.now().replace(microsecond=0)
     salt = args.salt_file.read_text(encoding="utf-8").strip() if args.salt_file else ""
+    shop = Snapshot(spark, args.input, now, salt, args.strict_dates, args.split_csv)
     try:
-        result = args.handler(Snapshot(spark, args.input, now, salt, args.strict_dates), args)
+        result = args.handler(shop, args)
     except _EXPECTED_ERRORS as error:
         print(f"siftmill {args.command}: {error}", file=sys.stderr)
         return 1

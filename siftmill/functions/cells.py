@@ -153,8 +153,12 @@ def typed(name: str, declared_type: str) -> str:
     """
     if declared_type == "string":
         return identifier(name)
-    if declared_type == "double" or declared_type.startswith("decimal"):
-        return _if_form(name, NUMBER_FORM, _cast(name, declared_type))
+    if declared_type == "double":
+        return number(name)
+    if declared_type.startswith("decimal"):
+        # Spark takes a zero with a high exponent, such as 0e99, for too large.
+        zero = f"IF({_cast(name, 'double')} = 0, CAST(0 AS {declared_type}), NULL)"
+        return _if_form(name, NUMBER_FORM, f"coalesce({_cast(name, declared_type)}, {zero})")
     if declared_type in ("int", "bigint"):
         widest = "decimal(38,28)" if declared_type == "int" else "decimal(38,19)"
         is_short = f"octet_length({identifier(name)}) <= {_DOUBLE_DIGITS}"

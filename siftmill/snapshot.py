@@ -23,6 +23,7 @@ class Snapshot:
     """Raw and clean tables of one input folder, as lazy DataFrames.
 
     ``salt`` and ``strict_dates`` are passed on to each table's :class:`RuleChain`.
+    ``split_csv`` lets many tasks read one CSV file, and promises that no cell has a line break.
     """
 
     spark: SparkSession
@@ -30,9 +31,12 @@ class Snapshot:
     now: datetime = AS_OF
     salt: str = field(default="", repr=False)
     strict_dates: bool = False
+    split_csv: bool = False
 
     def __post_init__(self) -> None:
-        self._raw = once_each(lambda spec: read_raw(self.spark, self.folder, spec))
+        self._raw = once_each(
+            lambda spec: read_raw(self.spark, self.folder, spec, multiLine=not self.split_csv)
+        )
         self._dictionary = once_each(
             lambda: DataDictionary.load(read_dictionary(self.spark, self.folder))
         )

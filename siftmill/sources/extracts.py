@@ -29,12 +29,12 @@ def _find(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_raw(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, spec: TableSpec, **csv_options) -> DataFrame:
     """A raw table. CSV extracts without the loader's columns get them from their file order."""
     path = _find(spark, folder, spec.name)
     if not path.endswith(csv_files.SUFFIX):
         return as_raw(spark.read.parquet(path), spec)
-    rows = csv_files.read_csv_table(spark, path)
+    rows = csv_files.read_csv_table(spark, path, **csv_options)
     require_columns(spec.name, rows.columns, spec.columns)
     return as_raw(rows if ARRIVAL_ORDER in rows.columns else csv_files.land(rows), spec)
 

@@ -13,7 +13,8 @@ from tests.building import raw_rows
 def command(spark, odd, capsys):
     def run(*arguments, status=0):
         extracts = [] if arguments[0] == "report" else ["--input", odd.folder]
-        assert main([*map(str, arguments), *extracts, "--now", "2025-01-15"], spark) == status
+        now = [] if arguments[0] in ("report", "catalog", "sql") else ["--now", "2025-01-15"]
+        assert main([*map(str, arguments), *extracts, *now], spark) == status
         printed = capsys.readouterr()
         return printed.out + printed.err
 

@@ -34,7 +34,8 @@ def test_numbers_are_stricter_than_a_cast(spark):
     [
         (
             "decimal(5,2)",
-            {"0.005": Decimal("0.01"), "-0.005": Decimal("-0.01"), "999.995": None, "2500": None},
+            {"0.005": Decimal("0.01"), "-0.005": Decimal("-0.01"), "999.995": None, "2500": None}
+            | {"0e99": 0, "1e-99": 0, "1e99": None},
         ),
         (
             "int",
