@@ -91,8 +91,7 @@ def place_in_list(name: str, values: Sequence[str]) -> str:
     return f"int(coalesce(nullif({as_listed}, 0), {once_folded}, 0))"
 
 
-def _cast(name: str, *sql_types: str) -> str:
-    value = identifier(name)
+def _cast(value: str, *sql_types: str) -> str:
     for sql_type in sql_types:
         value = f"try_cast({value} AS {sql_type})"
     return value
@@ -104,12 +103,12 @@ def _if_form(name: str, form: str, value: str) -> str:
 
 def number(name: str) -> str:
     """The cell as an unrounded double."""
-    return _if_form(name, NUMBER_FORM, _cast(name, "double"))
+    return _if_form(name, NUMBER_FORM, _cast(identifier(name), "double"))
 
 
 def moment(name: str) -> str:
     """The cell as a timestamp without zone; a bare date is its midnight."""
-    return _if_form(name, MOMENT_FORM, _cast(name, "timestamp_ntz"))
+    return _if_form(name, MOMENT_FORM, _cast(identifier(name), "timestamp_ntz"))
 
 
 def is_after(name: str, limit: datetime) -> str:
@@ -146,6 +145,24 @@ def stored_type(declared_type: str) -> str:
     return "timestamp_ntz" if declared_type == "timestamp" else declared_type
 
 
+def _decimal(name: str, decimal_type: str) -> str:
+    """Spark takes a zero with a high exponent, such as ``0e99``, for too large."""
+    zero = f"IF({_cast(identifier(name), 'double')} = 0, CAST(0 AS {decimal_type}), NULL)"
+    return _if_form(name, NUMBER_FORM, f"coalesce({_cast(identifier(name), decimal_type)}, {zero})")
+
+
+def _whole_number(name: str, whole_type: str) -> str:
+    """Short cells go through a double and long ones through a decimal.
+
+    A long run of nines is cut short first, or the decimal would round it up into the whole part.
+    """
+    cell, widest = identifier(name), "decimal(38,28)" if whole_type == "int" else "decimal(38,19)"
+    quick = _cast(cell, "double", whole_type)
+    exact = _cast(f"regexp_replace({cell}, '(?<=[9.]{{20}})9', '0')", widest, "bigint", whole_type)
+    is_short = f"octet_length({cell}) <= {_DOUBLE_DIGITS}"
+    return _if_form(name, NUMBER_FORM, f"IF({is_short}, {quick}, {exact})")
+
+
 def typed(name: str, declared_type: str) -> str:
     """The cell in its declared type, or null where it is unreadable or too large.
 
@@ -156,19 +173,13 @@ def typed(name: str, declared_type: str) -> str:
     if declared_type == "double":
         return number(name)
     if declared_type.startswith("decimal"):
-        # Spark takes a zero with a high exponent, such as 0e99, for too large.
-        zero = f"IF({_cast(name, 'double')} = 0, CAST(0 AS {declared_type}), NULL)"
-        return _if_form(name, NUMBER_FORM, f"coalesce({_cast(name, declared_type)}, {zero})")
+        return _decimal(name, declared_type)
     if declared_type in ("int", "bigint"):
-        widest = "decimal(38,28)" if declared_type == "int" else "decimal(38,19)"
-        is_short = f"octet_length({identifier(name)}) <= {_DOUBLE_DIGITS}"
-        quick = _cast(name, "double", declared_type)
-        exact = _cast(name, widest, "bigint", declared_type)
-        return _if_form(name, NUMBER_FORM, f"IF({is_short}, {quick}, {exact})")
+        return _whole_number(name, declared_type)
     if declared_type == "timestamp":
         return moment(name)
     if declared_type == "date":
-        return _if_form(name, MOMENT_FORM, _cast(name, "timestamp_ntz", "date"))
+        return _if_form(name, MOMENT_FORM, _cast(identifier(name), "timestamp_ntz", "date"))
     if declared_type == "boolean":
-        return _if_form(name, BOOLEAN_FORM, _cast(name, "boolean"))
+        return _if_form(name, BOOLEAN_FORM, _cast(identifier(name), "boolean"))
     raise ValueError(f"column {name} is declared with the unsupported type {declared_type}")

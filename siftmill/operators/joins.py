@@ -93,7 +93,8 @@ class GroupSummary:
     This replaces ``aggregate OVER (PARTITION BY keys)``, which sends a whole group through one
     task. Rows are salted into lanes. The aggregate, combined on the map side, notes which lanes
     each group uses, so its result is copied to just those: once for a group of one row, and to
-    every lane for a hot group. Null keys form a group like any other.
+    every lane for a hot group. The join has shuffles of its own, so adaptive execution can split
+    a lane further. Null keys form a group like any other.
     """
 
     per_lane: DataFrame
@@ -116,7 +117,8 @@ class GroupSummary:
             *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()),
         )
         lanes_used = f"filter(sequence(0, {_LANES - 1}), lane -> bit_get(_lanes, lane) = 1)"
-        lanes = f"IF(bit_count(_lanes) = 1, array(length(bin(_lanes)) - 1), {lanes_used})"
+        highest_lane = "length(bin(_lanes)) - 1"
+        lanes = f"IF(bit_count(_lanes) = 1, array({highest_lane}), {lanes_used})"
         per_lane = groups.where(having).selectExpr(
             *map(identifier, keys), *aggregates, f"explode({lanes}) AS _lane"
         )

@@ -27,6 +27,7 @@ class TableSpec:
         allowed_values: Master list of each listed column, in checking order.
         date_order: Pairs ``(earlier, later)`` of dates whose reversal rejects a row.
         raw_only: Source columns that the typed table leaves out.
+        synonyms: Other names under which extracts deliver a column, each with the declared name.
     """
 
     name: str
@@ -35,6 +36,7 @@ class TableSpec:
     allowed_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
     date_order: Sequence[tuple[str, str]] = ()
     raw_only: Sequence[str] = ()
+    synonyms: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:

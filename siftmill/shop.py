@@ -129,6 +129,7 @@ EVENTS = TableSpec(
     critical=("evento_id", "session_id", "tipo_evento", "duracion_seg"),
     allowed_values={"tipo_evento": EVENT_TYPES, "dispositivo": DEVICES, "pais": COUNTRIES},
     raw_only=tuple(_STEWARDSHIP),
+    synonyms={"timestamp": "timestamp_evento"},
 )
 
 TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES, EVENTS)

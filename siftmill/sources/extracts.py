@@ -11,8 +11,14 @@ from siftmill.sources import csv_files, files
 from siftmill.sources.conform import conform
 
 
+def _with_declared_names(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    needed = {other: name for other, name in spec.synonyms.items() if name not in rows.columns}
+    return rows.withColumnsRenamed(needed) if needed else rows
+
+
 def as_raw(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The loader's columns, then the declared source columns as text with missing cells null."""
+    rows = _with_declared_names(rows, spec)
     require_columns(spec.name, rows.columns, [ARRIVAL_ORDER, ARRIVAL_DAY, *spec.columns])
     return rows.selectExpr(
         f"CAST({ARRIVAL_ORDER} AS bigint) AS {ARRIVAL_ORDER}",
@@ -34,7 +40,7 @@ def read_raw(spark: SparkSession, folder: str, spec: TableSpec, **csv_options) -
     path = _find(spark, folder, spec.name)
     if not path.endswith(csv_files.SUFFIX):
         return as_raw(spark.read.parquet(path), spec)
-    rows = csv_files.read_csv_table(spark, path, **csv_options)
+    rows = _with_declared_names(csv_files.read_csv_table(spark, path, **csv_options), spec)
     require_columns(spec.name, rows.columns, spec.columns)
     return as_raw(rows if ARRIVAL_ORDER in rows.columns else csv_files.land(rows), spec)
 

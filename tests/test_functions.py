@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from fractions import Fraction
 from hashlib import sha256
+from random import Random
 
 import pytest
 
@@ -57,6 +59,39 @@ def test_typed_cells(spark, declared, expected):
     assert_reads(spark, cells.typed("cell", declared), expected)
 
 
+def exact_number(text):
+    mantissa, _, exponent = text.strip(" ").lower().partition("e")
+    if " " in mantissa or len(exponent.lstrip("+-")) > 2:
+        return None
+    try:
+        return Fraction(text)
+    except ValueError:
+        return None
+
+
+def test_random_numerals_read_as_exact_arithmetic_does(spark):
+    random = Random(9)
+    pieces = ["0", "0", "5", "49", "999", "2147483647", "9" * 12, ".", ".", "e", "E", "-", "+", " "]
+    texts = {"".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(20_000)}
+    exact = {text: exact_number(text) for text in texts}
+
+    def reading(convert):
+        return {text: None if value is None else convert(value) for text, value in exact.items()}
+
+    def to_cents(value):
+        cents = int(abs(value) * 100 + Fraction(1, 2))
+        return Decimal(cents if value > 0 else -cents) / 100 if cents < 10**14 else None
+
+    def to_int(value):
+        return int(value) if -(2**31) <= int(value) < 2**31 else None
+
+    assert_reads(spark, cells.number("cell"), reading(float))
+    assert_reads(spark, cells.typed("cell", "decimal(14,2)"), reading(to_cents))
+    assert_reads(spark, cells.typed("cell", "int"), reading(to_int))
+    positive = {text: value is not None and value > 0 for text, value in exact.items()}
+    assert_reads(spark, cells.has_form("cell", cells.POSITIVE_NUMBER_FORM), positive)
+
+
 def test_an_unknown_declared_type_is_an_error():
     with pytest.raises(ValueError, match="unsupported type"):
         cells.typed("cell", "binary")

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from siftmill.operators.frames import local_rows
 from siftmill.schema import SchemaError
-from siftmill.shop import ORDERS
+from siftmill.shop import EVENTS, ORDERS
 from siftmill.sources import csv_files, deliveries, files
 from siftmill.sources.batches import BatchStore
 from siftmill.sources.conform import conform, infer_types, standardize_dates
@@ -86,6 +86,12 @@ def test_absent_folders_tables_and_columns_are_errors(spark, tmp_path):
         read_raw(spark, str(tmp_path), ORDERS)
 
 
+def test_a_column_may_arrive_under_a_synonym(spark, tmp_path):
+    header = ",".join(EVENTS.columns).replace("timestamp_evento", "timestamp")
+    (tmp_path / "eventos.csv").write_text(f"{header}\nEVT-1,,,,2024-06-01,,,,,,\n")
+    assert column(read_raw(spark, str(tmp_path), EVENTS), "timestamp_evento") == ["2024-06-01"]
+
+
 def test_conforming_orders_casts_and_drops_columns(spark):
     rows = local_rows(spark, [("x", "47.0", 3.9)], "extra string, a string, b double")
     assert conform(rows, {"b": "int", "a": "int"}).first().asDict() == {"b": 3, "a": 47}
