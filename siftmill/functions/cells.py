@@ -53,8 +53,8 @@ _DOUBLE_DIGITS = 15
 def present(name: str) -> str:
     """The cell as written, or null where it is one of the missing tokens."""
     cell = f"CAST({identifier(name)} AS string)"
-    too_long = f"octet_length({cell}) > {max(map(len, MISSING_TOKENS))}"
-    return f"IF({too_long} OR {cell} NOT IN ({literals(MISSING_TOKENS)}), {cell}, NULL)"
+    short_enough = f"octet_length({cell}) <= {max(map(len, MISSING_TOKENS))}"
+    return f"IF({short_enough} AND {cell} IN ({literals(MISSING_TOKENS)}), NULL, {cell})"
 
 
 def has_form(name: str, form: str) -> str:

@@ -18,6 +18,7 @@ def cube_with_distinct(
     ``cube`` with ``count_distinct`` shuffles each row once per subset. Here each distinct value
     flags one of its rows per cell of each subset. Flags add up like any measure, so the cube is
     taken over the finest cells alone. A value brings at most one row per such cell to its window.
+    The value's hash leads the windows' sorts, because ids that begin alike compare slowly.
     """
 
     def flag(grouping_id: int) -> str:

@@ -92,12 +92,9 @@ def top_per_group(
 
     Spark plans a rank filter as a group limit on both sides of the shuffle, so each input
     partition sends at most ``count`` rows of a group, however large the group is. That holds up
-    to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
-
-    The keys' hash leads the sort because Spark compares the first eight bytes of a value before
-    the whole row, and ids such as ``EVT-0000001`` all begin alike.
+    to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default. The result is
+    partitioned and sorted by ``keys``, so a join on them needs no further shuffle of this side.
     """
-    group = identifiers(keys)
-    window = f"PARTITION BY xxhash64({group}), {group} ORDER BY {order_by}"
+    window = f"PARTITION BY {identifiers(keys)} ORDER BY {order_by}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
     return numbered.where(f"{rank} <= {count}")

@@ -35,7 +35,7 @@ class TableCleaning:
 
     def write_quarantine(self) -> DataFrame:
         """Store the rejected rows with all source columns and their reason."""
-        spec, rejected = self.chain.spec, self.screened.rejected
+        spec, rejected = self.chain.spec, self.screened.rejected_by_rule
         if self.warehouse.protect_quarantine:
             hashing = rules.hash_personal(spec.columns, self.chain.salt)
             rejected = derive(rejected, hashing.repairs | rules.mask_phones(spec.columns).repairs)

@@ -108,12 +108,9 @@ class Warehouse:
         return f"quarantine/{path_segment(spec.name)}/ejecucion={run.name}"
 
     def write_quarantine(self, spec: TableSpec, run: Run, rejected: DataFrame) -> DataFrame:
-        """Rejects are rebalanced so that rare rules do not leave a tiny file from every task."""
+        """Replace a run's rejects of one table; a rule without any gets no folder."""
         path = f"{self.folder}/{self.evidence_folder(spec, run)}"
-        by_rule = rejected.selectExpr("*", "pmod(xxhash64(fila), 16) AS _salt").hint(
-            "rebalance", "regla", "_salt"
-        )
-        return overwrite_parquet(by_rule.drop("_salt"), path, partition_by=["regla"])
+        return overwrite_parquet(rejected, path, partition_by=["regla"])
 
     def read_quarantine(self, spec: TableSpec, run: Run) -> DataFrame:
         """A run's rejects of one table; no rows if it had none."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from siftmill.functions.quoting import identifier, literals
 from siftmill.operators.frames import derive
 from siftmill.quality.rules import Rule
+from siftmill.schema import ARRIVAL_ORDER
 from siftmill.session import checkpoint
 
 # The column that holds a row's verdict: its first failed check, from 1, or null if it passes.
@@ -55,6 +56,17 @@ class Screened:
         """The other rows as they arrived, with ``regla``, ``columna`` and ``motivo_error``."""
         return self.failures(f"* EXCEPT ({FAILED_CHECK})", "regla", "columna", "motivo_error")
 
+    @property
+    def rejected_by_rule(self) -> DataFrame:
+        """:attr:`rejected`, gathered so that a rare rule does not leave a file in every task.
+
+        The reasons are spelled out after the shuffle, and the salt spreads a very common rule.
+        """
+        failed = self.rows.where(f"{FAILED_CHECK} IS NOT NULL")
+        salted = failed.selectExpr("*", f"pmod(xxhash64({ARRIVAL_ORDER}), 64) AS _salt")
+        gathered = salted.hint("rebalance", FAILED_CHECK, "_salt").drop("_salt")
+        return Screened(gathered, self.rules).rejected
+
     def failures(self, *columns: str) -> DataFrame:
         """:meth:`verdicts` of the rejected rows only."""
         failed = Screened(self.rows.where(f"{FAILED_CHECK} IS NOT NULL"), self.rules)
@@ -79,8 +91,8 @@ class Screened:
             return f"get(CAST(array({literals(texts)}) AS array<string>), {FAILED_CHECK} - 1)"
 
         found = {no: identifier(check.column) for no, check in enumerate(checks, start=1)}
-        quotations = {
-            no: f"'; found ' || coalesce({found[no]}, 'nothing')"
+        quoted = {
+            no: f"coalesce({found[no]}, 'nothing')"
             for no, check in enumerate(checks, start=1)
             if check.quotes_value
         }
@@ -90,7 +102,7 @@ class Screened:
             "columna": text_of(check.column for check in checks),
             "problem": text_of(check.problem for check in checks),
             "found_text": _by_verdict(found),
-            "motivo_error": f"{reason} || coalesce({_by_verdict(quotations)}, '')",
+            "motivo_error": f"{reason} || coalesce('; found ' || {_by_verdict(quoted)}, '')",
         }
 
 

@@ -75,7 +75,12 @@ def test_cleaning_scans_once_and_shuffles_only_what_the_query_needs(cluster_like
     plan = capsys.readouterr().out
     assert plan.count(") Scan parquet") == 1 and "descuento_pct" not in plan
     shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)
-    assert len(shuffled) == 2 and int(shuffled[0]) <= 5
+    assert len(shuffled) == 2 and int(shuffled[0]) <= 4
+
+
+def test_a_join_on_the_key_reuses_the_partitioning_of_cleaning(cluster_like, sample, final_plan):
+    plan = final_plan(queries.reconcile_order_totals(cluster_like, sample.folder))
+    assert plan.count("Exchange hashpartitioning") == 3
 
 
 def test_a_table_with_few_repeated_keys_is_screened_without_a_shuffle(spark, sample, final_plan):
