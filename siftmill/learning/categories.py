@@ -26,8 +26,8 @@ KNOWN_CATEGORY = (
     f"get(array({literals(LABELS)}), {cells.place_in_list('categoria', CATEGORIES)} - 1)"
 )
 
+# Products added to each category, and on average to its count of each clue.
 _SMOOTHING = 0.1
-_PRICE_BANDS_PER_DOUBLING = 1
 
 # A clue that every product has. Its counts are the sizes of the categories.
 _ANY_PRODUCT = "*"
@@ -37,7 +37,7 @@ def _clues(products: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per product and ``clue``: each different word of its name, and its price band."""
     word = literal(r"[\p{L}\p{M}]{2,}")
     words = f"regexp_extract_all(lower(coalesce(nombre_producto, '')), {word}, 0)"
-    band = f"'$' || floor(log2({cells.number('precio_venta')}) * {_PRICE_BANDS_PER_DOUBLING})"
+    band = f"'$' || floor(log2({cells.number('precio_venta')}))"
     clues = f"array_union({words}, array_compact(array('{_ANY_PRODUCT}', {band})))"
     return products.selectExpr(*keep, f"explode({clues}) AS clue")
 

@@ -121,8 +121,7 @@ class Warehouse:
     def write_log(self, log: str, spec: TableSpec, run: Run, entries: DataFrame) -> None:
         """Store a table's entries in a log, under the run's name and with its time."""
         path = f"{self.folder}/logs/{log}/ejecucion={run.name}/tabla={spec.name.upper()}"
-        stamped = entries.selectExpr("*", f"{timestamp(run.time)} AS anotado")
-        stamped.write.mode("overwrite").parquet(path)
+        overwrite_parquet(entries.selectExpr("*", f"{timestamp(run.time)} AS anotado"), path)
 
     def read_log(self, log: str, run: Run | None = None) -> DataFrame:
         """The entries of one run, or of all runs."""

@@ -49,17 +49,18 @@ def standardize_dates(raw: DataFrame, columns: Sequence[str], formats: Sequence[
 
 def cast_losses(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Per typed column: the cells that :func:`conform` would type, find missing and lose."""
-    require_columns("the table", raw.columns, types)
+    flags = {name: f"_had_{position}" for position, name in enumerate(types)}
+    flagged = derive(raw, {flag: f"{identifier(name)} IS NOT NULL" for name, flag in flags.items()})
     return unfurl(
-        raw,
+        conform(flagged, types, keep=list(flags.values())),
         keep=[],
         each=(
             {
                 "columna": literal(name),
                 "declared_type": literal(kind),
-                "typed_cells": f"count({cells.typed(name, kind)})",
-                "missing_cells": f"count(*) - count({identifier(name)})",
-                "lost_cells": f"count({identifier(name)}) - count({cells.typed(name, kind)})",
+                "typed_cells": f"count({identifier(name)})",
+                "missing_cells": f"count(*) - count_if({flags[name]})",
+                "lost_cells": f"count_if({flags[name]}) - count({identifier(name)})",
             }
             for name, kind in types.items()
             if kind != "string"
