@@ -36,19 +36,19 @@ class Encoding:
 def _unescaped_lines(
     replace: Callable[[str], str], pattern: re.Pattern, text: str, _limit: int
 ) -> Iterator[Decoded]:
-    """Each line that has escapes, with every one replaced by at most one character."""
-    end = 0
-    while escape := pattern.search(text, end):
+    """Each run of lines that have escapes, with every one replaced by at most one character."""
+    escapes = pattern.finditer(text)
+    escape = next(escapes, None)
+    while escape:
         read = text.rfind("\n", 0, escape.start()) + 1
         parts, outer, inner = [], [read], [0]
-        while escape and (not parts or escape.start() <= end):
+        while escape and text.count("\n", read, escape.start()) <= 1:
             parts.append(text[read : escape.start()] + replace(escape[0]))
             read = escape.end()
             outer.append(read)
             inner.append(inner[-1] + len(parts[-1]))
-            if read > end:
-                end = line_end if (line_end := text.find("\n", read)) >= 0 else len(text)
-            escape = pattern.search(text, read)
+            escape = next(escapes, None)
+        end = line_end if (line_end := text.find("\n", read)) >= 0 else len(text)
         yield "".join(parts) + text[read:end], partial(_between_escapes, inner, outer)
 
 
