@@ -1,7 +1,8 @@
 """Joins that keep their tasks balanced when one key holds a large share of the rows.
 
-No table is forced into a broadcast here. Spark broadcasts a side only when its size is under
-``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
+Only lists of hot keys and filters of a fixed size are forced into a broadcast here. Spark
+broadcasts a table when its size is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles
+otherwise.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from siftmill.functions.quoting import identifier, identifiers
 from siftmill.operators.frames import local_rows
 from siftmill.session import checkpoint, stage
 
-# A group's rows are salted into as many lanes as a bigint has bits.
-_LANES = 64
+# A lane's number has one or two digits, each with as many values as a bigint has bits.
+_DIGIT_VALUES = 64
 
-# The most frequent keys that a lookup salts. Any other holds under a thousandth of the rows.
-_HOT_KEYS = 1000
+# What Spark's sketch of frequent items tracks by default, and at most.
+_USUAL_TRACKED, _MOST_TRACKED = 10_000, 1_000_000
 # Lanes reach tasks by hash, so they must be much smaller than a task to even out.
 _LANES_PER_TASK = 16
 
@@ -51,7 +52,7 @@ def lookup(
     Salting reads the facts twice and deals them in reading order, so they are checkpointed
     first, unless they are ``stored``: read from a table or checkpoint without any shuffle.
     """
-    if _will_be_broadcast(dimension):
+    if will_be_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
     facts = facts if stored else checkpoint(facts)
     key_hash = f"xxhash64({identifiers(keys)})"
@@ -69,16 +70,23 @@ def lookup(
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size for ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _lanes_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
     """By key hash, the lanes of each key that would fill more than half of an even task."""
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total, frequent = facts.selectExpr("count(*)", f"approx_top_k({key_hash}, {_HOT_KEYS})").first()
+    tasks = _shuffle_tasks(facts)
+    tracked = min(max(_USUAL_TRACKED, _LANES_PER_TASK * tasks), _MOST_TRACKED)
+    # No more keys than this can each fill half a task.
+    top_keys = f"approx_top_k({key_hash}, {min(2 * tasks, tracked)}, {tracked})"
+    total, frequent = facts.selectExpr("count(*)", top_keys).first()
     return {
         key: min(count, ceil(_LANES_PER_TASK * tasks * count / total))
         for key, count in frequent
@@ -93,8 +101,9 @@ class GroupSummary:
     This replaces ``aggregate OVER (PARTITION BY keys)``, which sends a whole group through one
     task. Rows are salted into lanes. The aggregate, combined on the map side, notes which lanes
     each group uses, so its result is copied to just those: once for a group of one row, and to
-    every lane for a hot group. The join has shuffles of its own, so adaptive execution can split
-    a lane further. Null keys form a group like any other.
+    every lane for a hot group. There are twice as many lanes as shuffle partitions, from 64 up to
+    4,096. The join has shuffles of its own, so adaptive execution can split a lane further. Null
+    keys form a group like any other.
     """
 
     per_lane: DataFrame
@@ -111,16 +120,20 @@ class GroupSummary:
         having: str = "true",
     ) -> GroupSummary:
         """Summarise the groups that meet ``having``. Column ``salt_by`` varies within a group."""
-        lane = f"CAST(pmod(xxhash64({identifier(salt_by)}), {_LANES}) AS int)"
+        tiers = min(ceil(2 * _shuffle_tasks(rows) / _DIGIT_VALUES), _DIGIT_VALUES)
+        lane = f"CAST(pmod(xxhash64({identifier(salt_by)}), {tiers * _DIGIT_VALUES}) AS int)"
         groups = rows.groupBy(*map(identifier, keys)).agg(
-            F.expr(f"bit_or(shiftleft(1L, {lane})) AS _lanes"),
+            F.expr(f"bit_or(shiftleft(1L, {lane} % {_DIGIT_VALUES})) AS _low"),
+            F.expr(f"bit_or(shiftleft(1L, int({lane} DIV {_DIGIT_VALUES}))) AS _high"),
             *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()),
         )
-        lanes_used = f"filter(sequence(0, {_LANES - 1}), lane -> bit_get(_lanes, lane) = 1)"
-        highest_lane = "length(bin(_lanes)) - 1"
-        lanes = f"IF(bit_count(_lanes) = 1, array({highest_lane}), {lanes_used})"
-        per_lane = groups.where(having).selectExpr(
-            *map(identifier, keys), *aggregates, f"explode({lanes}) AS _lane"
+        high = f"explode({_set_bits('_high')})" if tiers > 1 else "0"
+        per_lane = (
+            groups.where(having)
+            .selectExpr("*", f"explode({_set_bits('_low')}) AS _units", f"{high} AS _tier")
+            .selectExpr(
+                *map(identifier, keys), *aggregates, f"_tier * {_DIGIT_VALUES} + _units AS _lane"
+            )
         )
         return cls(per_lane, keys, lane)
 
@@ -132,3 +145,26 @@ class GroupSummary:
         """Add the aggregates to ``rows``, which are all or some of the rows summarised."""
         salted = rows.selectExpr("*", f"{self.lane} AS _lane")
         return join_null_safe(salted, self.per_lane, [*self.keys, "_lane"], how).drop("_lane")
+
+
+def _set_bits(mask: str) -> str:
+    """SQL for the positions of a bigint's set bits. Most masks have just one."""
+    all_set = f"filter(sequence(0, {_DIGIT_VALUES - 1}), at -> bit_get({mask}, at) = 1)"
+    return f"IF(bit_count({mask}) = 1, array(length(bin({mask})) - 1), {all_set})"
+
+
+def split_by_filter(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], words: int = 1 << 20
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the ``members``, and the rest, without shuffling ``rows``.
+
+    The test is a Bloom filter of at most ``words`` bigints, in one of which each key sets three
+    bits. It has no false negatives. By default it passes a twentieth of the other keys at ten
+    million members, and stops helping beyond some fifty million.
+    """
+    key_hash = f"xxhash64({identifiers(keys)})"
+    word = f"pmod({key_hash}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {at}) & 63))" for at in (40, 46, 52))
+    sieve = members.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    sieve, passes = F.broadcast(stage(sieve)), F.expr(f"{word} = _word AND ~_bits & ({bits}) = 0")
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
