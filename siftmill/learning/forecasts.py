@@ -14,13 +14,24 @@ from siftmill.session import checkpoint
 
 # Periods are whole weeks, so that every weekday weighs the same in each.
 BASELINE_DAYS = 28
-LEVEL_DAYS = 91
 YEAR_DAYS = 364
-PROFILE_DAYS = 3 * YEAR_DAYS
 
 # Orders added to each side of a ratio, which pull thin evidence towards "no effect".
 _PRIOR_ORDERS = 20
-_MAX_YEARLY_GROWTH = 1.5
+
+
+@dataclass(frozen=True)
+class Periods:
+    """How far the model looks back, in days.
+
+    The level is the mean of the last ``level`` days, and the weekday profile comes from the last
+    ``profile`` days. Growth compares each day of the level with the day ``growth_lag`` before it.
+    Days that have no such counterpart give no evidence, so growth fades in with the history.
+    """
+
+    level: int = 91
+    profile: int = 3 * YEAR_DAYS
+    growth_lag: int = YEAR_DAYS
 
 
 def _orders_where(condition: str) -> str:
@@ -44,21 +55,20 @@ class SharedPattern:
     level_days: int
 
     @classmethod
-    def fit(cls, known: DataFrame) -> SharedPattern:
+    def fit(cls, known: DataFrame, periods: Periods) -> SharedPattern:
         """Learn from daily counts whose ``age`` is the days before the last known one."""
-        weekdays = (f"age < {PROFILE_DAYS} AND weekday(order_day) = {day}" for day in range(7))
-        by_weekday, recent, year_before, history_days = known.selectExpr(
+        history_days = known.selectExpr("coalesce(max(age), 0) + 1").first()[0]
+        compared = min(periods.level, history_days - periods.growth_lag)
+        weekdays = (f"age < {periods.profile} AND weekday(order_day) = {day}" for day in range(7))
+        by_weekday, recent, earlier = known.selectExpr(
             f"array({', '.join(map(_orders_where, weekdays))})",
-            _orders_where(f"age < {LEVEL_DAYS}"),
-            _orders_where(f"age - {YEAR_DAYS} BETWEEN 0 AND {LEVEL_DAYS - 1}"),
-            "coalesce(max(age), 0) + 1",
+            _orders_where(f"age < {compared}"),
+            _orders_where(f"age - {periods.growth_lag} BETWEEN 0 AND {compared - 1}"),
         ).first()
-        spans_a_year = history_days >= YEAR_DAYS + LEVEL_DAYS
-        growth = _cautious_ratio(recent, year_before) if spans_a_year else 1.0
         return cls(
             weekday_factors=[_cautious_ratio(count, sum(by_weekday) / 7) for count in by_weekday],
-            yearly_growth=min(growth, _MAX_YEARLY_GROWTH),
-            level_days=min(LEVEL_DAYS, history_days),
+            yearly_growth=_cautious_ratio(recent, earlier) ** (YEAR_DAYS / periods.growth_lag),
+            level_days=min(periods.level, history_days),
         )
 
     @property
@@ -70,7 +80,9 @@ class SharedPattern:
         return f"array({profile})[weekday(order_day)] * {growth}"
 
 
-def forecast_daily_orders(orders: DataFrame, last_known_day: date, horizon: int = 28) -> DataFrame:
+def forecast_daily_orders(
+    orders: DataFrame, last_known_day: date, horizon: int = 28, periods: Periods = Periods()
+) -> DataFrame:
     """Per country and day after ``last_known_day``: the outcome, a flat baseline and the forecast.
 
     Later orders fill ``actual_orders`` only.
@@ -82,7 +94,7 @@ def forecast_daily_orders(orders: DataFrame, last_known_day: date, horizon: int
         .withColumn("age", F.datediff(F.lit(last_known_day), "order_day"))
     )
     known = daily.where("age >= 0")
-    pattern = SharedPattern.fit(known)
+    pattern = SharedPattern.fit(known, periods)
     return (
         known.groupBy("pais_envio")
         .agg(

@@ -2,70 +2,58 @@
 
 from __future__ import annotations
 
-from math import inf
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.quoting import identifier
-from siftmill.operators.frames import local_rows
-from siftmill.operators.joins import join_null_safe
-from siftmill.session import checkpoint
-
-# Each pass collects and broadcasts one row of statistics per group.
-MAX_GROUPS = 10_000
+from siftmill.operators.frames import union_all
+from siftmill.operators.joins import lookup
+from siftmill.session import stage
 
 
 def sigma_clip(rows: DataFrame, group: str, measure: str, sigmas: float = 3.0) -> DataFrame:
     """The rows that repeated clipping removes, with their ``round_no`` and ``z_score``.
 
     A pass removes every row whose SQL ``measure`` is more than ``sigmas`` sample deviations from
-    the mean of what is left of its group (a text column). What is left is always an interval, so
-    a pass is one map-side aggregate over the same rows, and nothing is rewritten between passes.
+    the mean of what is left of its group. What is left is always an interval, so a pass is one
+    aggregate over the same rows, and only a table of the groups' intervals changes between passes.
     """
-    spark = rows.sparkSession
-    measured = checkpoint(rows.selectExpr("*", f"CAST({measure} AS double) AS _x"))
-    schema = (
-        f"{identifier(group)} string, round_no int, mean double, deviation double, "
-        "was_low double, was_high double, low double, high double"
-    )
-
-    def with_cuts(cuts: list[tuple]) -> DataFrame:
-        small = F.broadcast(local_rows(spark, cuts, schema))
-        return join_null_safe(measured, small, [group], "inner")
-
-    all_cuts: list[tuple] = []
-    intervals: dict[str, tuple[float, float]] = {}
-    remaining, round_no = measured, 1
-    while True:
-        cuts = []
-        for name, mean, deviation, least, greatest in _statistics(remaining, group):
-            was_low, was_high = intervals.get(name, (-inf, inf))
-            low = max(was_low, mean - sigmas * deviation)
-            high = min(was_high, mean + sigmas * deviation)
-            if least < low or greatest > high:
-                cuts.append((name, round_no, mean, deviation, was_low, was_high, low, high))
-                intervals[name] = (low, high)
-        if not cuts:
+    # Wrapped in a struct, the null group joins like any other.
+    keyed = f"struct({identifier(group)}) AS _group"
+    measured = stage(rows.selectExpr("*", keyed, f"CAST({measure} AS double) AS _x"))
+    remaining = measured.selectExpr("_group", "_x", "double('-inf') low", "double('inf') high")
+    passes = []
+    for round_no in count(1):
+        passes.append(cuts := stage(_cuts(remaining, sigmas, round_no)))
+        if cuts.isEmpty():
             break
-        all_cuts += cuts
-        remaining, round_no = with_cuts(cuts).where("_x BETWEEN low AND high"), round_no + 1
+        narrowed = lookup(measured.select("_group", "_x"), cuts, ["_group"], stored=True)
+        remaining = narrowed.select("_group", "_x", "_cut.*").where("_x BETWEEN low AND high")
 
-    removed = with_cuts(all_cuts).where(
-        "_x BETWEEN was_low AND was_high AND _x NOT BETWEEN low AND high"
+    removed = lookup(measured, union_all(passes), ["_group"], stored=True).where(
+        "_x BETWEEN _cut.was_low AND _cut.was_high AND _x NOT BETWEEN _cut.low AND _cut.high"
     )
-    columns = map(identifier, rows.columns)
-    return removed.selectExpr(*columns, "round_no", "(_x - mean) / deviation AS z_score")
+    z_score = "(_x - _cut.mean) / _cut.deviation AS z_score"
+    return removed.selectExpr(*map(identifier, rows.columns), "_cut.round_no", z_score)
 
 
-def _statistics(rows: DataFrame, group: str) -> list:
-    """Mean, deviation and extremes of the groups that still hold different measures."""
-    statistics = (
-        rows.groupBy(identifier(group))
-        .agg(F.avg("_x"), F.stddev("_x"), F.min("_x").alias("min"), F.max("_x").alias("max"))
-        .where("min < max")
-        .take(MAX_GROUPS + 1)
+def _cuts(remaining: DataFrame, sigmas: float, round_no: int) -> DataFrame:
+    """The narrower interval of each group that still has a row to lose."""
+    statistics = remaining.groupBy("_group", F.expr("low was_low"), F.expr("high was_high")).agg(
+        F.avg("_x").alias("mean"),
+        F.stddev("_x").alias("deviation"),
+        F.min("_x").alias("lowest"),
+        F.max("_x").alias("highest"),
+    )
+    cut = f"struct({round_no} AS round_no, mean, deviation, was_low, was_high, low, high)"
+    return (
+        statistics.selectExpr(
+            "*",
+            f"greatest(was_low, mean - {sigmas} * deviation) AS low",
+            f"least(was_high, mean + {sigmas} * deviation) AS high",
+        )
+        .where("lowest < highest AND (lowest < low OR highest > high)")
+        .selectExpr("_group", f"{cut} AS _cut")
     )
-    if len(statistics) > MAX_GROUPS:
-        raise ValueError(f"{group} has more than {MAX_GROUPS} values to clip by")
-    return statistics

@@ -15,17 +15,15 @@ from siftmill.profiling.columns import value_counts
 from siftmill.schema import TableSpec
 from siftmill.session import checkpoint, stage
 
-# A value belongs on a master list from this share of a column's cells; rarer ones are typos.
-LISTED_SHARE = 0.005
-# A column with more such values than this is not a category.
-MAX_LISTED_VALUES = 25
 # The share of a number column that its suggested range may leave out at either end.
 RANGE_TAIL = 0.005
 
 _COLUMN = ["tabla", "columna"]
 
 
-def suggest_rules(tables: Mapping[str, DataFrame], min_support: float = 0.95) -> DataFrame:
+def suggest_rules(
+    tables: Mapping[str, DataFrame], min_support: float = 0.95, listed_share: float = 0.005
+) -> DataFrame:
     """The rules that hold for at least ``min_support`` of the cells of all-text ``tables``.
 
     Extracts are dirty, so a rule need not hold everywhere; ``violations`` counts where it fails.
@@ -34,7 +32,8 @@ def suggest_rules(tables: Mapping[str, DataFrame], min_support: float = 0.95) ->
     * ``not_null`` and ``unique``: none.
     * ``type``: ``bigint``, ``double``, ``date``, ``timestamp`` or ``boolean``.
     * ``range``: a JSON pair of inclusive bounds.
-    * ``allowed_values``: a JSON list of folded values.
+    * ``allowed_values``: a JSON list of the folded values that fill at least ``listed_share`` of
+      the cells; rarer ones count as typos. Lower it to find lists of more than 200 values.
     * ``pattern``: a regular expression for the whole cell.
     * ``references``: the ``table.column`` of a key in another table.
 
@@ -56,7 +55,7 @@ def suggest_rules(tables: Mapping[str, DataFrame], min_support: float = 0.95) ->
         for rules in (
             _column_rules(profile),
             _ranges(of_columns("kind IN ('bigint', 'double')")),
-            _value_lists(of_columns("kind = 'string' AND different * 2 <= present")),
+            _value_lists(of_columns("kind = 'string' AND different * 2 <= present"), listed_share),
             _patterns(text),
             _references(text, keys),
         )
@@ -146,15 +145,14 @@ def _ranges(values: DataFrame) -> DataFrame:
     )
 
 
-def _value_lists(values: DataFrame) -> DataFrame:
-    """At most ``1 / LISTED_SHARE`` values of a column are frequent enough to be collected."""
+def _value_lists(values: DataFrame, listed_share: float) -> DataFrame:
+    """At most ``1 / listed_share`` values of a column are frequent enough to be collected."""
     return (
         values.groupBy(*_COLUMN, "present", F.expr(f"{cells.folded('value')} AS word"))
         .agg(F.sum("cells").alias("cells"))
-        .where(f"cells > 1 AND cells >= {LISTED_SHARE} * present")
+        .where(f"cells > 1 AND cells >= {listed_share} * present")
         .groupBy(*_COLUMN, F.expr("present AS checked"))
         .agg(F.expr("sort_array(collect_list(word)) AS words"), F.sum("cells").alias("holding"))
-        .where(f"size(words) <= {MAX_LISTED_VALUES}")
         .selectExpr("*", "'allowed_values' AS rule_kind", "to_json(words) AS parameter")
     )
 

@@ -106,5 +106,12 @@ def test_a_drafted_declaration_cleans_about_as_the_written_one(spark, sample, su
     assert kept[0] == pytest.approx(kept[1], rel=0.02)
 
 
+@pytest.mark.parametrize(("values", "options"), [(26, {}), (500, {"listed_share": 0.001})])
+def test_a_long_value_list_is_suggested_whole(spark, values, options):
+    rows = spark.range(values * 10).selectExpr(f"concat('kind', id % {values}) AS kind")
+    found = suggestions.suggest_rules({"t": rows}, **options).where("rule_kind = 'allowed_values'")
+    assert found.selectExpr("json_array_length(parameter)").collect() == [(values,)]
+
+
 def test_empty_tables_suggest_nothing(spark, empty):
     assert queries.suggest_quality_rules(spark, empty.folder).isEmpty()

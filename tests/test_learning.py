@@ -176,6 +176,17 @@ def test_the_forecast_beats_a_flat_baseline(spark, larger_sample):
     assert errors.forecast_orders.sum() < errors.baseline_orders.sum()
 
 
+@pytest.mark.parametrize("history_days", [400, 800])
+def test_the_forecast_follows_a_shop_that_doubles_every_year(spark, history_days):
+    orders = spark.range(history_days).selectExpr(
+        "date_sub(DATE '2024-09-30', int(id)) AS fecha_pedido",
+        "explode(array_repeat('Chile', int(round(200 * pow(2, -id / 364))))) AS pais_envio",
+    )
+    found = forecasts.forecast_daily_orders(orders, date(2024, 9, 30), horizon=364).toPandas()
+    expected = sum(200 * 2 ** (ahead / 364) for ahead in range(1, 365))
+    assert found.forecast_orders.sum() == pytest.approx(expected, rel=0.02)
+
+
 def test_later_orders_never_reach_the_forecast(spark):
     last_day = date(2024, 9, 30)
     past = [("Chile", last_day - timedelta(age)) for age in range(0, 56, 2)]

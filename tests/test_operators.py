@@ -142,6 +142,12 @@ def test_clipping_repeats_until_hidden_outliers_are_gone(spark):
     assert_same_rows(found.drop("x").collect(), expected)
 
 
+def test_clipping_takes_any_number_of_groups(cluster_like):
+    members = cluster_like.range(12_000 * 13).selectExpr("id DIV 13 AS g", "id % 13 AS n")
+    removed = sigma_clip(members, "g", "IF(n = 0, g + 1000, n % 2)")
+    assert removed.selectExpr("count(DISTINCT g)", "max(n)").first() == (12_000, 0)
+
+
 def test_implausible_order_totals_match_clipping_by_hand(spark, sample, empty):
     positive = "SELECT pedido_id, canal, total_neto FROM folded_orders WHERE total_neto > 0"
     by_channel = defaultdict(dict)
