@@ -1,13 +1,15 @@
 """Hourly activity and abandoned carts, as watermarked streaming aggregates of raw events.
 
 Files must arrive in ascending ``lote``. A timely event is then less than eight days behind the
-newest one, so the watermark frees old state without ever dropping a timely row. Both jobs run
-in update mode and store what each batch changed, so the last hours are in the table at once,
-without waiting for the watermark.
+newest one, so the watermark frees old state without ever dropping a timely row. A delivery that
+goes back in time stops the job before its batch is committed. Both jobs run in update mode and
+store what each batch changed, so the last hours are in the table at once, without waiting for the
+watermark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftmill.functions.quoting import literals
 from siftmill.operators.frames import fold
+from siftmill.session import persisted
 from siftmill.shop import EVENTS
 from siftmill.sources.batches import BATCH, BatchStore
 from siftmill.streaming import feeds
@@ -24,11 +27,37 @@ HOUR = 3600
 SETTLING_EVENTS = ("purchase", "remove_from_cart")
 
 
-def _watermarked(events: DataFrame, period_start: str, period_seconds: int) -> DataFrame:
-    """Add the event-time column ``period``. Watermarks need an instant, so moments count as UTC."""
+def _watermarked(
+    events: DataFrame, raw_events: DataFrame, period_start: str, period_seconds: int
+) -> DataFrame:
+    """Add the event-time column ``period``. Watermarks need an instant, so moments count as UTC.
+
+    Each raw row also leaves a marker that has nothing but its ``lote``. No watermark drops a row
+    without a period, so the markers tell every batch which days it has really been given.
+    """
     lateness = (feeds.MAX_DELAY_DAYS + 1) * 24 * HOUR + 2 * period_seconds
-    stamped = events.selectExpr("*", f"timestamp_seconds({period_start}) AS period")
-    return stamped.withWatermark("period", f"{lateness} seconds")
+    stamped = events.drop("lote").selectExpr("*", f"timestamp_seconds({period_start}) AS period")
+    marked = stamped.unionByName(raw_events.select("lote"), allowMissingColumns=True)
+    return marked.withWatermark("period", f"{lateness} seconds")
+
+
+def _commit_in_order(
+    aggregates: DataFrame,
+    wanted: str,
+    store: BatchStore,
+    write: Callable[[int, DataFrame], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Store each batch's ``wanted`` aggregates, unless its markers go back in time."""
+
+    def write_if_in_order(batch_no: int, batch: DataFrame) -> dict:
+        with persisted(batch):
+            reached = feeds.day_reached(batch, store.last_notes().get("reached"))
+            write(batch_no, batch.where("period IS NOT NULL"))
+        return {"reached": reached}
+
+    updates = aggregates.where(f"period IS NULL OR {wanted}")
+    return feeds.commit_each_batch(updates, store, write_if_in_order, every, "update")
 
 
 @dataclass(frozen=True)
@@ -47,17 +76,16 @@ class HourlyActivity:
         countable = events.where("timely AND evento_id IS NOT NULL AND tipo_evento IS NOT NULL")
         hour = f"floor({feeds.epoch_seconds('moment')} / {HOUR}) * {HOUR}"
         new_events = (
-            _watermarked(fold(countable, "tipo_evento"), hour, HOUR)
+            _watermarked(fold(countable, "tipo_evento"), raw_events, hour, HOUR)
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy("period", "tipo_evento", "evento_id")
+            .groupBy("period", "tipo_evento", "evento_id", "lote")
             .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-            .selectExpr(f"{feeds.moment_at('unix_seconds(period)')} AS hour_start", "tipo_evento")
+            .withColumn("hour_start", F.expr(feeds.moment_at("unix_seconds(period)")))
         )
         untimely = events.where("NOT timely").drop("moment", "timely")
         set_aside = untimely.writeStream.format("parquet").option("path", self._set_aside_folder)
         return [
-            feeds.commit_each_batch(new_events, self.store, self._add, every, "update"),
+            _commit_in_order(new_events, "is_new", self.store, self._add, every),
             feeds.start(set_aside, f"{self.store.folder}/_set_aside_checkpoint", every),
         ]
 
@@ -107,25 +135,24 @@ class AbandonedCarts:
         period_start = f"(floor(at / {self.patience}) - back) * {self.patience}"
         settled = f"added <= last_here OR added + {self.patience} >= first_next"
         unsettled = (
-            _watermarked(moves, period_start, self.patience)
-            .groupBy("session_id", "producto_id", "period")
+            _watermarked(moves, raw_events, period_start, self.patience)
+            .groupBy("session_id", "producto_id", "period", "lote")
             .agg(
                 F.expr("collect_set(IF(adds, at, NULL)) AS additions"),
                 F.expr("max(IF(NOT adds AND back = 0, at, NULL)) AS last_here"),
                 F.expr("min(IF(back = 1, at, NULL)) AS first_next"),
             )
-            .where("size(additions) > 0")
             .selectExpr(
-                "session_id",
-                "producto_id",
+                "*",
                 "unix_seconds(period) AS period_start",
                 f"filter(additions, added -> ({settled}) IS NOT TRUE) AS abandoned",
             )
         )
-        return [feeds.commit_each_batch(unsettled, self.store, self._revise, every, "update")]
+        return [_commit_in_order(unsettled, "size(additions) > 0", self.store, self._revise, every)]
 
     def _revise(self, batch_no: int, changed_periods: DataFrame) -> None:
-        self.store.write("changes", batch_no, changed_periods)
+        changes = changed_periods.select("session_id", "producto_id", "period_start", "abandoned")
+        self.store.write("changes", batch_no, changes)
 
     def read(self) -> DataFrame:
         """The additions that stand as abandoned in the newest revision of their period."""

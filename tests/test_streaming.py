@@ -197,3 +197,16 @@ def test_a_feed_that_goes_back_in_time_stops_the_job(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="arrived after rows of 2024-06-02"):
         feed(job, tmp_path, [EVENTS], [raw_rows(EVENTS, [{}])], [raw_rows(EVENTS, [earlier], 2)])
     assert job.read().first().event_rows == 1
+
+
+@pytest.mark.parametrize("kind", [HourlyActivity, AbandonedCarts])
+def test_a_delivery_behind_the_watermark_stops_the_job_instead_of_vanishing(spark, tmp_path, kind):
+    def delivery(fila, day):
+        event = {"lote": day, "timestamp_evento": f"{day} 10:00:00", "tipo_evento": "add_to_cart"}
+        return [raw_rows(EVENTS, [event], fila)]
+
+    days = [date(2024, 6, 1), date(2024, 6, 2), date(2024, 5, 1)]
+    job = kind(BatchStore(spark, f"{tmp_path}/store"))
+    with pytest.raises(StreamingQueryException, match="rows of 2024-05-01 arrived after"):
+        feed(job, tmp_path, [EVENTS], *map(delivery, range(1, 4), days))
+    assert job.read().count() == 2
