@@ -59,8 +59,12 @@ def present(name: str) -> str:
 
 def has_form(name: str, form: str) -> str:
     """Whether the whole cell matches the regular expression ``form``; null for a null cell."""
-    whole_cell = rf"\A(?:{form})\z"
-    return f"({identifier(name)} RLIKE {literal(whole_cell)})"
+    return _matches(identifier(name), form)
+
+
+def _matches(text: str, form: str) -> str:
+    whole_text = rf"\A(?:{form})\z"
+    return f"({text} RLIKE {literal(whole_text)})"
 
 
 def stripped(name: str) -> str:
@@ -111,6 +115,11 @@ def moment(name: str) -> str:
     return _if_form(name, MOMENT_FORM, _cast(identifier(name), "timestamp_ntz"))
 
 
+def is_moment(text: str) -> str:
+    """Whether ``text``, which unlike elsewhere is any SQL, would read as a :func:`moment`."""
+    return f"({_matches(text, MOMENT_FORM)} AND {_cast(text, 'timestamp_ntz')} IS NOT NULL)"
+
+
 def is_after(name: str, limit: datetime) -> str:
     """Whether the cell is a moment after ``limit``.
 

@@ -14,16 +14,19 @@ from siftmill.quality.screening import Screened
 from siftmill.schema import TableSpec
 from siftmill.session import concurrently, once_each
 from siftmill.shop import AS_OF, TABLES
-from siftmill.sources.dictionary import DataDictionary, read_dictionary
-from siftmill.sources.extracts import read_raw
+from siftmill.sources.conform import standardize_dates
+from siftmill.sources.csv_files import open_all
+from siftmill.sources.dictionary import DICTIONARY, DataDictionary, read_dictionary
+from siftmill.sources.extracts import has_arrived, read_raw
 
 
 @dataclass
 class Snapshot:
     """Raw and clean tables of one input folder, as lazy DataFrames.
 
-    ``salt`` and ``strict_dates`` are passed on to each table's :class:`RuleChain`.
-    ``split_csv`` lets many tasks read one CSV file, and promises that no cell has a line break.
+    ``salt`` and ``strict_dates`` are passed on to each table's :class:`RuleChain`, and
+    ``date_layouts`` to :func:`standardize_dates`. Without a dictionary nothing expires, and no
+    column is cleared for any view.
     """
 
     spark: SparkSession
@@ -31,27 +34,38 @@ class Snapshot:
     now: datetime = AS_OF
     salt: str = field(default="", repr=False)
     strict_dates: bool = False
-    split_csv: bool = False
+    date_layouts: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        self._raw = once_each(
-            lambda spec: read_raw(self.spark, self.folder, spec, multiLine=not self.split_csv)
-        )
-        self._dictionary = once_each(
-            lambda: DataDictionary.load(read_dictionary(self.spark, self.folder))
-        )
+        self._raw, self._dictionary = once_each(self._read), once_each(self._load_dictionary)
+
+    def _read(self, spec: TableSpec) -> DataFrame:
+        raw = read_raw(self.spark, self.folder, spec)
+        return standardize_dates(raw, spec.date_columns, self.date_layouts)
+
+    def _load_dictionary(self) -> DataDictionary:
+        if not has_arrived(self.spark, self.folder, DICTIONARY):
+            return DataDictionary()
+        return DataDictionary.load(read_dictionary(self.spark, self.folder), TABLES)
 
     @property
     def dictionary(self) -> DataDictionary:
         return self._dictionary()
 
+    def arrived(self) -> list[TableSpec]:
+        """The shop's tables that the folder holds. A folder without any is an error."""
+        specs = [spec for spec in TABLES if has_arrived(self.spark, self.folder, spec.name)]
+        if not specs:
+            raise FileNotFoundError(f"{self.folder} holds none of the extracts")
+        return specs
+
     def raw(self, spec: TableSpec) -> DataFrame:
         """Every row as text, with missing cells null."""
         return self._raw(spec)
 
     def raw_tables(self, *specs: TableSpec) -> dict[TableSpec, DataFrame]:
-        """Several :meth:`raw` tables, opened side by side."""
-        return dict(zip(specs, concurrently(self.spark, self.raw, specs), strict=True))
+        """Several :meth:`raw` tables, opened side by side. A refusal names every broken file."""
+        return dict(zip(specs, open_all(self.spark, self.raw, specs), strict=True))
 
     def chain(self, spec: TableSpec) -> RuleChain:
         """The table's rules, with the dictionary's retention period if the table has dates."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from siftmill.functions import cells
 from siftmill.functions.quoting import identifier, literal
 from siftmill.operators.frames import derive, unfurl
-from siftmill.schema import require_columns
+from siftmill.schema import SchemaError, require_columns
 
 # One bit for each inferable type that a cell fits.
 _BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
@@ -34,17 +35,41 @@ def conform(
     return rows.selectExpr(*declared, *map(identifier, keep))
 
 
-def standardize_dates(raw: DataFrame, columns: Sequence[str], formats: Sequence[str]) -> DataFrame:
-    """Rewrite days in other ``formats``, such as ``dd/MM/yyyy``, in the ISO form that rules read.
+def standardize_dates(raw: DataFrame, columns: Sequence[str], layouts: Sequence[str]) -> DataFrame:
+    """Rewrite moments in other ``layouts`` in the ISO form that the rules read.
 
-    The first format that fits decides, and a cell that fits none stays as it is.
+    A layout is fixed text around ``yyyy``, ``MM`` and ``dd`` and optionally ``HH``, ``mm`` and
+    ``ss``, as in ``dd/MM/yyyy HH:mm``. A cell fits if it has exactly those digits and names a real
+    moment. The first layout that fits decides; ISO dates and cells that fit none stay as they are.
     """
-
-    def in_iso(name: str) -> str:
-        days = (f"string(try_to_date({identifier(name)}, {literal(form)}))" for form in formats)
-        return f"coalesce({', '.join([*days, identifier(name)])})"
-
-    return derive(raw, {name: in_iso(name) for name in columns})
+    if not layouts:
+        return raw
+
+    def if_real(text: str) -> str:
+        return f"IF({cells.is_moment(text)}, {text}, NULL)"
+
+    def in_iso(cell: str) -> str:
+        rewritten = (
+            f"regexp_replace({cell}, {literal(pattern)}, {literal(iso)})"
+            for pattern, iso in map(_rewriting, layouts)
+        )
+        return f"coalesce({', '.join(map(if_real, [cell, *rewritten]))}, {cell})"
+
+    return derive(raw, {name: in_iso(identifier(name)) for name in columns})
+
+
+def _rewriting(layout: str) -> tuple[str, str]:
+    """The pattern of a whole cell in ``layout``, and the replacement that makes it ISO."""
+    pieces = re.split("(yyyy|MM|dd|HH|mm|ss)", layout)
+    parts = pieces[1::2]
+    if len(set(parts)) < len(parts) or not {"yyyy", "MM", "dd"} <= set(parts):
+        raise SchemaError(f"the date layout {layout!r} needs yyyy, MM and dd, and no part twice")
+    pattern = "".join(
+        f"([0-9]{{{len(text)}}})" if at % 2 else re.escape(text) for at, text in enumerate(pieces)
+    )
+    groups = {part: f"${number}" for number, part in enumerate(parts, start=1)}
+    iso = "{yyyy}-{MM}-{dd}" if len(parts) == 3 else "{yyyy}-{MM}-{dd} {HH}:{mm}:{ss}"
+    return rf"\A{pattern}\z", iso.format_map(dict.fromkeys(("HH", "mm", "ss"), "00") | groups)
 
 
 def cast_losses(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siftmill.functions import cells
 from siftmill.functions.quoting import identifier, literal
-from siftmill.operators.frames import stack_tables, unfurl
-from siftmill.operators.ordering import SlicedOrder
+from siftmill.operators.frames import derive, stack_tables, unfurl
 from siftmill.schema import ARRIVAL_DAY, ARRIVAL_ORDER
-from siftmill.session import concurrently, stage
+from siftmill.session import Item, concurrently
+from siftmill.sources.csv_records import BrokenCsvError, read_records
 from siftmill.sources.files import list_folder, require_replaceable
 
 SUFFIX = ".csv"
@@ -32,12 +31,6 @@ _DIALECT = {
 
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
-_PLACE_OF_ROW = """named_struct(
-    'file', _metadata.file_path,
-    'split', _metadata.file_block_start,
-    'tick', monotonically_increasing_id(),
-    'modified', _metadata.file_modification_time)"""
-
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV parts over an earlier output. The parts sort by name in the rows' order."""
@@ -49,25 +42,56 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, as text unless a ``schema`` is given.
-
-    Files whose headers disagree are an error. Quoted line breaks are honoured, which gives each
-    file to one task; pass ``multiLine=False`` to split large files that are known to have none.
-    """
+    """Read back what :func:`write_csv` wrote. Delivered files need :func:`read_csv_table`."""
     return spark.read.options(**(READ_OPTIONS | options)).csv(path, schema=schema)
 
 
-def read_csv_table(spark: SparkSession, path: str, **options) -> DataFrame:
-    """A CSV extract as text, with missing cells null and each row's place in ``_place``."""
-    rows = read_csv(spark, path, **options)
-    columns = (f"{cells.present(name)} AS {identifier(name)}" for name in rows.columns)
-    return rows.selectExpr(*columns, f"{_PLACE_OF_ROW} AS {PLACE}")
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A checked CSV file or folder, cell for cell, with each row's place in ``_place``.
 
-
-def scan_csv_tables(spark: SparkSession, folder: str, **options) -> dict[str, DataFrame]:
+    A header name that is empty or repeated gets its column's number appended.
+    """
+    read = read_records(spark, path)
+    folded = [name.lower() for name in read.header]
+    names = [
+        name if name and folded.index(name.lower()) == at else f"{name}_{at + 1}"
+        for at, name in enumerate(read.header)
+    ]
+    # Filters cannot be pushed below a generator, where each would split the record again.
+    split = unfurl(read.records, ["* EXCEPT (values)"], [{"texts": "values"}])
+    columns = (f"get(texts, {at}) AS {identifier(name)}" for at, name in enumerate(names))
+    return split.selectExpr(*columns, f"struct(position, file, line, modified) AS {PLACE}")
+
+
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_csv_text` with missing cells null."""
+    rows = read_csv_text(spark, path)
+    return derive(rows, {name: cells.present(name) for name in rows.columns if name != PLACE})
+
+
+def open_all(
+    spark: SparkSession, read: Callable[[Item], DataFrame], items: Iterable[Item]
+) -> list[DataFrame]:
+    """Open tables side by side. One :class:`BrokenCsvError` names the broken files of them all."""
+    reasons: dict[str, str] = {}
+
+    def attempt(item: Item) -> DataFrame | None:
+        try:
+            return read(item)
+        except BrokenCsvError as refusal:
+            reasons.update(refusal.reasons)
+            return None
+
+    tables = concurrently(spark, attempt, items)
+    if reasons:
+        raise BrokenCsvError(reasons)
+    return tables
+
+
+def scan_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Load whatever in ``folder`` ends in ``.csv`` as a table named by its stem."""
     names = [name for name in list_folder(spark, folder) if name.endswith(SUFFIX)]
-    tables = concurrently(spark, lambda n: read_csv_table(spark, f"{folder}/{n}", **options), names)
+    tables = open_all(spark, lambda name: read_csv_table(spark, f"{folder}/{name}"), names)
     return {name.removesuffix(SUFFIX): table for name, table in zip(names, tables, strict=True)}
 
 
@@ -91,19 +115,13 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def land(table: DataFrame) -> DataFrame:
-    """Parse a CSV table once into Parquet and give it the loader's columns.
+    """Give a CSV table the loader's columns.
 
-    ``fila`` numbers the rows from 1 by file name and place in the file; ``lote`` is the day the
-    file was last written. Both stay the same however often, or on how many executors, later
-    steps read the table.
+    ``fila`` counts the lines below the headers from 1, by file name and place in the file, and
+    ``lote`` is the day the file was last written. Neither depends on how the files were split.
     """
-    landed = stage(table).selectExpr("*", f"{PLACE}.file AS _file", f"{PLACE}.split AS _split")
-    splits = landed.groupBy("_file", "_split").agg(
-        F.expr(f"min({PLACE}.tick) AS _first_tick"), F.expr("count(*) AS _rows")
-    )
-    offsets = SlicedOrder.of(splits, [], ["_file", "_split"]).with_total_before("_offset", "_rows")
-    return landed.join(stage(offsets.rows), ["_file", "_split"]).selectExpr(
-        f"_offset + {PLACE}.tick - _first_tick + 1 AS {ARRIVAL_ORDER}",
+    return table.selectExpr(
+        f"{PLACE}.position AS {ARRIVAL_ORDER}",
         f"CAST({PLACE}.modified AS date) AS {ARRIVAL_DAY}",
-        *(identifier(name) for name in table.columns if name != PLACE),
+        f"* EXCEPT ({PLACE})",
     )

@@ -18,19 +18,15 @@ from siftmill.functions import cells
 from siftmill.functions.quoting import identifier, literal, literals
 from siftmill.operators.frames import derive, unfurl
 from siftmill.session import side_by_side
+from siftmill.sources.csv_syntax import FIELD, QUOTED, fields, occurrences, unquoted
 from siftmill.sources.extracts import read_stored
 from siftmill.sources.tables import overwrite_parquet
 
 ORDER_FILES = "archivos_pedidos"
 FILES_SCHEMA = "archivo_id bigint, archivo string, recibido timestamp_ntz, contenido string"
 
-# RFC 4180, with any Unicode text and either line ending.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?>{_QUOTED}|[^",\r\n]*)'
-_FILE = rf"{_FIELD}(?:(?:,|\r?\n){_FIELD})*+"
-_NEXT_RECORD = rf'(?:{_QUOTED}|[^"\r\n]+)++'
-_NEXT_FIELD = rf"\G({_FIELD}),"
-
+_FILE = rf"{FIELD}(?:(?:,|\r?\n){FIELD})*+"
+_NEXT_RECORD = rf'(?:{QUOTED}|[^"\r\n]+)++'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _ENCLOSING_QUOTES = r'(?s)\A"(.*)"\z'
@@ -42,15 +38,6 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, folder, ORDER_FILES, FILES_SCHEMA)
 
 
-def _fields(record: str) -> str:
-    return f"regexp_extract_all(concat({record}, ','), {literal(_NEXT_FIELD)}, 1)"
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"'), {inner}, {field})"""
-
-
 @dataclass(frozen=True)
 class ParsedFiles:
     """The outcome of :func:`parse_files`.
@@ -68,8 +55,8 @@ def _refusal_reason(declared: str) -> str:
     """SQL for why a file is not trusted, or null, from its ``text``, ``lines`` and ``header``."""
     absent = f"array_except({declared}, header)"
     repeated = f"filter({declared}, name -> size(filter(header, found -> found = name)) > 1)"
-    commas = "octet_length(line) - octet_length(replace(line, ','))"
-    too_long = f"{commas} >= size(header) AND size({_fields('line')}) > size(header)"
+    commas = occurrences("line", ",")
+    too_long = f"{commas} >= size(header) AND size({fields('line')}) > size(header)"
     return f"""CASE
         WHEN text IS NULL THEN 'empty file'
         WHEN NOT {cells.has_form("text", _FILE)} THEN 'not valid CSV'
@@ -86,7 +73,7 @@ def _judge(delivered: DataFrame, columns: Sequence[str]) -> DataFrame:
     down, they would cut the file into records again for every mention of its header.
     """
     declared = f"array({literals(columns)})"
-    header = f"transform({_fields('get(lines, 0)')}, name -> {_unquoted('name')})"
+    header = f"transform({fields('get(lines, 0)')}, name -> {unquoted('name')})"
     places = f"transform({declared}, name -> CAST(array_position(header, name) AS int) - 1)"
     opened = (
         delivered.selectExpr("archivo_id", "archivo", "recibido", f"{_TEXT} AS text")
@@ -104,15 +91,15 @@ def parse_files(delivered: DataFrame, columns: Sequence[str]) -> ParsedFiles:
     """
     judged = _judge(delivered, columns)
     source = ["archivo_id", "recibido", "record_no"]
-    fields = (
+    split = (
         judged.where("reason IS NULL")
         .selectExpr("archivo_id", "recibido", "places", "posexplode(lines) AS (record_no, line)")
         .where("record_no > 0")
-        .selectExpr(*source, "places", f"{_fields('line')} AS fields")
+        .selectExpr(*source, "places", f"{fields('line')} AS fields")
     )
     picked = {name: f"get(fields, places[{position}])" for position, name in enumerate(columns)}
-    records = unfurl(fields, source, [picked])
-    records = derive(records, {name: _unquoted(identifier(name)) for name in columns})
+    records = unfurl(split, source, [picked])
+    records = derive(records, {name: unquoted(identifier(name)) for name in columns})
     records = derive(records, {name: cells.present(name) for name in columns})
     refused = judged.where("reason IS NOT NULL")
     return ParsedFiles(records, refused.select("archivo_id", "archivo", "recibido", "reason"))

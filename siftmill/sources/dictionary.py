@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from siftmill.schema import ARRIVAL_ORDER
+from siftmill.functions import cells
+from siftmill.schema import ARRIVAL_ORDER, TableSpec
 from siftmill.sources.extracts import read_in_order
 
 DICTIONARY = "diccionario_datos"
@@ -26,8 +28,8 @@ DICTIONARY_TYPES = {
 # The value of es_pii, in upper case, that marks personal data.
 PERSONAL = "SÍ"
 
-# The dictionary shapes query plans, so it is held in memory. A larger table is not a dictionary.
-MAX_ENTRIES = 1_000_000
+# Secrecy levels, rising. A missing or unknown label counts as the highest.
+LEVELS = ("público", "interno", "confidencial", "restringido")
 
 
 @dataclass(frozen=True)
@@ -43,21 +45,35 @@ def read_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return read_in_order(spark, folder, DICTIONARY, DICTIONARY_TYPES)
 
 
+def secrecy_level(label: str) -> str:
+    """SQL for the place in :data:`LEVELS`, from 1, of the column ``label``."""
+    return f"coalesce(nullif({cells.place_in_list(label, LEVELS)}, 0), {len(LEVELS)})"
+
+
 class DataDictionary:
     """Answers governance questions. Names compare exactly, and the earliest line decides."""
 
-    def __init__(self, entries: Iterable[Row]):
+    def __init__(self, columns: Iterable[Row] = ()):
         self._by_table: dict[str, list[Row]] = {}
-        for entry in sorted(entries, key=lambda entry: entry[ARRIVAL_ORDER]):
-            self._by_table.setdefault(entry.tabla, []).append(entry)
+        for column in sorted(columns, key=lambda column: column[ARRIVAL_ORDER]):
+            self._by_table.setdefault(column.tabla, []).append(column)
 
     @classmethod
-    def load(cls, table: DataFrame) -> DataDictionary:
-        """Read the whole dictionary into memory, refusing one beyond :data:`MAX_ENTRIES`."""
-        entries = table.take(MAX_ENTRIES + 1)
-        if len(entries) > MAX_ENTRIES:
-            raise ValueError(f"the data dictionary has more than {MAX_ENTRIES} entries")
-        return cls(entries)
+    def load(cls, table: DataFrame, specs: Sequence[TableSpec]) -> DataDictionary:
+        """Reduce a dictionary of any size to one row for each column of ``specs``.
+
+        All other lines of such a table become one more row, since its first line may be among them.
+        """
+        declared = sorted({name for spec in specs for name in spec.columns})
+        lines = table.where(F.col("tabla").isin([spec.name for spec in specs]))
+        lines = lines.withColumn("level", F.expr(secrecy_level("clasificacion")))
+        column = F.when(F.col("columna").isin(declared), F.col("columna"))
+        reduced = lines.groupBy("tabla", column).agg(
+            F.min_by(F.struct(*lines.columns), ARRIVAL_ORDER).alias("first"),
+            F.bool_or(F.upper("es_pii") == PERSONAL).alias("is_personal"),
+            F.max("level").alias("highest_level"),
+        )
+        return cls(reduced.select("first.*", "is_personal", "highest_level").collect())
 
     def policy(self, table: str) -> Policy:
         """A table's policy is that of its first line, whatever later lines say."""
@@ -68,12 +84,13 @@ class DataDictionary:
 
     def entries(self, table: str) -> dict[str, Row]:
         """The first entry of each listed column."""
-        first: dict[str, Row] = {}
-        for entry in self._by_table.get(table, ()):
-            first.setdefault(entry.columna, entry)
-        return first
+        return {entry.columna: entry for entry in self._by_table.get(table, ())}
 
     def personal_columns(self, table: str) -> set[str]:
         """The columns that any of their entries marks as personal."""
-        entries = self._by_table.get(table, ())
-        return {entry.columna for entry in entries if (entry.es_pii or "").upper() == PERSONAL}
+        return {name for name, entry in self.entries(table).items() if entry.is_personal}
+
+    def level(self, table: str, column: str) -> int:
+        """The highest :func:`secrecy_level` of a column's entries and of its table's first line."""
+        entry = self.entries(table).get(column)
+        return max(entry.highest_level, self._by_table[table][0].level) if entry else len(LEVELS)

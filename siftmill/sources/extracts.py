@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siftmill.functions import cells
 from siftmill.functions.quoting import identifier
@@ -27,20 +29,31 @@ def as_raw(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    candidates = f"{folder}/{name}.parquet", f"{folder}/{name}{csv_files.SUFFIX}"
+    found = [path for path in candidates if files.exists(spark, path)]
+    if not found:
+        files.require_folder(spark, folder)
+    return found
+
+
+def has_arrived(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder, which must exist, holds the extract."""
+    return bool(_paths(spark, folder, name))
+
+
 def _find(spark: SparkSession, folder: str, name: str) -> str:
-    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}{csv_files.SUFFIX}"):
-        if files.exists(spark, path):
-            return path
-    files.require_folder(spark, folder)
+    if found := _paths(spark, folder, name):
+        return found[0]
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_raw(spark: SparkSession, folder: str, spec: TableSpec, **csv_options) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """A raw table. CSV extracts without the loader's columns get them from their file order."""
     path = _find(spark, folder, spec.name)
     if not path.endswith(csv_files.SUFFIX):
         return as_raw(spark.read.parquet(path), spec)
-    rows = _with_declared_names(csv_files.read_csv_table(spark, path, **csv_options), spec)
+    rows = _with_declared_names(csv_files.read_csv_table(spark, path), spec)
     require_columns(spec.name, rows.columns, spec.columns)
     return as_raw(rows if ARRIVAL_ORDER in rows.columns else csv_files.land(rows), spec)
 
@@ -48,9 +61,12 @@ def read_raw(spark: SparkSession, folder: str, spec: TableSpec, **csv_options) -
 def read_stored(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """A table whose values already have the types of ``schema``."""
     path = _find(spark, folder, name)
-    if path.endswith(csv_files.SUFFIX):
-        return csv_files.read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    if not path.endswith(csv_files.SUFFIX):
+        return spark.read.schema(schema).parquet(path)
+    rows, declared = csv_files.read_csv_text(spark, path), StructType.fromDDL(schema)
+    require_columns(name, rows.columns, declared.names)
+    typed = (F.nullif(rows[c.name], F.lit("")).try_cast(c.dataType) for c in declared)
+    return rows.select(*typed).toDF(*declared.names)
 
 
 def read_in_order(spark: SparkSession, folder: str, name: str, types: dict[str, str]) -> DataFrame:

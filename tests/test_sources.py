@@ -2,6 +2,7 @@
 
 import csv
 import io
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -13,6 +14,7 @@ from siftmill.shop import EVENTS, ORDERS
 from siftmill.sources import csv_files, deliveries, files
 from siftmill.sources.batches import BatchStore
 from siftmill.sources.conform import conform, infer_types, standardize_dates
+from siftmill.sources.csv_records import BrokenCsvError
 from siftmill.sources.extracts import read_raw
 from siftmill.sources.tables import (
     KeyCheck,
@@ -64,16 +66,65 @@ def test_scanning_takes_csv_files_and_folders_only(spark, tmp_path):
         csv_files.scan_csv_tables(spark, f"{tmp_path}/absent")
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_landing_numbers_rows_in_file_order(spark, tmp_path, multi_line):
+@pytest.fixture(scope="module")
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_landing_numbers_rows_in_file_order(small_splits, tmp_path):
     for name, numbers in (("a", range(1, 10)), ("b", range(10, 900)), ("c", range(900, 1000))):
         (tmp_path / f"{name}.csv").write_text("n\n" + "".join(f"{n}\n" for n in numbers))
-    small_splits = spark.newSession()
-    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    small_splits.conf.set("spark.sql.files.openCostInBytes", "1")
-    table = csv_files.read_csv_table(small_splits, str(tmp_path), multiLine=multi_line)
-    landed = csv_files.land(table).select("fila", "n")
-    assert sorted(map(tuple, landed.collect())) == [(n, str(n)) for n in range(1, 1000)]
+    landed = csv_files.land(csv_files.read_csv_table(small_splits, str(tmp_path)))
+    assert sorted(landed.select("fila", "n").collect()) == [(n, str(n)) for n in range(1, 1000)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_exactly_as_one_task_does(spark, small_splits, tmp_path, line_end):
+    records = [*awkward_records(700), ("a\r\nb", "x,y\n" * 1500, None), *awkward_records(50)]
+    path = tmp_path / "t.csv"
+    text = as_csv([("a", "b\n2", "c"), *records], lineterminator=line_end, quoting=csv.QUOTE_ALL)
+    path.write_bytes(text.encode())
+    tasks, readings = [], []
+    for session in (spark, small_splits):
+        lines = session.read.text(str(path), lineSep="\n")
+        tasks.append(lines.selectExpr("spark_partition_id()").distinct().count())
+        landed = csv_files.land(csv_files.read_csv_table(session, str(path)))
+        readings.append(sorted(landed.drop("lote").collect()))
+    assert tasks[0] == 1 and tasks[1] > 5 and readings[0] == readings[1]
+    assert [row[1:] for row in readings[1]] == records and landed.columns[3] == "b\n2"
+
+
+def test_every_broken_file_is_refused_by_name_and_line(spark, tmp_path):
+    sound = b"1,2\n" * 8
+    broken = {
+        "stray": (b'"9,x\n', "stray quote"),
+        "stray_before_quoted_break": (b'"9,x\n10,"y\nz"\n', "stray quote"),
+        "inner": (b'9,x"y"\n', "stray quote"),
+        "old_line_end": (b"9\r10,y\n", "line ending"),
+        "overlong": (b"9,x,y,z\n", "longer than the header"),
+        "latin": (b"9,\xf1\n", "not UTF-8"),
+    }
+    for name, (record, _) in [*broken.items(), ("sound", (b"short\n\n", None))]:
+        (tmp_path / f"{name}.csv").write_bytes(b"a,b\n" + sound + record + sound)
+    with pytest.raises(BrokenCsvError) as refusal:
+        csv_files.scan_csv_tables(spark, str(tmp_path))
+    reasons = {Path(file).stem: reason for file, reason in refusal.value.reasons.items()}
+    assert reasons.keys() == broken.keys()
+    assert all("line 10 " in reasons[name] and broken[name][1] in reasons[name] for name in broken)
+
+
+def test_the_files_of_a_table_must_share_their_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("\n\nid,,ID\n1\n")
+    (tmp_path / "2.csv").write_text("")
+    row = csv_files.read_csv_table(spark, str(tmp_path)).drop(csv_files.PLACE).first()
+    assert row.asDict() == {"id": "1", "_2": None, "ID_3": None}
+    (tmp_path / "3.csv").write_text("ID,,id\n2,3,4\n")
+    with pytest.raises(BrokenCsvError, match="3.csv: the record at line 1 differs"):
+        csv_files.read_csv_table(spark, str(tmp_path))
 
 
 def test_absent_folders_tables_and_columns_are_errors(spark, tmp_path):
@@ -104,6 +155,10 @@ def test_days_in_other_formats_can_be_standardised(spark):
     rows = local_rows(spark, enumerate(texts), "fila int, day string")
     standard = standardize_dates(rows, ["day"], ["dd/MM/yyyy", "yyyyMMdd"])
     assert column(standard, "day") == ["2024-12-31", "2024-02-29", *texts[2:]]
+    timed = standardize_dates(rows, ["day"], ["dd/MM/yyyy HH:mm:ss", "yyyy-dd-MM"])
+    assert column(timed, "day") == [*texts[:3], "2024-12-31 10:00:00", *texts[4:]]
+    with pytest.raises(SchemaError, match="needs yyyy"):
+        standardize_dates(rows, ["day"], ["d/M/yy"])
 
 
 def test_only_an_earlier_output_is_ever_overwritten(spark, tmp_path):
