@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from siftmill.operators.frames import derive
 from siftmill.plans.warehouse import AUDIT_LOG, QUARANTINE_LOG, Run, Warehouse
-from siftmill.quality import ledger, rules
+from siftmill.quality import ledger
 from siftmill.quality.chain import RuleChain
 from siftmill.quality.screening import Screened
 from siftmill.schema import TableSpec
-from siftmill.session import side_by_side
+from siftmill.session import concurrently, side_by_side
 from siftmill.snapshot import Snapshot
 from siftmill.sources.tables import load_typed_table
 
@@ -37,8 +37,7 @@ class TableCleaning:
         """Store the rejected rows with all source columns and their reason."""
         spec, rejected = self.chain.spec, self.screened.rejected_by_rule
         if self.warehouse.protect_quarantine:
-            hashing = rules.hash_personal(spec.columns, self.chain.salt)
-            rejected = derive(rejected, hashing.repairs | rules.mask_phones(spec.columns).repairs)
+            rejected = self.chain.protected(rejected)
         return self.warehouse.write_quarantine(spec, self.run, rejected)
 
     def write_clean(self) -> DataFrame:
@@ -64,14 +63,22 @@ class TableCleaning:
     def complete(self) -> None:
         """Take every step.
 
-        The table is judged once for both of its sides, and the logs are counted from the stored
-        rows, so no two outputs can disagree.
+        Both sides are written straight from the extract, so no raw row is stored on the way. They
+        share the stored repeated keys, and the logs are counted from the stored rows, so no two
+        outputs can disagree.
         """
-        spark, judged = self.warehouse.spark, replace(self, screened=self.screened.checkpointed())
-        quarantined, clean = side_by_side(spark, judged.write_quarantine, judged.write_clean)
+        spark = self.warehouse.spark
+        quarantined, clean = side_by_side(spark, self.write_quarantine, self.write_clean)
         side_by_side(
             spark,
             lambda: self.load_typed(clean),
             lambda: self.write_quarantine_log(quarantined),
             lambda: self.write_ledger(quarantined.select("regla").union(clean.selectExpr("NULL"))),
         )
+
+
+def store_typed_tables(shop: Snapshot, specs: Sequence[TableSpec]) -> Warehouse:
+    """A new warehouse in scratch with just the typed tables, for jobs that need no evidence."""
+    warehouse = Warehouse.in_scratch(shop.spark)
+    concurrently(shop.spark, lambda spec: warehouse.typed(spec).replace(shop.clean(spec)), specs)
+    return warehouse

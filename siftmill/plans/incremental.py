@@ -5,54 +5,34 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from siftmill.functions.quoting import identifier
-from siftmill.operators.joins import join_null_safe
+from siftmill.plans.key_history import KeyHistory
 from siftmill.quality.chain import RuleChain
 from siftmill.quality.ledger import ledger_steps
-from siftmill.quality.rules import LATER_COPY
 from siftmill.quality.screening import Screened
 from siftmill.session import side_by_side
-from siftmill.sources.batches import BatchStore
+from siftmill.sources.batches import BATCH, BatchStore
+from siftmill.sources.typed_tables import TypedTable
 
-# Keys that differ only in their last five characters share one of about four million blocks.
-_KEY_BLOCK = f"pmod(xxhash64(left(row_key, length(row_key) - 5)), {2**22})"
 
+def screen_delivery(store: BatchStore, chain: RuleChain, raw: DataFrame) -> Screened:
+    """Judge the store's next delivery. Keys that any committed load has seen are later copies.
 
-def screen_delivery(store: BatchStore, chain: RuleChain, load_no: int, raw: DataFrame) -> Screened:
-    """Judge a delivery, treating as later copies the keys that any committed load has seen.
-
-    The store's ``keys`` table remembers the deciding row of every key, whether it passed or not.
-    Rows meet their verdict by ``fila``, which is unique, so no key can be hot.
-    """
-    delivered = raw.selectExpr(f"{identifier(chain.spec.key)} AS row_key", "fila")
-    new_keys = delivered.groupBy("row_key").agg(F.min("fila").alias("fila"))
-    if store.committed():
-        history = _in_same_blocks(store.read("keys", "row_key string"), delivered)
-        new_keys = join_null_safe(new_keys, history, ["row_key"], "left_anti")
-    deciding = store.write("keys", load_no, new_keys).selectExpr("fila", f"false AS {LATER_COPY}")
-    return chain.screen_with(
-        raw, lambda rows: rows.join(deciding, "fila", "left").fillna({LATER_COPY: True})
-    )
-
-
-def _in_same_blocks(history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The remembered keys that a delivery could repeat, so that only those are shuffled.
-
-    Keys are issued in sequence, so a delivery touches few blocks of a long history. The fixed
-    number of blocks bounds the broadcast.
+    A key counts as seen whether its deciding row passed or not.
     """
-    blocks = delivered.selectExpr(f"{_KEY_BLOCK} AS block").distinct()
-    return history.join(F.broadcast(blocks), F.expr(f"{_KEY_BLOCK} = block"), "left_semi")
+    return chain.screen(raw, seen=KeyHistory(store, chain.spec.key).admit(raw))
 
 
 @dataclass(frozen=True)
 class IncrementalTable:
-    """A typed table with its quarantine and ledger, to all of which each load adds a partition."""
+    """A typed table with its quarantine and ledger, to all of which each load adds a partition.
+
+    ``protect_quarantine`` pseudonymises the rejected rows too.
+    """
 
     store: BatchStore
     chain: RuleChain
+    protect_quarantine: bool = False
 
     def load(self, load_no: int, raw: DataFrame) -> None:
         """Add a delivery. A number that was loaded before is skipped."""
@@ -62,16 +42,23 @@ class IncrementalTable:
 
     def write(self, load_no: int, raw: DataFrame) -> None:
         """Write a delivery's partitions, which stay invisible until the load is committed."""
-        screened = screen_delivery(self.store, self.chain, load_no, raw).checkpointed()
-        accepted = self.chain.typed(screened.passing, keep=["fila"])
+        screened = screen_delivery(self.store, self.chain, raw)
+        accepted, rejected = self.chain.typed(screened.passing, keep=["fila"]), screened.rejected
+        if self.protect_quarantine:
+            rejected = self.chain.protected(rejected)
         stored, quarantined = side_by_side(
             raw.sparkSession,
             lambda: self.store.write("typed", load_no, accepted),
-            lambda: self.store.write("quarantine", load_no, screened.rejected),
+            lambda: self.store.write("quarantine", load_no, rejected),
         )
         outcomes = quarantined.select("regla").union(stored.selectExpr("NULL"))
         self.store.write("ledger", load_no, ledger_steps(outcomes, screened.rules))
 
+    def publish(self, load_no: int, table: TypedTable) -> None:
+        """Bring a load's rows into the table that reports read, unless their keys are there."""
+        loaded = self.read().where(f"{BATCH} = {load_no:d}")
+        table.insert_new(loaded.select(*self.chain.spec.typed_columns))
+
     def read(self) -> DataFrame:
         """The typed rows, each with the ``fila`` and ``load_no`` that it came from."""
         return self.store.read("typed")

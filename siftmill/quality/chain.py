@@ -7,14 +7,20 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from siftmill.functions.quoting import identifier
+from siftmill.operators.frames import derive
+from siftmill.operators.joins import split_by_filter, will_be_broadcast
 from siftmill.operators.keys import KEPT_ROW, first_per_key, mark_later_copies, repeated_keys
 from siftmill.quality import rules
 from siftmill.quality.rules import LATER_COPY, Rule
 from siftmill.quality.screening import Screened
-from siftmill.schema import TableSpec
+from siftmill.schema import ARRIVAL_ORDER, TableSpec
 from siftmill.sources.conform import conform
 
+_BEFORE_ANY_ROW = -(2**63)
+
 
 def apply_alone(raw: DataFrame, rule: Rule) -> Screened:
     """Split a table by any one rule into passing rows and rejected rows with their reasons.
@@ -72,20 +78,38 @@ class RuleChain:
         """Judge each row alone, as if its key were new."""
         return Screened.by(rows, *self.row_rules)
 
-    def screen(self, raw: DataFrame) -> Screened:
-        """Judge every row of a table.
+    def screen(self, raw: DataFrame, seen: DataFrame | None = None) -> Screened:
+        """Judge every row of a table. Keys in ``seen`` came earlier, so all their rows are copies.
 
         The repeated keys are found at once, from the key column alone, and stored. If they are
-        few, the table itself is never shuffled.
+        few, the table itself is never shuffled; otherwise only the rows that may have such a key.
         """
-        repeated = repeated_keys(raw, [self.spec.key]).staged()
-        return self.screen_with(raw, lambda rows: mark_later_copies(rows, repeated, LATER_COPY))
-
-    def screen_with(self, raw: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> Screened:
+        key = self.spec.key
+        arrivals = raw.select(identifier(key), ARRIVAL_ORDER)
+        if seen is not None:
+            arrivals = arrivals.union(seen.select(identifier(key), F.lit(_BEFORE_ANY_ROW)))
+        repeated = repeated_keys(arrivals, [key]).staged()
+
+        def compared(rows: DataFrame) -> DataFrame:
+            return mark_later_copies(rows, repeated, LATER_COPY).drop(KEPT_ROW)
+
+        if will_be_broadcast(repeated.per_lane):
+            return self._screen_with(raw, compared)
+        suspects, unique = split_by_filter(raw, repeated.per_lane, [key])
+        joined = self._screen_with(suspects, compared)
+        passed_by = self._screen_with(unique, lambda rows: derive(rows, {LATER_COPY: "false"}))
+        return Screened(joined.rows.unionByName(passed_by.rows), joined.rules)
+
+    def _screen_with(self, raw: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> Screened:
         """Judge every row, leaving it to ``mark`` to add the column that flags later copies."""
         alone = self.screen_each(raw)
         whole = Screened(mark(alone.rows), alone.rules).preceded_by(rules.unique_key(self.spec.key))
-        return Screened(whole.rows.drop(LATER_COPY, KEPT_ROW), whole.rules)
+        return Screened(whole.rows.drop(LATER_COPY), whole.rules)
+
+    def protected(self, rejected: DataFrame) -> DataFrame:
+        """Rejected rows with the pseudonyms and masks that passing rows get."""
+        hashing = rules.hash_personal(self.spec.columns, self.salt)
+        return derive(rejected, hashing.repairs | rules.mask_phones(self.spec.columns).repairs)
 
     def survivors(self, raw: DataFrame) -> DataFrame:
         """The rows of ``screen(raw).passing`` in one scan, for callers that want no rejects."""

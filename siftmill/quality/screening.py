@@ -11,7 +11,6 @@ from siftmill.functions.quoting import identifier, literals
 from siftmill.operators.frames import derive
 from siftmill.quality.rules import Rule
 from siftmill.schema import ARRIVAL_ORDER
-from siftmill.session import checkpoint
 
 # The column that holds a row's verdict: its first failed check, from 1, or null if it passes.
 FAILED_CHECK = "_failed_check"
@@ -41,10 +40,6 @@ class Screened:
         verdict = f"coalesce({first_failure([rule])}, {FAILED_CHECK} + {len(rule.checks)})"
         return Screened(derive(self.rows, {FAILED_CHECK: verdict}), [rule, *self.rules])
 
-    def checkpointed(self) -> Screened:
-        """The verdicts computed once, for a caller that goes on to read both sides."""
-        return Screened(checkpoint(self.rows), self.rules)
-
     @property
     def passing(self) -> DataFrame:
         """The rows that fail no check, with the rules' repairs applied."""

@@ -50,9 +50,10 @@ class BatchStore:
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """What the committed batches have added to ``table``."""
-        listed = ", ".join(map(str, self._require_commits()))
+        root = f"{self.folder}/{table}"
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(f"{self.folder}/{table}").where(f"{BATCH} IN ({listed})")
+        partitions = (f"{root}/{BATCH}={batch}" for batch in self._require_commits())
+        return reader.option("basePath", root).parquet(*partitions)
 
     def write_latest(self, table: str, rows: DataFrame) -> DataFrame:
         """Store the next contents of a table that every batch replaces whole.

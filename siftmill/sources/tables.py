@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,8 @@ class StoredTable:
         self.spark = spark
         self.folder = folder
 
-    def _version(self) -> int:
+    def version(self) -> int:
+        """How many times contents have been stored."""
         names = files.list_folder(self.spark, f"{self.folder}/_versions", missing_ok=True)
         return max((int(name) for name in names if name.isdigit()), default=0)
 
@@ -64,19 +65,21 @@ class StoredTable:
         return f"{self.folder}/{'odd' if version % 2 else 'even'}"
 
     def exists(self) -> bool:
-        return self._version() > 0
+        return self.version() > 0
 
     def read(self) -> DataFrame:
         """The current contents. They stay readable through one replacement, not through two."""
-        version = self._version()
+        version = self.version()
         if not version:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
         return self.spark.read.parquet(self._contents(version))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the contents, whole or not at all."""
-        version = self._version() + 1
-        overwrite_parquet(rows, self._contents(version))
+    def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
+        """Make ``rows`` the contents, whole or not at all. ``audit`` may veto them by raising."""
+        version = self.version() + 1
+        written = overwrite_parquet(rows, self._contents(version))
+        if audit:
+            audit(written)
         files.create_file(self.spark, f"{self.folder}/_versions/{version}")
 
 

@@ -44,7 +44,7 @@ class SalesByCountry:
         return [commit_each_batch(raw_orders, self.store, self._add, every)]
 
     def _add(self, batch_no: int, raw_orders: DataFrame) -> None:
-        screened = screen_delivery(self.store, self.chain, batch_no, raw_orders)
+        screened = screen_delivery(self.store, self.chain, raw_orders)
         orders = fold(self.chain.typed(screened.passing), "pais_envio")
         sales = orders.where("fecha_pedido IS NOT NULL").selectExpr(
             "fecha_pedido", "pais_envio", "1L AS total_pedidos", "total_neto AS ingresos_totales"

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from siftmill.analytics import business, engagement, queries, sales
-from siftmill.operators.joins import GroupSummary, lookup
+from siftmill.operators.joins import GroupSummary, lookup, split_by_filter
 from siftmill.operators.keys import first_per_key
 from siftmill.profiling.queries import check_zero_stock
 from siftmill.shop import EVENTS, ORDER_LINES, ORDERS, PRODUCTS
@@ -57,6 +57,41 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(hot_third):
     assert largest_task_share(lookup(hot_third, dimension, ["key"])) < 0.06
 
 
+def test_lanes_and_hot_keys_grow_with_the_number_of_partitions(unaided):
+    session = unaided.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    rows = session.range(0, 600_000, numPartitions=2).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
+    summarised = GroupSummary.of(rows, ["k"], {"size": "count(*)"}, salt_by="id").attach(rows)
+    for joined in (summarised, lookup(rows, session.range(600_000).toDF("k"), ["k"], stored=True)):
+        tasks = joined.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+        assert tasks.sum() == 600_000 and tasks.max() < 3 * 600
+
+
+def test_without_broadcasts_unique_keys_bypass_the_shuffle(unaided, sample):
+    screened = Snapshot(unaided, sample.folder).screened(ORDERS).rows
+    assert len(screened.collect()) == sample.rows("SELECT count(*) FROM pedidos")[0][0]
+    shuffled, nodes = 0, [screened._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            shuffled += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    repeated = """SELECT fila FROM raw_rows WHERE tabla = 'pedidos'
+        QUALIFY count(*) OVER (PARTITION BY row_key) > 1"""
+    assert 0 < shuffled <= 2 * len(sample.rows(repeated, "raw_rows")) < screened.count() / 5
+
+
+@pytest.mark.parametrize("words", [1, 64, 1 << 20])
+def test_a_filter_of_any_size_has_no_false_negatives(spark, words):
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS key")
+    members = rows.where("key % 10 = 0 OR key IS NULL")
+    suspects, rest = (side.collect() for side in split_by_filter(rows, members, ["key"], words))
+    assert set(members.collect()) <= set(suspects)
+    assert_same_rows(suspects + rest, rows.collect())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_returns_the_rows_of_a_plain_join(cluster_like, how):
     facts = cluster_like.range(900).selectExpr("id", "array(NULL, -1, -2, id)[int(id % 4)] AS key")
