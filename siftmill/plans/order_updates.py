@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.operators.frames import fold
 from siftmill.operators.ordering import SlicedOrder
+from siftmill.plans.warehouse import Run, Warehouse
 from siftmill.quality.chain import RuleChain
+from siftmill.shop import ORDERS
+from siftmill.snapshot import Snapshot
 from siftmill.sources import deliveries
-from siftmill.sources.tables import StoredTable, overwrite_parquet
-
-# What orders the versions of one order, oldest first.
-VERSION = ("recibido", "archivo_id", "record_no")
+from siftmill.sources.tables import overwrite_parquet
+from siftmill.sources.typed_tables import VERSION, TypedTable
 
 
 def valid_updates(records: DataFrame, chain: RuleChain) -> DataFrame:
@@ -29,47 +28,22 @@ def receive_updates(delivered: DataFrame, chain: RuleChain, evidence_folder: str
     return valid_updates(records, chain)
 
 
-@dataclass(frozen=True)
-class MergedTable:
-    """A typed table in which the latest valid version of each row wins.
-
-    Each stored row keeps its version, so files can be merged again, or in any order, with the
-    same result. A merge takes effect whole or not at all.
-    """
-
-    table: StoredTable
-    chain: RuleChain
-
-    def start(self, clean: DataFrame) -> None:
-        """Store the typed rows that any delivered version will supersede."""
-        unversioned = clean.selectExpr(
-            "*",
-            "CAST(NULL AS timestamp_ntz) AS recibido",
-            "CAST(NULL AS bigint) AS archivo_id",
-            "CAST(NULL AS int) AS record_no",
-            "true AS in_extract",
-        )
-        self.table.replace(unversioned)
+def merge_order_files(shop: Snapshot, warehouse: Warehouse) -> None:
+    """Merge the delivered files into the typed order table; the latest valid version wins."""
+    delivered = deliveries.read_order_files(shop.spark, shop.folder)
+    evidence = f"{warehouse.folder}/merged/{ORDERS.name}/{Run.at(shop.now).name}"
+    warehouse.typed(ORDERS).merge(receive_updates(delivered, shop.chain(ORDERS), evidence))
 
-    def merge(self, updates: DataFrame) -> None:
-        """Merge typed, versioned rows in one shuffle; a key's versions compete on the map side."""
-        key, *values = self.chain.spec.typed_columns
-        latest = F.max_by(F.struct(*values, *VERSION), F.struct(*VERSION))
-        merged = (
-            self.table.read()
-            .unionByName(updates.withColumn("in_extract", F.lit(False)))
-            .groupBy(key)
-            .agg(latest.alias("latest"), F.bool_or("in_extract").alias("in_extract"))
-        )
-        self.table.replace(merged.select(key, "latest.*", "in_extract"))
 
-    def read(self) -> DataFrame:
-        """The typed rows, with the winning file and whether each was kept, updated or inserted."""
-        outcome = """CASE
-            WHEN archivo_id IS NULL THEN 'kept'
-            WHEN in_extract THEN 'updated'
-            ELSE 'inserted' END AS outcome"""
-        return self.table.read().selectExpr(*self.chain.spec.typed_columns, "archivo_id", outcome)
+def merge_outcomes(table: TypedTable) -> DataFrame:
+    """The table's rows, with the winning file and whether each was kept, updated or inserted."""
+    loaded = table.read_loaded().select(table.key, F.lit(True).alias("was_loaded"))
+    outcome = """CASE
+        WHEN archivo_id IS NULL THEN 'kept'
+        WHEN was_loaded THEN 'updated'
+        ELSE 'inserted' END AS outcome"""
+    rows = table.read_versioned().join(loaded, table.key, "left")
+    return rows.selectExpr("* EXCEPT (recibido, record_no, was_loaded)", outcome)
 
 
 def status_history(extracted: DataFrame, updates: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from siftmill.operators.frames import derive
 from siftmill.operators.keys import first_per_key
 from siftmill.plans.warehouse import Run, Warehouse
 from siftmill.quality.chain import RuleChain
-from siftmill.sources.tables import StoredTable, load_typed_table
+from siftmill.sources.tables import StoredTable
 
 # Countries as they are typed without accents, folded, and their proper spelling.
 COUNTRY_SPELLINGS = {"mexico": "México", "peru": "Perú"}
@@ -45,14 +45,12 @@ class Replay:
         """Add, for each key not in the typed table, its first row that is valid once repaired."""
         spec = self.chain.spec
         table = self.warehouse.typed(spec)
-        stored = table.read()
-        recovered = self._recoverable().join(stored, spec.key, "left_anti")
+        recovered = table.lacking(self._recoverable())
         if self.releases.exists():
             earlier = self.releases.read()
             recovered = earlier.unionByName(recovered.join(earlier, spec.key, "left_anti"))
         self.releases.replace(recovered)
-        additions = self.releases.read().join(stored, spec.key, "left_anti")
-        load_typed_table(table, stored.union(additions.select(stored.columns)), spec.key)
+        table.insert_new(self.releases.read().select(*spec.typed_columns))
 
     def still_quarantined(self) -> DataFrame:
         """The run's rejects that no replay has released."""

@@ -3,7 +3,7 @@
 ::
 
     clean/TABLE/                                 surviving rows with all source columns
-    typed/TABLE/                                 the typed table (see StoredTable)
+    typed/TABLE/                                 the typed table (see TypedTable)
     quarantine/TABLE/ejecucion=RUN/regla=RULE/   rejected rows with their reason
     logs/audit/ejecucion=RUN/tabla=TABLE/        the ledger
     logs/quarantine/ejecucion=RUN/tabla=TABLE/   the index of the quarantine
@@ -28,8 +28,9 @@ from siftmill.schema import TableSpec
 from siftmill.session import concurrently, scratch_folder
 from siftmill.sources.conform import conform
 from siftmill.sources.csv_files import write_csv
-from siftmill.sources.files import path_segment
-from siftmill.sources.tables import StoredTable, overwrite_parquet
+from siftmill.sources.files import exists, path_segment
+from siftmill.sources.tables import overwrite_parquet
+from siftmill.sources.typed_tables import TypedTable
 
 RUN_NAME_FORMAT = "%Y-%m-%d_%H-%M-%S"
 AUDIT_LOG, QUARANTINE_LOG = "audit", "quarantine"
@@ -83,11 +84,12 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def typed(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/typed/{path_segment(spec.name)}")
+    def typed(self, spec: TableSpec) -> TypedTable:
+        return TypedTable(self.spark, f"{self.folder}/typed/{path_segment(spec.name)}", spec.key)
 
     def typed_tables(self, specs: Sequence[TableSpec]) -> dict[TableSpec, DataFrame]:
-        """The current contents of several typed tables."""
+        """The current contents of those of the typed tables that have been stored."""
+        specs = [spec for spec in specs if self.typed(spec).exists()]
         tables = concurrently(self.spark, lambda spec: self.typed(spec).read(), specs)
         return dict(zip(specs, tables, strict=True))
 
@@ -99,6 +101,12 @@ class Warehouse:
             write_csv(conform(stored, spec.types), f"{path}.csv")
         return stored
 
+    def refresh_csv_copy(self, spec: TableSpec) -> None:
+        """Write the clean layer's CSV copy again, if it has one."""
+        path = f"{self.folder}/clean/{spec.name}.csv"
+        if exists(self.spark, path):
+            write_csv(conform(self.read_clean(spec), spec.types), path)
+
     def read_clean(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/clean/{spec.name}")
 

@@ -6,7 +6,8 @@ import pytest
 
 from siftmill.plans.cleaning import TableCleaning
 from siftmill.plans.incremental import IncrementalTable
-from siftmill.plans.order_updates import MergedTable, receive_updates
+from siftmill.plans.key_history import KeyHistory, live_segments
+from siftmill.plans.order_updates import merge_outcomes, receive_updates
 from siftmill.plans.orphans import withdraw_orphans
 from siftmill.plans.replay import COUNTRY_SPELLINGS, Replay
 from siftmill.plans.warehouse import Run, Warehouse
@@ -15,7 +16,7 @@ from siftmill.shop import AS_OF, LINKS, ORDERS, TABLES
 from siftmill.snapshot import Snapshot
 from siftmill.sources.batches import BatchStore
 from siftmill.sources.deliveries import read_order_files
-from siftmill.sources.tables import StoredTable
+from siftmill.sources.typed_tables import TypedTable
 from tests.building import column, file_stamps, raw_table
 from tests.comparing import assert_same_rows
 
@@ -48,13 +49,35 @@ def test_the_earliest_load_decides_each_key_even_if_it_rejected_it(cluster_like,
     assert_same_rows(totals.collect(), [(1, 3, 1), (2, 4, 1)])
 
 
+def test_a_small_delivery_reads_a_small_part_of_a_long_history(spark, tmp_path):
+    def keys(*numbers):
+        return spark.range(*numbers).selectExpr("format_string('PED-%08d', id) AS key")
+
+    history = KeyHistory(BatchStore(spark, str(tmp_path)), "key")
+    for load_no in range(9):
+        assert history.admit(keys(load_no * 100_000, (load_no + 1) * 100_000)).isEmpty()
+        history.store.commit(load_no)
+    assert live_segments(9) == [9, 8] and len(live_segments(100_000)) < 20
+
+    delivery = keys(250_000, 250_003).union(keys(900_000, 900_050))
+    nearby = history.nearby(delivery)
+    nearby.collect()
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 150_000
+    assert_same_rows(history.admit(delivery).collect(), keys(250_000, 250_003).collect())
+
+
 def test_files_merge_to_the_same_table_in_any_order_and_twice(spark, odd, tmp_path):
     shop, delivered = Snapshot(spark, odd.folder), read_order_files(spark, odd.folder)
-    orders = MergedTable(StoredTable(spark, f"{tmp_path}/orders"), shop.chain(ORDERS))
-    orders.start(shop.clean(ORDERS))
+    orders, chain = TypedTable(spark, f"{tmp_path}/orders", ORDERS.key), shop.chain(ORDERS)
+    orders.replace(shop.clean(ORDERS))
+    before = file_stamps(tmp_path / "orders")
     for number, part in enumerate(["archivo_id >= 40", "archivo_id < 60"]):
-        orders.merge(receive_updates(delivered.where(part), orders.chain, f"{tmp_path}/{number}"))
-    odd.assert_matches(orders.read(), "upsert_order_updates")
+        orders.merge(receive_updates(delivered.where(part), chain, f"{tmp_path}/{number}"))
+    odd.assert_matches(merge_outcomes(orders), "upsert_order_updates")
+    assert before.items() < file_stamps(tmp_path / "orders").items()
+    orders.replace(shop.clean(ORDERS))
+    odd.assert_matches(orders.read(), "clean_orders")
     for evidence in ("quarantine", "refused"):
         assert not spark.read.parquet(f"{tmp_path}/0/{evidence}").isEmpty()
 
@@ -64,16 +87,18 @@ def test_a_stopped_or_repeated_replay_adds_each_order_once(spark, odd, tmp_path,
     warehouse = Warehouse(spark, str(tmp_path))
     TableCleaning.start(shop, ORDERS, warehouse, run).complete()
     replay = Replay(warehouse, run, shop.chain(ORDERS), {"pais_envio": COUNTRY_SPELLINGS})
+    before = file_stamps(tmp_path)
 
     def crash(*arguments):
         raise OSError("made-up storage failure")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr("siftmill.plans.replay.load_typed_table", crash)
+        patch.setattr(BatchStore, "commit", crash)
         replay.execute()
     replay.execute()
     replay.execute()
 
+    assert before.items() < file_stamps(tmp_path).items()
     odd.assert_matches(replay.releases.read(), "replay_quarantine")
     recovered = "SELECT * EXCLUDE (fila, repaired, later_copy) FROM replay_quarantine"
     expected = odd.rows(f"FROM clean_orders UNION ALL {recovered}")
