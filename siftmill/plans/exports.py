@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -13,13 +14,16 @@ from pyspark.sql.types import NumericType
 from siftmill.analytics import business
 from siftmill.functions.quoting import identifier, literal
 from siftmill.operators.frames import union_all
+from siftmill.plans.warehouse import Warehouse
 from siftmill.quality import ledger
 from siftmill.schema import TableSpec
 from siftmill.session import concurrently, side_by_side
-from siftmill.shop import CUSTOMERS, EVENTS, ORDER_LINES, ORDERS, PRODUCTS
+from siftmill.shop import CUSTOMERS, EVENTS, ORDER_LINES, ORDERS, PRODUCTS, TABLES
 from siftmill.sources.csv_files import read_csv, write_csv
 from siftmill.sources.files import path_segment
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Export:
@@ -85,16 +89,52 @@ def export_results(
     return {export.name: rows for export, rows in zip(exports, stored, strict=True)}
 
 
+def export_stored(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Export the business results from the typed tables alone, which stay as they are.
+
+    A result that needs a table which has never been stored is logged and left out.
+    """
+    tables, ready = warehouse.typed_tables(TABLES), []
+    if not tables:
+        raise FileNotFoundError(f"no typed table has been stored in {warehouse.folder}")
+    for export in BUSINESS_RESULTS:
+        if lacking := [spec.name for spec in export.inputs if spec not in tables]:
+            log.warning("%s is not exported: it lacks %s", export.name, ", ".join(lacking))
+        else:
+            ready.append(export)
+    return export_results(warehouse.spark, tables, warehouse.folder, ready)
+
+
+def _measure(rows: DataFrame) -> str:
+    """SQL for a result's last numeric column."""
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return identifier(numeric[-1]) if numeric else "NULL"
+
+
+def exported_records(results: Mapping[str, DataFrame]) -> DataFrame:
+    """Every stored record's leading text and last measure, with a ``place`` in its files' order."""
+
+    def records(name: str, rows: DataFrame) -> DataFrame:
+        first, kind = rows.dtypes[0]
+        return rows.selectExpr(
+            f"{literal(name)} AS result_name",
+            "struct(_metadata.file_name, monotonically_increasing_id()) AS place",
+            f"string({identifier(first) if kind == 'string' else 'NULL'}) AS label",
+            f"double({_measure(rows)}) AS measure",
+        )
+
+    return union_all(records(name, rows) for name, rows in results.items())
+
+
 def control_totals(results: Mapping[str, DataFrame]) -> DataFrame:
     """Per result, what a recipient can check: header, records and the last measure's sum."""
 
     def totals(name: str, rows: DataFrame) -> DataFrame:
-        numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
         return rows.selectExpr(
             f"{literal(name)} AS result_name",
             f"{literal(','.join(rows.columns))} AS header_line",
             "count(*) AS data_rows",
-            f"double(sum({identifier(numeric[-1]) if numeric else 'NULL'})) AS measure_total",
+            f"double(sum({_measure(rows)})) AS measure_total",
         )
 
     return union_all(totals(name, rows) for name, rows in results.items())

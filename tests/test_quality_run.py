@@ -1,8 +1,10 @@
 """The whole batch job: what it stores, and that repeating or resuming it does no harm."""
 
 import csv
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +12,14 @@ import pytest
 from siftmill.analytics import business
 from siftmill.plans import exports
 from siftmill.plans.cleaning import TableCleaning
-from siftmill.plans.quality_run import ResumeError, run_quality_job
+from siftmill.plans.incremental import IncrementalTable
+from siftmill.plans.quality_run import QualityRun, ResumeError, run_quality_job
 from siftmill.plans.warehouse import AUDIT_LOG, QUARANTINE_LOG, Run, Warehouse
+from siftmill.session import scratch_folder
 from siftmill.shop import AS_OF, CUSTOMERS, ORDERS, PRODUCTS, TABLES
 from siftmill.snapshot import Snapshot
+from siftmill.sources.batches import BatchStore
+from siftmill.sources.csv_records import BrokenCsvError
 from siftmill.sources.dictionary import DICTIONARY, DICTIONARY_TYPES
 from tests import odd_shop
 from tests.building import file_stamps, raw_rows
@@ -137,8 +143,12 @@ def test_a_run_replaces_its_own_evidence_and_keeps_that_of_others(spark, tmp_pat
     assert warehouse.read_log(AUDIT_LOG).count() == 22
 
 
-def test_with_a_protected_quarantine_no_output_holds_an_email(spark, tmp_path):
-    customers = raw_rows(CUSTOMERS, [{}, {"fecha_registro": None}])
+def test_a_protected_run_leaves_no_email_in_output_or_scratch(cluster_like, tmp_path):
+    spark, address = cluster_like, "hidden.person@mail.test"
+    changes = [{"email": address}, {"email": address, "cliente_id": "CLI-1"}]
+    customers = raw_rows(CUSTOMERS, changes)
+    scratch = Path(urlparse(scratch_folder(spark, "any")).path).parents[1]
+    earlier = file_stamps(scratch)
     folder = odd_shop.write(tmp_path / "input", {"clientes": customers})
     shop = Snapshot(spark, folder, salt="made-up salt")
     warehouse = Warehouse(spark, f"{tmp_path}/output", protect_quarantine=True, csv_copies=True)
@@ -149,6 +159,55 @@ def test_with_a_protected_quarantine_no_output_holds_an_email(spark, tmp_path):
     assert copy["telefono"] == rejected.telefono == "+57******0101"
     assert copy["fecha_registro"] == "2024-06-01"
 
+    loads = IncrementalTable(BatchStore(spark, f"{tmp_path}/output/l"), shop.chain(CUSTOMERS), True)
+    loads.load(1, shop.raw(CUSTOMERS))
+    for path in (file_stamps(tmp_path / "output") | file_stamps(scratch)).keys() - earlier.keys():
+        parquet = path.suffix == ".parquet"
+        content = pq.ParquetFile(path).read().to_pylist() if parquet else path.read_bytes()
+        assert address not in str(content), path
+
+
+def test_a_broken_delivery_is_refused_before_anything_is_stored(spark, tmp_path):
+    def deliver(spec, *records):
+        text = "\r\n".join([",".join(spec.columns), *records, ""])
+        (tmp_path / f"{spec.name}.csv").write_bytes(text.encode())
+
+    def record(spec, **changes):
+        return ",".join(list(raw_rows(spec, [changes])[0].values())[2:])
+
+    # The damage is made up for the test.
+    deliver(CUSTOMERS, record(CUSTOMERS, ciudad='"a\r\nb"'))
+    run_quality_job(spark, str(tmp_path), f"{tmp_path}/output", "sound", AS_OF)
+    assert Warehouse(spark, f"{tmp_path}/output").typed(CUSTOMERS).read().first().ciudad == "a\r\nb"
+    before = file_stamps(tmp_path / "output")
+    deliver(ORDERS, '"' + record(ORDERS), record(ORDERS))
+    deliver(PRODUCTS, record(PRODUCTS) + ",x,y")
+    with pytest.raises(BrokenCsvError, match="pedidos.csv: .* quote.*productos.csv: .* longer"):
+        run_quality_job(spark, str(tmp_path), f"{tmp_path}/output", "broken", AS_OF)
+    assert file_stamps(tmp_path / "output") == before
+
+
+def test_a_run_resumes_only_with_its_own_settings(spark, odd, empty, tmp_path):
+    shop, warehouse = Snapshot(spark, odd.folder), Warehouse(spark, str(tmp_path))
+    assert QualityRun(shop, warehouse, RUN).start_attempt() == 1
+    for named, other_shop, other_warehouse in [
+        ("input folder", replace(shop, folder=empty.folder), warehouse),
+        ("salt digest", replace(shop, salt="made-up salt"), warehouse),
+        ("strict dates", replace(shop, strict_dates=True), warehouse),
+        ("date layouts", replace(shop, date_layouts=["dd/MM/yyyy"]), warehouse),
+        ("protected quarantine", shop, replace(warehouse, protect_quarantine=True)),
+    ]:
+        with pytest.raises(ResumeError, match=f"started with {named} = "):
+            QualityRun(other_shop, other_warehouse, RUN).execute()
+    assert QualityRun(shop, warehouse, RUN).start_attempt() == 2
+
+
+@pytest.mark.parametrize("result", ["q1", "q2", "q3", "q4", "q6", "q9"])
+def test_ranked_results_are_exported_highest_first(finished, result):
+    (folder,) = Path(finished.folder).glob(f"results/{result}_*.csv")
+    measures = [float([*record.values()][-1] or "-inf") for record in read_parts(folder)]
+    assert len(set(measures)) > 1 and measures == sorted(measures, reverse=True)
+
 
 def test_a_failing_export_is_named_and_the_others_are_delivered(spark, finished, tmp_path):
     wanted = [
