@@ -8,13 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.functions.quoting import identifier, literal
-from siftmill.governance import audits, catalog, protection, retention, views
+from siftmill.governance import audits, catalog, clearance, protection, retention, views
 from siftmill.operators.frames import local_rows, unfurl, union_all
+from siftmill.plans.cleaning import store_typed_tables
 from siftmill.schema import TableSpec
-from siftmill.session import scratch_folder
+from siftmill.session import concurrently, scratch_folder, stage
 from siftmill.shop import AS_OF, CUSTOMERS, EVENTS, ORDERS, TABLES
 from siftmill.snapshot import Snapshot
-from siftmill.sources.dictionary import read_dictionary
+from siftmill.sources.dictionary import LEVELS, read_dictionary
 from siftmill.sources.extracts import read_stored
 from siftmill.sources.tables import overwrite_parquet
 
@@ -78,9 +79,9 @@ def protect_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_clean_views(shop: Snapshot) -> dict[str, DataFrame]:
-    names = [spec.name for spec in TABLES]
-    tables = dict(zip(names, shop.clean_tables(*TABLES), strict=True))
-    return views.publish_views(tables, shop.dictionary)
+    """Over stored tables, so that each is cleaned once and Spark can split a skewed join."""
+    stored = store_typed_tables(shop, TABLES).typed_tables(TABLES)
+    return views.publish_views({spec.name: rows for spec, rows in stored.items()}, shop.dictionary)
 
 
 def pii_free_view(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -131,3 +132,29 @@ def consent_gaps(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
 def reidentification_risk(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Clean customers who share country, city and segment with fewer than four others."""
     return audits.reidentification_risk(Snapshot(spark, data_dir, now).clean(CUSTOMERS))
+
+
+def enforce_clearance(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Publish the views of each secrecy level in turn, and count the rows and cells they show."""
+    shop = Snapshot(spark, data_dir, now)
+    layers = concurrently(spark, lambda s: stage(shop.chain(s).survivors(shop.raw(s))), TABLES)
+    clean = dict(zip(TABLES, layers, strict=True))
+
+    def shown(level: str, table: str, view: DataFrame) -> DataFrame:
+        columns = (
+            {
+                "clearance": literal(level),
+                "tabla": literal(table),
+                "columna": literal(name),
+                "visible_rows": "count(*)",
+                "filled_cells": f"count({identifier(name)})",
+            }
+            for name in view.columns
+        )
+        return unfurl(view, keep=[], each=columns)
+
+    return union_all(
+        shown(level, table, view)
+        for level in reversed(LEVELS)
+        for table, view in clearance.publish_cleared_views(clean, shop.dictionary, level).items()
+    )

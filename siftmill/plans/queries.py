@@ -10,21 +10,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.operators.frames import stack_tables
-from siftmill.plans import exports, order_updates
-from siftmill.plans.cleaning import TableCleaning
+from siftmill.operators.frames import stack_tables, union_all
+from siftmill.operators.ordering import SlicedOrder
+from siftmill.plans import erasure, exports, order_updates, trials
+from siftmill.plans.cleaning import TableCleaning, store_typed_tables
 from siftmill.plans.orphans import withdraw_orphans
 from siftmill.plans.quality_run import QualityRun, RunProgress, run_quality_job
 from siftmill.plans.replay import COUNTRY_SPELLINGS, Replay
+from siftmill.plans.sales_facts import publish_sales_facts
 from siftmill.plans.warehouse import AUDIT_LOG, QUARANTINE_LOG, Run, Warehouse
 from siftmill.quality import ledger
 from siftmill.schema import TableSpec
-from siftmill.session import Result, checkpoint, concurrently, scratch_folder, side_by_side
+from siftmill.session import Result, checkpoint, concurrently, scratch_folder, side_by_side, stage
 from siftmill.shop import AS_OF, CUSTOMERS, EVENTS, LINKS, ORDER_LINES, ORDERS, PRODUCTS, TABLES
 from siftmill.snapshot import Snapshot
 from siftmill.sources import deliveries
 from siftmill.sources.tables import StoredTable
 
+DAY_FIRST_LAYOUTS = ("dd/MM/yyyy", "dd/MM/yyyy HH:mm:ss")
+
 
 def full_quality_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the whole job and return each table's rows in, rows kept and verdict."""
@@ -40,7 +44,7 @@ def resume_quality_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     abandoned = QualityRun(shop, warehouse, run)
     side_by_side(
         spark,
-        lambda: abandoned.clean_tables([CUSTOMERS, ORDERS], abandoned.progress.start_attempt()),
+        lambda: abandoned.clean_tables([CUSTOMERS, ORDERS], abandoned.start_attempt()),
         lambda: TableCleaning.start(shop, PRODUCTS, warehouse, run).write_quarantine(),
     )
 
@@ -139,10 +143,8 @@ def audit_ledger(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
 
 def export_business_results(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Export the ten business results as CSV, and return their control totals as read back."""
-    shop, warehouse = Snapshot(spark, data_dir, now), Warehouse.in_scratch(spark)
-    concurrently(spark, lambda spec: warehouse.typed(spec).replace(shop.clean(spec)), TABLES)
-    results = exports.export_results(spark, warehouse.typed_tables(TABLES), warehouse.folder)
-    return exports.control_totals(results)
+    warehouse = store_typed_tables(Snapshot(spark, data_dir, now), TABLES)
+    return exports.control_totals(exports.export_stored(warehouse))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,16 +158,10 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_order_updates(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Store the clean orders, merge the delivered files into them, and return the merged table."""
-    shop, folder = Snapshot(spark, data_dir, now), scratch_folder(spark, "merge")
-    orders = order_updates.MergedTable(StoredTable(spark, f"{folder}/orders"), shop.chain(ORDERS))
-    delivered = deliveries.read_order_files(spark, data_dir)
-    _, updates = side_by_side(
-        spark,
-        lambda: orders.start(shop.clean(ORDERS)),
-        lambda: order_updates.receive_updates(delivered, orders.chain, f"{folder}/evidence"),
-    )
-    orders.merge(updates)
-    return orders.read()
+    shop = Snapshot(spark, data_dir, now)
+    warehouse = store_typed_tables(shop, [ORDERS])
+    order_updates.merge_order_files(shop, warehouse)
+    return order_updates.merge_outcomes(warehouse.typed(ORDERS))
 
 
 def order_status_history(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -192,3 +188,64 @@ def cascade_orphans(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
     shop = Snapshot(spark, data_dir, now)
     clean = dict(zip(TABLES, shop.clean_tables(*TABLES), strict=True))
     return withdraw_orphans(clean, shop.raw_tables(*TABLES), LINKS, scratch_folder(spark, "whole"))
+
+
+def refresh_business_results(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
+    """Take one output folder through a run, a replay and a merge, and list each one's exports."""
+    shop, warehouse, run = Snapshot(spark, data_dir, now), Warehouse.in_scratch(spark), Run.at(now)
+    steps = (
+        QualityRun(shop, warehouse, run).execute,
+        Replay(warehouse, run, shop.chain(ORDERS), {"pais_envio": COUNTRY_SPELLINGS}).execute,
+        lambda: order_updates.merge_order_files(shop, warehouse),
+    )
+    listings = []
+    for number, take_step in enumerate(steps, start=1):
+        take_step()
+        records = exports.exported_records(exports.export_stored(warehouse))
+        listings.append(stage(records.withColumn("stage_no", F.lit(number))))
+    in_order = SlicedOrder.of(union_all(listings), ["stage_no", "result_name"], ["place"])
+    return in_order.with_total_before("earlier").rows.selectExpr(
+        "stage_no", "result_name", "earlier + 1 AS row_no", "label", "measure"
+    )
+
+
+def erase_customers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Store three layers, erase the deactivated customers from them, and count what is left."""
+    shop, warehouse, run = Snapshot(spark, data_dir, now), Warehouse.in_scratch(spark), Run.at(now)
+    specs = erasure.LINKED_TABLES
+    concurrently(spark, lambda s: TableCleaning.start(shop, s, warehouse, run).complete(), specs)
+    layers = {
+        "typed": lambda spec: warehouse.typed(spec).read(),
+        "clean": warehouse.read_clean,
+        "quarantine": lambda spec: warehouse.read_quarantine(spec, run),
+    }
+
+    def census(*counts: str) -> DataFrame:
+        return union_all(
+            read(spec).selectExpr(f"'{layer}' AS layer", f"'{spec.name}' AS tabla", *counts)
+            for layer, read in layers.items()
+            for spec in specs
+        )
+
+    before = stage(census("count(*) AS rows_before"))
+    erasure.erase_customers(warehouse, erasure.deactivated_customers(shop.raw(CUSTOMERS)))
+    after = census(
+        "count(*) AS rows_after",
+        "count(cliente_id) AS linked_rows",
+        "count(DISTINCT cliente_id) AS customers_left",
+    )
+    return before.join(after, ["layer", "tabla"])
+
+
+def build_sales_facts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Publish and return the order lines, each with its exact share of its order's net total."""
+    specs = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES)
+    return publish_sales_facts(store_typed_tables(Snapshot(spark, data_dir, now), specs))
+
+
+def recover_date_layouts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Every unreadable date, how day-first layouts read it, and what becomes of its row then."""
+    shop, dated = Snapshot(spark, data_dir, now), [spec for spec in TABLES if spec.date_columns]
+    return shop.per_table(lambda s: trials.effect_of_layouts(shop, s, DAY_FIRST_LAYOUTS), dated)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.functions.quoting import literal
 from siftmill.operators.keys import key_conflicts, key_health
-from siftmill.profiling import checks, columns, diagnosis, sketches, suggestions
+from siftmill.profiling import checks, columns, diagnosis, shifts, sketches, suggestions
 from siftmill.schema import TableSpec
 from siftmill.shop import AS_OF, EVENTS, ORDER_LINES, ORDERS, TABLES
 from siftmill.snapshot import Snapshot
@@ -162,3 +162,11 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rules learned from the extracts' values alone, with how well each holds."""
     raw = Snapshot(spark, data_dir).raw_tables(*TABLES)
     return suggestions.suggest_rules({spec.name: raw[spec].select(spec.columns) for spec in TABLES})
+
+
+def column_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each number and category column has moved since the month before."""
+    shop = Snapshot(spark, data_dir)
+    measured = [spec for spec in TABLES if spec.number_columns or spec.allowed_values]
+    counts = shop.per_table(lambda spec: shifts.monthly_values(shop.raw(spec), spec), measured)
+    return shifts.distribution_shifts(counts)
