@@ -12,10 +12,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftmill.governance import catalog, views
-from siftmill.plans import exports
+from siftmill.governance import catalog, clearance, views
+from siftmill.operators.frames import stack_tables
+from siftmill.plans import change_feed, erasure, exports, order_updates, sales_facts, trials
 from siftmill.plans.incremental import IncrementalTable
-from siftmill.plans.order_updates import MergedTable, receive_updates
 from siftmill.plans.quality_run import QualityRun, ResumeError
 from siftmill.plans.replay import COUNTRY_SPELLINGS, Replay
 from siftmill.plans.warehouse import AUDIT_LOG, Run, Warehouse
@@ -27,9 +27,10 @@ from siftmill.session import build_session
 from siftmill.shop import EVENTS, ORDER_LINES, ORDERS, TABLES
 from siftmill.snapshot import Snapshot
 from siftmill.sources.batches import BatchStore
-from siftmill.sources.deliveries import read_order_files
-from siftmill.sources.dictionary import read_dictionary
-from siftmill.sources.tables import PrimaryKeyError, StoredTable
+from siftmill.sources.csv_records import BrokenCsvError
+from siftmill.sources.dictionary import LEVELS, read_dictionary
+from siftmill.sources.onboarding import onboard
+from siftmill.sources.tables import PrimaryKeyError
 from siftmill.streaming.activity import AbandonedCarts, HourlyActivity
 from siftmill.streaming.cleaning import CleanStream, SalesByCountry
 from siftmill.streaming.feeds import read_feed
@@ -37,6 +38,7 @@ from siftmill.streaming.integrity import UnmatchedLines
 from siftmill.streaming.visits import CustomerVisits
 
 _TABLES = {spec.name: spec for spec in TABLES}
+_RULES = [*(f"R{number}" for number in range(1, 11)), "RETENCION"]
 
 # Each streaming job: the feeds it reads, and how to make it from its store and the extracts.
 _STREAMS = {
@@ -50,11 +52,14 @@ _STREAMS = {
 
 # Failures that the user can put right, and that need no stack trace.
 _EXPECTED_ERRORS = (
+    BrokenCsvError,
     FileExistsError,
     FileNotFoundError,
     PrimaryKeyError,
     ResumeError,
     SchemaError,
+    exports.ExportError,
+    sales_facts.UnbalancedFacts,
     views.StatementRefused,
 )
 
@@ -85,9 +90,58 @@ def _diagnose(shop: Snapshot, args: Namespace) -> DataFrame:
 
 def _sql(shop: Snapshot, args: Namespace) -> DataFrame:
     """Run one query on the stored typed tables, without their personal columns."""
-    stored = Warehouse(shop.spark, args.output).typed_tables(TABLES)
-    published = views.publish_views({s.name: rows for s, rows in stored.items()}, shop.dictionary)
-    return views.SqlGate(shop.spark, published).run(args.statement)
+    warehouse = Warehouse(shop.spark, args.output)
+    stored = warehouse.typed_tables(TABLES)
+    if args.clearance:
+        layers = {spec: warehouse.read_clean(spec) for spec in stored}
+        shown = clearance.publish_cleared_views(layers, shop.dictionary, args.clearance)
+    else:
+        shown = views.publish_views({s.name: rows for s, rows in stored.items()}, shop.dictionary)
+    return views.SqlGate(shop.spark, shown).run(args.statement)
+
+
+def _export(shop: Snapshot, args: Namespace) -> DataFrame:
+    """Export the business results again from the stored typed tables."""
+    results = exports.export_stored(Warehouse(shop.spark, args.output))
+    if not results:
+        raise FileNotFoundError("every result needs a table that has not been stored")
+    return exports.control_totals(results)
+
+
+def _facts(shop: Snapshot, args: Namespace) -> DataFrame:
+    """Publish the line-level sales table from the stored typed tables."""
+    return sales_facts.publish_sales_facts(Warehouse(shop.spark, args.output))
+
+
+def _changes(shop: Snapshot, args: Namespace) -> DataFrame:
+    """Publish the rows inserted, changed and deleted since an earlier state."""
+    old, new = Warehouse(shop.spark, args.since), Warehouse(shop.spark, args.output)
+    feeds = change_feed.publish_change_feed(old, new, f"{args.output}/change_feed")
+    kinds = stack_tables({spec.name: feed.select("change_type") for spec, feed in feeds.items()})
+    return kinds.groupBy(*kinds.columns).count().orderBy(*kinds.columns)
+
+
+def _erase(shop: Snapshot, args: Namespace) -> DataFrame:
+    """Erase the listed customers from every stored layer and run."""
+    listed = shop.spark.read.parquet(args.ids)
+    erasure.erase_customers(Warehouse(shop.spark, args.output), listed)
+    return listed.selectExpr("count(DISTINCT cliente_id) AS listed_customers")
+
+
+def _onboard(shop: Snapshot, args: Namespace) -> DataFrame:
+    """Store a folder of undeclared CSV tables with inferred types, and draft their dictionary."""
+    tables = onboard(shop.spark, shop.folder, args.output)
+    return stack_tables({name: table.describe() for name, table in tables.items()})
+
+
+def _rule(shop: Snapshot, args: Namespace) -> DataFrame:
+    """Store the rows that pass one rule alone, and those it rejects with their reasons."""
+    return trials.store_rule_sides(shop, args.label, f"{args.output}/rules/{args.label}")
+
+
+def _protect(shop: Snapshot, args: Namespace) -> DataFrame:
+    """Store the extracts with their sensitive columns redacted or hashed."""
+    return trials.store_protected(shop, f"{args.output}/protected")
 
 
 def _query(shop: Snapshot, args: Namespace) -> DataFrame:
@@ -98,23 +152,21 @@ def _query(shop: Snapshot, args: Namespace) -> DataFrame:
 
 
 def _load(shop: Snapshot, args: Namespace) -> DataFrame:
-    """Add one delivery of a table to its incremental store, and show that load's ledger."""
+    """Add one delivery to a typed table, and show that load's ledger."""
     spec = _TABLES[args.table]
     store = BatchStore(shop.spark, f"{args.output}/incremental/{spec.name}")
-    table = IncrementalTable(store, shop.chain(spec))
+    table = IncrementalTable(store, shop.chain(spec), args.protect_quarantine)
     table.load(args.load_no, shop.raw(spec))
+    table.publish(args.load_no, Warehouse(shop.spark, args.output).typed(spec))
     return table.ledger().where(f"load_no = {args.load_no}").orderBy("paso")
 
 
 def _merge(shop: Snapshot, args: Namespace) -> DataFrame:
-    """Merge delivered order files into a table that starts from the stored typed orders."""
-    folder = f"{args.output}/merged/{ORDERS.name}"
-    orders = MergedTable(StoredTable(shop.spark, f"{folder}/table"), shop.chain(ORDERS))
-    if not orders.table.exists():
-        orders.start(Warehouse(shop.spark, args.output).typed(ORDERS).read())
-    evidence = f"{folder}/evidence/{Run.at(shop.now).name}"
-    orders.merge(receive_updates(read_order_files(shop.spark, shop.folder), orders.chain, evidence))
-    return orders.read().groupBy("outcome").count().orderBy("outcome")
+    """Merge delivered order files into the typed order table."""
+    warehouse = Warehouse(shop.spark, args.output)
+    order_updates.merge_order_files(shop, warehouse)
+    outcomes = order_updates.merge_outcomes(warehouse.typed(ORDERS))
+    return outcomes.groupBy("outcome").count().orderBy("outcome")
 
 
 def _replay(shop: Snapshot, args: Namespace) -> DataFrame:
@@ -149,26 +201,35 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(handler=handler)
         return sub
 
-    reads, stores, timed, cleans = (ArgumentParser(add_help=False) for _ in range(4))
+    reads, stores, timed, cleans, rejects = (ArgumentParser(add_help=False) for _ in range(5))
     reads.add_argument("--input", required=True, help="folder of extracts and dictionary")
     stores.add_argument("--output", required=True, help="folder of stored layers")
     timed.add_argument("--now", type=datetime.fromisoformat, help="default: the clock")
     cleans.add_argument("--salt-file", type=Path, help="secret to mix into pseudonyms")
     cleans.add_argument("--strict-dates", action="store_true", help="reject garbled critical dates")
-    cleans.add_argument("--split-csv", action="store_true", help="no CSV cell has a line break")
-    parser.set_defaults(input="", now=None, salt_file=None, strict_dates=False, split_csv=False)
+    cleans.add_argument("--date-layout", action="append", help="also read e.g. dd/MM/yyyy")
+    rejects.add_argument("--protect-quarantine", action="store_true", help="pseudonymise rejects")
+    parser.set_defaults(input="", now=None, salt_file=None, strict_dates=False, date_layout=None)
     job = (reads, stores, timed, cleans)
 
-    run = command(_run, *job)
+    run = command(_run, *job, rejects)
     run.add_argument("--run-name", help="default: named after --now")
-    run.add_argument("--protect-quarantine", action="store_true", help="pseudonymise rejects too")
     run.add_argument("--csv", action="store_true", help="also write the clean layer as CSV")
     command(_report, stores)
     command(_catalog, reads, stores)
     command(_diagnose, reads, timed)
-    command(_sql, reads, stores).add_argument("statement")
+    sql = command(_sql, reads, stores)
+    sql.add_argument("statement")
+    sql.add_argument("--clearance", choices=LEVELS, help="filter by secrecy level instead")
+    command(_export, stores)
+    command(_facts, stores)
+    command(_changes, stores).add_argument("--since", required=True, help="earlier output folder")
+    command(_erase, stores).add_argument("ids", help="Parquet table with a cliente_id column")
+    command(_onboard, reads, stores)
+    command(_rule, *job).add_argument("label", choices=_RULES)
+    command(_protect, reads, stores, cleans)
     command(_query, reads, timed).add_argument("name", choices=ready_made_queries(), metavar="NAME")
-    load = command(_load, *job)
+    load = command(_load, *job, rejects)
     load.add_argument("table", choices=_TABLES)
     load.add_argument("load_no", type=int)
     command(_merge, *job)
@@ -194,7 +255,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session()
     now = args.now or datetime.now().replace(microsecond=0)
     salt = args.salt_file.read_text(encoding="utf-8").strip() if args.salt_file else ""
-    shop = Snapshot(spark, args.input, now, salt, args.strict_dates, args.split_csv)
+    shop = Snapshot(spark, args.input, now, salt, args.strict_dates, args.date_layout or ())
     try:
         result = args.handler(shop, args)
     except _EXPECTED_ERRORS as error:

@@ -1,19 +1,29 @@
 """The command line, run in the tests' own session."""
 
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 
 from siftmill.cli import main
+from siftmill.plans.quality_run import QualityRun
+from siftmill.plans.warehouse import Run, Warehouse
 from siftmill.registry import ready_made_queries
-from siftmill.shop import EVENTS
+from siftmill.shop import AS_OF, EVENTS, ORDERS, TABLES
+from siftmill.snapshot import Snapshot
+from siftmill.sources.dictionary import read_dictionary
+from siftmill.sources.tables import StoredTable
 from tests import odd_shop
 from tests.building import raw_rows
 
 
 @pytest.fixture
 def command(spark, odd, capsys):
-    def run(*arguments, status=0):
-        extracts = [] if arguments[0] == "report" else ["--input", odd.folder]
-        now = [] if arguments[0] in ("report", "catalog", "sql") else ["--now", "2025-01-15"]
+    def run(*arguments, status=0, folder=odd.folder):
+        stored_only = arguments[0] in ("report", "export", "facts", "changes", "erase")
+        timeless = stored_only or arguments[0] in ("catalog", "sql", "onboard", "protect")
+        extracts = [] if stored_only else ["--input", str(folder)]
+        now = [] if timeless else ["--now", "2025-01-15"]
         assert main([*map(str, arguments), *extracts, *now], spark) == status
         printed = capsys.readouterr()
         return printed.out + printed.err
@@ -27,8 +37,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == ready_made_queries().keys() and all(listed.values())
 
 
-def test_a_run_and_what_builds_on_it(command, tmp_path):
-    output = ("--output", tmp_path)
+def test_a_run_and_what_builds_on_it(spark, odd, command, tmp_path):
+    output = ("--output", tmp_path / "output")
     assert "DETALLE_PEDIDOS" in command("run", *output, "--run-name", "nightly")
     assert "nightly" in command("report", *output)
     assert "cliente_id" in command("sql", "SELECT * FROM clientes", *output)
@@ -36,6 +46,77 @@ def test_a_run_and_what_builds_on_it(command, tmp_path):
     assert "later_copy" in command("replay", *output, "--run-name", "nightly")
     assert "inserted" in command("merge", *output)
 
+    updated = """SELECT pedido_id, new.total_neto FROM upsert_order_updates new
+        JOIN clean_orders old USING (pedido_id) WHERE new.total_neto <> old.total_neto"""
+    order, total = odd.rows(updated, "upsert_order_updates")[0]
+    lookup = f"SELECT total_neto FROM pedidos WHERE pedido_id = '{order}'"
+    assert str(total) in command("sql", lookup, *output)
+    command("export", *output, "--save", tmp_path / "totals")
+    exported = spark.read.parquet(f"{tmp_path}/totals").where("result_name LIKE 'q2%'")
+    revenue = "SELECT sum(total_neto)::DOUBLE FROM orders_by_stage WHERE stage_no = 3"
+    assert exported.select("measure_total").collect() == odd.rows(revenue, "orders_by_stage")
+
+    assert "net_amount" in command("facts", *output)
+    assert "insert" in command("changes", *output, "--since", tmp_path / "nothing")
+    cleared = ("sql", "SELECT email FROM clientes", *output, "--clearance")
+    assert "email" in command(*cleared, "restringido")
+    assert "published views" in command(*cleared, "público", status=1)
+
+
+def test_a_run_takes_one_table_with_other_dates_and_no_dictionary(spark, command, tmp_path, caplog):
+    days = [{"fecha_pedido": day} for day in ("03/02/1999", "03/02/2099")]
+    odd_shop.write_table(tmp_path / "pedidos.parquet", "pedidos", raw_rows(ORDERS, days))
+    run = ("run", "--output", tmp_path / "output")
+    command(*run, "--date-layout", "dd/MM/yyyy", folder=tmp_path)
+    stored = Warehouse(spark, f"{tmp_path}/output").typed_tables(TABLES)
+    assert list(stored) == [ORDERS]
+    assert stored[ORDERS].select("fecha_pedido").collect() == [(date(1999, 2, 3),)]
+    for notice in ("eventos has not arrived", "pedidos has no retention", "it lacks clientes"):
+        assert notice in caplog.text
+    assert len(list(tmp_path.glob("output/results/*.csv"))) == 3
+    assert "none of the extracts" in command(*run, folder=tmp_path / "output", status=1)
+
+
+def test_a_resume_with_other_settings_is_refused(spark, odd, command, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    QualityRun(Snapshot(spark, odd.folder), warehouse, Run.at(AS_OF)).start_attempt()
+    assert "strict dates" in command("run", "--output", tmp_path, "--strict-dates", status=1)
+
+
+def test_undeclared_tables_are_onboarded_once(spark, command, tmp_path):
+    (tmp_path / "stores.csv").write_text("city,code,size,open\nAlta,7,1.5,true\nAlta,8,NA,false\n")
+    (tmp_path / "visits.csv").write_text("code\n7\n7\n")
+    for _ in range(2):
+        assert "bigint" in command("onboard", "--output", tmp_path / "output", folder=tmp_path)
+    stores = StoredTable(spark, f"{tmp_path}/output/inferred/stores").read()
+    assert sorted(stores.collect()) == [("Alta", 7, 1.5, True), ("Alta", 8, None, False)]
+    draft = read_dictionary(spark, f"{tmp_path}/output/drafts").orderBy("fila")
+    assert draft.select("tabla", "columna", "tipo_dato", "constraint_tipo").collect() == [
+        ("stores", "city", "string", None),
+        ("stores", "code", "bigint", "PK"),
+        ("stores", "size", "double", None),
+        ("stores", "open", "boolean", None),
+        ("visits", "code", "bigint", None),
+    ]
+
+
+@pytest.mark.parametrize("label", ["R1", "R6"])
+def test_one_rule_puts_every_raw_row_on_exactly_one_side(spark, odd, command, tmp_path, label):
+    assert "rejected_rows" in command("rule", label, "--output", tmp_path)
+    for spec in TABLES:
+        sides = tmp_path / "rules" / label / spec.name
+        passing, rejected = (pq.read_table(sides / side) for side in ("passing", "rejected"))
+        stored = passing["fila"].to_pylist() + rejected["fila"].to_pylist()
+        assert sorted(zip(stored)) == odd.rows(f"SELECT fila FROM {spec.name} ORDER BY fila")
+        assert all(rejected["motivo_error"].to_pylist())
+
+
+def test_protected_tables_keep_their_rows(odd, command, tmp_path):
+    command("protect", "--output", tmp_path)
+    customers = pq.read_table(tmp_path / "protected/clientes")
+    assert [(len(customers),)] == odd.rows("SELECT count(*) FROM clientes")
+    assert set(customers["telefono"].to_pylist()) == {"REDACTED", None}
+
 
 def test_jobs_that_need_no_run(command, tmp_path):
     output = ("--output", tmp_path / "output")
