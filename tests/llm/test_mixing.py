@@ -1,5 +1,6 @@
 """Source targets, the golden-ratio schedule and its blocks."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -45,7 +46,7 @@ def test_sample_mix_meets_its_targets_without_python(spark, corpus_folder, corpu
     }
     assert_meets_targets(rows, {doc_id: row["source"] for doc_id, row in corpus.items()})
     plan = usage._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
 def test_odd_rows_are_mixed_and_reruns_agree(cluster_like):

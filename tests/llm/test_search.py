@@ -21,14 +21,15 @@ def ranked(asking, rows, k, measure, sign) -> list[tuple]:
     """Each query's ``k`` best rows: the smallest measures for sign 1, the largest for -1."""
     found = []
     for query_id, query in asking:
-        scored = [(sign * measure(query, row), vec_id) for vec_id, row in rows if vec_id != query_id]
+        scored = [(sign * measure(query, row), other) for other, row in rows if other != query_id]
         best = enumerate(sorted(scored)[:k], start=1)
         found += [(query_id, rank, vec_id, sign * score) for rank, (score, vec_id) in best]
     return found
 
 
 def recall(found, exact) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
+    pairs = {(row[0], row[2]) for row in found}
+    return sum((row[0], row[2]) in pairs for row in exact) / len(exact)
 
 
 def test_sample_inner_products_equal_their_statement(spark, corpus_folder):
@@ -54,8 +55,8 @@ def test_sparse_rows_with_many_ties_are_ranked_exactly_across_blocks(cluster_lik
 
 
 def test_exact_search_on_odd_vectors(spark):
-    usable = [(1, [1.0, -0.001]), (2, [0.0, 0.0]), (3, []), (4, [0.5]), (4, [0.5]), (5, [1e15, 1e9])]
-    usable += [(6, [1e15, 0.0])]
+    usable = [(1, [1.0, -0.001]), (2, [0.0, 0.0]), (3, []), (4, [0.5]), (4, [0.5])]
+    usable += [(5, [1e15, 1e9]), (6, [1e15, 0.0])]
     rows = quantize(embeddings(spark, usable + UNUSABLE))
 
     def inner(query: list, row: list) -> int:
