@@ -12,7 +12,7 @@ from siftmill.operators.frames import stack_tables
 from siftmill.quality.chain import RuleChain
 from siftmill.quality.screening import Screened
 from siftmill.schema import TableSpec
-from siftmill.session import concurrently, once_each
+from siftmill.session import concurrently, once_each, side_by_side
 from siftmill.shop import AS_OF, TABLES
 from siftmill.sources.conform import standardize_dates
 from siftmill.sources.csv_files import open_all
@@ -72,13 +72,18 @@ class Snapshot:
         days = self.dictionary.policy(spec.name).retention_days if spec.dating_column else None
         return RuleChain(spec, self.now, days, self.salt, self.strict_dates)
 
+    def _open(self, spec: TableSpec) -> list:
+        """The raw table and its chain. Each costs a job, so they are fetched side by side."""
+        return side_by_side(self.spark, lambda: self.raw(spec), lambda: self.chain(spec))
+
     def screened(self, spec: TableSpec) -> Screened:
         """Every row with the chain's verdict."""
-        return self.chain(spec).screen(self.raw(spec))
+        raw, chain = self._open(spec)
+        return chain.screen(raw)
 
     def clean(self, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
         """The typed clean table, optionally with the loader's columns named in ``keep``."""
-        raw, chain = self.raw(spec), self.chain(spec)
+        raw, chain = self._open(spec)
         return chain.typed(chain.survivors(raw), keep)
 
     def clean_tables(self, *specs: TableSpec) -> list[DataFrame]:

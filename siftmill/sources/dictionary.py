@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions import cells
+from siftmill.functions.quoting import literal, literals
 from siftmill.schema import ARRIVAL_ORDER, TableSpec
 from siftmill.sources.extracts import read_in_order
 
@@ -64,16 +65,17 @@ class DataDictionary:
 
         All other lines of such a table become one more row, since its first line may be among them.
         """
-        declared = sorted({name for spec in specs for name in spec.columns})
-        lines = table.where(F.col("tabla").isin([spec.name for spec in specs]))
-        lines = lines.withColumn("level", F.expr(secrecy_level("clasificacion")))
-        column = F.when(F.col("columna").isin(declared), F.col("columna"))
-        reduced = lines.groupBy("tabla", column).agg(
-            F.min_by(F.struct(*lines.columns), ARRIVAL_ORDER).alias("first"),
-            F.bool_or(F.upper("es_pii") == PERSONAL).alias("is_personal"),
-            F.max("level").alias("highest_level"),
-        )
-        return cls(reduced.select("first.*", "is_personal", "highest_level").collect())
+        declared = literals(sorted({name for spec in specs for name in spec.columns}))
+        summary = f"""struct(
+            min_by(struct(*), {ARRIVAL_ORDER}) AS first,
+            bool_or(upper(es_pii) = {literal(PERSONAL)}) AS is_personal,
+            max({secrecy_level("clasificacion")}) AS highest_level,
+            min_by({secrecy_level("clasificacion")}, {ARRIVAL_ORDER}) AS level) AS summary"""
+        # The lines of a few hand-kept tables are not worth a shuffle.
+        lines = table.where(f"tabla IN ({literals(spec.name for spec in specs)})").coalesce(1)
+        by_column = lines.groupBy("tabla", F.expr(f"IF(columna IN ({declared}), columna, NULL)"))
+        reduced = by_column.agg(F.expr(summary))
+        return cls(reduced.selectExpr("summary.first.*", "summary.* EXCEPT (first)").collect())
 
     def policy(self, table: str) -> Policy:
         """A table's policy is that of its first line, whatever later lines say."""

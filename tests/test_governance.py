@@ -8,7 +8,7 @@ from pyspark.logger import PySparkLogger
 from siftmill.governance import catalog, protection, retention, views
 from siftmill.shop import AS_OF, CUSTOMERS, ORDERS, PRODUCTS
 from siftmill.snapshot import Snapshot
-from siftmill.sources.dictionary import Policy, read_dictionary
+from siftmill.sources.dictionary import DataDictionary, Policy, read_dictionary
 from tests.building import column, raw_table
 
 
@@ -115,3 +115,19 @@ def test_cells_expire_by_the_date_that_the_row_had_before_blanking(spark):
     assert blanked.columns == raw.columns
     assert column(blanked, "fecha_pedido") == [None, None, "ayer"]
     assert column(blanked, "canal") == ["web", None, "web"]
+
+
+def test_a_huge_dictionary_is_reduced_to_the_columns_in_use(spark):
+    lines = spark.range(1_200_000).selectExpr(
+        "id AS fila",
+        "IF(id % 100 = 7, 'clientes', concat('table', id)) AS tabla",
+        "IF(id % 1000 = 107, 'email', concat('column', id)) AS columna",
+        "IF(id = 1199107, 'sí', 'No') AS es_pii",
+        "int(id) AS retencion_dias",
+        "IF(id = 5107, ' Confidencial', 'público') AS clasificacion",
+    )
+    dictionary = DataDictionary.load(lines, [CUSTOMERS])
+    assert len(dictionary.entries("clientes")) == 2
+    assert dictionary.policy("clientes") == Policy(7, "público")
+    assert dictionary.personal_columns("clientes") == {"email"}
+    assert [dictionary.level("clientes", name) for name in ("email", "ciudad")] == [3, 4]
