@@ -1,7 +1,8 @@
 """Ready-made quality queries over a folder of extracts.
 
 The ``rule_`` queries try one rule alone on every raw row and list what it rejects. To get a
-rule's passing rows and reasons as well, use :func:`apply_alone`.
+rule's passing rows and reasons as well, use :func:`apply_alone`, or the ``rule`` command to store
+both sides.
 """
 
 from __future__ import annotations
