@@ -1,8 +1,8 @@
 WITH usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS point
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
-      AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ),
 measured AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_distance(q.point, c.point) AS score
