@@ -52,7 +52,7 @@ class KeyHistory:
         number = len(self.store.committed()) + 1
         keys = self._keys_of(delivery)
         known = stage(join_null_safe(self.nearby(delivery), keys, ["row_key"], "left_semi"))
-        new = join_null_safe(keys, known, ["row_key"], "left_anti").distinct()
+        new = join_null_safe(keys, known, ["row_key"], "left_anti")
         absorbed = [n for n in live_segments(number - 1) if n > number - _deliveries_in(number)]
         segment = new.unionByName(self._read(absorbed)).orderBy("block", "row_key")
         overwrite_parquet(segment, self._path(number))
@@ -67,7 +67,7 @@ class KeyHistory:
         return history.where(_any_of(tests or ["false"]))
 
     def _keys_of(self, delivery: DataFrame) -> DataFrame:
-        keys = delivery.selectExpr(f"{identifier(self.key)} AS row_key")
+        keys = delivery.selectExpr(f"{identifier(self.key)} AS row_key").distinct()
         return keys.selectExpr("row_key", f"{_BLOCK} AS block")
 
     def _path(self, segment: int) -> str:

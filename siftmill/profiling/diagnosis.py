@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from siftmill.functions.quoting import literal
-from siftmill.operators.frames import union_all
-from siftmill.operators.keys import key_health
+from siftmill.functions.quoting import identifier, literal
+from siftmill.operators.frames import stack_tables, unfurl, union_all
 from siftmill.profiling import checks
 from siftmill.schema import Link, TableSpec
 from siftmill.session import concurrently
@@ -33,23 +33,39 @@ def link_report(shop: Snapshot, links: Sequence[Link] = LINKS) -> DataFrame:
 def diagnose(
     shop: Snapshot, specs: Sequence[TableSpec] = TABLES, links: Sequence[Link] = LINKS
 ) -> DataFrame:
-    """The number of findings per check, table and column, zeros included. Changes nothing."""
+    """The number of findings per check, table and column, zeros included. Changes nothing.
+
+    A link is checked along with its parent table.
+    """
 
     def table_counts(spec: TableSpec) -> DataFrame:
-        raw = shop.raw(spec)
         probes = [
             *checks.missing_cells(spec),
             *checks.numeric_anomalies(spec),
             *checks.chronology(spec, shop.now),
             *checks.money_incoherence(spec),
         ]
-        duplicates = key_health(raw, spec.key).selectExpr(
-            "'duplicate_key'", literal(spec.key), "surplus_rows"
-        )
-        return checks.count_findings(raw, probes).union(duplicates)
+        incoming = [link for link in links if link.parent is spec]
+        found = stack_tables({spec.name: checks.count_findings(shop.raw(spec), probes)})
+        return _key_findings(shop, spec, incoming).unionByName(found)
+
+    return union_all(concurrently(shop.spark, table_counts, specs))
+
+
+def _key_findings(shop: Snapshot, spec: TableSpec, incoming: Sequence[Link]) -> DataFrame:
+    """A table's surplus rows and the orphans of each link to it, from one shuffle on its key."""
+
+    def finding(check: str, table: TableSpec, column: str, amount: str) -> dict[str, str]:
+        names = {"check_name": check, "tabla": table.name, "columna": column}
+        counted = {"findings": f"coalesce(sum({amount}), 0)"}
+        return {name: literal(text) for name, text in names.items()} | counted
 
-    counts = shop.per_table(table_counts, specs).selectExpr("check_name", "* EXCEPT (check_name)")
-    if not links:
-        return counts
-    orphans = link_report(shop, links)
-    return counts.union(orphans.selectExpr("'orphan'", "child_table", "fk_column", "orphan_rows"))
+    uses = [shop.raw(spec).selectExpr(f"{identifier(spec.key)} AS key", "0 AS side")]
+    findings = [finding("duplicate_key", spec, spec.key, "greatest(uses_0 - 1, 0)")]
+    for side, link in enumerate(incoming, start=1):
+        keys = shop.raw(link.child).selectExpr(f"{identifier(link.column)} AS key", f"{side} side")
+        uses.append(keys.dropna() if link.optional else keys)
+        orphans = f"IF(key IS NULL OR uses_0 = 0, uses_{side}, 0)"
+        findings.append(finding("orphan", link.child, link.column, orphans))
+    counts = (F.expr(f"count_if(side = {side}) AS uses_{side}") for side in range(len(uses)))
+    return unfurl(union_all(uses).groupBy("key").agg(*counts), keep=[], each=findings)
