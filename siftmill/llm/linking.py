@@ -1,13 +1,14 @@
 """From colliding sketches to classes of similar items, without listing the pairs of a bucket.
 
-Two items are linked if they share a bucket and ``common / (size_a + size_b - common)`` reaches the
-threshold. The classes are exactly the connected components of those links, whatever the buckets'
-sizes. Three things keep the work near linear:
+Two items are similar if ``common / (size_a + size_b - common)`` reaches the threshold. Every
+similar pair that shares a bucket ends up in one class, whatever the bucket's size, and only
+similar pairs are ever linked. Three things keep the work near linear:
 
 * A bucket's members are compared with a few pivots at a time, and only across classes. A bucket
   is finished once it holds a single class, so a flood of near copies costs one comparison each.
-* An item whose shingles are too rare in other classes cannot be linked again, and leaves its
-  buckets. That empties buckets that a widespread passage has crowded with unlike items.
+* Items that the first pivot leaves undecided move to new buckets, one for each of their rarest
+  shingles. That is the exact prefix filter of Xiao et al. (2008). It scatters unlike items that a
+  widespread passage, or a common original, has crowded together.
 * Every join on a bucket, pivot or shingle is salted.
 """
 
@@ -83,15 +84,14 @@ def similarity_classes(
     while True:
         eligible = members.where("may_pivot")
         pivots = settle(top_per_group(eligible, ["bucket"], "reach DESC, item", width, "place"))
-        pairs = settle(_pairs(members, pivots, share))
-        links.append(settle(_verified(pairs, shingles, overlap, share)))
+        links.append(settle(_verified(_pairs(members, pivots, share), shingles, overlap, share)))
         labels = components(union_all(links)).toDF("item", "label")
 
-        rest = members.join(pivots, ["item", "bucket"], "anti").drop("label")
-        rest = rest.join(labels, "item", "left").withColumn("label", F.coalesce("label", "item"))
-        members = settle(_undecided(rest, share))
+        rest = members.join(broadcast_if_small(pivots), ["item", "bucket"], "anti").drop("label")
+        rest = rest.join(broadcast_if_small(labels), "item", "left")
+        members = settle(_undecided(rest.withColumn("label", F.coalesce("label", "item")), share))
         if width == 1 and not members.isEmpty():
-            members = settle(_undecided(_with_shared_counts(members, shingles), share))
+            members = settle(_undecided(_by_rarest_shingles(members, shingles), share))
         if members.isEmpty():
             return labels
         width = min(width * _PIVOT_GROWTH, _MOST_PIVOTS)
@@ -166,11 +166,20 @@ def _undecided(members: DataFrame, share: float) -> DataFrame:
     )
 
 
-def _with_shared_counts(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Set ``shared`` to the number of an item's shingles that occur in another undecided class."""
-    items = broadcast_if_small(settle(members.select("item", "label").distinct()))
-    uses = shingles.join(items, "item").selectExpr("item", "label", "explode(shingles) AS shingle")
-    summary = {"mixed": "min(label) <> max(label)"}
-    shared = GroupSummary.of(uses, ["shingle"], summary, "item", having="mixed").attach(uses)
-    counts = settle(shared.groupBy("item").agg(F.count("*").alias("shared")))
-    return members.drop("shared").join(counts, "item")
+def _by_rarest_shingles(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The same items as members of one bucket per shingle that another class has too.
+
+    Two items are compared at the rarest shingle they have in common, where only the commoner ones
+    can be ``shared`` as well. Past an item's first few shingles, those are too few.
+    """
+    items = members.select("item", "size", "reach", "label").distinct()
+    uses = shingles.join(broadcast_if_small(items, members.count()), "item")
+    uses = uses.selectExpr("explode(shingles) AS bucket", "* EXCEPT (shingles)")
+    summary = {"mixed": "min(label) <> max(label)", "uses": "count(*)"}
+    commoner = "count(*) OVER (PARTITION BY item ORDER BY uses DESC, bucket)"
+    return (
+        GroupSummary.of(uses, ["bucket"], summary, "item", having="mixed")
+        .attach(uses)
+        .selectExpr("* EXCEPT (mixed, uses)", f"{commoner} AS shared")
+        .distinct()
+    )
