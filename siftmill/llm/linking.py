@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from siftmill.llm.arrays import from_lists
 from siftmill.llm.components import components
-from siftmill.llm.tables import broadcast_if_small, map_batches, settle
+from siftmill.llm.tables import attach_to_few, broadcast_if_small, map_batches, settle
 from siftmill.operators.frames import union_all
 from siftmill.operators.joins import GroupSummary, lookup
 from siftmill.operators.ordering import top_per_group
@@ -73,13 +73,14 @@ def similarity_classes(
 ) -> DataFrame:
     """Give each ``item`` that is linked to another the ``label`` of its class.
 
-    ``sketches`` is a stored table with one row per ``item``: its ``size`` in shingles and its
-    ``buckets``. ``shingles_of`` takes a table of items and returns ``item`` and ``shingles``; it
-    is asked only for items that collide.
+    ``sketches`` is a stored table of each ``item``, its ``size`` in shingles, its ``buckets`` and
+    the ``doc_key`` of a document that has it; copies may repeat an item. ``shingles_of`` gets one
+    such row for each item that collides, and returns ``item`` and ``shingles``.
     """
     share = threshold / (1 + threshold)
     members = settle(_colliding(sketches))
-    shingles = settle(shingles_of(members.select("item")).dropDuplicates(["item"]))
+    homes = top_per_group(sketches.drop("buckets"), ["item"], "doc_key", 1, "copy")
+    shingles = settle(shingles_of(homes.join(members, "item", "semi")).dropDuplicates(["item"]))
     links, width = [], 1
     while True:
         eligible = members.where("may_pivot")
@@ -91,7 +92,7 @@ def similarity_classes(
         rest = rest.join(broadcast_if_small(labels), "item", "left")
         members = settle(_undecided(rest.withColumn("label", F.coalesce("label", "item")), share))
         if width == 1 and not members.isEmpty():
-            members = settle(_undecided(_by_rarest_shingles(members, shingles), share))
+            members = settle(_undecided(settle(_by_prefix(members, shingles, threshold)), share))
         if members.isEmpty():
             return labels
         width = min(width * _PIVOT_GROWTH, _MOST_PIVOTS)
@@ -104,9 +105,10 @@ def _colliding(sketches: DataFrame) -> DataFrame:
     greatest ``reach`` lies in the fullest buckets, as an original does among its edited copies.
     """
     members = sketches.select(F.explode("buckets").alias("bucket"), "item", "size")
-    crowds = GroupSummary.of(members, ["bucket"], {"crowd": "count(*)"}, "item", "crowd > 1")
-    return crowds.attach(members).selectExpr(
-        "* EXCEPT (crowd)",
+    summary = {"crowd": "count(*)", "mixed": "min(item) <> max(item)"}
+    crowds = GroupSummary.of(members, ["bucket"], summary, "item", having="mixed")
+    return attach_to_few(crowds, members).selectExpr(
+        "* EXCEPT (crowd, mixed)",
         "size AS shared",
         "sum(crowd) OVER (PARTITION BY item) AS reach",
         "item AS label",
@@ -151,7 +153,6 @@ def _undecided(members: DataFrame, share: float) -> DataFrame:
 
     Pivots come from outside a bucket's leading class, so a few outsiders are done with quickly.
     """
-    members = members.where(f"shared >= {share}D * (size + shared) - {_ROUNDING}")
     summary = {
         "mixed": "min(label) <> max(label)",
         "leader": "max_by(label, reach)",
@@ -166,8 +167,8 @@ def _undecided(members: DataFrame, share: float) -> DataFrame:
     )
 
 
-def _by_rarest_shingles(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The same items as members of one bucket per shingle that another class has too.
+def _by_prefix(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """The same items in a bucket for each of their rarest shingles that another class has too.
 
     Two items are compared at the rarest shingle they have in common, where only the commoner ones
     can be ``shared`` as well. Past an item's first few shingles, those are too few.
@@ -181,5 +182,6 @@ def _by_rarest_shingles(members: DataFrame, shingles: DataFrame) -> DataFrame:
         GroupSummary.of(uses, ["bucket"], summary, "item", having="mixed")
         .attach(uses)
         .selectExpr("* EXCEPT (mixed, uses)", f"{commoner} AS shared")
+        .where(f"shared >= {threshold}D * size - {_ROUNDING}")
         .distinct()
     )

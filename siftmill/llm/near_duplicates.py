@@ -31,7 +31,6 @@ from siftmill.llm.tables import (
 )
 from siftmill.llm.texts import Words, slabs
 from siftmill.operators.joins import GroupSummary, lookup
-from siftmill.operators.ordering import top_per_group
 
 
 def duplicate_classes(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
@@ -87,17 +86,15 @@ def _occurrences(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _verdicts(docs: DataFrame, banding: Banding) -> DataFrame:
-    """Copies share an ``item``, the hash of their words, and are sketched and linked as one."""
+    """Copies share an ``item``, the hash of their words, and are linked as one."""
     texts = keyed_texts(docs)
     sketches = settle(_sketch(texts, banding).withColumn("row", F.monotonically_increasing_id()))
-    distinct = top_per_group(sketches, ["item"], "doc_key", 1, "copy")
-    items = settle(distinct.select("item", "size", "buckets", "doc_key"))
 
     def shingles_of(wanted: DataFrame) -> DataFrame:
-        homes = settle(items.join(wanted, "item", "semi").select("doc_key", "item"))
+        homes = settle(wanted.select("doc_key", "item"))
         return _shingle(texts.join(broadcast_if_small(homes), "doc_key"), banding)
 
-    labels = similarity_classes(items, shingles_of, aligned_length, banding.threshold)
+    labels = similarity_classes(sketches, shingles_of, aligned_length, banding.threshold)
     rows = sketches.select("item", "doc_key", "doc_id", "row")
     rows = lookup(rows, labels, ["item"], "left", stored=True)
     rows = rows.withColumn("label", F.coalesce("label", "item"))

@@ -6,7 +6,8 @@ shingles, and linked into components. A component stays only in its earliest doc
 A passage pasted into the middle of a paragraph does not make that paragraph similar to any other.
 So each window of ``min_words`` words gets one more band: its smallest hash, the *anchor*. Equal
 windows always collide there. Neighbouring windows mostly share their anchor and travel as one
-*stretch*; windows are compared singly only where the stretches of an anchor differ.
+*stretch*. A stretch's later copies go whole; the windows of its first copy are compared singly,
+and only if other stretches have the same anchor.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from siftmill.llm import arrays
 from siftmill.llm.linking import Banding, similarity_classes
 from siftmill.llm.tables import (
+    attach_to_few,
     broadcast_if_small,
     doc_id,
     doc_key,
@@ -30,9 +32,7 @@ from siftmill.llm.tables import (
     valid_text,
 )
 from siftmill.llm.texts import Words, slabs
-from siftmill.operators.frames import union_all
 from siftmill.operators.joins import GroupSummary, lookup
-from siftmill.operators.ordering import top_per_group
 
 # A run of a document's words, and the hash of those words.
 _RUN = "doc_key bigint, doc_id bigint, start int, end int, item bigint"
@@ -50,17 +50,21 @@ def remove_repeats(
 
     Returns one row per document: ``doc_id``, ``removed_words``, the ``removed`` spans (``start``
     and exclusive ``end`` in code points) and the remaining ``text``. A null or empty text stays as
-    it is, and a very long one is searched whole. A null ``doc_id`` sorts last, and a hash of the
-    text breaks ties. Rows equal in id and text are one document and get the same result. An empty
-    table gives no rows; other columns are ignored.
+    it is, and a very long one is searched whole. Null ids sort last, by a hash of their text. Rows
+    that share an id count as one document, and repeated rows get the same result. An empty table
+    gives no rows; other columns are ignored.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = keyed_texts(docs)
     units = settle(_sketch(texts, min_words, banding))
     paragraphs = _paragraph_classes(units.where("anchor IS NULL"), texts, banding)
-    passages = _verbatim_runs(units.where("anchor IS NOT NULL"), texts, min_words)
-    removals = settle(_merged(_later_copies(settle(union_all([paragraphs, passages])))))
+    colliding = _colliding_stretches(units.where("anchor IS NOT NULL"))
+    runs = settle(paragraphs.withColumn("varies", F.lit(False)).unionByName(colliding))
+    runs = settle(_marked_later(runs).where("is_later OR varies").drop("doc_id", "item"))
+    windows = settle(_windows(_with_spans(texts, runs.where("NOT is_later")), min_words))
+    marked = runs.unionByName(_marked_later(windows), allowMissingColumns=True)
+    removals = settle(_merged(marked.where("is_later").select("doc_key", "start", "end")))
     return _cut(_with_spans(docs.select(doc_key(), doc_id(), valid_text()), removals, "left"))
 
 
@@ -146,8 +150,7 @@ def _locate(slab: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _paragraph_classes(paragraphs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """The paragraphs as runs, with one ``item`` for all those of a component."""
-    items = settle(top_per_group(paragraphs, ["item"], "doc_key, start", 1, "copy"))
+    """The paragraphs as runs, with one ``item``, unlike any stretch's, for each component."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for slab in slabs(batches):
@@ -157,24 +160,28 @@ def _paragraph_classes(paragraphs: DataFrame, texts: DataFrame, banding: Banding
             yield [arrays.signed(words.hash(starts, ends)), lists]
 
     def shingles_of(wanted: DataFrame) -> DataFrame:
-        homes = settle(items.join(wanted, "item", "semi").select("doc_key", "start", "end"))
+        homes = settle(wanted.select("doc_key", "start", "end"))
         located = _with_spans(texts, homes)
         return map_batches(located, shingle, "item bigint, shingles array<bigint>")
 
     def common(first: np.ndarray, second: np.ndarray, _needed: int) -> int:
         return len(np.intersect1d(first, second, assume_unique=True))
 
-    labels = similarity_classes(items, shingles_of, common, banding.threshold)
+    labels = similarity_classes(paragraphs, shingles_of, common, banding.threshold)
     labelled = lookup(paragraphs.select(*_RUN_COLUMNS), labels, ["item"], "left", stored=True)
-    return labelled.withColumn("item", F.coalesce("label", "item")).drop("label")
+    return labelled.withColumn("item", F.xxhash64(F.coalesce("label", "item"))).drop("label")
 
 
-def _verbatim_runs(units: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """The stretches of anchors that several documents have: whole if all agree, else by window."""
+def _colliding_stretches(units: DataFrame) -> DataFrame:
+    """The stretches of anchors that several documents have, and whether their text ``varies``."""
     units = units.select(*_RUN_COLUMNS, "anchor")
-    summary = {"spread": "min(doc_key) <> max(doc_key)", "alike": "min(item) = max(item)"}
+    summary = {"spread": "min(doc_key) <> max(doc_key)", "varies": "min(item) <> max(item)"}
     anchors = GroupSummary.of(units, ["anchor"], summary, "doc_key", having="spread")
-    colliding = settle(anchors.attach(units))
+    return attach_to_few(anchors, units).select(*_RUN_COLUMNS, "varies")
+
+
+def _windows(located: DataFrame, window: int) -> DataFrame:
+    """Every run of ``window`` words within the documents' ``spans``."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for slab in slabs(batches):
@@ -182,15 +189,16 @@ def _verbatim_runs(units: DataFrame, texts: DataFrame, window: int) -> DataFrame
             starts = arrays.ranges(starts, ends - starts - window + 1)
             yield _describe(slab, words, starts, starts + window)
 
-    differing = map_batches(_with_spans(texts, colliding.where("NOT alike")), windows, _RUN)
-    return colliding.where("alike").select(*_RUN_COLUMNS).unionByName(differing)
+    return map_batches(located, windows, _RUN)
 
 
-def _later_copies(runs: DataFrame) -> DataFrame:
-    """The runs whose ``item`` an earlier document has."""
-    summary = {"first": "min(struct(doc_id IS NULL, doc_id, doc_key))", "copies": "count(*)"}
-    repeated = GroupSummary.of(runs, ["item"], summary, "doc_key", having="copies > 1")
-    return repeated.attach(runs).where("doc_key <> first.doc_key").select("doc_key", "start", "end")
+def _marked_later(runs: DataFrame) -> DataFrame:
+    """Add ``is_later``: whether an earlier document has the run's ``item``."""
+    turn = f"coalesce(doc_id, {2**63 - 1} - (doc_key >>> 8))"
+    summary = {"first": f"min({turn})", "last": f"max({turn})"}
+    repeated = GroupSummary.of(runs, ["item"], summary, "doc_key", having="first < last")
+    is_later = f"coalesce({turn} > first, false) AS is_later"
+    return repeated.attach(runs, "left").selectExpr("* EXCEPT (first, last)", is_later)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ are shuffled only where the decisions are too many to broadcast.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siftmill.operators.joins import GroupSummary, split_by_filter
 from siftmill.operators.ordering import top_per_group
 from siftmill.session import stage
 
@@ -44,6 +46,16 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def attach_to_few(summary: GroupSummary, rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` of the groups in ``summary``, with its aggregates.
+
+    Meant for a summary that has kept few groups: a filter drops most others before the shuffle.
+    """
+    summary = replace(summary, per_lane=settle(summary.per_lane))
+    suspects, _ = split_by_filter(rows, summary.per_lane, summary.keys)
+    return summary.attach(suspects.distinct())
+
+
 def valid_text() -> Column:
     """The ``text`` column, with U+FFFD in place of any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
