@@ -12,8 +12,9 @@ import re
 import sys
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,7 +42,7 @@ def _unescaped_lines(
     escape = next(escapes, None)
     while escape:
         read = text.rfind("\n", 0, escape.start()) + 1
-        parts, outer, inner = [], [read], [0]
+        parts, outer, inner = [], array("q", [read]), array("q", [0])
         while escape and text.count("\n", read, escape.start()) <= 1:
             parts.append(text[read : escape.start()] + replace(escape[0]))
             read = escape.end()
@@ -52,7 +53,9 @@ def _unescaped_lines(
         yield "".join(parts) + text[read:end], partial(_between_escapes, inner, outer)
 
 
-def _between_escapes(inner: list[int], outer: list[int], start: int, end: int) -> tuple[int, int]:
+def _between_escapes(
+    inner: Sequence[int], outer: Sequence[int], start: int, end: int
+) -> tuple[int, int]:
     def shifted(position: int) -> int:
         last = bisect_right(inner, position) - 1
         return outer[last] + position - inner[last]
@@ -69,10 +72,11 @@ def _unicode_character(escape: str) -> str:
         digits = escape.strip("\\&#;{}uUxX")
         code = int(digits, 10 if escape[2].isdigit() and escape[0] == "&" else 16)
         return chr(code) if code <= sys.maxunicode else "\ufffd"
+    if unicodedata.category(escape[0]) in ("Cc", "Cf"):
+        return ""
     if len(escape) > 1:
         return escape.encode("latin-1").decode()
-    invisible = unicodedata.category(escape) in ("Cc", "Cf")
-    return "" if invisible else unicodedata.normalize("NFKC", escape)
+    return unicodedata.normalize("NFKC", escape)
 
 
 def _scaled(origin: int, characters: int, octets: int, start: int, end: int) -> tuple[int, int]:
@@ -134,7 +138,7 @@ _UNICODE_DISGUISES = (
     r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}",
     r"&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};",
     # The zero bytes of UTF-16, characters without width, and full-width ASCII.
-    "[\\x00\u200b-\u200d\u2060\ufeff\uff01-\uff5e]",
+    "\\x00+|[\u200b-\u200d\u2060\ufeff\uff01-\uff5e]",
     # The last two kinds as UTF-8 bytes.
     "\xe2[\x80\x81][\x80-\xbf]|\xef[\xbb-\xbd][\x80-\xbf]",
 )
