@@ -131,9 +131,11 @@ def _pairs(members: DataFrame, pivots: DataFrame, share: float) -> DataFrame:
 def _verified(pairs: DataFrame, shingles: DataFrame, overlap: Overlap, share: float) -> DataFrame:
     """The pairs that reach the threshold. A pivot's shingles go once to each lane it is in."""
     lanes = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.withColumn("lane", F.pmod("b", F.lit(lanes)))
-    of_pivots = pairs.select("a", "lane").distinct().join(shingles.toDF("a", "of_a"), "a")
-    loaded = pairs.join(shingles.toDF("b", "of_b"), "b").join(of_pivots, ["a", "lane"])
+    pairs = settle(pairs.withColumn("lane", F.pmod("b", F.lit(lanes))))
+    count, in_lanes = pairs.count(), pairs.select("a", "lane").distinct()
+    of_pivots = shingles.toDF("a", "of_a").join(broadcast_if_small(in_lanes, count), "a")
+    of_others = shingles.toDF("b", "of_b").join(broadcast_if_small(pairs, count), "b")
+    loaded = of_others.join(of_pivots, ["a", "lane"])
 
     def similar(first: np.ndarray, second: np.ndarray) -> bool:
         needed = math.ceil(share * (len(first) + len(second)) - _ROUNDING)
