@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import codecs
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,10 @@ from siftmill.llm.tables import doc_id, map_batches, whole_text
 from siftmill.llm.texts import slabs
 from siftmill.llm.vocabulary import Vocabulary
 
+_DECODED = "doc_id bigint, ids array<int>, text string"
 _ID_BYTES = 4
 _DECODED_AT_ONCE = 1 << 14
+_MOST_REMEMBERED, _LONGEST_REMEMBERED = 1 << 19, 64
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -28,15 +30,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty texts have no ids, and very long ones are not cut. Every row is encoded by itself, so
     null and repeated ids stay as they are. An empty table gives no rows; other columns are ignored.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = Encoder(vocabulary)
-        for slab in slabs(batches):
-            packed = [b"".join(encoder.stream(text)) for text in slab["text"].to_pylist()]
-            bounds = bounds_of([len(ids) // _ID_BYTES for ids in packed])
-            yield [slab["doc_id"], to_lists(np.frombuffer(b"".join(packed), np.int32), bounds)]
-
-    return map_batches(docs.select(doc_id(), whole_text()), encode, "doc_id bigint, ids array<int>")
+    texts = docs.select(doc_id(), whole_text())
+    return map_batches(texts, partial(_encoded, vocabulary), "doc_id bigint, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -44,64 +39,69 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and unknown ids are skipped, and a null list spells the empty text.
     """
+    rows = encoded.select(doc_id(), F.col("ids").cast("array<int>"))
+    return map_batches(rows, lambda got: _decoded(vocabulary, (b.columns for b in got)), _DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        decoder = Decoder(vocabulary)
-
-        def spell(ids: np.ndarray) -> str:
-            starts = range(0, len(ids), _DECODED_AT_ONCE)
-            return "".join(decoder.stream(ids[at : at + _DECODED_AT_ONCE] for at in starts))
 
-        for batch in batches:
-            ids = batch["ids"].flatten().fill_null(-1).to_numpy()
-            bounds = bounds_of(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy())
-            yield [*batch.columns, list(map(spell, np.split(ids, bounds[1:-1])))]
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`decode_ids` of :func:`encode_texts` in one pass: the text as a model will see it."""
+    texts = docs.select(doc_id(), whole_text())
+    return map_batches(texts, lambda got: _decoded(vocabulary, _encoded(vocabulary, got)), _DECODED)
 
-    rows = encoded.select(doc_id(), F.col("ids").cast("array<int>"))
-    return map_batches(rows, decode, "doc_id bigint, ids array<int>, text string")
 
+def _encoded(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    encoder = Encoder(vocabulary)
+    for slab in slabs(batches):
+        packed = [b"".join(encoder.stream(text)) for text in slab["text"].to_pylist()]
+        bounds = bounds_of([len(ids) // _ID_BYTES for ids in packed])
+        yield [slab["doc_id"], to_lists(np.frombuffer(b"".join(packed), np.int32), bounds)]
 
-class _Memo(dict):
-    """The results of a function for short strings, forgotten whenever they become too many."""
 
-    ENTRIES = 1 << 19
-    KEY_LENGTH = 64
+def _decoded(vocabulary: Vocabulary, encoded: Iterable[list]) -> Iterator[list]:
+    decoder = Decoder(vocabulary)
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self._compute = compute
+    def spell(ids: np.ndarray) -> str:
+        starts = range(0, len(ids), _DECODED_AT_ONCE)
+        return "".join(decoder.stream(ids[at : at + _DECODED_AT_ONCE] for at in starts))
 
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(key) <= self.KEY_LENGTH:
-            if len(self) >= self.ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+    for doc_ids, lists in encoded:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        yield [doc_ids, lists, list(map(spell, np.split(ids, bounds[1:-1])))]
 
 
 class Encoder:
-    """Feeds pre-tokens to the transducer, and remembers the outcome for recent words."""
+    """Feeds pre-tokens to the transducer, and remembers the outcome for recent ones."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._split = split = vocabulary.pre_tokenizer
-
-        def encode_pre_token(pre_token: str) -> bytes:
-            return array("i", pre_token_ids(vocabulary, pre_token)).tobytes()
-
-        pre_tokens = _Memo(encode_pre_token)
-        self._words = _Memo(lambda word: b"".join(map(pre_tokens.__getitem__, split(word))))
+        self._split, self._packed = vocabulary.pre_tokenizer, _PackedIds(vocabulary)
 
     def stream(self, text: str) -> Iterator[bytes]:
         """The ids of ``text`` as packed 32-bit integers, a section at a time."""
         for section in self._split.sections(text):
-            yield b"".join(map(self._words.__getitem__, self._split.words(section)))
+            yield b"".join(map(self._packed.__getitem__, self._split(section)))
+
+
+class _PackedIds(dict):
+    """The ids of any pre-token. Short ones are kept, and forgotten when they become too many."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self._vocabulary = vocabulary
+
+    def __missing__(self, pre_token: str) -> bytes:
+        packed = array("i", pre_token_ids(self._vocabulary, pre_token)).tobytes()
+        if len(pre_token) <= _LONGEST_REMEMBERED:
+            if len(self) >= _MOST_REMEMBERED:
+                self.clear()
+            self[pre_token] = packed
+        return packed
 
 
 def pre_token_ids(vocabulary: Vocabulary, pre_token: str) -> Iterable[int]:
     if pre_token in vocabulary.special_ids:
         return [vocabulary.special_ids[pre_token]]
-    return vocabulary.merges.transduce([pre_token.encode()])
+    return vocabulary.merges.encode(pre_token.encode())
 
 
 class Decoder:

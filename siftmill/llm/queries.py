@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.llm import language_id, mixing, secret_scan, sharding
-from siftmill.llm.bpe import decode_ids, encode_texts
+from siftmill.llm.bpe import round_trip
 from siftmill.llm.exact_search import quantize, top_matches
 from siftmill.llm.graph_search import nearest_neighbours
 from siftmill.llm.near_duplicates import duplicate_classes
@@ -65,8 +65,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     vocabulary = named_vocabulary(WORD_VOCABULARY, tokenizer_dir)
-    encoded = encode_texts(read_documents(spark, folder), vocabulary)
-    return decode_ids(encoded, vocabulary).selectExpr(
+    return round_trip(read_documents(spark, folder), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise, repeat
+from itertools import pairwise
 
 # The ids of a left and a right token, and of the token that they become.
 Merge = tuple[int, int, int]
@@ -20,7 +20,6 @@ class MergeList:
         self, merges: Sequence[Merge], byte_ids: Sequence[int], last_byte_ids: Sequence[int]
     ):
         self._byte_ids, self._last_byte_ids = byte_ids, last_byte_ids
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._results = [result for _, _, result in merges]
         self._lengths = dict.fromkeys([*byte_ids, *last_byte_ids], 1)
         used: set[int] = set()
@@ -29,6 +28,10 @@ class MergeList:
                 raise ValueError("a merge uses a token before it is made; no lookahead suffices")
             used.update((left, right))
             self._lengths[result] = self._lengths[left] + self._lengths[right]
+        # By left token, the rank of each right one. Index -1 is a token that merges with nothing.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(self._lengths) + 2)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank
         self.lookahead = self._sufficient_lookahead(merges)
         # Room for the lookahead and for at least one token before it.
         self.window = self.lookahead + max(self.lookahead, *self._lengths.values())
@@ -46,6 +49,12 @@ class MergeList:
             doubt[result] = max(doubt[result], doubt[left])
         return max(doubt.values()) + 1
 
+    def encode(self, pre_token: bytes) -> Iterable[int]:
+        """The ids of a pre-token. Nearly all end within the transducer's first window."""
+        if 0 < len(pre_token) <= self.window:
+            return self._merged(pre_token, ends_word=True)
+        return self.transduce([pre_token])
+
     def transduce(self, parts: Iterable[bytes]) -> Iterator[int]:
         """The ids of one pre-token that arrives in ``parts``, each emitted once it is stable.
 
@@ -71,15 +80,17 @@ class MergeList:
         tokens = list(map(self._byte_ids.__getitem__, held))
         if ends_word:
             tokens[-1] = self._last_byte_ids[held[-1]]
-        rank_of, results = self._ranks.get, self._results
+        ranks_after, results = self._ranks, self._results
         none = len(results)
-        # A token that merges with nothing closes the list, and index -1 finds it too.
+        # A token that merges with nothing closes the list, and so comes before its start too.
         tokens.append(-1)
-        ranks = [*map(rank_of, pairwise(tokens), repeat(none)), none]
+        ranks = [ranks_after[left].get(right, none) for left, right in pairwise(tokens)]
+        ranks.append(none)
         while (best := min(ranks)) < none:
             at = ranks.index(best)
             del tokens[at], ranks[at]
             tokens[at] = token = results[best]
-            ranks[at - 1] = rank_of((tokens[at - 1], token), none)
-            ranks[at] = rank_of((token, tokens[at + 1]), none)
-        return tokens[:-1]
+            ranks[at - 1] = ranks_after[tokens[at - 1]].get(token, none)
+            ranks[at] = ranks_after[token].get(tokens[at + 1], none)
+        tokens.pop()
+        return tokens

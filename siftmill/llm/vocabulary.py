@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import chain
@@ -23,8 +24,8 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _BASIC_PLANE_END = 0x10000
-# Later planes hold no letters, numbers or white space.
-_SCRIPT_PLANES_END = 0x40000
+# Later planes hold no capitals, and then no letters, numbers or white space at all.
+_CASED_PLANES_END, _SCRIPT_PLANES_END = 0x20000, 0x40000
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 _CLASS = r"\\p\{\w+\}|\\s"
 
@@ -41,7 +42,7 @@ class PreTokenizer:
     basic_pattern: re.Pattern
     special_pattern: re.Pattern
     word_pattern: re.Pattern
-    normalizer: normalizers.Normalizer | None
+    normalizing: Sequence[Callable[[str], str]]
 
     def __call__(self, text: str) -> list[str]:
         """The pre-tokens of ``text``. A special token's string is one of them."""
@@ -52,13 +53,13 @@ class PreTokenizer:
         return found
 
     def _ordinary(self, text: str) -> list[str]:
-        if self.normalizer is not None:
-            text = self.normalizer.normalize_str(text)
+        for step in self.normalizing:
+            text = step(text)
         pattern = self.pattern if _BEYOND_BASIC_PLANE.search(text) else self.basic_pattern
         return pattern.findall(text)
 
     def sections(self, text: str, size: int = 1 << 16) -> Iterator[str]:
-        """``text`` in parts of about ``size`` characters, cut where a word ends."""
+        """``text`` in parts of about ``size`` characters. No pre-token spans a word's end."""
         start = 0
         while start < len(text):
             word = self.word_pattern.match(text, start + size)
@@ -66,10 +67,6 @@ class PreTokenizer:
             yield text[start:end]
             start = end
 
-    def words(self, text: str) -> list[str]:
-        """Words with the white space before them. No pre-token reaches from one into the next."""
-        return self.word_pattern.findall(text)
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -84,8 +81,7 @@ class Vocabulary:
 
 def read_vocabulary(path: str | Path) -> Vocabulary:
     """Read a ``tokenizer.json``. Options that would change its tokens unnoticed are refused."""
-    content = Path(path).read_text(encoding="utf-8")
-    spec = json.loads(content)
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
     _require_supported(spec)
     model = spec["model"]
     ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -115,7 +111,7 @@ def read_vocabulary(path: str | Path) -> Vocabulary:
         basic_pattern=_compile(pattern, _BASIC_PLANE_END),
         special_pattern=re.compile(f"({specials})"),
         word_pattern=_compile(r"\s*\S+|\s+", _BASIC_PLANE_END),
-        normalizer=Tokenizer.from_str(content).normalizer if spec["normalizer"] else None,
+        normalizing=_normalizing(spec["normalizer"], drops_space=pattern != _BYTE_LEVEL_PATTERN),
     )
     separator = b"" if spec["decoder"] else b" "
     return Vocabulary(pre_tokenizer, merges, special_ids, spellings, separator)
@@ -148,6 +144,41 @@ def _split_pattern(pre_tokenizer: dict | None) -> str:
     raise ValueError("text must be split by ByteLevel, or by a pattern that drops white space")
 
 
+def _normalizing(spec: dict | None, drops_space: bool) -> list[Callable[[str], str]]:
+    """A normalizer's steps. The library's own track offsets, and are skipped where they can be."""
+    if spec is None:
+        return []
+    if spec["type"] == "Sequence":
+        return [step for part in spec["normalizers"] for step in _normalizing(part, drops_space)]
+    bare = {"normalizer": spec, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    exact = Tokenizer.from_str(json.dumps(bare)).normalizer.normalize_str
+    match spec:
+        case {"type": "NFC"}:
+            return [lambda text: text if unicodedata.is_normalized("NFC", text) else exact(text)]
+        case {"type": "Lowercase"}:
+            disputed = _lowered_differently()
+            return [lambda text: exact(text) if disputed.search(text) else text.lower()]
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "} if drops_space:
+            return []
+    return [exact]
+
+
+@cache
+def _lowered_differently() -> re.Pattern:
+    """Finds what Python lowers otherwise than the library: final sigma and the newest letters."""
+    characters = _characters(_CASED_PLANES_END)[1:]
+    lowered = normalizers.Lowercase().normalize_str("\0".join(characters)).split("\0")
+    differing = [own for own, low in zip(characters, lowered, strict=True) if own.lower() != low]
+    basic = "".join(own for own in differing if ord(own) < _BASIC_PLANE_END)
+    # One range stands for the rest, which ``re`` would otherwise try one by one.
+    beyond = f"{differing[len(basic)]}-{differing[-1]}" if len(basic) < len(differing) else ""
+    return re.compile(f"[\N{GREEK CAPITAL LETTER SIGMA}{basic}{beyond}]")
+
+
+def _characters(end: int) -> str:
+    return "".join(map(chr, chain(range(0xD800), range(0xE000, end))))
+
+
 def _compile(pattern: str, end: int) -> re.Pattern:
     """Compile for code points below ``end``, with every Unicode class spelled out."""
 
@@ -164,8 +195,7 @@ def _compile(pattern: str, end: int) -> re.Pattern:
 @cache
 def _class_members(name: str, end: int) -> str:
     """The ranges of a class as ``tokenizers`` has them; Python knows another Unicode version."""
-    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, end))))
-    members = normalizers.Replace(Regex(f"[^{name}]+"), "").normalize_str(everything)
+    members = normalizers.Replace(Regex(f"[^{name}]+"), "").normalize_str(_characters(end))
     codes = np.frombuffer(members.encode("utf-32-le"), "<u4")
     runs = run_bounds(codes - np.arange(len(codes)))
     ranges = zip(codes[runs[:-1]], codes[runs[1:] - 1], strict=True)
