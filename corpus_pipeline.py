@@ -66,7 +66,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Repeated rows are encoded each time, and null and empty texts have no ids.
     """
     vocabulary = named_vocabulary(WORD_VOCABULARY)
-    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(docs, vocabulary).selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(text, 256) AS decoded_sha256"
     )
 
