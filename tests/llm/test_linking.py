@@ -24,7 +24,8 @@ def classes_of_one_bucket(spark, sets: list[set[int]]) -> tuple[set[frozenset],
     """The classes of sets that all collide, and the comparisons made."""
     rows = [(item, len(members), [0], sorted(members)) for item, members in enumerate(sets)]
     schema = "item bigint, size bigint, buckets array<bigint>, shingles array<bigint>"
-    table, comparisons = local_rows(spark, rows, schema), spark.sparkContext.accumulator(0)
+    table = local_rows(spark, rows, schema).selectExpr("*", "item AS doc_key")
+    comparisons = spark.sparkContext.accumulator(0)
 
     def overlap(first, second, _needed):
         comparisons.add(1)
