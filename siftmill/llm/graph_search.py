@@ -22,14 +22,14 @@ from siftmill.operators.joins import lookup
 from siftmill.operators.ordering import top_per_group
 
 # The circles that one block of queries may visit in a hop.
-_VISITS_PER_BLOCK = 4096
+_VISITS_PER_BLOCK = 8192
 _ENTRY_NODES = 4
 
 _BEAM = "beam array<bigint>, distances array<double>, unvisited array<bigint>"
 
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 128
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 256
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

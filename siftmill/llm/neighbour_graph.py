@@ -47,7 +47,7 @@ def graph_nodes(embeddings: DataFrame) -> DataFrame:
 
 
 def build_graph(
-    embeddings: DataFrame, degree: int = 24, iterations: int = 6, settled: float = 0.1
+    embeddings: DataFrame, degree: int = 32, iterations: int = 5, settled: float = 0.1
 ) -> NeighbourGraph:
     """Index every row by Euclidean distance, with ``degree`` neighbours each.
 

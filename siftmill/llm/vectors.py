@@ -19,8 +19,8 @@ def finite_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def block_count(spark: SparkSession, amount: int, per_block: int) -> int:
-    """Blocks enough to keep each within ``per_block``, and to give every core one."""
-    return max(math.ceil(amount / per_block), spark.sparkContext.defaultParallelism)
+    """Blocks enough to keep each within ``per_block``, and to give every core two."""
+    return max(math.ceil(amount / per_block), 2 * spark.sparkContext.defaultParallelism)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int, fill: int = 0) -> np.ndarray:
