@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from siftmill.llm import arrays
 from siftmill.llm.ftrl import Ftrl, fit_temperature, softmax
-from siftmill.llm.tables import map_batches, settle, whole_text
+from siftmill.llm.tables import bound_batches, map_batches, settle, whole_text
 from siftmill.llm.texts import code_points, is_space, slab_slices, slabs
 from siftmill.operators.ordering import top_per_group
 
@@ -72,6 +72,7 @@ def keep_confident(docs: DataFrame, model: LanguageModel, min_score: float = 0.5
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
+    bound_batches(docs.sparkSession)
     judged = docs.select(F.struct("*").alias("document"), predict(model).alias("verdict"))
     score = F.col("verdict.score")
     return judged.where((score > 0) & (score >= min_score)).select("document.*")
@@ -90,7 +91,9 @@ def train(
     labelled = docs.select(whole_text(), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.xxhash64("text", "lang"))
-    draws = labelled.select("lang", "draw").distinct()
+    # The smallest hash of each stratum: no language is ever gathered in one place.
+    stratum = F.pmod(F.xxhash64("draw"), F.lit(examples_per_language))
+    draws = labelled.groupBy("lang", stratum.alias("stratum")).agg(F.min("draw").alias("draw"))
     chosen = settle(top_per_group(draws, ["lang"], "draw", examples_per_language, "place"))
     languages = sorted(row.lang for row in chosen.select("lang").distinct().collect())
     if not languages:
