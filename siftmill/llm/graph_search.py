@@ -3,10 +3,16 @@
 Each query keeps a beam of the nearest nodes it has seen. In every hop, all queries at once join
 the unvisited nodes of their beams to those nodes' circles, and the circles to their vectors. A
 query is finished when a hop brings nothing new into its beam.
+
+How wide a beam has to be depends on the size and shape of the data. So a random probe of the
+queries is also answered by brute force, and the beam is doubled until the two agree well enough.
 """
 
 from __future__ import annotations
 
+import logging
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,26 +27,37 @@ from siftmill.operators.frames import union_all
 from siftmill.operators.joins import lookup
 from siftmill.operators.ordering import top_per_group
 
+log = logging.getLogger(__name__)
+
 # The circles that one block of queries may visit in a hop.
 _VISITS_PER_BLOCK = 8192
 _ENTRY_NODES = 4
 
+_PROBE_QUERIES = 512
+_STANDARD_ERRORS = 3
+_SCAN_BLOCK = 4096
+_ROUNDING = 1e-12
+
 _BEAM = "beam array<bigint>, distances array<double>, unvisited array<bigint>"
 
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 256
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 256, recall: float = 0.95
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the exact Euclidean distance in double precision; ties go to the smaller
-    ``vec_id``. A wider ``beam`` finds more of the true neighbours. The search starts from a few
-    fixed nodes and, if the graph has it, from the query's own vector. Rows with the query's own id
-    are never returned, and repeated rows count each time. Queries that the graph would leave out
-    get no rows, and neither does any query of an empty graph. Other columns are ignored.
+    ``vec_id``. The search starts from a few fixed nodes and, if the graph has it, from the query's
+    own vector. Rows with the query's own id are never returned, and repeated rows count each time.
+    Queries that the graph would leave out get no rows, and neither does any query of an empty
+    graph. Other columns are ignored.
+
+    ``beam`` is only the first width. It doubles until the probe's share of true neighbours is
+    three standard errors above ``recall``. If the graph leads no further, or one beam would
+    outgrow a task, all queries are answered by brute force.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
+    if k < 1 or not 0 <= recall <= 1:
+        raise ValueError("k must be positive and recall must lie in [0, 1]")
     beam = max(beam, k + 1)
     entries = graph.vectors.select("node").orderBy("node").head(_ENTRY_NODES)
     searching = settle(
@@ -53,24 +70,114 @@ def nearest_neighbours(
             F.array("node", *(F.lit(entry.node) for entry in entries)).alias("unvisited"),
         )
     )
+    rows, dimensions = settle(_eligible_rows(graph, k)), graph.dimensions
+    candidates = rows.join(graph.vectors, "node")
+    probe = settle(searching.orderBy(F.xxhash64("query_id", "target")).limit(_PROBE_QUERIES))
+    exact = settle(_scan(probe, candidates, rows.count(), k, dimensions))
+    while True:
+        beams = _search(graph, searching, beam)
+        found = beams.selectExpr(
+            "query", "query_id", "inline(arrays_zip(beam, distances)) AS (node, score)"
+        )
+        others = lookup(found, rows, ["node"], stored=True).where("vec_id <> query_id")
+        nearest = settle(_ranked(others, k))
+        reached, error = _recall(nearest, exact)
+        log.info("beam %d: recall %.4f, standard error %.4f", beam, reached, error)
+        if reached - _STANDARD_ERRORS * error >= recall:
+            break
+        # A beam with room left already holds every node that its query can reach.
+        if 2 * beam > _VISITS_PER_BLOCK or beams.where(F.size("beam") == beam).isEmpty():
+            log.info("comparing every query with every vector")
+            nearest = _scan(searching, candidates, rows.count(), k, dimensions)
+            break
+        searching, beam = beams.withColumn("unvisited", F.col("beam")), 2 * beam
+    return nearest.select("query_id", "rank", "vec_id", "score")
+
+
+def _eligible_rows(graph: NeighbourGraph, k: int) -> DataFrame:
+    """Of a flood of equal vectors only the smallest ids can be among anyone's nearest."""
+    ids = graph.rows.groupBy("node", "vec_id").count()
+    ids = top_per_group(ids, ["node"], "vec_id", k + 1, "place")
+    repeated = f"array_repeat(vec_id, int(least(count, {k})))"
+    return ids.selectExpr("node", f"explode({repeated}) AS vec_id")
+
+
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
+    return top_per_group(scored, ["query"], "score, vec_id", k, "rank")
+
+
+def _recall(found: DataFrame, exact: DataFrame) -> tuple[float, float]:
+    """The mean recall over the queries of ``exact``, and its standard error.
+
+    A row counts if it is no farther than the last true neighbour, so ties are as good as it.
+    """
+    wanted = exact.groupBy("query").agg(F.count("*").alias("wanted"), F.max("score").alias("last"))
+    hits = found.join(F.broadcast(wanted), "query").where(f"score <= last * (1 + {_ROUNDING})")
+    shares = wanted.join(hits.groupBy("query").count(), "query", "left").selectExpr(
+        "coalesce(count, 0) / wanted AS share"
+    )
+    return shares.selectExpr(
+        "coalesce(avg(share), 1)", "coalesce(try_divide(stddev(share), sqrt(count(*))), 0)"
+    ).first()
+
+
+def _scan(
+    queries: DataFrame, candidates: DataFrame, count: int, k: int, dimensions: int
+) -> DataFrame:
+    """Each query's true nearest among ``count`` candidates. A task takes a block of each."""
+    across = max(math.ceil(queries.count() / _SCAN_BLOCK), 1)
+    down = block_count(queries.sparkSession, count, _SCAN_BLOCK)
+    asking = queries.selectExpr(
+        "query",
+        "query_id",
+        "target",
+        f"int(pmod(xxhash64(query), {across})) AS across",
+        f"explode(sequence(0, {down - 1})) AS down",
+    )
+    offering = candidates.selectExpr(
+        "vec_id",
+        "embedding",
+        f"explode(sequence(0, {across - 1})) AS across",
+        f"int(pmod(node, {down})) AS down",
+    )
+
+    def scan(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        return _scan_tile(asked, offered.sort_by("vec_id"), k, dimensions)
+
+    tiles = asking.groupBy("across", "down").cogroup(offering.groupBy("across", "down"))
+    schema = "query bigint, query_id bigint, vec_id bigint, score double"
+    return _ranked(tiles.applyInArrow(scan, schema), k)
+
+
+def _scan_tile(queries: pa.Table, candidates: pa.Table, k: int, dimensions: int) -> pa.Table:
+    dimensions = max(dimensions, pc.max(pc.list_value_length(queries["target"])).as_py() or 0)
+    ids, points = candidates["vec_id"].to_numpy(), as_matrix(candidates["embedding"], dimensions)
+    own_ids = queries["query_id"].to_numpy()
+    places = np.zeros((len(queries), min(k, len(ids))), np.int64)
+    scores = np.zeros(places.shape)
+    for at, target in enumerate(as_matrix(queries["target"], dimensions)):
+        apart = _distances(points, target)
+        places[at] = np.lexsort((apart, ids == own_ids[at]))[:k]
+        scores[at] = apart[places[at]]
+    others = ids[places] != own_ids[:, None]
+    found = queries.select(["query", "query_id"]).take(np.nonzero(others)[0])
+    found = found.append_column("vec_id", pa.array(ids[places[others]]))
+    return found.append_column("score", pa.array(scores[others]))
+
+
+def _distances(points: np.ndarray, target: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(points - target).sum(axis=1))
+
+
+def _search(graph: NeighbourGraph, searching: DataFrame, beam: int) -> DataFrame:
+    """Hop until no query has an unvisited node."""
     finished = [searching.where("false")]
     while count := searching.count():
-        blocks = block_count(queries.sparkSession, count * beam, _VISITS_PER_BLOCK)
+        blocks = block_count(searching.sparkSession, count * beam, _VISITS_PER_BLOCK)
         moved = settle(_hop(graph, searching, blocks, beam))
         finished.append(moved.where("size(unvisited) = 0"))
         searching = moved.where("size(unvisited) > 0")
-
-    found = union_all(finished).selectExpr(
-        "query", "query_id", "inline(arrays_zip(beam, distances)) AS (node, score)"
-    )
-    # Of a flood of equal vectors only the smallest ids can be among anyone's nearest.
-    ids = graph.rows.groupBy("node", "vec_id").count()
-    ids = top_per_group(ids, ["node"], "vec_id", k + 1, "place")
-    repeated = f"array_repeat(vec_id, int(least(count, {k})))"
-    rows = ids.selectExpr("node", f"explode({repeated}) AS vec_id")
-    others = lookup(found, rows, ["node"], stored=True).where("vec_id <> query_id")
-    nearest = top_per_group(others, ["query"], "score, vec_id", k, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "score")
+    return union_all(finished)
 
 
 def _hop(graph: NeighbourGraph, searching: DataFrame, blocks: int, beam: int) -> DataFrame:
@@ -111,7 +218,7 @@ def _advance(queries: pa.Table, surroundings: pa.Table, width: int, dimensions:
         seen = np.unique(members[arrays.ranges(bounds[visited], sizes[visited])])
         seen = seen[~np.isin(nodes[seen], beam)]
         ids = np.concatenate([beam, nodes[seen]])
-        apart = np.concatenate([distances, np.sqrt(np.square(points[seen] - target).sum(axis=1))])
+        apart = np.concatenate([distances, _distances(points[seen], target)])
         best = np.lexsort((ids, apart))[:width]
         return ids[best], apart[best], ids[best[best >= len(beam)]]
 

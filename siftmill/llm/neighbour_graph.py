@@ -10,6 +10,7 @@ handled in blocks, and a vector is sent once to each block that needs it.
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -46,18 +47,16 @@ def graph_nodes(embeddings: DataFrame) -> DataFrame:
     return usable.withColumn("node", F.xxhash64(F.col("embedding").cast("array<double>")))
 
 
-def build_graph(
-    embeddings: DataFrame, degree: int = 32, iterations: int = 5, settled: float = 0.1
-) -> NeighbourGraph:
+def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -> NeighbourGraph:
     """Index every row by Euclidean distance, with ``degree`` neighbours each.
 
-    The descent stops after ``iterations``, or once fewer than the share ``settled`` of all
-    neighbours are new. Rows whose id is null or whose vector is null, zero or has a null or
-    non-finite component are left out. Shorter vectors are filled up with zeros. An empty table
-    gives an empty graph; other columns are ignored.
+    The descent goes on until at most the share ``settled`` of all neighbours are new. It gets
+    there, since a neighbour only ever gives way to a nearer one. Rows whose id is null or whose
+    vector is null, zero or has a null or non-finite component are left out. Shorter vectors are
+    filled up with zeros. An empty table gives an empty graph; other columns are ignored.
     """
-    if min(degree, iterations) < 1:
-        raise ValueError("degree and iterations must be positive")
+    if degree < 1 or not 0 <= settled <= 1:
+        raise ValueError("degree must be positive and settled must lie in [0, 1]")
     nodes = graph_nodes(embeddings)
     rows = settle(nodes.select("node", "vec_id"))
     vectors = settle(nodes.select("node", "embedding").dropDuplicates(["node"]))
@@ -65,7 +64,7 @@ def build_graph(
     blocks = block_count(embeddings.sparkSession, count, _CIRCLES_PER_BLOCK)
 
     circles, known = _random_circles(vectors, count, degree), None
-    for iteration in range(iterations):
+    for iteration in itertools.count():
         proposals = _introduce(circles, _with_radius(vectors, known), blocks, degree, dimensions)
         known = settle(_keep_nearest(proposals, known, blocks, degree))
         circles = _circles(known, degree, seed=iteration)

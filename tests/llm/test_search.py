@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from siftmill.llm import queries
+from siftmill.llm import neighbour_graph, queries
 from siftmill.llm.exact_search import quantize, top_matches
 from siftmill.llm.graph_search import nearest_neighbours
 from siftmill.llm.neighbour_graph import build_graph
@@ -92,6 +92,37 @@ def test_a_small_graph_finds_neighbours_of_new_and_indexed_queries_among_floods(
         assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]))
 
 
+def test_the_descent_goes_on_until_the_graph_has_settled(spark, monkeypatch):
+    shares, circles = [], neighbour_graph._circles
+
+    def watched(known, degree, seed):
+        shares.append(np.concatenate([row.fresh for row in known.collect()]).mean())
+        return circles(known, degree, seed)
+
+    monkeypatch.setattr(neighbour_graph, "_circles", watched)
+    points = np.random.default_rng(6).normal(size=(4000, 6))
+    build_graph(embeddings(spark, enumerate(points.tolist())), degree=4)
+    assert len(shares) > 5
+    assert shares[-1] <= 0.1 < min(shares[:-1])
+
+
+def test_a_beam_too_narrow_for_the_data_is_widened(spark, caplog):
+    points = np.random.default_rng(7).normal(size=(1500, 48)).astype(np.float32)
+    rows = list(enumerate(points.tolist()))
+    graph, asking = build_graph(embeddings(spark, rows), degree=12), rows[:60]
+    with caplog.at_level("INFO", "siftmill.llm.graph_search"):
+        found = nearest_neighbours(graph, embeddings(spark, asking), k=10, beam=11).collect()
+    assert recall(found, ranked(asking, rows, 10, math.dist, sign=1)) >= 0.95
+    assert "every vector" not in caplog.text
+
+
+def test_neighbours_that_the_graph_does_not_lead_to_are_found(spark):
+    rows = [(3 * n + at, [100.0 * n + at, 1.0]) for n in range(12) for at in range(3)]
+    table = embeddings(spark, rows)
+    found = nearest_neighbours(build_graph(table, degree=2), table, k=8)
+    assert_same_rows(found.collect(), ranked(rows, rows, 8, math.dist, sign=1))
+
+
 def test_graph_search_on_odd_vectors(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (3, [0.0, 1.0]), (4, [0.0, -1.0])]
     table = embeddings(spark, [*usable, (5, [2.0]), (94, [0.0, -0.0]), (95, []), *UNUSABLE])
