@@ -1,7 +1,8 @@
 """Removing text that an earlier document already has, by MinHash banding of paragraphs.
 
 Paragraphs (lines) that collide in a band are verified by the exact Jaccard similarity of their
-shingles, and linked into components. A component stays only in its earliest document.
+shingles, and linked into components. A component stays only in its earliest document. Short lines
+also recur by chance, so they go only where adjacent repeats add up to ``min_words`` words.
 
 A passage pasted into the middle of a paragraph does not make that paragraph similar to any other.
 So each window of ``min_words`` words gets one more band: its smallest hash, the *anchor*. Equal
@@ -44,8 +45,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut from each document what a document with a smaller ``doc_id`` also has.
 
-    That is every paragraph of at least ``min_words`` words that is linked to an earlier one, and
-    every run of that many words that occurs there word for word, wherever it begins and ends.
+    That is every paragraph that is linked to an earlier one, and every run of ``min_words`` words
+    that occurs there word for word, wherever it begins and ends. Repeats that touch are joined,
+    and those that still have fewer than ``min_words`` words stay.
     Case and white space do not count, and nor do repeats within one document.
 
     Returns one row per document: ``doc_id``, ``removed_words``, the ``removed`` spans (``start``
@@ -64,7 +66,8 @@ def remove_repeats(
     runs = settle(_marked_later(runs).where("is_later OR varies").drop("doc_id", "item"))
     windows = settle(_windows(_with_spans(texts, runs.where("NOT is_later")), min_words))
     marked = runs.unionByName(_marked_later(windows), allowMissingColumns=True)
-    removals = settle(_merged(marked.where("is_later").select("doc_key", "start", "end")))
+    repeats = _merged(marked.where("is_later").select("doc_key", "start", "end"))
+    removals = settle(repeats.where(F.col("end") - F.col("start") >= min_words))
     return _cut(_with_spans(docs.select(doc_key(), doc_id(), valid_text()), removals, "left"))
 
 
@@ -109,8 +112,7 @@ def _sketch(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
         for slab in slabs(batches):
             words = Words(slab["text"].to_pylist())
             lines = words.line_bounds()
-            long_enough = np.diff(lines) >= min_words
-            starts, ends = lines[:-1][long_enough], lines[1:][long_enough]
+            starts, ends = lines[:-1], lines[1:]
             shingles, bounds = _shingle_sets(words, starts, ends, banding)
             buckets = arrays.matrix_to_lists(band_sketches(shingles, bounds, banding))
             absent = pa.nulls(len(starts))

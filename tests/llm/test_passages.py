@@ -1,7 +1,7 @@
 """Removing repeated paragraphs and passages."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 from siftmill.llm import queries
 from siftmill.llm.passages import remove_repeats
@@ -18,7 +18,7 @@ def kept_by_brute_force(texts: dict[int, str], min_words: int = 50) -> dict[int,
                     removed[doc_id].update(range(start, start + min_words))
         start = 0
         for line in text.split("\n"):
-            if (size := len(line.split())) >= min_words:
+            if size := len(line.split()):
                 paragraphs[doc_id, start, start + size] = set(shingles(line))
             start += size
 
@@ -35,6 +35,10 @@ def kept_by_brute_force(texts: dict[int, str], min_words: int = 50) -> dict[int,
     for (doc_id, start, end), (first_id, _, _) in smallest_linked(paragraphs, links).items():
         if doc_id != first_id:
             removed[doc_id].update(range(start, end))
+    for places in removed.values():
+        for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]):
+            if len(adjacent := [at for _, at in run]) < min_words:
+                places.difference_update(adjacent)
     return {
         doc_id: [word for at, word in enumerate(text.split()) if at not in removed[doc_id]]
         for doc_id, text in texts.items()
@@ -72,6 +76,22 @@ def test_pasted_passages_and_edited_paragraphs_go_from_later_documents(cluster_l
     assert [row.removed_words for row in sorted(found)] == [0, 120, 120, 50, 0, 0, *[50] * 100]
 
 
+def test_edited_short_lines_go_where_adjacent_ones_add_up(spark):
+    # Made up for the test: lines of random words, and copies with another last word.
+    lines = [prose(("line", n), 25) for n in range(6)]
+    copies = [edited(line, 24) if n % 2 else line for n, line in enumerate(lines)]
+    texts = [
+        "\n".join(lines),
+        "\n".join([prose("before", 8), *copies, prose("after", 8)]),
+        "\n".join([lines[0], prose("between", 8), copies[1]]),
+        "\n".join(edited(line, 0) for line in lines[2:4]),
+        "\n".join([lines[4], lines[5].rpartition(" ")[0]]),
+    ]
+    found = remove_repeats(documents(spark, enumerate(texts))).collect()
+    assert_equals_brute_force(found, dict(enumerate(texts)))
+    assert [row.removed_words for row in sorted(found)] == [0, 150, 0, 50, 0]
+
+
 def test_odd_rows_get_their_documented_results(spark):
     long, own = prose("long", 60_000), prose("own", 60)
     tail = " ".join(long.split()[-55:])
