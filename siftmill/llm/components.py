@@ -8,30 +8,50 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from siftmill.llm.tables import map_batches, settle
+from siftmill.llm.tables import map_batches
 from siftmill.operators.components import connected_components
 
-# Labelling this many links takes a task about 100 MB.
+# The links that a task holds in memory at a time.
 TASK_LINKS = 1_000_000
 
 
 def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """Each ``node`` of the stored links ``(a, b)`` with its ``component``, named by a member.
+    """Each ``node`` that the links ``(a, b)`` join to another, with its ``component``, a member.
 
-    Up to ``task_links`` links are labelled in one pass by one task. More are contracted across
-    the cluster, which finds the same components in logarithmically many passes.
+    Every task shrinks its own links to stars, ``task_links`` at a time. The stars are contracted
+    across the cluster, in at most logarithmically many passes.
     """
-    if links.count() > task_links:
-        return connected_components(links)
-    return settle(map_batches(links.coalesce(1), _label, "node bigint, component bigint"))
 
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        held, count = [], 0
+        for batch in batches:
+            for start in range(0, len(batch), task_links):
+                piece = batch.slice(start, task_links)
+                if count + len(piece) > task_links:
+                    yield _stars(held)
+                    held, count = [], 0
+                held.append(piece)
+                count += len(piece)
+        if held:
+            yield _stars(held)
 
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Hook the larger root of every link under the smaller, flatten the trees, and repeat."""
-    ends = [np.column_stack([batch["a"], batch["b"]]).ravel() for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+    # The first pass moves nodes to the smallest of these hashes, so it swallows a star whole.
+    hashed = links.selectExpr("a", "b", "xxhash64(a, 0) AS of_a", "xxhash64(b, 0) AS of_b")
+    return connected_components(map_batches(hashed, shrink, "a bigint, b bigint"))
+
+
+def _stars(batches: list[pa.RecordBatch]) -> list[np.ndarray]:
+    """Link each node to the member of its component that has the smallest hash.
+
+    Hook the larger root of every link under the smaller, flatten the trees, and repeat.
+    """
+
+    def ends(one: str, other: str) -> np.ndarray:
+        return np.concatenate([np.column_stack([at[one], at[other]]).ravel() for at in batches])
+
+    nodes, first, places = np.unique(ends("a", "b"), return_index=True, return_inverse=True)
+    by_hash = np.argsort(ends("of_a", "of_b")[first])
+    nodes, places = nodes[by_hash], np.argsort(by_hash)[places]
     parents, links = np.arange(len(nodes)), places.reshape(-1, 2)
     while len(links):
         np.minimum.at(parents, links.max(axis=1), links.min(axis=1))
@@ -39,4 +59,4 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             parents = grandparents
         links = parents[links]
         links = links[links[:, 0] != links[:, 1]]
-    yield [nodes, nodes[parents]]
+    return [nodes, nodes[parents]]

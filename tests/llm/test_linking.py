@@ -8,6 +8,7 @@ import pytest
 
 from siftmill.llm.components import components
 from siftmill.llm.linking import similarity_classes
+from siftmill.operators.components import connected_components
 from siftmill.operators.frames import local_rows
 from tests.llm.building import smallest_linked
 
@@ -64,3 +65,16 @@ def test_components_do_not_depend_on_how_many_links_fit_a_task(spark, task_links
     links = [*zip(chain, chain[1:]), *(draw.sample(range(120), 2) for _ in range(50))]
     found = components(local_rows(spark, links, "a bigint, b bigint"), task_links)
     assert partition(found.collect()) == partition(smallest_linked(range(-100, 120), links).items())
+
+
+def test_even_few_links_are_labelled_by_many_tasks(spark, monkeypatch):
+    tasks = []
+
+    def watched(stars):
+        tasks.append(stars.rdd.getNumPartitions())
+        return connected_components(stars)
+
+    monkeypatch.setattr("siftmill.llm.components.connected_components", watched)
+    found = components(spark.range(0, 60, 1, 3).selectExpr("id AS a", "id + 2 AS b"))
+    assert partition(found.collect()) == {frozenset(range(start, 62, 2)) for start in (0, 1)}
+    assert tasks == [3]
