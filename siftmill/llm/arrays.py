@@ -44,6 +44,18 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
     return np.arange(len(values)) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending. Sorting hashes is much quicker than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's place, from 0, among the :func:`distinct` values."""
+    coded = pa.array(values).dictionary_encode()
+    return np.argsort(np.argsort(coded.dictionary.to_numpy()))[coded.indices.to_numpy()]
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of an Arrow list column; a null list is empty."""
     if isinstance(lists, pa.ChunkedArray):

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by greedy search in a :class:`NeighbourGraph`.
 
 Each query keeps a beam of the nearest nodes it has seen. In every hop, all queries at once join
-the unvisited nodes of their beams to those nodes' circles, and the circles to their vectors. A
-query is finished when a hop brings nothing new into its beam.
+the unvisited nodes of their beams to those nodes' circles. The members' ids go to the blocks that
+hold their vectors, and only those near enough for the beam come back. A query is finished when a
+hop brings nothing new into its beam.
 
 How wide a beam has to be depends on the size and shape of the data. So a random probe of the
 queries is also answered by brute force, and the beam is doubled until the two agree well enough.
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.llm import arrays
+from siftmill.llm import arrays, parcels
 from siftmill.llm.neighbour_graph import NeighbourGraph, graph_nodes
 from siftmill.llm.tables import settle
 from siftmill.llm.vectors import as_matrix, block_count
@@ -30,7 +31,10 @@ from siftmill.operators.ordering import top_per_group
 log = logging.getLogger(__name__)
 
 # The circles that one block of queries may visit in a hop.
-_VISITS_PER_BLOCK = 8192
+_VISITS_PER_BLOCK = 131_072
+_VECTORS_PER_BLOCK = 32_768
+_PAIRS_AT_ONCE = 512
+_WIDEST_BEAM = 8192
 _ENTRY_NODES = 4
 
 _PROBE_QUERIES = 512
@@ -86,7 +90,7 @@ def nearest_neighbours(
         if reached - _STANDARD_ERRORS * error >= recall:
             break
         # A beam with room left already holds every node that its query can reach.
-        if 2 * beam > _VISITS_PER_BLOCK or beams.where(F.size("beam") == beam).isEmpty():
+        if 2 * beam > _WIDEST_BEAM or beams.where(F.size("beam") == beam).isEmpty():
             log.info("comparing every query with every vector")
             nearest = _scan(searching, candidates, rows.count(), k, dimensions)
             break
@@ -172,8 +176,9 @@ def _distances(points: np.ndarray, target: np.ndarray) -> np.ndarray:
 def _search(graph: NeighbourGraph, searching: DataFrame, beam: int) -> DataFrame:
     """Hop until no query has an unvisited node."""
     finished = [searching.where("false")]
+    least = block_count(searching.sparkSession, graph.vectors.count(), _VECTORS_PER_BLOCK)
     while count := searching.count():
-        blocks = block_count(searching.sparkSession, count * beam, _VISITS_PER_BLOCK)
+        blocks = max(least, math.ceil(count * beam / _VISITS_PER_BLOCK))
         moved = settle(_hop(graph, searching, blocks, beam))
         finished.append(moved.where("size(unvisited) = 0"))
         searching = moved.where("size(unvisited) > 0")
@@ -181,49 +186,87 @@ def _search(graph: NeighbourGraph, searching: DataFrame, beam: int) -> DataFrame
 
 
 def _hop(graph: NeighbourGraph, searching: DataFrame, blocks: int, beam: int) -> DataFrame:
-    searching = searching.withColumn("block", F.col("query") % blocks)
-    visits = searching.selectExpr("block AS home", "explode(unvisited) AS node").distinct()
-    circles = visits.join(graph.circles, "node")
-    wanted = circles.selectExpr("home", "explode(members) AS node").distinct()
-    delivered = circles.unionByName(wanted.join(graph.vectors, "node"), allowMissingColumns=True)
-    dimensions = graph.dimensions
-
-    def advance(queries: pa.Table, surroundings: pa.Table) -> pa.Table:
-        return _advance(queries, surroundings, beam, dimensions)
-
-    together = searching.groupBy("block").cogroup(delivered.groupBy("home"))
-    schema = f"query bigint, query_id bigint, target array<double>, {_BEAM}"
-    return together.applyInArrow(advance, schema)
-
-
-def _advance(queries: pa.Table, surroundings: pa.Table, width: int, dimensions: int) -> pa.Table:
-    """Measure the circles of each query's unvisited nodes, and keep the nearest in its beam."""
-
-    def part(column: str) -> tuple[np.ndarray, pa.ChunkedArray]:
-        rows = surroundings.select(["node", column]).drop_null().sort_by("node")
-        return rows["node"].to_numpy(), rows[column]
-
-    def lists(column: str) -> list[np.ndarray]:
-        values, bounds = arrays.from_lists(queries[column])
-        return np.split(values, bounds[1:-1])
-
-    (centres, circles), (nodes, vectors) = part("members"), part("embedding")
-    members, bounds = arrays.from_lists(circles)
-    members, sizes = np.searchsorted(nodes, members), np.diff(bounds)
-    dimensions = max(dimensions, pc.max(pc.list_value_length(queries["target"])).as_py())
-    points = as_matrix(vectors, dimensions)
-
-    def step(target: np.ndarray, beam: np.ndarray, distances: np.ndarray, unvisited: np.ndarray):
-        visited = np.flatnonzero(np.isin(centres, unvisited))
-        seen = np.unique(members[arrays.ranges(bounds[visited], sizes[visited])])
-        seen = seen[~np.isin(nodes[seen], beam)]
-        ids = np.concatenate([beam, nodes[seen]])
-        apart = np.concatenate([distances, _distances(points[seen], target)])
+    searching, dimensions = parcels.in_blocks(searching, "query", blocks), graph.dimensions
+    visits = searching.selectExpr("block", "explode(unvisited) AS node").distinct()
+    asked = parcels.together(searching, visits.join(graph.circles, "node"), blocks).applyInArrow(
+        lambda queries, circles: _ask(queries, circles.sort_by("node"), blocks, beam),
+        "query bigint, target array<double>, radius double, block int, nodes array<bigint>",
+    )
+    vectors = parcels.in_blocks(graph.vectors, "node", blocks)
+    measured = parcels.together(asked, vectors, blocks).applyInArrow(
+        lambda requests, held: _measure(requests, held.sort_by("node"), dimensions),
+        "asker bigint, near array<bigint>, apart array<double>",
+    )
+    answers = parcels.in_blocks(measured, "asker", blocks)
+    return parcels.together(searching, answers, blocks).applyInArrow(
+        lambda queries, found: _advance(queries, found.sort_by("asker"), beam),
+        f"query bigint, query_id bigint, target array<double>, {_BEAM}",
+    )
+
+
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    values, bounds = arrays.from_lists(column)
+    return np.split(values, bounds[1:-1])
+
+
+def _ask(queries: pa.Table, circles: pa.Table, blocks: int, width: int) -> pa.Table:
+    """Per query and block of vectors, the ``nodes`` to measure and the ``radius`` of the beam."""
+    centres, (members, bounds) = circles["node"].to_numpy(), arrays.from_lists(circles["members"])
+
+    def unmeasured(beam: np.ndarray, unvisited: np.ndarray) -> np.ndarray:
+        starts = bounds[np.searchsorted(centres, unvisited, "left")]
+        ends = bounds[np.searchsorted(centres, unvisited, "right")]
+        seen = arrays.distinct(members[arrays.ranges(starts, ends - starts)])
+        seen = seen[~np.isin(seen, beam, assume_unique=True)]
+        return seen[np.argsort((seen % blocks).astype(np.min_scalar_type(blocks)), kind="stable")]
+
+    wanted = list(map(unmeasured, _lists(queries["beam"]), _lists(queries["unvisited"])))
+    nodes, row = np.concatenate(wanted), arrays.owners(arrays.bounds_of(list(map(len, wanted))))
+    runs = arrays.run_bounds(row * blocks + nodes % blocks)
+    row, block = row[runs[:-1]], nodes[runs[:-1]] % blocks
+    radius = as_matrix(queries["distances"], width, fill=np.inf)[row, -1]
+    requests = queries.select(["query", "target"]).take(row)
+    requests = requests.append_column("radius", pa.array(radius))
+    requests = requests.append_column("block", pa.array(block, pa.int32()))
+    return requests.append_column("nodes", arrays.to_lists(nodes, runs))
+
+
+def _measure(requests: pa.Table, vectors: pa.Table, dimensions: int) -> pa.Table:
+    """Per request, the nodes that are ``near`` enough, and how far ``apart`` from the query."""
+    dimensions = max(dimensions, pc.max(pc.list_value_length(requests["target"])).as_py() or 0)
+    points = as_matrix(vectors["embedding"], dimensions)
+    targets = as_matrix(requests["target"], dimensions)
+    nodes, bounds = arrays.from_lists(requests["nodes"])
+    places, row = np.searchsorted(vectors["node"].to_numpy(), nodes), arrays.owners(bounds)
+    apart = np.zeros(len(nodes))
+    for start in range(0, len(nodes), _PAIRS_AT_ONCE):
+        chunk = slice(start, start + _PAIRS_AT_ONCE)
+        apart[chunk] = _distances(points[places[chunk]], targets[row[chunk]])
+    kept = np.flatnonzero(apart <= requests["radius"].to_numpy()[row])
+    runs = arrays.run_bounds(row[kept])
+    return pa.table(
+        {
+            "asker": requests["query"].take(row[kept[runs[:-1]]]),
+            "near": arrays.to_lists(nodes[kept], runs),
+            "apart": arrays.to_lists(apart[kept], runs),
+        }
+    )
+
+
+def _advance(queries: pa.Table, found: pa.Table, width: int) -> pa.Table:
+    """Keep in each query's beam the nearest of what it held and what was ``found`` for it."""
+    askers, (near, bounds) = found["asker"].to_numpy(), arrays.from_lists(found["near"])
+    measured, _ = arrays.from_lists(found["apart"])
+
+    def step(query: int, beam: np.ndarray, distances: np.ndarray):
+        own = slice(*bounds[np.searchsorted(askers, [query, query + 1])])
+        ids, apart = np.concatenate([beam, near[own]]), np.concatenate([distances, measured[own]])
         best = np.lexsort((ids, apart))[:width]
         return ids[best], apart[best], ids[best[best >= len(beam)]]
 
     names = ["beam", "distances", "unvisited"]
-    steps = map(step, as_matrix(queries["target"], dimensions), *map(lists, names))
+    beams, distances = _lists(queries["beam"]), _lists(queries["distances"])
+    steps = map(step, queries["query"].to_numpy(), beams, distances)
     moved = queries.select(["query", "query_id", "target"])
     for name, column in zip(names, zip(*steps, strict=True), strict=True):
         lengths = arrays.bounds_of([len(values) for values in column])

@@ -5,30 +5,50 @@ as a neighbour. Each iteration joins every circle to its members' vectors and in
 members to each other, so every node meets its neighbours' neighbours and keeps the nearest.
 
 Circles have a bounded size however popular a node is, and equal vectors are one node. Circles are
-handled in blocks, and a vector is sent once to each block that needs it.
+handled in blocks, and a vector is sent once to each block that needs it, in a parcel with others.
+
+From random circles the descent takes ever more iterations as the table grows. So a large table
+starts from the neighbours found within overlapping *cells* around a bounded sample of its nodes.
 """
 
 from __future__ import annotations
 
 import itertools
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, IntegerType, StructType
 
-from siftmill.llm import arrays
+from siftmill.llm import arrays, parcels
 from siftmill.llm.tables import settle
 from siftmill.llm.vectors import as_matrix, block_count, finite_vectors, padded
+from siftmill.operators.frames import local_rows
 from siftmill.operators.ordering import top_per_group
 
-_CIRCLES_PER_BLOCK = 4096
-_CIRCLES_AT_ONCE = 256
+log = logging.getLogger(__name__)
+
+# The components of the vectors that a block would need if none of its circles shared a member.
+_COMPONENTS_PER_BLOCK = 100_000_000
+_CIRCLES_PER_BLOCK = 32_768
+_CIRCLES_AT_ONCE = 16
 _PENDING_PROPOSALS = 1 << 20
 
-_NEIGHBOURS = "node bigint, near array<bigint>, distances array<float>"
+_CELLS_PER_NODE = 8
+_CELL_SIZE = 3072
+_MOST_CELLS = 8192
+_POINTS_AT_ONCE = 128
+
+_PROPOSALS = parcels.schema("owner", "other", "distance")
+_KNOWN = (
+    "node bigint, near array<bigint>, distances array<float>, fresh array<boolean>, radius float"
+)
 
 
 @dataclass(frozen=True)
@@ -61,17 +81,74 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -
     rows = settle(nodes.select("node", "vec_id"))
     vectors = settle(nodes.select("node", "embedding").dropDuplicates(["node"]))
     count, dimensions = vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
-    blocks = block_count(embeddings.sparkSession, count, _CIRCLES_PER_BLOCK)
-
-    circles, known = _random_circles(vectors, count, degree), None
-    for iteration in itertools.count():
+    per_block = math.ceil(_COMPONENTS_PER_BLOCK / (2 * degree + 1) / dimensions)
+    blocks = block_count(embeddings.sparkSession, count, min(per_block, _CIRCLES_PER_BLOCK))
+
+    known = local_rows(embeddings.sparkSession, [], _KNOWN)
+    if count > _CELLS_PER_NODE * _CELL_SIZE:
+        proposals = _meet_in_cells(_cells(vectors, count, dimensions), blocks, degree, dimensions)
+    else:
+        circles = _random_circles(vectors, count, degree)
         proposals = _introduce(circles, _with_radius(vectors, known), blocks, degree, dimensions)
+    for iteration in itertools.count():
         known = settle(_keep_nearest(proposals, known, blocks, degree))
-        circles = _circles(known, degree, seed=iteration)
+        circles = settle(_circles(known, degree, seed=iteration))
         fresh = known.selectExpr("sum(size(array_remove(fresh, false)))").first()[0] or 0
+        log.info("iteration %d: %d new neighbours of %d nodes", iteration, fresh, count)
         if fresh <= settled * degree * count:
             break
-    return NeighbourGraph(rows, vectors, settle(circles.select("node", "members")), dimensions)
+        proposals = _introduce(circles, _with_radius(vectors, known), blocks, degree, dimensions)
+    return NeighbourGraph(rows, vectors, circles.select("node", "members"), dimensions)
+
+
+def _cells(vectors: DataFrame, count: int, dimensions: int) -> DataFrame:
+    """Each node in the ``cell`` of its nearest sampled nodes, and in a ``part`` of bounded size."""
+    wanted = min(math.ceil(count * _CELLS_PER_NODE / _CELL_SIZE), _MOST_CELLS)
+    centres = as_matrix(vectors.orderBy("node").limit(wanted).toArrow()["embedding"], dimensions)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = as_matrix(batch["embedding"], dimensions)
+            cells = _closest(points, centres, _CELLS_PER_NODE)
+            yield batch.append_column("cells", arrays.matrix_to_lists(cells))
+
+    schema = StructType(list(vectors.schema)).add("cells", ArrayType(IntegerType()))
+    assigned = settle(vectors.mapInArrow(assign, schema))
+    members = assigned.selectExpr("node", "embedding", "explode(cells) AS cell")
+    part = f"pmod(xxhash64(node, cell), greatest(bigint(round(count / {_CELL_SIZE})), 1)) AS part"
+    sized = members.join(F.broadcast(members.groupBy("cell").count()), "cell")
+    return sized.selectExpr("cell", part, "node", "embedding")
+
+
+def _closest(points: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+    """The places of each point's ``count`` nearest ``others``, as far as single precision tells."""
+    origin, count = others.mean(axis=0, dtype=np.float64), min(count, len(others))
+    points, others = points - origin, others - origin
+    scale = max(np.abs(points).max(initial=0), np.abs(others).max()) or 1
+    points, others = (points / scale).astype(np.float32), (others / scale).astype(np.float32)
+    halves = np.square(others).sum(axis=1) / 2
+    places = np.zeros((len(points), count), np.int32)
+    for start in range(0, len(points), _POINTS_AT_ONCE):
+        chunk = slice(start, start + _POINTS_AT_ONCE)
+        places[chunk] = np.argpartition(halves - points[chunk] @ others.T, count - 1)[:, :count]
+    return places
+
+
+def _meet_in_cells(cells: DataFrame, blocks: int, degree: int, dimensions: int) -> DataFrame:
+    """Parcels of the nearest nodes that each node has in each of its cells."""
+
+    def meet(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("node")
+        nodes = cell["node"].to_numpy()
+        points = as_matrix(cell["embedding"], dimensions).astype(np.float64)
+        near = _closest(points, points, degree + 1)
+        gaps = (points[column] - points for column in near.T)
+        apart = np.sqrt([np.einsum("md,md->m", gap, gap) for gap in gaps]).T.astype(np.float32)
+        real = near != np.arange(len(nodes))[:, None]
+        owner, other = nodes[np.nonzero(real)[0]], nodes[near[real]]
+        return parcels.pack(owner % blocks, owner=owner, other=other, distance=apart[real])
+
+    return cells.groupBy("cell", "part").applyInArrow(meet, _PROPOSALS)
 
 
 def _random_circles(vectors: DataFrame, count: int, degree: int) -> DataFrame:
@@ -95,31 +172,55 @@ def _circles(known: DataFrame, degree: int, seed: int) -> DataFrame:
     )
 
 
-def _with_radius(vectors: DataFrame, known: DataFrame | None) -> DataFrame:
+def _with_radius(vectors: DataFrame, known: DataFrame) -> DataFrame:
     """Add the distance that a new neighbour has to beat."""
-    if known is None:
-        return vectors.withColumn("radius", F.lit(math.inf).cast("float"))
     return vectors.join(known.select("node", "radius"), "node", "left").fillna({"radius": math.inf})
 
 
 def _introduce(
     circles: DataFrame, vectors: DataFrame, blocks: int, degree: int, dimensions: int
 ) -> DataFrame:
-    """Per block and member, the nearest nodes that it has met in the block's circles."""
-    circles = circles.withColumn("block", F.pmod("node", F.lit(blocks)))
-    wanted = circles.select("block", F.explode("members").alias("node")).distinct()
-    delivered = wanted.join(vectors, "node").selectExpr("block AS home", "* EXCEPT (block)")
+    """Parcels of the nearest nodes that each member has met in each block's circles."""
+    single = vectors.schema["embedding"].dataType.elementType == FloatType()
+    precision = np.float32 if single else np.float64
+
+    def order(own: pa.Table) -> pa.Table:
+        wanted = arrays.distinct(arrays.from_lists(own["members"])[0])
+        orders = parcels.pack(wanted % blocks, wanted=wanted)
+        return orders.append_column("sender", pa.repeat(own["block"][0], len(orders)))
+
+    def deliver(orders: pa.Table, held: pa.Table) -> pa.Table:
+        held, wanted = held.sort_by("node"), parcels.unpack(orders["wanted"], np.int64)
+        places = np.searchsorted(held["node"].to_numpy(), wanted)
+        sizes = pc.binary_length(orders["wanted"]).to_numpy() // wanted.itemsize
+        return parcels.pack(
+            np.repeat(orders["sender"].to_numpy(), sizes),
+            places,
+            nodes=held["node"].to_numpy(),
+            radii=held["radius"].to_numpy(),
+            points=as_matrix(held["embedding"], dimensions).astype(precision),
+        )
 
     def introduce(own: pa.Table, members: pa.Table) -> pa.Table:
-        return _proposals(own.sort_by("node"), members.sort_by("node"), degree, dimensions)
+        nodes = parcels.unpack(members["nodes"], np.int64)
+        radius = parcels.unpack(members["radii"], np.float32)
+        points = parcels.unpack(members["points"], precision).reshape(-1, dimensions)
+        owner, other, distance = _proposals(own.sort_by("node"), nodes, points, radius, degree)
+        return parcels.pack(owner % blocks, owner=owner, other=other, distance=distance)
 
-    together = circles.groupBy("block").cogroup(delivered.groupBy("home"))
-    return together.applyInArrow(introduce, _NEIGHBOURS)
+    circles = parcels.in_blocks(circles, "node", blocks)
+    orders = circles.groupBy("block").applyInArrow(order, f"{parcels.schema('wanted')}, sender int")
+    asked = parcels.together(orders, parcels.in_blocks(vectors, "node", blocks), blocks)
+    delivered = asked.applyInArrow(deliver, parcels.schema("nodes", "radii", "points"))
+    return parcels.together(circles, delivered, blocks).applyInArrow(introduce, _PROPOSALS)
 
 
-def _proposals(circles: pa.Table, vectors: pa.Table, degree: int, dimensions: int) -> pa.Table:
-    nodes, radius = vectors["node"].to_numpy(), vectors["radius"].to_numpy()
-    points = as_matrix(vectors["embedding"], dimensions)
+def _proposals(
+    circles: pa.Table, nodes: np.ndarray, points: np.ndarray, radius: np.ndarray, degree: int
+) -> list[np.ndarray]:
+    """Each member's nearest others in the circles, and how far apart they are."""
+    rows = np.argsort(nodes)
+    nodes, radius = nodes[rows], radius[rows]
     members, bounds = arrays.from_lists(circles["members"])
     width = int(np.diff(bounds).max())
     places = padded(np.searchsorted(nodes, members), bounds, width, fill=-1)
@@ -128,14 +229,14 @@ def _proposals(circles: pa.Table, vectors: pa.Table, degree: int, dimensions: in
     found, pending = [], 0
     for start in range(0, len(places), _CIRCLES_AT_ONCE):
         chunk = slice(start, start + _CIRCLES_AT_ONCE)
-        found.append(_meetings(places[chunk], fresh[chunk], points, radius))
+        found.append(_meetings(places[chunk], fresh[chunk], points[rows[places[chunk]]], radius))
         pending += len(found[-1][0])
-        if pending > _PENDING_PROPOSALS or chunk.stop >= len(places):
+        if pending > max(_PENDING_PROPOSALS, len(found[0][0])) or chunk.stop >= len(places):
             met = [np.concatenate(column) for column in zip(*found, strict=True)]
             kept = _nearest(*met, degree)
             found, pending = [[column[kept] for column in met]], 0
     owner, other, distance = found[0]
-    return _neighbour_lists(nodes[owner], near=nodes[other], distances=distance)
+    return [nodes[owner], nodes[other], distance]
 
 
 def _meetings(
@@ -143,7 +244,7 @@ def _meetings(
 ) -> list[np.ndarray]:
     """Who meets whom within their radius, and how far apart. Two old members have met before."""
     # Measuring from a member keeps tiny distances in a tight cluster precise.
-    local = points[places].astype(np.float64) - points[places[:, :1]]
+    local = points.astype(np.float64) - points[:, :1]
     squares = np.einsum("cmd,cmd->cm", local, local)
     apart = squares[:, :, None] + squares[:, None, :] - 2 * (local @ local.transpose(0, 2, 1))
     within = apart < np.square(radius[places], dtype=np.float64)[:, :, None]
@@ -170,26 +271,22 @@ def _neighbour_lists(owners: np.ndarray, **columns: np.ndarray) -> pa.Table:
     return pa.table({"node": owners[bounds[:-1]], **lists})
 
 
-def _keep_nearest(
-    proposals: DataFrame, known: DataFrame | None, blocks: int, degree: int
-) -> DataFrame:
-    """Merge the proposals, at most one row per node from each block, into the ``known``."""
-    offers = proposals.withColumn("is_new", F.lit(True))
-    if known is not None:
-        offers = offers.union(known.select("node", "near", "distances", F.lit(False)))
-
-    def merge(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("is_new")
-        near, bounds = arrays.from_lists(rows["near"])
-        distances, _ = arrays.from_lists(rows["distances"])
-        nodes, numbers = np.unique(rows["node"].to_numpy(), return_inverse=True)
-        row = arrays.owners(bounds)
-        kept = _nearest(numbers[row], np.unique(near, return_inverse=True)[1], distances, degree)
-        owner, distances = numbers[row[kept]], distances[kept]
-        fresh = rows["is_new"].to_numpy()[row[kept]]
-        merged = _neighbour_lists(nodes[owner], near=near[kept], distances=distances, fresh=fresh)
+def _keep_nearest(proposals: DataFrame, known: DataFrame, blocks: int, degree: int) -> DataFrame:
+    """Merge the proposals, at most ``degree`` per node from each sender, into the ``known``."""
+
+    def merge(own: pa.Table, offers: pa.Table) -> pa.Table:
+        def with_offers(values: np.ndarray, field: str) -> np.ndarray:
+            return np.concatenate([values, parcels.unpack(offers[field], values.dtype)])
+
+        old, bounds = arrays.from_lists(own["near"])
+        owner = with_offers(own["node"].to_numpy()[arrays.owners(bounds)], "owner")
+        near = with_offers(old, "other")
+        distances = with_offers(arrays.from_lists(own["distances"])[0], "distance")
+        kept = _nearest(arrays.dense_ranks(owner), arrays.dense_ranks(near), distances, degree)
+        owner, distances, fresh = owner[kept], distances[kept], kept >= len(old)
+        merged = _neighbour_lists(owner, near=near[kept], distances=distances, fresh=fresh)
         radius = padded(distances, arrays.run_bounds(owner), degree, fill=np.inf)[:, -1]
         return merged.append_column("radius", pa.array(radius))
 
-    by_block = offers.withColumn("block", F.pmod("node", F.lit(blocks))).groupBy("block")
-    return by_block.applyInArrow(merge, f"{_NEIGHBOURS}, fresh array<boolean>, radius float")
+    by_block = parcels.together(parcels.in_blocks(known, "node", blocks), proposals, blocks)
+    return by_block.applyInArrow(merge, _KNOWN)

@@ -106,6 +106,15 @@ def test_the_descent_goes_on_until_the_graph_has_settled(spark, monkeypatch):
     assert shares[-1] <= 0.1 < min(shares[:-1])
 
 
+def test_a_large_table_starts_from_cells_and_settles_at_once(spark, monkeypatch, caplog):
+    monkeypatch.setattr(neighbour_graph, "_CELL_SIZE", 200)
+    points = np.random.default_rng(6).normal(size=(4000, 6))
+    with caplog.at_level("INFO", "siftmill.llm.neighbour_graph"):
+        graph = build_graph(embeddings(spark, enumerate(points.tolist())), degree=4)
+    assert caplog.text.count("new neighbours") == 2
+    assert graph.circles.where("size(members) > 4").count() == 4000
+
+
 def test_a_beam_too_narrow_for_the_data_is_widened(spark, caplog):
     points = np.random.default_rng(7).normal(size=(1500, 48)).astype(np.float32)
     rows = list(enumerate(points.tolist()))
