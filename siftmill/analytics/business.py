@@ -108,12 +108,18 @@ def activation_rate(customers: DataFrame, orders: DataFrame, known_only: bool =
     )
 
 
-def avg_discount_by_category(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The mean order-level discount per category, counted once per line, highest first."""
+def avg_discount_by_category(
+    products: DataFrame, orders: DataFrame, lines: DataFrame, cheap_lines: bool = False
+) -> DataFrame:
+    """The mean order-level discount per category, counted once per line, highest first.
+
+    ``cheap_lines`` says that reading the lines twice costs less than copying them.
+    """
     discounted = lookup(
         lines.select("pedido_id", "producto_id"),
         orders.select("pedido_id", "descuento_pct"),
         ["pedido_id"],
+        cheap=cheap_lines,
     )
     per_product = discounted.groupBy("producto_id").agg(
         F.sum("descuento_pct").alias("discount"), F.count("descuento_pct").alias("lines")

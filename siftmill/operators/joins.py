@@ -41,6 +41,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     stored: bool = False,
+    cheap: bool = False,
 ) -> DataFrame:
     """Join many facts to a dimension with few rows per key; both should be narrow already.
 
@@ -51,14 +52,16 @@ def lookup(
 
     Salting reads the facts twice and deals them in reading order, so they are checkpointed
     first, unless they are ``stored``: read from a table or checkpoint without any shuffle.
+    Facts that are ``cheap`` to compute again are checkpointed only if they have a hot key.
     """
     if will_be_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
-    facts = facts if stored else checkpoint(facts)
+    facts = facts if stored or cheap else checkpoint(facts)
     key_hash = f"xxhash64({identifiers(keys)})"
     hot = _lanes_of_hot_keys(facts, key_hash)
     if not hot:
         return facts.join(dimension, list(keys), how)
+    facts = checkpoint(facts) if cheap and not stored else facts
     lanes = F.broadcast(local_rows(facts.sparkSession, hot.items(), "_hot bigint, _lanes bigint"))
 
     def salted(rows: DataFrame, lane: str) -> DataFrame:
