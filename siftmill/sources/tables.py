@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftmill.functions.quoting import identifier
 from siftmill.operators.keys import key_health
 from siftmill.sources import files
 from siftmill.sources.conform import conform, infer_types
@@ -83,10 +84,21 @@ class StoredTable:
         files.create_file(self.spark, f"{self.folder}/_versions/{version}")
 
 
+def _check_key(rows: DataFrame, key: str) -> KeyCheck:
+    """Keys with distinct hashes are distinct, so they are compared only if a hash repeats."""
+
+    def check(keys: DataFrame) -> KeyCheck:
+        health = key_health(keys, key).first()
+        return KeyCheck(health.row_count, health.missing_key_rows, health.repeated_keys)
+
+    name = identifier(key)
+    by_hash = check(rows.selectExpr(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}"))
+    return by_hash if by_hash.holds else check(rows)
+
+
 def load_typed_table(table: StoredTable, rows: DataFrame, key: str) -> KeyCheck:
     """Replace ``table`` with typed ``rows``, or raise :class:`PrimaryKeyError` before writing."""
-    health = key_health(rows, key).first()
-    check = KeyCheck(health.row_count, health.missing_key_rows, health.repeated_keys)
+    check = _check_key(rows, key)
     if not check.holds:
         raise PrimaryKeyError(key, check)
     table.replace(rows)

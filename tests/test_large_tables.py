@@ -6,6 +6,7 @@ from siftmill.operators import joins
 from siftmill.plans import exports
 from siftmill.quality.chain import RuleChain
 from siftmill.shop import AS_OF, ORDER_LINES, ORDERS, PRODUCTS
+from siftmill.sources import tables
 from tests.building import raw_table
 from tests.comparing import assert_same_rows
 
@@ -30,3 +31,16 @@ def test_the_rules_are_planned_once_for_the_rejects(spark, capsys):
     rejected.explain()
     assert len(re.findall(r"\[A-Z]\{3,4}", capsys.readouterr().out)) == 1
     assert [(row.fila, row.regla) for row in rejected.collect()] == [(2, "R7")]
+
+
+def test_sound_keys_are_checked_by_their_hashes_alone(spark, tmp_path, monkeypatch):
+    kinds, key_health = [], tables.key_health
+
+    def watched(rows, key):
+        kinds.append(dict(rows.dtypes)[key])
+        return key_health(rows, key)
+
+    monkeypatch.setattr(tables, "key_health", watched)
+    table, rows = tables.StoredTable(spark, str(tmp_path)), raw_table(spark, ORDERS, {}, {})
+    assert tables.load_typed_table(table, rows, ORDERS.key) == tables.KeyCheck(2, 0, 0)
+    assert kinds == ["bigint"]
