@@ -27,6 +27,11 @@ def stack_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size for ``rows``, which for a table is about that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns. Every SQL expression sees the columns as they were before."""
     if not expressions:

@@ -21,7 +21,7 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     names = [name for name in new.columns if name != key]
     values = list(map(identifier, names))
     before, after = (
-        rows.select(key, F.struct(key, *values).alias(side))
+        rows.select(key, F.struct(*values).alias(side))
         for rows, side in ((old, "_old"), (new, "_new"))
     )
     differing = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.quoting import identifier
-from siftmill.operators.frames import derive
+from siftmill.operators.frames import derive, estimated_bytes
 from siftmill.operators.joins import split_by_filter, will_be_broadcast
 from siftmill.operators.keys import KEPT_ROW, first_per_key, mark_later_copies, repeated_keys
 from siftmill.quality import rules
@@ -20,6 +20,8 @@ from siftmill.schema import ARRIVAL_ORDER, TableSpec
 from siftmill.sources.conform import conform
 
 _BEFORE_ANY_ROW = -(2**63)
+# Up to this size, sorting a table's whole rows costs less than scanning its keys first.
+_SORTED_WHOLE_BYTES = 8 << 20
 
 
 def apply_alone(raw: DataFrame, rule: Rule) -> Screened:
@@ -112,7 +114,13 @@ class RuleChain:
         return derive(rejected, hashing.repairs | rules.mask_phones(self.spec.columns).repairs)
 
     def survivors(self, raw: DataFrame) -> DataFrame:
-        """The rows of ``screen(raw).passing`` in one scan, for callers that want no rejects."""
+        """The rows of ``screen(raw).passing``, for callers that want no rejects.
+
+        A small table takes one scan and is sorted by key. Of a large one, only the rows whose key
+        may repeat are sorted or shuffled.
+        """
+        if estimated_bytes(raw) > _SORTED_WHOLE_BYTES:
+            return self.screen(raw).passing
         alone = self.screen_each(raw)
         return Screened(first_per_key(alone.rows, self.spec.key), alone.rules).passing
 

@@ -44,3 +44,14 @@ def test_sound_keys_are_checked_by_their_hashes_alone(spark, tmp_path, monkeypat
     table, rows = tables.StoredTable(spark, str(tmp_path)), raw_table(spark, ORDERS, {}, {})
     assert tables.load_typed_table(table, rows, ORDERS.key) == tables.KeyCheck(2, 0, 0)
     assert kinds == ["bigint"]
+
+
+def test_the_survivors_of_a_large_table_are_not_sorted(spark, monkeypatch, capsys):
+    repeats = {"pedido_id": "PED-1"}, {"pedido_id": "PED-2"}, {"pedido_id": None}
+    raw, chain = raw_table(spark, ORDERS, {}, {"canal": "x"}, *repeats), RuleChain(ORDERS, AS_OF)
+    expected = chain.survivors(raw).collect()
+    monkeypatch.setattr("siftmill.quality.chain._SORTED_WHOLE_BYTES", 0)
+    survivors = chain.survivors(raw)
+    survivors.explain()
+    assert not re.search("Sort|hashpartitioning", capsys.readouterr().out)
+    assert survivors.collect() == expected and [row.fila for row in expected] == [1]
