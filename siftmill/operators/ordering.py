@@ -27,16 +27,21 @@ class SlicedOrder:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    window_tasks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedOrder:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+    ) -> SlicedOrder:
         """Slice ``rows``; ``order`` ascends and must be unique within a group.
 
         The cuts come from a sample, so they are fixed by a checkpoint before anything uses them.
+        A given number of ``slices`` get a task each. Otherwise Spark goes by compressed bytes.
         """
-        ranges = rows.repartitionByRange(*map(identifier, [*keys, *order]))
+        count = [slices] if slices else []
+        ranges = rows.repartitionByRange(*count, *map(identifier, [*keys, *order]))
         sliced = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
-        return cls(sliced, keys, order)
+        return cls(sliced, keys, order, slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -81,8 +86,12 @@ class SlicedOrder:
         return parts.selectExpr(*group, f"{carried} AS _carried").where("_carried IS NOT NULL")
 
     def _complete(self, carried: DataFrame, column: str) -> SlicedOrder:
-        joined = join_null_safe(self.sliced, F.broadcast(carried), [*self.keys, "_slice"], "left")
-        return replace(self, sliced=joined.selectExpr("* EXCEPT (_carried)", column))
+        tasks = self.window_tasks
+        sliced = self.sliced.repartitionById(tasks, "_slice") if tasks else self.sliced
+        joined = join_null_safe(sliced, F.broadcast(carried), [*self.keys, "_slice"], "left")
+        completed = joined.selectExpr("* EXCEPT (_carried)", column)
+        # Further windows find the slices in their tasks already.
+        return replace(self, sliced=completed, window_tasks=None)
 
 
 def top_per_group(

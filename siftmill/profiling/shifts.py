@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from siftmill.schema import TableSpec
 from siftmill.session import stage
 
 _COMPARISON = ["tabla", "columna", "lote_month"]
+_VALUE = [*_COMPARISON, "number", "word"]
+_VALUES_PER_TASK = 500_000
 
 
 def monthly_values(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -28,13 +32,19 @@ def distribution_shifts(counts: DataFrame) -> DataFrame:
     """The exact ``distance`` from the month before, for :func:`monthly_values` under a ``tabla``.
 
     It is that of Kolmogorov and Smirnov for numbers, and the total variation for categories. The
-    only broadcast has a row per column and month.
+    only broadcast has a row per column and month. Tasks are sized by their number of values,
+    because these rows compress so well that shuffled bytes say little about memory.
     """
+    counts = stage(counts)
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(2 * counts.count() / _VALUES_PER_TASK), cores)
     as_current = {"month": "lote_month", "now": "count", "before": "0L"}
     as_previous = {"month": "add_months(lote_month, 1)", "now": "0L", "before": "count"}
     paired = stage(
         unfurl(counts, ["tabla", "columna", "number", "word"], [as_current, as_previous])
-        .groupBy("tabla", "columna", F.col("month").alias("lote_month"), "number", "word")
+        .withColumnRenamed("month", "lote_month")
+        .repartition(tasks, *_VALUE)
+        .groupBy(*_VALUE)
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
     totals = paired.groupBy(*_COMPARISON).agg(
@@ -42,7 +52,7 @@ def distribution_shifts(counts: DataFrame) -> DataFrame:
         F.sum("now").alias("value_count"),
         F.sum("before").alias("previous_count"),
     )
-    ascending = SlicedOrder.of(paired.where("number IS NOT NULL"), _COMPARISON, ["number"])
+    ascending = SlicedOrder.of(paired.where("number IS NOT NULL"), _COMPARISON, ["number"], tasks)
     running = ascending.with_total_before("lower", "now").with_total_before("was_lower", "before")
     cumulative = running.rows.selectExpr(*_COMPARISON, "lower + now", "was_lower + before")
     compared = paired.where("word IS NOT NULL").select(*_COMPARISON, "now", "before")

@@ -4,6 +4,7 @@ import re
 
 from siftmill.operators import joins
 from siftmill.plans import exports
+from siftmill.profiling import shifts
 from siftmill.quality.chain import RuleChain
 from siftmill.shop import AS_OF, ORDER_LINES, ORDERS, PRODUCTS
 from siftmill.sources import tables
@@ -55,3 +56,20 @@ def test_the_survivors_of_a_large_table_are_not_sorted(spark, monkeypatch, capsy
     survivors.explain()
     assert not re.search("Sort|hashpartitioning", capsys.readouterr().out)
     assert survivors.collect() == expected and [row.fila for row in expected] == [1]
+
+
+def test_shifts_take_more_tasks_as_the_values_grow(spark, monkeypatch, capsys):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    counts = spark.range(10 * tasks).selectExpr(
+        "'t' AS tabla",
+        "make_date(2024, int(id % 2 + 1), 1) AS lote_month",
+        "'c' AS columna",
+        "double(id) AS number",
+        "string(NULL) AS word",
+        "1L AS count",
+    )
+    monkeypatch.setattr(shifts, "_VALUES_PER_TASK", 20)
+    found = shifts.distribution_shifts(counts)
+    found.explain()
+    assert re.search(rf"Exchange .*_slice.*, {tasks}\)", capsys.readouterr().out)
+    assert_same_rows(found.select("distance").collect(), [(None,), (1 / (5 * tasks),)])
