@@ -2,12 +2,14 @@
 
 import re
 
+from siftmill.governance.clearance import publish_cleared_views
 from siftmill.operators import joins
 from siftmill.plans import exports
 from siftmill.profiling import shifts
 from siftmill.quality.chain import RuleChain
 from siftmill.shop import AS_OF, ORDER_LINES, ORDERS, PRODUCTS
 from siftmill.sources import tables
+from siftmill.sources.dictionary import DataDictionary
 from tests.building import raw_table
 from tests.comparing import assert_same_rows
 
@@ -73,3 +75,14 @@ def test_shifts_take_more_tasks_as_the_values_grow(spark, monkeypatch, capsys):
     found.explain()
     assert re.search(rf"Exchange .*_slice.*, {tasks}\)", capsys.readouterr().out)
     assert_same_rows(found.select("distance").collect(), [(None,), (1 / (5 * tasks),)])
+
+
+def test_cleared_views_of_a_large_table_need_no_ranking(cluster_like, monkeypatch, capsys):
+    monkeypatch.setattr("siftmill.quality.chain._SORTED_WHOLE_BYTES", 0)
+    raw = raw_table(cluster_like, ORDERS, {}, {}, {"pedido_id": "PED-1", "canal": "mobile"})
+    clean = {ORDERS: RuleChain(ORDERS, AS_OF).survivors(raw)}
+    view = publish_cleared_views(clean, DataDictionary(), "restringido")[ORDERS.name]
+    view.explain()
+    assert "Window" not in capsys.readouterr().out
+    shown = view.select("pedido_id", "canal").collect()
+    assert_same_rows(shown, [("PED-1", "web"), ("PED-2", "web")])
