@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.quoting import identifier
 from siftmill.operators.frames import local_rows
-from siftmill.operators.joins import join_null_safe
 from siftmill.session import stage
 from siftmill.sources.batches import BatchStore
 from siftmill.sources.tables import overwrite_parquet
@@ -50,9 +49,9 @@ class KeyHistory:
     def admit(self, delivery: DataFrame) -> DataFrame:
         """The delivery's keys that were seen before. Its others count once its batch commits."""
         number = len(self.store.committed()) + 1
-        keys = self._keys_of(delivery)
-        known = stage(join_null_safe(self.nearby(delivery), keys, ["row_key"], "left_semi"))
-        new = join_null_safe(keys, known, ["row_key"], "left_anti")
+        keys = stage(self._keys_of(delivery).distinct())
+        known = stage(_matched(self.nearby(delivery), keys, "left_semi"))
+        new = _matched(keys, known, "left_anti")
         absorbed = [n for n in live_segments(number - 1) if n > number - _deliveries_in(number)]
         segment = new.unionByName(self._read(absorbed)).orderBy("block", "row_key")
         overwrite_parquet(segment, self._path(number))
@@ -67,7 +66,7 @@ class KeyHistory:
         return history.where(_any_of(tests or ["false"]))
 
     def _keys_of(self, delivery: DataFrame) -> DataFrame:
-        keys = delivery.selectExpr(f"{identifier(self.key)} AS row_key").distinct()
+        keys = delivery.selectExpr(f"{identifier(self.key)} AS row_key")
         return keys.selectExpr("row_key", f"{_BLOCK} AS block")
 
     def _path(self, segment: int) -> str:
@@ -79,6 +78,12 @@ class KeyHistory:
         return self.store.spark.read.schema(_SCHEMA).parquet(*map(self._path, segments))
 
 
+def _matched(keys: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join with null matching null. Keys begin alike, so they sort far quicker led by a hash."""
+    same = F.expr("xxhash64(row_key) = xxhash64(_other) AND row_key <=> _other")
+    return keys.join(others.selectExpr("row_key AS _other"), same, how)
+
+
 def _any_of(tests: Sequence[str]) -> str:
     """A balanced disjunction; a long chain would overflow the planner's stack."""
     if len(tests) == 1:

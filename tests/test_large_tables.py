@@ -4,7 +4,7 @@ import re
 
 from siftmill.governance.clearance import publish_cleared_views
 from siftmill.operators import joins
-from siftmill.plans import exports
+from siftmill.plans import exports, key_history
 from siftmill.profiling import shifts
 from siftmill.quality.chain import RuleChain
 from siftmill.shop import AS_OF, ORDER_LINES, ORDERS, PRODUCTS
@@ -86,3 +86,11 @@ def test_cleared_views_of_a_large_table_need_no_ranking(cluster_like, monkeypatc
     assert "Window" not in capsys.readouterr().out
     shown = view.select("pedido_id", "canal").collect()
     assert_same_rows(shown, [("PED-1", "web"), ("PED-2", "web")])
+
+
+def test_seen_keys_are_sorted_by_hash_and_null_matches_null(cluster_like, capsys):
+    keys = cluster_like.range(4).selectExpr("'EVT-' || nullif(id, 0) AS row_key")
+    seen = key_history._matched(keys, keys.where("row_key > 'EVT-2' OR row_key IS NULL"), "semi")
+    seen.explain()
+    assert "Sort [xxhash64(row_key" in capsys.readouterr().out
+    assert_same_rows(seen.collect(), [(None,), ("EVT-3",)])
