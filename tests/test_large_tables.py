@@ -7,9 +7,11 @@ from siftmill.operators import joins
 from siftmill.plans import exports, key_history
 from siftmill.profiling import shifts
 from siftmill.quality.chain import RuleChain
-from siftmill.shop import AS_OF, ORDER_LINES, ORDERS, PRODUCTS
+from siftmill.session import stage
+from siftmill.shop import AS_OF, EVENTS, ORDER_LINES, ORDERS, PRODUCTS
 from siftmill.sources import tables
 from siftmill.sources.dictionary import DataDictionary
+from siftmill.sources.extracts import as_raw
 from tests.building import raw_table
 from tests.comparing import assert_same_rows
 
@@ -94,3 +96,13 @@ def test_seen_keys_are_sorted_by_hash_and_null_matches_null(cluster_like, capsys
     seen.explain()
     assert "Sort [xxhash64(row_key" in capsys.readouterr().out
     assert_same_rows(seen.collect(), [(None,), ("EVT-3",)])
+
+
+def test_screening_without_broadcasts_is_small_enough_to_be_compiled(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    raw = as_raw(stage(raw_table(session, EVENTS, {}, {"evento_id": "EVT-1"})), EVENTS)
+    RuleChain(EVENTS, AS_OF, retention_days=365).screen(raw).passing.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
