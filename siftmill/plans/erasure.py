@@ -9,7 +9,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.operators.joins import lookup
+from siftmill.operators.joins import lookup, split_by_filter, will_be_broadcast
 from siftmill.plans import exports
 from siftmill.plans.warehouse import Warehouse
 from siftmill.session import concurrently, scratch_folder, stage
@@ -73,7 +73,10 @@ class _Erasure:
         rows = spark.read.parquet(self._full(path))
         if key not in rows.columns:
             return
-        marked = lookup(rows, self.ids, [key], "left", stored=True)
+        suspects, others = rows, rows.where("false")
+        if not will_be_broadcast(self.ids):
+            suspects, others = split_by_filter(rows, self.ids, [key])
+        marked = lookup(suspects, self.ids, [key], "left", stored=True)
         if marked.where("_listed").isEmpty():
             return
         if path.split("/")[1] == ORDERS.name:
@@ -81,7 +84,7 @@ class _Erasure:
         else:
             kept = marked.where("_listed IS NULL")
         draft, journal = scratch_folder(spark, "erasure"), self._journal(path)
-        kept.select(rows.columns).write.parquet(draft)
+        kept.select(rows.columns).unionByName(others).write.parquet(draft)
         files.create_file(spark, self._full(f"{journal}/{self._entries(journal)}"), draft)
         self._complete(path)
 

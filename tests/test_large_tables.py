@@ -4,7 +4,8 @@ import re
 
 from siftmill.governance.clearance import publish_cleared_views
 from siftmill.operators import joins
-from siftmill.plans import exports, key_history
+from siftmill.plans import erasure, exports, key_history
+from siftmill.plans.warehouse import Warehouse
 from siftmill.profiling import shifts
 from siftmill.quality.chain import RuleChain
 from siftmill.session import stage
@@ -106,3 +107,19 @@ def test_screening_without_broadcasts_is_small_enough_to_be_compiled(spark, caps
     RuleChain(EVENTS, AS_OF, retention_days=365).screen(raw).passing.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < 8000
+
+
+def test_a_long_erasure_list_is_joined_only_to_likely_rows(cluster_like, tmp_path, monkeypatch):
+    joined = []
+
+    def watched(rows, *arguments, **options):
+        joined.append(rows.count())
+        return joins.lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(erasure, "lookup", watched)
+    warehouse = Warehouse(cluster_like, str(tmp_path))
+    events = cluster_like.range(200).selectExpr("id", "'CLI-' || nullif(id, 0) AS cliente_id")
+    warehouse.write_clean(EVENTS, events)
+    erasure.erase_customers(warehouse, events.where("id >= 195"))
+    assert joined == [5]
+    assert_same_rows(warehouse.read_clean(EVENTS).collect(), events.where("id < 195").collect())
