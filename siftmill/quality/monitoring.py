@@ -10,7 +10,7 @@ from siftmill.operators.keys import mark_later_copies, repeated_keys
 from siftmill.operators.ordering import top_per_group
 from siftmill.quality.chain import RuleChain
 from siftmill.quality.rules import LATER_COPY, unique_key
-from siftmill.session import checkpoint
+from siftmill.session import stage
 
 
 def rule_overlap(raw: DataFrame, chain: RuleChain) -> DataFrame:
@@ -70,10 +70,21 @@ def review_sample(rejects: DataFrame, per_stratum: int = 20) -> DataFrame:
     """A sample of each table's rejects under each rule that does not depend on storage order.
 
     Rows are drawn by the SHA-256 of ``tabla:fila``, so owners can reproduce the draw anywhere.
+    A stratum is dealt into ``per_stratum`` lots. No ticket beyond the smallest of every lot can be
+    drawn, so only a few rows are sorted. The only broadcast has a row per stratum.
     """
-    stratum = ["tabla", "regla"]
-    rejects = checkpoint(rejects.select(*stratum, "fila", "columna"))
-    ticketed = rejects.selectExpr("*", "sha2(concat(tabla, ':', fila), 256) AS ticket")
+    stratum, ticket = ["tabla", "regla"], "sha2(concat(tabla, ':', fila), 256)"
+    prefix = f"int(conv(left({ticket}, 7), 16, 10)) AS prefix"
+    rejects = stage(rejects.selectExpr(*stratum, "fila", "columna", prefix))
+    lot = F.pmod(F.xxhash64("fila"), F.lit(max(per_stratum, 1)))
+    lots = rejects.groupBy(*stratum, lot).agg(
+        F.expr("count(*) AS lot_rows"), F.expr("min(prefix) AS smallest")
+    )
+    strata = lots.groupBy(*stratum).agg(
+        F.expr("sum(lot_rows) AS stratum_rows"),
+        F.expr(f"IF(count(smallest) >= {per_stratum}, max(smallest), NULL) AS cut"),
+    )
+    close = rejects.join(F.broadcast(strata), stratum).where("(prefix > cut) IS NOT TRUE")
+    ticketed = close.selectExpr("*", f"{ticket} AS ticket")
     drawn = top_per_group(ticketed, stratum, "ticket, fila", per_stratum, "draw_no")
-    sizes = rejects.groupBy(*stratum).agg(F.expr("count(*) AS stratum_rows"))
-    return drawn.join(sizes, stratum).select(*stratum, "draw_no", "fila", "columna", "stratum_rows")
+    return drawn.select(*stratum, "draw_no", "fila", "columna", "stratum_rows")

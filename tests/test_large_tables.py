@@ -1,12 +1,14 @@
 """The paths that only large tables take, tried on a few made-up rows."""
 
 import re
+from hashlib import sha256
 
 from siftmill.governance.clearance import publish_cleared_views
 from siftmill.operators import joins
 from siftmill.plans import erasure, exports, key_history
 from siftmill.plans.warehouse import Warehouse
 from siftmill.profiling import shifts
+from siftmill.quality import monitoring
 from siftmill.quality.chain import RuleChain
 from siftmill.session import stage
 from siftmill.shop import AS_OF, EVENTS, ORDER_LINES, ORDERS, PRODUCTS
@@ -123,3 +125,23 @@ def test_a_long_erasure_list_is_joined_only_to_likely_rows(cluster_like, tmp_pat
     erasure.erase_customers(warehouse, events.where("id >= 195"))
     assert joined == [5]
     assert_same_rows(warehouse.read_clean(EVENTS).collect(), events.where("id < 195").collect())
+
+
+def test_a_sample_of_many_rejects_ranks_only_a_few(spark, monkeypatch):
+    ranked, top_per_group = [], monitoring.top_per_group
+
+    def watched(rows, *arguments):
+        ranked.append(rows.count())
+        return top_per_group(rows, *arguments)
+
+    def drawn(rule, filas):
+        by_ticket = sorted(filas, key=lambda fila: sha256(f"t:{fila}".encode()).digest())
+        return [("t", rule, no, fila, "c", len(filas)) for no, fila in enumerate(by_ticket[:20], 1)]
+
+    monkeypatch.setattr(monitoring, "top_per_group", watched)
+    rejects = spark.range(5030).selectExpr(
+        "'t' AS tabla", "IF(id < 5000, 'R1', 'R2') AS regla", "id AS fila", "'c' AS columna"
+    )
+    expected = drawn("R1", range(5000)) + drawn("R2", range(5000, 5030))
+    assert_same_rows(monitoring.review_sample(rejects).collect(), expected)
+    assert ranked[0] < 300
