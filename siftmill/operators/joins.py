@@ -58,7 +58,7 @@ def lookup(
         return facts.join(dimension, list(keys), how)
     facts = facts if stored or cheap else checkpoint(facts)
     key_hash = f"xxhash64({identifiers(keys)})"
-    hot = _lanes_of_hot_keys(facts, key_hash)
+    _, hot = count_with_hot_keys(facts, key_hash)
     if not hot:
         return facts.join(dimension, list(keys), how)
     facts = checkpoint(facts) if cheap and not stored else facts
@@ -83,14 +83,14 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _lanes_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
-    """By key hash, the lanes of each key that would fill more than half of an even task."""
+def count_with_hot_keys(facts: DataFrame, key_hash: str) -> tuple[int, dict[int, int]]:
+    """The row count and, by hash, the lanes of each key that would fill over half an even task."""
     tasks = _shuffle_tasks(facts)
     tracked = min(max(_USUAL_TRACKED, _LANES_PER_TASK * tasks), _MOST_TRACKED)
     # No more keys than this can each fill half a task.
     top_keys = f"approx_top_k({key_hash}, {min(2 * tasks, tracked)}, {tracked})"
     total, frequent = facts.selectExpr("count(*)", top_keys).first()
-    return {
+    return total, {
         key: min(count, ceil(_LANES_PER_TASK * tasks * count / total))
         for key, count in frequent
         if count > max(1, total / tasks / 2)

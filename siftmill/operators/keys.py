@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.quoting import identifier, literal
-from siftmill.operators.joins import GroupSummary
+from siftmill.operators.joins import GroupSummary, count_with_hot_keys, join_null_safe
 from siftmill.operators.ordering import SlicedOrder, top_per_group
 from siftmill.schema import ARRIVAL_ORDER
-from siftmill.session import checkpoint
+from siftmill.session import checkpoint, stage
 
 KEPT_ROW = "kept_fila"
 
+_KEYS_PER_TASK = 1_000_000
+
 
 def first_per_key(rows: DataFrame, key: str, order: str = ARRIVAL_ORDER) -> DataFrame:
     """The earliest row of each key. Later copies are thinned out before the one shuffle."""
@@ -27,6 +30,38 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], order: str = ARRIVAL_ORD
     return GroupSummary.of(rows, keys, aggregates, salt_by=order, having="_copies > 1")
 
 
+def later_copies(rows: DataFrame, key: str, order: str = ARRIVAL_ORDER) -> DataFrame:
+    """The key and ``order`` of every row but its key's earliest, whose order is in ``_first``.
+
+    This is for large tables, where an aggregate would hold all keys of an input split in memory.
+    The keys are sorted by as many tasks as their number asks for, and the copies are stored. A hot
+    key is dealt into lanes, and its earliest row found afterwards among those of its lanes.
+    """
+    name, place = identifier(key), identifier(order)
+    key_hash = f"xxhash64({name})"
+    total, hot = count_with_hot_keys(rows, key_hash)
+    tasks = max(ceil(total / _KEYS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = F.expr(f"pmod(xxhash64({place}), {max(hot.values(), default=1)})")
+    keys = rows.select(name, place, F.when(F.expr(key_hash).isin(list(hot)), dealt).alias("_lane"))
+    group = [name, "_lane"] if hot else [name]
+    # Keys often share their first bytes, so a leading hash spares the sort most comparisons.
+    first = f"min({place}) OVER (PARTITION BY {key_hash}, {', '.join(group)}) AS _first"
+    compared = keys.repartition(tasks, *group).selectExpr("*", first)
+    found = stage(compared.where(f"{place} > _first OR _lane IS NOT NULL"))
+    if not hot:
+        return found.drop("_lane")
+    in_lanes = found.where("_lane IS NOT NULL").select(name, place)
+    earliest = F.broadcast(in_lanes.groupBy(name).agg(F.expr(f"min({place}) AS _first")))
+    of_hot_keys = join_null_safe(in_lanes, earliest, [key], "inner").where(f"{place} > _first")
+    return found.where("_lane IS NULL").drop("_lane").unionByName(of_hot_keys)
+
+
+def keys_of_copies(later: DataFrame, key: str, order: str = ARRIVAL_ORDER) -> GroupSummary:
+    """The summary that :func:`mark_later_copies` takes, made from the :func:`later_copies`."""
+    aggregates = {"_first": "min(_first)", "_copies": "count(*) + 1"}
+    return GroupSummary.of(later, [key], aggregates, salt_by=order)
+
+
 def mark_later_copies(
     rows: DataFrame, repeated: GroupSummary, flag: str, order: str = ARRIVAL_ORDER
 ) -> DataFrame:

@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.quoting import identifier
+from siftmill.operators.bitmaps import RowBitmap
 from siftmill.operators.frames import derive, estimated_bytes
 from siftmill.operators.joins import split_by_filter, will_be_broadcast
-from siftmill.operators.keys import KEPT_ROW, first_per_key, mark_later_copies, repeated_keys
+from siftmill.operators.keys import (
+    KEPT_ROW,
+    first_per_key,
+    keys_of_copies,
+    later_copies,
+    mark_later_copies,
+    repeated_keys,
+)
 from siftmill.quality import rules
 from siftmill.quality.rules import LATER_COPY, Rule
 from siftmill.quality.screening import Screened
@@ -24,6 +32,11 @@ _BEFORE_ANY_ROW = -(2**63)
 _SORTED_WHOLE_BYTES = 8 << 20
 
 
+def is_large(raw: DataFrame) -> bool:
+    """Whether extra jobs on a table's keys and row numbers pay off in its full scans."""
+    return estimated_bytes(raw) > _SORTED_WHOLE_BYTES
+
+
 def apply_alone(raw: DataFrame, rule: Rule) -> Screened:
     """Split a table by any one rule into passing rows and rejected rows with their reasons.
 
@@ -85,12 +98,19 @@ class RuleChain:
 
         The repeated keys are found at once, from the key column alone, and stored. If they are
         few, the table itself is never shuffled; otherwise only the rows that may have such a key.
+        A large table's later copies are marked by a bitmap where one fits, without any shuffle.
         """
         key = self.spec.key
         arrivals = raw.select(identifier(key), ARRIVAL_ORDER)
         if seen is not None:
             arrivals = arrivals.union(seen.select(identifier(key), F.lit(_BEFORE_ANY_ROW)))
-        repeated = repeated_keys(arrivals, [key]).staged()
+        if is_large(raw):
+            later = later_copies(arrivals, key)
+            if bitmap := RowBitmap.of(later, among=raw):
+                return self._screen_with(raw, lambda rows: bitmap.mark(rows, LATER_COPY))
+            repeated = keys_of_copies(later, key).staged()
+        else:
+            repeated = repeated_keys(arrivals, [key]).staged()
 
         def compared(rows: DataFrame) -> DataFrame:
             return mark_later_copies(rows, repeated, LATER_COPY).drop(KEPT_ROW)
@@ -116,10 +136,10 @@ class RuleChain:
     def survivors(self, raw: DataFrame) -> DataFrame:
         """The rows of ``screen(raw).passing``, for callers that want no rejects.
 
-        A small table takes one scan and is sorted by key. Of a large one, only the rows whose key
-        may repeat are sorted or shuffled.
+        A small table takes one scan and is sorted by key. Of a large one, only the keys are, and
+        at most the rows whose key may repeat.
         """
-        if estimated_bytes(raw) > _SORTED_WHOLE_BYTES:
+        if is_large(raw):
             return self.screen(raw).passing
         alone = self.screen_each(raw)
         return Screened(first_per_key(alone.rows, self.spec.key), alone.rules).passing

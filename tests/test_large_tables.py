@@ -3,8 +3,12 @@
 import re
 from hashlib import sha256
 
+import pytest
+
 from siftmill.governance.clearance import publish_cleared_views
 from siftmill.operators import joins
+from siftmill.operators.bitmaps import RowBitmap
+from siftmill.operators.frames import local_rows
 from siftmill.plans import erasure, exports, key_history
 from siftmill.plans.warehouse import Warehouse
 from siftmill.profiling import shifts
@@ -145,3 +149,52 @@ def test_a_sample_of_many_rejects_ranks_only_a_few(spark, monkeypatch):
     expected = drawn("R1", range(5000)) + drawn("R2", range(5000, 5030))
     assert_same_rows(monitoring.review_sample(rejects).collect(), expected)
     assert ranked[0] < 300
+
+
+@pytest.mark.parametrize("hot", ["NULL", "'EVT-0'", "'EVT-' || id"])
+def test_a_task_compares_a_bounded_number_of_keys(spark, monkeypatch, hot):
+    session, loads = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    tasks = 2 * spark.sparkContext.defaultParallelism
+
+    def watched(rows):
+        per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        loads.extend(size for _, size in per_task.collect())
+        return stage(rows)
+
+    monkeypatch.setattr("siftmill.quality.chain._SORTED_WHOLE_BYTES", 0)
+    monkeypatch.setattr("siftmill.operators.keys._KEYS_PER_TASK", 600)
+    monkeypatch.setattr("siftmill.operators.keys.stage", watched)
+    key = f"IF(id % 3 = 0, {hot}, 'EVT-' || id DIV 2) AS evento_id"
+    arrivals = session.range(600 * tasks).selectExpr("id AS fila", key)
+    raw = arrivals.crossJoin(raw_table(session, EVENTS, {}).drop("fila", "evento_id"))
+    survivors = RuleChain(EVENTS, AS_OF).survivors(raw).select("evento_id", "fila")
+    first = {name: fila for fila, name in sorted(arrivals.collect(), reverse=True) if name}
+    assert_same_rows(survivors.collect(), list(first.items()))
+    assert len(loads) == tasks and max(loads) < 600
+
+
+@pytest.mark.parametrize("most_blocks", [0, 1])
+def test_copies_are_marked_by_bitmap_or_else_by_key(cluster_like, monkeypatch, capsys, most_blocks):
+    ids = "PED-1", None, "PED-2", "PED-1", None, "PED-3", "PED-1", "PED-3", "x"
+    raw = raw_table(cluster_like, ORDERS, *({"pedido_id": key} for key in ids))
+    chain, seen = RuleChain(ORDERS, AS_OF), raw.where("fila = 6")
+    expected = chain.screen(raw, seen).rows.collect()
+    monkeypatch.setattr("siftmill.quality.chain._SORTED_WHOLE_BYTES", 0)
+    monkeypatch.setattr("siftmill.operators.bitmaps._MOST_BLOCKS", most_blocks)
+    screened = chain.screen(raw, seen).rows
+    screened.explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == (most_blocks == 0)
+    assert_same_rows(screened.collect(), expected)
+
+
+def test_a_bitmap_marks_exactly_the_chosen_rows_or_is_refused(spark):
+    def numbered(*filas):
+        return local_rows(spark, [[fila] for fila in filas], "fila bigint")
+
+    chosen = [-(2**63), *range(-2100, 2100, 7), 2**63 - 1]
+    rows = numbered(-(2**63), *range(-2100, 2100), None, 2**63 - 2, 2**63 - 1)
+    marked = RowBitmap.of(numbered(*chosen), rows).mark(rows, "chosen").collect()
+    assert_same_rows(marked, [(row.fila, row.fila in chosen) for row in rows.collect()])
+    assert RowBitmap.of(numbered(1), numbered(1, 1, 2)) is None
+    assert RowBitmap.of(numbered(1, None), numbered(1, 1, None)) is None
