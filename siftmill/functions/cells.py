@@ -35,10 +35,11 @@ MISSING_TOKENS = (
     "null",
 )
 
-# The accepted forms of a cell. Each can match in one way only, so failing takes linear time.
+# The accepted forms of a cell. Each branch can match in one way only, so failing takes linear time.
 _MAGNITUDE = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?"
 NUMBER_FORM = rf" *[+-]?{_MAGNITUDE} *"
-POSITIVE_NUMBER_FORM = rf" *\+?(?=[0.]*[1-9]){_MAGNITUDE} *"
+# The first branch accepts nothing more; it spares a plain amount the lookahead.
+POSITIVE_NUMBER_FORM = rf"[1-9][0-9]*\.[0-9]*| *\+?(?=[0.]*[1-9]){_MAGNITUDE} *"
 WHOLE_NUMBER_FORM = r" *[+-]?[0-9]{1,18} *"
 MOMENT_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 BOOLEAN_FORM = r"(?i:true|false)"
@@ -154,10 +155,13 @@ def stored_type(declared_type: str) -> str:
     return "timestamp_ntz" if declared_type == "timestamp" else declared_type
 
 
-def _decimal(name: str, decimal_type: str) -> str:
-    """Spark takes a zero with a high exponent, such as ``0e99``, for too large."""
+def as_decimal(name: str, decimal_type: str) -> str:
+    """A cell that is known to have the form of a number, as a decimal; null if too large.
+
+    Spark takes a zero with a high exponent, such as ``0e99``, for too large.
+    """
     zero = f"IF({_cast(identifier(name), 'double')} = 0, CAST(0 AS {decimal_type}), NULL)"
-    return _if_form(name, NUMBER_FORM, f"coalesce({_cast(identifier(name), decimal_type)}, {zero})")
+    return f"coalesce({_cast(identifier(name), decimal_type)}, {zero})"
 
 
 def _whole_number(name: str, whole_type: str) -> str:
@@ -182,7 +186,7 @@ def typed(name: str, declared_type: str) -> str:
     if declared_type == "double":
         return number(name)
     if declared_type.startswith("decimal"):
-        return _decimal(name, declared_type)
+        return _if_form(name, NUMBER_FORM, as_decimal(name, declared_type))
     if declared_type in ("int", "bigint"):
         return _whole_number(name, declared_type)
     if declared_type == "timestamp":

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftmill.functions import cells
 from siftmill.functions.quoting import identifier
 from siftmill.operators.bitmaps import RowBitmap
 from siftmill.operators.frames import derive, estimated_bytes
@@ -144,6 +145,12 @@ class RuleChain:
         alone = self.screen_each(raw)
         return Screened(first_per_key(alone.rows, self.spec.key), alone.rules).passing
 
+    def with_amounts_read(self, passing: DataFrame) -> DataFrame:
+        """Passing rows with their amounts as decimals. The rules have vouched for their form."""
+        types, amounts = self.spec.types, rules.positive_amount(self.spec.columns).columns
+        decimals = [name for name in amounts if types[name].startswith("decimal")]
+        return derive(passing, {name: cells.as_decimal(name, types[name]) for name in decimals})
+
     def typed(self, passing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Passing rows in the typed table's columns, followed by the columns to ``keep``."""
         return conform(passing, self.spec.typed_columns, self.spec.name, keep)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from string import ascii_lowercase, digits
 
 from siftmill.functions import cells, privacy
 from siftmill.functions.quoting import identifier
@@ -23,7 +24,10 @@ PERSONAL_WORDS = ("nombre", "apellido", "email", "documento")
 NOT_PERSONAL_WORDS = ("producto", "proveedor")
 
 # Well-formed addresses and keys. Letters and digits may be of any script.
-EMAIL_FORM = r"[\p{L}\p{N}_.-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]{2,4}"
+# Plain addresses are tried first: Java matches listed characters faster than Unicode categories.
+_PLAIN_PART = f"[{ascii_lowercase}{digits}_.-]+"
+_PLAIN_EMAIL = rf"{_PLAIN_PART}@{_PLAIN_PART}\.[{ascii_lowercase}]{{2,4}}"
+EMAIL_FORM = _PLAIN_EMAIL + r"|[\p{L}\p{N}_.-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]{2,4}"
 ID_FORM = r"[A-Z]{3,4}-\p{Nd}+"
 
 # The boolean column through which the unique-key rule learns of earlier rows with the same key.

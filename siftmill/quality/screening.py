@@ -48,8 +48,11 @@ class Screened:
     @property
     def passing(self) -> DataFrame:
         """The rows that fail no check, with the rules' repairs applied."""
-        repairs = {name: sql for rule in self.rules for name, sql in rule.repairs.items()}
-        return derive(self.rows.where(f"{FAILED_CHECK} IS NULL").drop(FAILED_CHECK), repairs)
+        return self.repaired(self.rows.where(f"{FAILED_CHECK} IS NULL").drop(FAILED_CHECK))
+
+    def repaired(self, raw: DataFrame) -> DataFrame:
+        """Raw rows that are known to pass, with the rules' repairs applied."""
+        return derive(raw, {name: sql for rule in self.rules for name, sql in rule.repairs.items()})
 
     @property
     def rejected(self) -> DataFrame:

@@ -10,7 +10,8 @@ from siftmill.operators import joins
 from siftmill.operators.bitmaps import RowBitmap
 from siftmill.operators.frames import local_rows
 from siftmill.plans import erasure, exports, key_history
-from siftmill.plans.warehouse import Warehouse
+from siftmill.plans.cleaning import TableCleaning
+from siftmill.plans.warehouse import Run, Warehouse
 from siftmill.profiling import shifts
 from siftmill.quality import monitoring
 from siftmill.quality.chain import RuleChain
@@ -198,3 +199,28 @@ def test_a_bitmap_marks_exactly_the_chosen_rows_or_is_refused(spark):
     assert_same_rows(marked, [(row.fila, row.fila in chosen) for row in rows.collect()])
     assert RowBitmap.of(numbered(1), numbered(1, 1, 2)) is None
     assert RowBitmap.of(numbered(1, None), numbered(1, 1, None)) is None
+
+
+@pytest.mark.parametrize(("last_fila", "judged_again"), [(6, False), (2, True)])
+def test_a_large_table_is_judged_once_if_its_row_numbers_are_distinct(
+    spark, tmp_path, monkeypatch, capsys, last_fila, judged_again
+):
+    write_clean = Warehouse.write_clean
+
+    def watched(warehouse, spec, passing):
+        passing.explain()
+        return write_clean(warehouse, spec, passing)
+
+    rejects = {"canal": "x"}, {"pedido_id": "PED-1"}, {"total_neto": "5d"}
+    amounts = {"total_bruto": "1e99", "total_neto": " +.125e1 "}
+    raw = stage(raw_table(spark, ORDERS, {}, *rejects, amounts, {"fila": last_fila}))
+    chain, warehouse, run = RuleChain(ORDERS, AS_OF), Warehouse(spark, str(tmp_path)), Run.at(AS_OF)
+    small = chain.screen(raw)
+    monkeypatch.setattr("siftmill.quality.chain._SORTED_WHOLE_BYTES", 0)
+    monkeypatch.setattr(Warehouse, "write_clean", watched)
+    TableCleaning(chain, raw, chain.screen(raw), warehouse, run).complete()
+    assert ("[A-Z]{3,4}" in capsys.readouterr().out) == judged_again
+    assert_same_rows(warehouse.read_clean(ORDERS).collect(), small.passing.collect())
+    assert_same_rows(warehouse.typed(ORDERS).read().collect(), chain.typed(small.passing).collect())
+    quarantined = warehouse.read_quarantine(ORDERS, run).select("fila", "regla")
+    assert_same_rows(quarantined.collect(), [(2, "R6"), (3, "R1"), (4, "R4")])
