@@ -58,6 +58,14 @@ class RowBitmap:
         is_set = f"coalesce(get(_words, {word}) & {bit} <> 0, false)"
         return joined.selectExpr("* EXCEPT (_block, _words)", f"{is_set} AS {flag}")
 
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not chosen.
+
+        They pass a generator, so that the JVM compiles later steps apart from the scan.
+        """
+        rest = self.mark(rows, "_chosen").where("NOT _chosen")
+        return rest.selectExpr("*", "explode(array(0)) AS _once").drop("_chosen", "_once")
+
 
 def _place(number: str) -> tuple[str, str, str]:
     """SQL for a row's block, its word in the block, and the mask of its bit in the word."""

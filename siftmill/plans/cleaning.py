@@ -57,7 +57,7 @@ class TableCleaning:
         rejects = RowBitmap.of(quarantined, among=self.raw)
         if rejects is None:
             return [quarantined, self.write_clean()]
-        rest = rejects.mark(self.raw, "_rejected").where("NOT _rejected").drop("_rejected")
+        rest = rejects.others(self.raw)
         clean = self.warehouse.write_clean(self.chain.spec, self.screened.repaired(rest))
         return [quarantined, clean]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +95,15 @@ class RuleChain:
         """Judge each row alone, as if its key were new."""
         return Screened.by(rows, *self.row_rules)
 
+    def _screen_rule_by_rule(self, rows: DataFrame) -> Screened:
+        """:meth:`screen_each` for large tables: slower to plan, but each rule is a small method.
+
+        The JVM takes seconds to compile one method that holds all rules, and may start again when
+        a rare defect first turns up. Until it is done, the scan runs several times slower.
+        """
+        first, *others = self.row_rules
+        return reduce(Screened.followed_by, others, Screened.by(rows, first))
+
     def screen(self, raw: DataFrame, seen: DataFrame | None = None) -> Screened:
         """Judge every row of a table. Keys in ``seen`` came earlier, so all their rows are copies.
 
@@ -106,26 +116,29 @@ class RuleChain:
         if seen is not None:
             arrivals = arrivals.union(seen.select(identifier(key), F.lit(_BEFORE_ANY_ROW)))
         if is_large(raw):
+            judge = self._screen_rule_by_rule
             later = later_copies(arrivals, key)
             if bitmap := RowBitmap.of(later, among=raw):
-                return self._screen_with(raw, lambda rows: bitmap.mark(rows, LATER_COPY))
+                return self._screen_with(judge(raw), lambda rows: bitmap.mark(rows, LATER_COPY))
             repeated = keys_of_copies(later, key).staged()
         else:
+            judge = self.screen_each
             repeated = repeated_keys(arrivals, [key]).staged()
 
         def compared(rows: DataFrame) -> DataFrame:
             return mark_later_copies(rows, repeated, LATER_COPY).drop(KEPT_ROW)
 
         if will_be_broadcast(repeated.per_lane):
-            return self._screen_with(raw, compared)
+            return self._screen_with(judge(raw), compared)
         suspects, unique = split_by_filter(raw, repeated.per_lane, [key])
-        joined = self._screen_with(suspects, compared)
-        passed_by = self._screen_with(unique, lambda rows: derive(rows, {LATER_COPY: "false"}))
+        joined = self._screen_with(judge(suspects), compared)
+        passed_by = self._screen_with(
+            judge(unique), lambda rows: derive(rows, {LATER_COPY: "false"})
+        )
         return Screened(joined.rows.unionByName(passed_by.rows), joined.rules)
 
-    def _screen_with(self, raw: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> Screened:
-        """Judge every row, leaving it to ``mark`` to add the column that flags later copies."""
-        alone = self.screen_each(raw)
+    def _screen_with(self, alone: Screened, mark: Callable[[DataFrame], DataFrame]) -> Screened:
+        """Put the unique-key rule first, leaving it to ``mark`` to flag the later copies."""
         whole = Screened(mark(alone.rows), alone.rules).preceded_by(rules.unique_key(self.spec.key))
         return Screened(whole.rows.drop(LATER_COPY), whole.rules)
 

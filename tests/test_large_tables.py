@@ -16,7 +16,8 @@ from siftmill.profiling import shifts
 from siftmill.quality import monitoring
 from siftmill.quality.chain import RuleChain
 from siftmill.session import stage
-from siftmill.shop import AS_OF, EVENTS, ORDER_LINES, ORDERS, PRODUCTS
+from siftmill.shop import AS_OF, EVENTS, ORDER_LINES, ORDERS, PRODUCTS, TABLES
+from siftmill.snapshot import Snapshot
 from siftmill.sources import tables
 from siftmill.sources.dictionary import DataDictionary
 from siftmill.sources.extracts import as_raw
@@ -224,3 +225,24 @@ def test_a_large_table_is_judged_once_if_its_row_numbers_are_distinct(
     assert_same_rows(warehouse.typed(ORDERS).read().collect(), chain.typed(small.passing).collect())
     quarantined = warehouse.read_quarantine(ORDERS, run).select("fila", "regla")
     assert_same_rows(quarantined.collect(), [(2, "R6"), (3, "R1"), (4, "R4")])
+
+
+@pytest.mark.parametrize("spec", TABLES, ids=lambda spec: spec.name)
+def test_a_large_table_gets_the_verdicts_of_a_small_one(spark, odd, monkeypatch, spec):
+    shop = Snapshot(spark, odd.folder)
+    raw, chain = shop.raw(spec), shop.chain(spec)
+    seen = raw.where("fila % 11 = 0")
+    expected = chain.screen(raw, seen).verdicts("*", "regla", "motivo_error").collect()
+    monkeypatch.setattr("siftmill.quality.chain._SORTED_WHOLE_BYTES", 0)
+    found = chain.screen(raw, seen).verdicts("*", "regla", "motivo_error")
+    assert_same_rows(found.collect(), expected)
+
+
+def test_each_rule_of_a_large_table_is_compiled_apart(spark, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr("siftmill.quality.chain._SORTED_WHOLE_BYTES", 0)
+    raw = stage(raw_table(session, ORDERS, {}, {"pedido_id": "PED-1"}))
+    RuleChain(ORDERS, AS_OF, retention_days=365).screen(raw).rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 3000
