@@ -195,16 +195,21 @@ def refresh_business_results(
 ) -> DataFrame:
     """Take one output folder through a run, a replay and a merge, and list each one's exports."""
     shop, warehouse, run = Snapshot(spark, data_dir, now), Warehouse.in_scratch(spark), Run.at(now)
-    steps = (
-        QualityRun(shop, warehouse, run).execute,
+    steady = exports.SteadyResults(changing=[ORDERS])
+    quality_run = QualityRun(shop, warehouse, run, steady)
+    amendments = (
         Replay(warehouse, run, shop.chain(ORDERS), {"pais_envio": COUNTRY_SPELLINGS}).execute,
         lambda: order_updates.merge_order_files(shop, warehouse),
     )
-    listings = []
-    for number, take_step in enumerate(steps, start=1):
-        take_step()
-        records = exports.exported_records(exports.export_stored(warehouse))
-        listings.append(stage(records.withColumn("stage_no", F.lit(number))))
+
+    def listing(number: int, results: dict[str, DataFrame]) -> DataFrame:
+        return stage(exports.exported_records(results).withColumn("stage_no", F.lit(number)))
+
+    quality_run.execute()
+    listings = [listing(1, quality_run.exported)]
+    for number, amend_orders in enumerate(amendments, start=2):
+        amend_orders()
+        listings.append(listing(number, exports.export_stored(warehouse, steady)))
     in_order = SlicedOrder.of(union_all(listings), ["stage_no", "result_name"], ["place"])
     return in_order.with_total_before("earlier").rows.selectExpr(
         "stage_no", "result_name", "earlier + 1 AS row_no", "label", "measure"
