@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from siftmill.operators.bitmaps import RowBitmap
 from siftmill.plans.warehouse import AUDIT_LOG, QUARANTINE_LOG, Run, Warehouse
 from siftmill.quality import ledger
-from siftmill.quality.chain import RuleChain, is_large
+from siftmill.quality.chain import RuleChain
 from siftmill.quality.screening import Screened
 from siftmill.schema import TableSpec
-from siftmill.session import concurrently, side_by_side
+from siftmill.session import concurrently, side_by_side, write_measured
 from siftmill.snapshot import Snapshot
 from siftmill.sources.tables import load_typed_table
 
@@ -42,24 +42,37 @@ class TableCleaning:
             rejected = self.chain.protected(rejected)
         return self.warehouse.write_quarantine(spec, self.run, rejected)
 
-    def write_clean(self) -> DataFrame:
-        """Overwrite the clean layer with the surviving rows, already protected."""
-        return self.warehouse.write_clean(self.chain.spec, self.screened.passing)
+    def write_clean(self, passing: DataFrame | None = None) -> DataFrame:
+        """Overwrite the clean layer with the surviving rows, already protected.
 
-    def _write_both_sides(self) -> list[DataFrame]:
-        """The stored quarantine and clean layer.
+        They are found by the rules, unless the caller has them at hand as ``passing``.
+        """
+        passing = self.screened.passing if passing is None else passing
+        return self.warehouse.write_clean(self.chain.spec, passing)
+
+    def _write_both_sides(self) -> tuple[DataFrame, DataFrame, int]:
+        """The stored quarantine and clean layer, and the number of clean rows.
 
         A large table is judged once: its clean layer is whatever its quarantine does not hold.
+        If the two do not add up, a survivor shares its number with a reject, and the clean layer
+        is written again by the rules.
         """
-        if not is_large(self.raw):
-            return side_by_side(self.warehouse.spark, self.write_quarantine, self.write_clean)
+
+        def counted(passing: DataFrame) -> tuple[DataFrame, int]:
+            return write_measured(self.write_clean, passing, "count(*)")
+
+        screened = self.screened
+        if screened.row_count is None:
+            quarantined, (clean, survivors) = side_by_side(
+                self.warehouse.spark, self.write_quarantine, lambda: counted(screened.passing)
+            )
+            return quarantined, clean, survivors
         quarantined = self.write_quarantine()
-        rejects = RowBitmap.of(quarantined, among=self.raw)
-        if rejects is None:
-            return [quarantined, self.write_clean()]
-        rest = rejects.others(self.raw)
-        clean = self.warehouse.write_clean(self.chain.spec, self.screened.repaired(rest))
-        return [quarantined, clean]
+        if rejects := RowBitmap.of(quarantined, among=None):
+            clean, survivors = counted(screened.repaired(rejects.others(self.raw)))
+            if survivors + rejects.members == screened.row_count:
+                return quarantined, clean, survivors
+        return quarantined, *counted(screened.passing)
 
     def load_typed(self, clean: DataFrame) -> None:
         """Replace the typed table from the stored clean layer."""
@@ -67,29 +80,33 @@ class TableCleaning:
         load_typed_table(self.warehouse.typed(spec), typed, spec.key)
 
     def write_ledger(self, outcomes: DataFrame) -> None:
-        """Record the steps' counts, from every row's ``regla`` (null for a survivor)."""
+        """Record the steps' counts, from every row's ``regla`` (null for a survivor) or a tally."""
         steps = ledger.ledger_steps(outcomes, self.screened.rules)
         self.warehouse.write_log(AUDIT_LOG, self.chain.spec, self.run, steps)
 
-    def write_quarantine_log(self, quarantined: DataFrame) -> None:
-        """Index the stored quarantine by rule."""
+    def write_quarantine_log(self, quarantined: DataFrame) -> DataFrame:
+        """Index the stored quarantine by rule, and return the index as stored."""
         spec = self.chain.spec
         index = ledger.quarantine_index(quarantined, self.warehouse.evidence_folder(spec, self.run))
-        self.warehouse.write_log(QUARANTINE_LOG, spec, self.run, index)
+        return self.warehouse.write_log(QUARANTINE_LOG, spec, self.run, index)
+
+    def _write_logs(self, quarantined: DataFrame, survivors: int) -> None:
+        index = self.write_quarantine_log(quarantined)
+        rejects = index.select("regla_incumplida", "cantidad_rechazados")
+        self.write_ledger(ledger.tally(rejects, survivors))
 
     def complete(self) -> None:
         """Take every step.
 
         Both sides are written straight from the extract, so no raw row is stored on the way. They
-        share the stored repeated keys, and the logs are counted from the stored rows, so no two
+        share the stored repeated keys, and the logs are counted from the written rows, so no two
         outputs can disagree.
         """
-        quarantined, clean = self._write_both_sides()
+        quarantined, clean, survivors = self._write_both_sides()
         side_by_side(
             self.warehouse.spark,
             lambda: self.load_typed(clean),
-            lambda: self.write_quarantine_log(quarantined),
-            lambda: self.write_ledger(quarantined.select("regla").union(clean.selectExpr("NULL"))),
+            lambda: self._write_logs(quarantined, survivors),
         )
 
 

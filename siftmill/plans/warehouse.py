@@ -126,10 +126,10 @@ class Warehouse:
         path = f"{self.folder}/{self.evidence_folder(spec, run)}"
         return self.spark.read.schema(schema).parquet(path)
 
-    def write_log(self, log: str, spec: TableSpec, run: Run, entries: DataFrame) -> None:
-        """Store a table's entries in a log, under the run's name and with its time."""
+    def write_log(self, log: str, spec: TableSpec, run: Run, entries: DataFrame) -> DataFrame:
+        """Store a table's entries in a log, under the run's name and time, and return them."""
         path = f"{self.folder}/logs/{log}/ejecucion={run.name}/tabla={spec.name.upper()}"
-        overwrite_parquet(entries.selectExpr("*", f"{timestamp(run.time)} AS anotado"), path)
+        return overwrite_parquet(entries.selectExpr("*", f"{timestamp(run.time)} AS anotado"), path)
 
     def read_log(self, log: str, run: Run | None = None) -> DataFrame:
         """The entries of one run, or of all runs."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -119,7 +119,8 @@ class RuleChain:
             judge = self._screen_rule_by_rule
             later = later_copies(arrivals, key)
             if bitmap := RowBitmap.of(later, among=raw):
-                return self._screen_with(judge(raw), lambda rows: bitmap.mark(rows, LATER_COPY))
+                screened = self._screen_with(judge(raw), lambda rows: bitmap.mark(rows, LATER_COPY))
+                return replace(screened, row_count=bitmap.table_rows)
             repeated = keys_of_copies(later, key).staged()
         else:
             judge = self.screen_each

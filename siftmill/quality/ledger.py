@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.quoting import literal
 from siftmill.functions.ratios import percent
-from siftmill.operators.frames import unfurl
+from siftmill.operators.frames import local_rows, unfurl
 from siftmill.operators.ordering import SlicedOrder
 from siftmill.quality.rules import Rule
 from siftmill.sources.extracts import read_in_order
@@ -30,6 +30,7 @@ PAST_LEDGER_TYPES = {
 HEALTHY_ABOVE_PCT = 90
 HEALTHY, CRITICAL = "Óptimo", "Crítico"
 
+_TALLY = "_tallied_rows"
 _QUARANTINED = "total_recibidos - pasan_a_calidad"
 _ERROR_RATE = f"coalesce({percent(_QUARANTINED, 'total_recibidos')}, 0)"
 
@@ -39,19 +40,27 @@ def read_past_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_in_order(spark, folder, PAST_LEDGER, PAST_LEDGER_TYPES)
 
 
+def tally(rejects: DataFrame, survivors: int) -> DataFrame:
+    """Outcomes that are counted already. A row of ``rejects`` is a rule's label and a count."""
+    passing = local_rows(rejects.sparkSession, [(None, survivors)], f"regla string, {_TALLY} long")
+    return passing.union(rejects)
+
+
 def ledger_steps(outcomes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One ledger row per rule, from each raw row's ``regla``: the rule it failed, or null.
 
     Quarantined rows and the error rate are cumulative; ``removed_in_step`` is the rule's own share.
+    A :func:`tally` may stand in for the raw rows' outcomes.
     """
 
     def rows_where(condition: str) -> str:
         return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
 
     removed = ", ".join(rows_where(f"regla = {literal(rule.label)}") for rule in rules)
+    rows = F.sum(_TALLY) if _TALLY in outcomes.columns else F.count("*")
     totals = (
         outcomes.groupBy("regla")
-        .count()
+        .agg(rows.alias("count"))
         .selectExpr(f"{rows_where('true')} AS total_recibidos", f"array({removed}) AS removed")
     )
     steps = unfurl(

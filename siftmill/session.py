@@ -13,7 +13,8 @@ from threading import Lock, RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -97,6 +98,17 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_measured(write: Callable[[DataFrame], object], rows: DataFrame, *totals: str) -> tuple:
+    """What ``write(rows)`` returns, then the SQL aggregates ``totals``, taken in the same pass.
+
+    ``write`` must compute all the rows before it returns.
+    """
+    observation = Observation()
+    written = write(rows.observe(observation, *(F.expr(sql).alias(sql) for sql in totals)))
+    values = observation.get
+    return written, *(values[sql] for sql in totals)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Turn Spark's setting on while any thread is in such a block, unless the user has set it."""
