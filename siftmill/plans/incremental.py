stream_clean_events: read each batch's keys once

Symptom: Every large micro-batch was read seven times with all its columns, and its typed rows once more for the ledger.
Evidence: Spark prunes no columns from a micro-batch, yet five of the seven passes need only the key and row number.
Fix: Those two columns are taken once and kept on the executors' disks until the copies are found, which leaves three passes. Typed rows are counted as they are written, and a first delivery is not matched against an empty history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1934 -> 1666 s, shuffle 0.98 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 4.82 GB, longest task 48 -> 35 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 10189 -> 8721 s, shuffle 6.10 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 41.49 -> 29.01 GB, longest task 240 -> 275 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 1916 -> 1742 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 4.81 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from siftmill.functions.quoting import identifier
 from siftmill.plans.key_history import KeyHistory
 from siftmill.quality.chain import RuleChain
-from siftmill.quality.ledger import ledger_steps
+from siftmill.quality.ledger import ledger_steps, tally
 from siftmill.quality.screening import Screened
-from siftmill.session import side_by_side
+from siftmill.schema import ARRIVAL_ORDER
+from siftmill.session import side_by_side, write_measured
 from siftmill.sources.batches import BATCH, BatchStore
 from siftmill.sources.typed_tables import TypedTable
 
@@ -19,8 +23,17 @@ def screen_delivery(store: BatchStore, chain: RuleChain, raw: DataFrame) -> Scre
     """Judge the store's next delivery. Keys that any committed load has seen are later copies.
 
     A key counts as seen whether its deciding row passed or not.
+
+    Finding copies takes several passes over the keys, and Spark reads a micro-batch with all its
+    columns whichever are asked for. So keys and row numbers are taken from the delivery once, and
+    lie on the executors' disks until the copies are found.
     """
-    return chain.screen(raw, seen=KeyHistory(store, chain.spec.key).admit(raw))
+    key = chain.spec.key
+    keys = raw.select(identifier(key), ARRIVAL_ORDER).persist(StorageLevel.DISK_ONLY)
+    try:
+        return chain.screen(raw, seen=KeyHistory(store, key).admit(keys), keys=keys)
+    finally:
+        keys.unpersist()
 
 
 @dataclass(frozen=True)
@@ -46,12 +59,13 @@ class IncrementalTable:
         accepted, rejected = self.chain.typed(screened.passing, keep=["fila"]), screened.rejected
         if self.protect_quarantine:
             rejected = self.chain.protected(rejected)
-        stored, quarantined = side_by_side(
+        write_typed = partial(self.store.write, "typed", load_no)
+        (_, survivors), quarantined = side_by_side(
             raw.sparkSession,
-            lambda: self.store.write("typed", load_no, accepted),
+            lambda: write_measured(write_typed, accepted, "count(*)"),
             lambda: self.store.write("quarantine", load_no, rejected),
         )
-        outcomes = quarantined.select("regla").union(stored.selectExpr("NULL"))
+        outcomes = tally(quarantined.selectExpr("regla", "1L"), survivors)
         self.store.write("ledger", load_no, ledger_steps(outcomes, screened.rules))
 
     def publish(self, load_no: int, table: TypedTable) -> None:

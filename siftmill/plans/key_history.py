@@ -50,8 +50,11 @@ class KeyHistory:
         """The delivery's keys that were seen before. Its others count once its batch commits."""
         number = len(self.store.committed()) + 1
         keys = stage(self._keys_of(delivery).distinct())
-        known = stage(_matched(self.nearby(delivery), keys, "left_semi"))
-        new = _matched(keys, known, "left_anti")
+        if number == 1:
+            known, new = self._read([]), keys
+        else:
+            known = stage(_matched(self.nearby(delivery), keys, "left_semi"))
+            new = _matched(keys, known, "left_anti")
         absorbed = [n for n in live_segments(number - 1) if n > number - _deliveries_in(number)]
         segment = new.unionByName(self._read(absorbed)).orderBy("block", "row_key")
         overwrite_parquet(segment, self._path(number))

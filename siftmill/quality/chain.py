@@ -104,21 +104,25 @@ class RuleChain:
         first, *others = self.row_rules
         return reduce(Screened.followed_by, others, Screened.by(rows, first))
 
-    def screen(self, raw: DataFrame, seen: DataFrame | None = None) -> Screened:
+    def screen(
+        self, raw: DataFrame, seen: DataFrame | None = None, keys: DataFrame | None = None
+    ) -> Screened:
         """Judge every row of a table. Keys in ``seen`` came earlier, so all their rows are copies.
 
         The repeated keys are found at once, from the key column alone, and stored. If they are
         few, the table itself is never shuffled; otherwise only the rows that may have such a key.
         A large table's later copies are marked by a bitmap where one fits, without any shuffle.
+        ``keys`` may give every row's key and number in a form that is cheaper to read than ``raw``.
         """
         key = self.spec.key
-        arrivals = raw.select(identifier(key), ARRIVAL_ORDER)
+        keys = raw if keys is None else keys
+        arrivals = keys.select(identifier(key), ARRIVAL_ORDER)
         if seen is not None:
             arrivals = arrivals.union(seen.select(identifier(key), F.lit(_BEFORE_ANY_ROW)))
         if is_large(raw):
             judge = self._screen_rule_by_rule
             later = later_copies(arrivals, key)
-            if bitmap := RowBitmap.of(later, among=raw):
+            if bitmap := RowBitmap.of(later, among=keys):
                 screened = self._screen_with(judge(raw), lambda rows: bitmap.mark(rows, LATER_COPY))
                 return replace(screened, row_count=bitmap.table_rows)
             repeated = keys_of_copies(later, key).staged()
